@@ -15,6 +15,8 @@ from wingledger.schemas import TEXT, struct
 
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# How the numbers start that would not come back as they were written: all but plain integers.
+_RESPELT = r"(?:-0|-?[0-9]++[.eE])"
 _SPACE = r"[ \t\r\n]*+"
 
 # Keys of the frame that ``parse`` puts around a text; no payload is likely to spell them.
@@ -57,9 +59,11 @@ def refusal(text: Column) -> Column:
 
 
 def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
-    """Turn the numbers under ``keys`` into strings, so that they keep every digit as it was written."""
+    """Turn the fractions under ``keys`` into strings, so that they keep every digit as it was written."""
     names = "|".join(re.escape(key) for key in keys)
-    return F.regexp_replace(text, rf'("(?:{names})"{_SPACE}:{_SPACE})({_NUMBER})(?={_SPACE}[,}}])', '$1"$2"')
+    fraction = rf'("(?:{names})"{_SPACE}:{_SPACE})(?={_RESPELT})({_NUMBER})(?={_SPACE}[,}}])'
+    # Few texts hold one, and looking is much cheaper than replacing.
+    return F.when(text.rlike(f":{_SPACE}{_RESPELT}"), F.regexp_replace(text, fraction, '$1"$2"')).otherwise(text)
 
 
 def top_level_values(text: Column) -> Column:
@@ -97,7 +101,6 @@ def field_types(text: Column) -> Column:
     return F.array_distinct(F.transform(F.map_entries(fields), describe))
 
 
-def as_json(names: Iterable[str] | Column) -> Column:
-    """The named columns, or a struct, as a JSON object that keeps its nulls."""
-    record = names if isinstance(names, Column) else F.struct(*names)
+def as_json(record: Column | str) -> Column:
+    """A struct as a JSON object that keeps its nulls."""
     return F.to_json(record, {"ignoreNullFields": "false"})

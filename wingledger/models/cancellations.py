@@ -22,6 +22,6 @@ def examples(transactions: DataFrame, members: DataFrame) -> DataFrame:
         F.when(status.isin(CANCELLED, COMPLETED), status == CANCELLED).alias("is_cancelled"),
         "partner",
         F.coalesce(miles > 0, F.lit(False)).alias("has_miles"),
-        F.when(miles > 0, F.log(miles / 10_000)).alias("log_miles"),
+        F.when(miles > 0, F.round(F.log(miles / 10_000), 1)).alias("log_miles"),
     )
     return with_member(rows, members, "tier_code", how="left").drop("member_id")

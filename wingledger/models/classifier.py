@@ -16,14 +16,17 @@ _SCORE_STEPS = 10_000
 def train(examples: DataFrame, features: list[str], label: str) -> PipelineModel:
     """Fit a logistic regression to the rows that have a label.
 
-    Text features are hashed, so the model's size is fixed and a value it never saw is no error. One
-    featureless example of each class is added, which lets it train on any input, even none.
+    Equal examples are counted once with a weight, so the data is read once and the optimiser iterates over
+    the few distinct ones; give numeric features a fixed precision to keep them few. Text features are
+    hashed, so the model's size is fixed and a value it never saw is no error. One featureless example of
+    each class is added, which lets it train on any input, even none.
     """
-    labelled = examples.where(F.col(label).isNotNull()).select(*features, F.col(label).cast("double").alias("label"))
+    labelled = examples.where(F.isnotnull(label)).select(*features, F.col(label).cast("double").alias("label"))
     prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
+    weighted = union([labelled, prior]).groupBy(*features, "label").count()
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(union([labelled, prior]))
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4)
+    return Pipeline(stages=[hasher, regression]).fit(weighted)
 
 
 def score(model: PipelineModel, examples: DataFrame, name: str) -> DataFrame:
@@ -39,7 +42,11 @@ def quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
     steps = (
         scored.where(F.col(label).isNotNull())
         .groupBy(F.floor(F.col(probability) * _SCORE_STEPS).alias("step"))
-        .agg(F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no"), F.sum(probability).alias("expected"))
+        .agg(
+            F.count_if(label).alias("yes"),
+            F.count_if(~F.col(label)).alias("no"),
+            F.sum(probability).alias("expected"),
+        )
     )
     yes, no = F.col("yes").cast("double"), F.col("no").cast("double")
     outranked = F.sum(no).over(Window.orderBy("step")) - no / 2

@@ -1,15 +1,16 @@
 """Redemptions that pass every rule but are of an implausible size for their partner, tier and member.
 
-Sizes are compared on a log scale. The expected size is the partner's usual one, adjusted for the member's
-tier and then for the member's own habits. Each step is shrunk towards the one before in proportion to how
-little evidence it has, so a new partner or a member's first redemption is judged by the wider norm.
+Sizes are compared on a log scale. The expected size is the usual one for the partner and the member's tier,
+adjusted for the member's own habits. Each norm is drawn towards the wider one in proportion to how little
+evidence it has, so a new partner or a member's first redemption is judged by everybody else's.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wingledger.functions.text import broken_rules
 from wingledger.operators.skew import spread_join
-from wingledger.operators.transactions import validate, with_member
+from wingledger.operators.transactions import transaction_rules, with_member
 from wingledger.policy import Policy
 from wingledger.sources.scratch import materialize
 
@@ -20,6 +21,8 @@ _MEMBER_PRIOR_TXNS = 10
 _QUARTILE_SPAN = 1.349
 _MIN_SPREAD = 0.05
 
+_DETAILS = ("txn_id", "member_id", "txn_date", "partner", "miles_redeemed", "status")
+
 
 def score_redemptions(transactions: DataFrame, members: DataFrame, policy: Policy) -> DataFrame:
     """Add ``expected_miles`` and ``deviation``, in standard deviations, to each clean transaction with miles.
@@ -27,47 +30,46 @@ def score_redemptions(transactions: DataFrame, members: DataFrame, policy: Polic
     Partners and tiers are measured by quartiles, and a member by their *other* transactions, so that an
     outlier does not hide itself by raising its own norm.
     """
-    clean = validate(transactions, members, policy).where(F.col("rejection_reason").isNull() & (F.col("miles_redeemed") > 0))
-    columns = ("txn_id", "member_id", "txn_date", "partner", "miles_redeemed", "status")
-    rows = materialize(with_member(clean.select(*columns), members, "tier_code"))
-    size = F.log("miles_redeemed")
-    overall = rows.agg(*_centre_and_spread(size)).first()
-
+    clean = transactions.where(F.isnull(broken_rules(transaction_rules(policy))) & (F.col("miles_redeemed") > 0))
     # Inside a struct, a null partner or tier joins like any other.
-    keyed = rows.withColumns({"_partner": F.struct("partner"), "_tier": F.struct("tier_code")})
-    weight = F.count("*") / (F.count("*") + _PRIOR_TXNS)
-    centre, spread = _centre_and_spread(size)
-    partners = keyed.groupBy("_partner").agg(
-        (weight * centre + (1 - weight) * F.lit(overall[0] or 0.0)).alias("_usual"),
-        F.greatest(weight * spread + (1 - weight) * F.lit(overall[1] or 0.0), F.lit(_MIN_SPREAD)).alias("_spread"),
-    )
-    by_partner = spread_join(keyed, materialize(partners), ["_partner"])
+    group, size = F.struct("partner", "tier_code"), F.log("miles_redeemed")
+    rows = materialize(with_member(clean.select(*_DETAILS), members, "tier_code")).withColumn("group", group)
+    normed = spread_join(rows, _norms(rows, size), ["group"])
 
-    tiers = by_partner.groupBy("_tier").agg((weight * _centre_and_spread(size - F.col("_usual"))[0]).alias("_lift"))
-    by_tier = spread_join(by_partner, materialize(tiers), ["_tier"]).withColumn("_usual", F.col("_usual") + F.col("_lift"))
-
-    limit = 3 * F.col("_spread")
-    excess = F.greatest(-limit, F.least(limit, size - F.col("_usual")))
-    habits = by_tier.groupBy("member_id").agg(F.sum(excess).alias("_excess"), F.count("*").alias("member_txns"))
-    habit = (F.col("_excess") - excess) / (F.col("member_txns") - 1 + _MEMBER_PRIOR_TXNS)
-    expected = F.col("_usual") + habit
-    return spread_join(by_tier, habits, ["member_id"]).select(
-        *columns,
+    usual, spread = F.col("usual"), F.col("spread")
+    excess = F.greatest(-3 * spread, F.least(3 * spread, size - usual))
+    habits = normed.groupBy("member_id").agg(F.sum(excess).alias("excess"), F.count("*").alias("member_txns"))
+    expected = usual + (F.col("excess") - excess) / (F.col("member_txns") - 1 + _MEMBER_PRIOR_TXNS)
+    return spread_join(normed, habits, ["member_id"]).select(
+        *_DETAILS,
         "tier_code",
         "member_txns",
         F.round(F.exp(expected)).try_cast("long").alias("expected_miles"),
-        F.round((size - expected) / F.col("_spread"), 6).alias("deviation"),
+        F.round((size - expected) / spread, 6).alias("deviation"),
     )
 
 
-def _centre_and_spread(values: Column) -> tuple[Column, Column]:
-    quartiles = F.percentile_approx(values, [0.25, 0.5, 0.75], 1_000)
-    return quartiles[1], (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN
+def _norms(rows: DataFrame, size: Column) -> DataFrame:
+    """The ``usual`` size of each group of partner and tier, and its ``spread``."""
+    quartiles, txns = F.percentile_approx(size, [0.25, 0.5, 0.75], 1_000), F.col("txns")
+    measures = {"usual": quartiles[1], "spread": (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN}
+    weighted = [(measure * F.count("*")).alias(name) for name, measure in measures.items()]
+    groups = materialize(rows.groupBy("group").agg(F.count("*").alias("txns"), *weighted))
+    overall = groups.agg(*((F.sum(name) / F.sum(txns)).alias(name) for name in measures)).first()
+    partner = Window.partitionBy("group.partner")
+
+    def norm(name: str) -> Column:
+        prior = _PRIOR_TXNS * (overall[name] or 0.0)
+        of_partner = (F.sum(name).over(partner) + prior) / (F.sum(txns).over(partner) + _PRIOR_TXNS)
+        return (F.col(name) + _PRIOR_TXNS * of_partner) / (txns + _PRIOR_TXNS)
+
+    spread = F.greatest(norm("spread"), F.lit(_MIN_SPREAD))
+    return groups.select("group", norm("usual").alias("usual"), spread.alias("spread"))
 
 
 def most_unusual(scored: DataFrame, top: int) -> DataFrame:
     """The ``top`` largest deviations in either direction, numbered from 1 as ``unusual_rank``."""
     order = [F.abs("deviation").desc(), F.col("txn_id")]
-    leaders = scored.orderBy(*order).limit(top)
-    direction = F.when(F.col("deviation") > 0, "too_many_miles").otherwise("too_few_miles")
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("unusual_rank"), "*", direction.alias("finding"))
+    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
+    finding = F.when(F.col("deviation") > 0, "too_many_miles").otherwise("too_few_miles")
+    return scored.orderBy(*order).limit(top).select(rank.alias("unusual_rank"), "*", finding.alias("finding"))

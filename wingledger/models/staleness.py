@@ -1,6 +1,6 @@
 """Who has stopped flying, judged from profile and redemptions, for members whose last flight is unknown."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wingledger.functions.dates import days_before
@@ -32,8 +32,13 @@ def examples(members: DataFrame, fact: DataFrame, policy: Policy) -> DataFrame:
             "active_member",
             (tenure <= policy.stale_after_days).alias("newcomer"),
             F.col("reports").isNull().alias("never_redeemed"),
-            F.log1p(F.least(tenure, F.lit(365))).alias("log_tenure"),
-            F.log1p(F.coalesce("reports", F.lit(0))).alias("log_reports"),
-            F.log1p(idle_days).alias("log_idle_days"),
+            _magnitude(F.least(tenure, F.lit(365))).alias("log_tenure"),
+            _magnitude(F.coalesce("reports", F.lit(0))).alias("log_reports"),
+            _magnitude(idle_days).alias("log_idle_days"),
         )
     )
+
+
+def _magnitude(count: Column) -> Column:
+    """The logarithm of a count, in steps of about a tenth of the count."""
+    return F.round(F.log1p(count), 1)

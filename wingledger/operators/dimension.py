@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wingledger.functions.text import is_country_code
 from wingledger.operators.frames import union
 from wingledger.operators.ranking import best_per_key
+from wingledger.operators.skew import fits_broadcast
 from wingledger.operators.staging import is_valid, with_age_and_staleness
 from wingledger.policy import Policy
 from wingledger.schemas import COUNTRY_TARGETS, DERIVED, MEMBERS, PROFILE
@@ -62,20 +63,28 @@ def merge(stored: DataFrame | None, valid: DataFrame, run_ts: Column, overwrite:
     A stored row competes on its own dates and arrival, so batches can be applied in any order, or twice.
     With ``overwrite`` any staged row beats the stored one, which is right only when ``valid`` is the whole
     history. ``first_batch_id`` is the earliest batch that knew the member, and null for opening members.
+
+    When a small batch meets a large dimension, the members it does not name bypass the shuffle.
     """
-    candidates = [
-        valid.select(
-            *_RECORD, run_ts.alias("updated_ts"), F.col("batch_id").alias("first_batch_id"), F.lit(False).alias("stored")
-        )
-    ]
-    if stored is not None:
-        candidates.append(stored.select(*_RECORD, "updated_ts", "first_batch_id", F.lit(True).alias("stored")))
-    ranking = member_order()
+    incoming = valid.select(*_RECORD).withColumns(
+        {"updated_ts": run_ts, "first_batch_id": F.col("batch_id"), "stored": F.lit(False)}
+    )
+    if stored is None:
+        return _winners(incoming, overwrite)
+    named, bystanders = valid.select("member_id").distinct(), []
+    if not fits_broadcast(stored) and fits_broadcast(named):
+        bystanders = [stored.join(named, "member_id", "left_anti")]
+        stored = stored.join(named, "member_id", "left_semi")
+    contested = stored.drop("target_code").withColumn("stored", F.lit(True))
+    return union([_winners(union([incoming, contested]), overwrite), *bystanders])
+
+
+def _winners(candidates: DataFrame, overwrite: bool) -> DataFrame:
     ties = [name for name in (*_ATTRIBUTES, "batch_id", "stored") if name not in RANK_COLUMNS[:-1]]
-    order = [*([~F.col("stored")] if overwrite else []), *ranking, *ties]
+    order = [*([~F.col("stored")] if overwrite else []), *member_order(), *ties]
     # Inside a struct, null is the least value instead of being skipped.
     earliest = F.min(F.struct("first_batch_id"))["first_batch_id"]
-    merged = best_per_key(union(candidates), ["member_id"], order, first_batch_id=earliest)
+    merged = best_per_key(candidates, ["member_id"], order, first_batch_id=earliest)
     return with_target_code(merged).select(MEMBERS.names)
 
 
@@ -119,5 +128,5 @@ def target_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(old.dropFields(*ignored) != new.dropFields(*ignored), "update")
     )
     sides = [side.select(*keys, F.struct(*values).alias(name)) for side, name in ((before, "old"), (after, "new"))]
-    changes = sides[0].join(sides[1], keys, "full").select(*keys, change.alias("change_type"), F.coalesce(new, old).alias("row"))
-    return changes.where(F.col("change_type").isNotNull()).select("target_code", "change_type", "member_id", "row.*")
+    changes = sides[0].join(sides[1], keys, "full").withColumns({"change_type": change, "row": F.coalesce(new, old)})
+    return changes.where(F.isnotnull("change_type")).select("target_code", "change_type", "member_id", "row.*")

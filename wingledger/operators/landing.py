@@ -16,12 +16,12 @@ _FIELDS = T.MapType(TEXT, TEXT)
 
 def as_raw_records(feeds: Mapping[Layout, DataFrame]) -> DataFrame:
     """Each feed row with its source columns, untouched, as one JSON object."""
-    return union(
-        raw.select(
-            F.lit(layout.name).alias("layout"), "record_id", *STAMPS, json_text.as_json(layout.columns).alias("raw_record")
-        )
-        for layout, raw in feeds.items()
-    )
+
+    def records(layout: Layout, raw: DataFrame) -> DataFrame:
+        payload = json_text.as_json(F.struct(*layout.columns))
+        return raw.select(F.lit(layout.name).alias("layout"), "record_id", *STAMPS, payload.alias("raw_record"))
+
+    return union(records(layout, raw) for layout, raw in feeds.items())
 
 
 def judge_records(landed: DataFrame, layout: Layout = PORTAL, admit: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,9 @@ def rank_struct(order: Sequence[Column | str]) -> Column:
     return F.struct(*(item if isinstance(item, str) else item.alias(f"_rank{n}") for n, item in enumerate(order)))
 
 
-def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **aggregates: Column) -> DataFrame:
+def best_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **aggregates: Column
+) -> DataFrame:
     """Keep each key's greatest row, and add ``aggregates`` over all the key's rows.
 
     Rows compare by ``order`` and then by their remaining columns, so the winner does not depend on

@@ -1,5 +1,6 @@
 """Estimates from fixed-size summaries, for questions whose exact answer needs a large shuffle."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from wingledger.operators.transactions import with_member
 
 # 2^14 HyperLogLog buckets: a standard error of 0.8% in at most 8 KB.
 _HLL_BITS = 14
-# KLL sketches of this size misplace a quantile by under 0.1% of the rows.
-_KLL_SIZE = 4_000
-_TRACKED_MEMBERS = 10_000
+# KLL sketches of this size misplace a quantile by under 0.15% of the rows.
+_KLL_SIZE = 2_000
+# The tasks' frequent-items sketches are first merged in this many groups, so that no task merges them all.
+_MERGE_GROUPS = 512
 
 
 def daily_member_sketches(fact: DataFrame) -> DataFrame:
@@ -45,17 +47,28 @@ def miles_quantiles(fact: DataFrame, members: DataFrame, quantiles: Mapping[str,
 
 
 def heavy_members(feed: DataFrame, min_share: float) -> DataFrame:
-    """The members with at least ``min_share`` of the feed's elements, in one pass and without a keyed shuffle.
+    """The members with at least ``min_share`` of the feed's elements, in one pass that shuffles only sketches.
 
-    A frequent-items sketch is off by under 0.04% of the total. Members are reported from three quarters
-    of ``min_share``, so that none who reaches it is missed.
+    The frequent-items sketch is sized to be off by less than a tenth of ``min_share``. Members are
+    reported from three quarters of it, so that none who reaches it is missed.
     """
-    cutoff = 0.75 * min_share
-    if cutoff < 10 / _TRACKED_MEMBERS:
-        raise ValueError(f"a share of {min_share} is too small for the sketch to tell apart")
-    once_per_element = F.explode(F.array_repeat("member_id", F.array_size("redemptions")))
-    weights = feed.where(F.col("member_id").isNotNull()).select(once_per_element.alias("member_id"))
-    sketch = F.call_function("approx_top_k", F.col("member_id"), F.lit(int(2 / cutoff)), F.lit(_TRACKED_MEMBERS))
-    leaders = weights.agg(sketch.alias("leaders"), F.count("*").alias("total_txns")).select(F.inline("leaders"), "total_txns")
-    heavy = leaders.where(F.col("count") >= F.col("total_txns") * cutoff)
-    return heavy.select(F.col("item").alias("member_id"), F.col("count").alias("approx_txns"), "total_txns")
+    if not 0.0001 <= min_share <= 1:
+        raise ValueError(f"min_share must lie between 0.0001 and 1, not {min_share}")
+    tracked, reported = F.lit(math.ceil(40 / min_share)), F.lit(math.ceil(2 / min_share))
+    # Naming one field of the elements spares reading the others.
+    elements = feed.where(F.isnotnull("member_id")).select("member_id", F.explode("redemptions.miles_redeemed"))
+    groups = (
+        elements.select("member_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("member_id"), tracked).alias("sketch"),
+            F.count("*").alias("txns"),
+        )
+    )
+    merged = groups.agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("txns").alias("total_txns"),
+    )
+    leaders = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)), "total_txns")
+    heavy = leaders.where(F.col("count") >= F.col("total_txns") * 0.75 * min_share)
+    return heavy.toDF("member_id", "approx_txns", "total_txns")

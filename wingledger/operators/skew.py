@@ -1,37 +1,36 @@
 """Joins that hold up when a few keys have most of the rows, as pooled company accounts do."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is split into pieces of at most this fraction of an average shuffle partition.
+# A hot key is split into pieces so small that this many of them fill an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 _MIN_HOT_ROWS = 1_000
-_MAX_TRACKED_KEYS = 1_000_000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of ``rows`` is within the session's broadcast threshold. Runs no job."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for how many pieces each key should be split into; None if no key is hot.
 
-    One pass feeds the key columns to a frequent-items sketch. Only the hashes of hot keys come back,
-    at most four per shuffle partition. The estimate steers the work and never changes a result.
+    One pass counts the hashes of the key columns. A hot key has more than its share of the rows, so at
+    most four per shuffle partition can come back. The counts steer the work and never change a result.
     """
     slots = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tracked = min(max(16 * slots, 1024), _MAX_TRACKED_KEYS)
-    key_hash = F.xxhash64(*keys)
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(min(slots, tracked)), F.lit(tracked))
-    row_count, heaviest = rows.agg(F.count("*"), sketch).first()
-
-    hashes_by_pieces = defaultdict(list)
-    for hashed, count in heaviest:
-        if count >= _MIN_HOT_ROWS and count * slots > row_count:
-            hashes_by_pieces[2 ** math.ceil(math.log2(count * slots / row_count))].append(hashed)
-    if not hashes_by_pieces:
+    key_hash, count = F.xxhash64(*keys), F.col("count")
+    counts = rows.groupBy(key_hash.alias("hash")).count()
+    shares = counts.where(count >= _MIN_HOT_ROWS).withColumn("slots", count * slots / counts.agg(F.sum(count)).scalar())
+    doublings = F.ceil(F.log2("slots"))
+    hot = shares.where(F.col("slots") > 1).groupBy(doublings).agg(F.collect_list("hash")).collect()
+    if not hot:
         return None
-    return F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in hashes_by_pieces.items()), F.lit(1))
+    return F.coalesce(*(F.when(key_hash.isin(hashes), 2**power) for power, hashes in hot), F.lit(1))
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,7 +42,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     shares its partitioning with a neighbouring aggregation.
     """
     keys = list(keys)
-    pieces = None if _fits_broadcast(lookup) else pieces_per_key(rows, keys)
+    pieces = None if fits_broadcast(lookup) else pieces_per_key(rows, keys)
     if pieces is None:
         return rows.join(lookup, keys, how)
     return _deal(rows, pieces, "_piece").join(_copy(lookup, pieces, "_piece"), [*keys, "_piece"], how).drop("_piece")
@@ -52,7 +51,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def spread_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys."""
     keys = list(keys)
-    if _fits_broadcast(left) or _fits_broadcast(right):
+    if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, keys)
     left_pieces, right_pieces = pieces_per_key(left, keys), pieces_per_key(right, keys)
     salts = []
@@ -67,13 +66,9 @@ def spread_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 def _deal(rows: DataFrame, pieces: Column, name: str) -> DataFrame:
     # The partition number separates identical rows and, unlike a random number, is the same on a retry.
-    return rows.withColumn(name, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces).cast("int"))
+    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+    return rows.withColumn(name, F.when(pieces > 1, piece).otherwise(0))
 
 
 def _copy(rows: DataFrame, pieces: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

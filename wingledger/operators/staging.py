@@ -1,6 +1,11 @@
-"""From a sender's text to typed, checked member rows."""
+"""From a sender's text to typed, checked member rows.
+
+The expressions depend only on a layout or a policy. They are cached, because building them takes
+thousands of calls into the JVM and a stream needs them for every micro-batch.
+"""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +32,7 @@ _CLEANERS = {
 }
 
 
+@cache
 def typed_field(layout: Layout, field: str) -> Column:
     """A staged field computed from the sender's column; a typed null if the layout has none."""
     source = layout.source_of(field)
@@ -34,10 +40,11 @@ def typed_field(layout: Layout, field: str) -> Column:
         return F.lit(layout.country if field == "country" else None).cast(PROFILE.get(field, TEXT))
     if field in DATE_FIELDS:
         return layout.form_of(field).read(source)
-    return _CLEANERS[field](F.col(source)) if field in _CLEANERS else F.col(source)
+    return _CLEANERS.get(field, F.col)(source)
 
 
-def unreadable_dates(layout: Layout) -> dict[str, Column]:
+@cache
+def unreadable_dates(layout: Layout) -> Mapping[str, Column]:
     """For each of the layout's date fields, whether its text is present but names no day."""
     checks = {}
     for field in filter(layout.source_of, DATE_FIELDS):
@@ -45,38 +52,44 @@ def unreadable_dates(layout: Layout) -> dict[str, Column]:
         absent = is_blank(source)
         if field == "dob" and layout.absent_dob:
             absent = absent | (F.upper(source) == layout.absent_dob)
-        checks[field] = typed_field(layout, field).isNull() & ~absent
+        checks[field] = F.isnull(typed_field(layout, field)) & ~absent
     return checks
 
 
-def normalize(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Rename, clean and type a layout's columns. Other columns, such as the stamps, pass through."""
-    return raw.select(
-        *(name for name in raw.columns if name not in layout.columns),
+@cache
+def _normalized(layout: Layout) -> Sequence[Column]:
+    return (
         *(typed_field(layout, field).alias(field) for field in (*PROFILE, "individual_or_corporate")),
         F.lit(layout.name).alias("layout"),
         F.greatest(F.lit(False), *unreadable_dates(layout).values()).alias("dq_unreadable_date"),
     )
 
 
-def member_rules(policy: Policy) -> dict[str, Column]:
+def normalize(raw: DataFrame, layout: Layout) -> DataFrame:
+    """Rename, clean and type a layout's columns. Other columns, such as the stamps, pass through."""
+    return raw.select(*(name for name in raw.columns if name not in layout.columns), *_normalized(layout))
+
+
+@cache
+def member_rules(policy: Policy) -> Mapping[str, Column]:
     """The six rules of a valid member, in reporting order. Each is true where broken, and never null."""
     return {
-        "member_id_missing": F.col("member_id").isNull(),
-        "name_missing": F.col("member_name").isNull(),
-        "enrollment_missing": F.col("enrollment_date").isNull(),
+        "member_id_missing": F.isnull("member_id"),
+        "name_missing": F.isnull("member_name"),
+        "enrollment_missing": F.isnull("enrollment_date"),
         "invalid_tier": ~is_one_of("tier_code", policy.tiers),
         "flight_before_enrollment": F.coalesce(F.col("flight_date") < F.col("enrollment_date"), F.lit(False)),
         "future_dob": F.coalesce(F.col("dob") > F.lit(policy.as_of), F.lit(False)),
     }
 
 
-def member_warnings(policy: Policy) -> dict[str, Column]:
+@cache
+def member_warnings(policy: Policy) -> Mapping[str, Column]:
     """The checks that flag a row but reject it only if the policy says so."""
     return {"invalid_country": ~is_one_of("country", policy.countries), "unreadable_date": F.col("dq_unreadable_date")}
 
 
-def rejecting_rules(policy: Policy) -> dict[str, Column]:
+def rejecting_rules(policy: Policy) -> Mapping[str, Column]:
     """The six rules and the warnings that the policy enforces."""
     enforced = {name: check for name, check in member_warnings(policy).items() if name in policy.enforced_warnings}
     return {**member_rules(policy), **enforced}
@@ -87,17 +100,21 @@ def is_valid(policy: Policy) -> Column:
     return ~F.greatest(*rejecting_rules(policy).values())
 
 
+@cache
+def _derived(policy: Policy) -> dict[str, Column]:
+    stale = days_before(policy.as_of, "flight_date") > policy.stale_after_days
+    return {"age": age_on(policy.as_of, "dob"), "stale_member": stale}
+
+
 def with_age_and_staleness(members: DataFrame, policy: Policy) -> DataFrame:
     """Set ``age`` and ``stale_member`` for the as-of day. Each is null where its date is unknown."""
-    stale = days_before(policy.as_of, "flight_date") > policy.stale_after_days
-    return members.withColumns({"age": age_on(policy.as_of, "dob"), "stale_member": stale})
+    return members.withColumns(_derived(policy))
 
 
 def assess(members: DataFrame, policy: Policy) -> DataFrame:
     """Add age, staleness, one ``dq_`` flag per check and ``rejection_reason``. No row is dropped."""
     flags = {f"dq_{name}": check for name, check in {**member_rules(policy), **member_warnings(policy)}.items()}
-    reason = broken_rules(rejecting_rules(policy))
-    return with_age_and_staleness(members, policy).withColumns({**flags, "rejection_reason": reason})
+    return members.withColumns({**_derived(policy), **flags, "rejection_reason": broken_rules(rejecting_rules(policy))})
 
 
 def stage(raw: DataFrame, layout: Layout, policy: Policy, keep: Sequence[str] = ()) -> DataFrame:
@@ -107,7 +124,7 @@ def stage(raw: DataFrame, layout: Layout, policy: Policy, keep: Sequence[str] =
     staging table without reading the feed again.
     """
     members = assess(normalize(raw.withColumn("_source", F.struct(*layout.columns)), layout), policy)
-    payload = F.when(F.col("rejection_reason").isNotNull(), as_json(F.col("_source")))
+    payload = F.when(F.isnotnull("rejection_reason"), as_json("_source"))
     return members.withColumn("raw_payload", payload).select(*STAGED_MEMBERS.names, *keep)
 
 
@@ -121,10 +138,10 @@ def valid_members(staged: DataFrame, policy: Policy) -> DataFrame:
     return with_age_and_staleness(staged.where(is_valid(policy)), policy)
 
 
-def rejected_members(staged: DataFrame) -> DataFrame:
+def rejected_members(staged: DataFrame, rejected_ts: Column) -> DataFrame:
     """The rows that were invalid when they were staged, with their reasons and source fields."""
     columns = ("record_id", "member_id", "layout", "source_file", "batch_id", "rejection_reason", "raw_payload")
-    return staged.where(F.col("rejection_reason").isNotNull()).select(*columns)
+    return staged.where(F.isnotnull("rejection_reason")).select(*columns, rejected_ts.alias("rejected_ts"))
 
 
 def split_deliveries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -24,9 +24,27 @@ def latest_reports(reports: DataFrame, **aggregates: Column) -> DataFrame:
     return latest.select(*REPORT, *aggregates)
 
 
-def tracked_transactions(reports: DataFrame) -> DataFrame:
-    """Each transaction's best report, and the feed date on which it was first reported."""
-    return latest_reports(reports, first_feed_date=F.min("feed_date"))
+def merge_reports(stored: DataFrame, reports: DataFrame, run_ts: Column) -> DataFrame:
+    """Fold reports into rows of the transaction table, in one shuffle. The stored row wins a full tie.
+
+    ``first_feed_date`` is the earliest of all the ID's reports so far. ``created_ts`` and ``updated_ts``
+    are the times of the runs that first stored the ID and that last replaced its report.
+    """
+    incoming = reports.select(*REPORT, F.col("feed_date").alias("first_feed_date"))
+    # Only stored rows have an ``updated_ts``, and nulls lose.
+    order, earliest = [*REPORT_ORDER, "updated_ts"], {name: F.min(name) for name in ("first_feed_date", "created_ts")}
+    merged = best_per_key(union([stored, incoming]), ["txn_id"], order, **earliest)
+    stamped = merged.withColumns({name: F.coalesce(name, run_ts) for name in ("created_ts", "updated_ts")})
+    return stamped.select(TRANSACTIONS.names)
+
+
+def merge_action(run_ts: Column) -> Column:
+    """What the merge that ran at ``run_ts`` did to a row of the transaction table."""
+    return (
+        F.when(F.col("created_ts") == run_ts, "inserted")
+        .when(F.col("updated_ts") == run_ts, "updated")
+        .otherwise("kept")
+    )
 
 
 def completed(transactions: DataFrame, min_miles: int = 0) -> DataFrame:
@@ -51,67 +69,41 @@ def with_member_known(reports: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def transaction_rules(policy: Policy) -> dict[str, Column]:
-    """The rules of a clean transaction, in reporting order. Null miles and a null status pass."""
+    """The rules that a report can break on its own, in reporting order. Null miles and a null status pass."""
     return {
         "member_id_missing": is_blank("member_id"),
         "txn_id_missing": is_blank("txn_id"),
-        "bad_feed_date": F.col("feed_date").isNull(),
-        "bad_txn_date": F.col("txn_date").isNull(),
+        "bad_feed_date": F.isnull("feed_date"),
+        "bad_txn_date": F.isnull("txn_date"),
         "negative_miles": F.col("miles_redeemed") < 0,
         "unknown_status": ~F.col("status").isin(*policy.statuses),
-        "orphan": ~is_blank("member_id") & ~F.col("member_known"),
     }
 
 
 def validate(reports: DataFrame, members: DataFrame, policy: Policy) -> DataFrame:
-    """Add ``rejection_reason``: the rules that a report breaks, or null."""
-    reason = broken_rules(transaction_rules(policy))
+    """Add ``rejection_reason``: the rules that a report breaks, then ``orphan`` for an unknown member; or null."""
+    orphan = ~is_blank("member_id") & ~F.col("member_known")
+    reason = broken_rules({**transaction_rules(policy), "orphan": orphan})
     return with_member_known(reports, members).withColumn("rejection_reason", reason).drop("member_known")
 
 
-def clean_winners(validated: DataFrame) -> DataFrame:
-    """The best of each transaction's reports that break no rule, with its ``report_no``.
-
-    ``validated`` must carry a ``report_no`` that is unique and fixed, as one that was written to storage
-    is. It tells identical copies apart.
-    """
-    clean = validated.where(F.col("rejection_reason").isNull()).select(*REPORT, "batch_id", "report_no")
-    return best_per_key(clean, ["txn_id"], [*REPORT_ORDER, "batch_id"], first_feed_date=F.min("feed_date"))
+def clean_reports(validated: DataFrame) -> DataFrame:
+    """The reports that break no rule. A transaction may still have several."""
+    return validated.where(F.isnull("rejection_reason")).drop("rejection_reason")
 
 
-def rejected_reports(validated: DataFrame, winners: DataFrame) -> DataFrame:
-    """Every report but the winners. One that breaks no rule is rejected as ``duplicate_txn``.
+def rejected_reports(validated: DataFrame) -> DataFrame:
+    """Every report but each transaction's best clean one. A clean one is rejected as ``duplicate_txn``.
 
-    The join is on ``report_no``, so it has no hot key even where one transaction ID has most reports.
+    ``validated`` must carry a ``report_no`` that is unique and fixed, as one that was written to storage
+    is. It tells identical copies apart, and gives the join a key that cannot be hot.
     """
+    winners = best_per_key(clean_reports(validated), ["txn_id"], [*REPORT_ORDER, "batch_id"])
     losers = validated.join(winners.select("report_no"), "report_no", "left_anti")
     reason = F.coalesce("rejection_reason", F.lit("duplicate_txn"))
     return losers.select("member_id", "txn_id", "batch_id", reason.alias("rejection_reason"))
 
 
-def transaction_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows that merging ``incoming`` adds to or alters in ``stored``; both have one row per ID.
-
-    ``merge_action`` is ``inserted``, ``updated`` where the incoming report wins, or ``kept`` where only an
-    earlier ``first_feed_date`` was learnt. ``old_feed_date`` is where the stored row lies.
-    """
-    old, new = F.col("old"), F.col("new")
-    sides = [
-        side.select("txn_id", F.struct(*REPORT_ORDER).alias(name), F.col("first_feed_date").alias(f"{name}_first"))
-        for side, name in ((incoming, "new"), (stored, "old"))
-    ]
-    action = F.when(old.isNull(), "inserted").when(new > old, "updated").when(F.col("new_first") < F.col("old_first"), "kept")
-    merged = sides[0].join(sides[1], "txn_id", "left").select(
-        "txn_id",
-        F.greatest(new, old).alias("best"),
-        F.least("new_first", "old_first").alias("first_feed_date"),
-        old["feed_date"].alias("old_feed_date"),
-        action.alias("merge_action"),
-    )
-    changes = merged.where(F.col("merge_action").isNotNull()).select("*", "best.*")
-    return changes.select(*TRANSACTIONS.names, "old_feed_date", "merge_action")
-
-
 def all_reports(*sources: DataFrame) -> DataFrame:
     """The reports of several sources as one table."""
     return union(source.select(*REPORT) for source in sources)

@@ -16,7 +16,7 @@ from wingledger.plans.redemption_load import load_redemptions
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.layouts import PORTAL
-from wingledger.sources.scratch import materialized
+from wingledger.sources.scratch import cached
 
 
 def pending_batches(warehouse: Warehouse, *feeds: DataFrame) -> list[str]:
@@ -45,8 +45,8 @@ def run_daily_load(
     in_run = F.col("batch_id").isin(batches)
 
     with (
-        materialized(landing.judge_records(member_landing.where(in_run))) as records,
-        materialized(envelopes.judge_lines(redemption_lines.where(in_run))) as lines,
+        cached(landing.judge_records(member_landing.where(in_run))) as records,
+        cached(envelopes.judge_lines(redemption_lines.where(in_run))) as lines,
     ):
 
         def load_members() -> DataFrame:

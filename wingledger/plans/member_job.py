@@ -55,7 +55,7 @@ def run_member_job(
         countries = [layout.country for layout in feeds]
         warehouse.regional_members.replace(current, country=countries)
         current = warehouse.regional_members.read(country=countries)
-    return MemberJobResult(current, staging.rejected_members(staged))
+    return MemberJobResult(current, staging.rejected_members(staged, run_time(run_ts)))
 
 
 def _paths(inputs: str | Mapping[str, str], country: str, layouts: tuple[Layout, ...]) -> dict[Layout, str]:

@@ -17,7 +17,7 @@ from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.schemas import TEXT
 from wingledger.sources.layouts import PORTAL, REGIONAL, Layout
-from wingledger.sources.scratch import materialize, materialized
+from wingledger.sources.scratch import cached, materialize, materialized
 
 LANDING_SOURCE = "member_landing"
 BRANCH_SOURCE = "member_csv_files"
@@ -51,11 +51,19 @@ def stage_members(
 def _write_staged(warehouse: Warehouse, rows: DataFrame, run_ts: datetime | None) -> DataFrame:
     folders = warehouse.staged_members.replace_present(rows)
     staged, rejects = warehouse.staged_members.read_folders(folders), warehouse.member_rejects
-    rejected = staging.rejected_members(staged).withColumn("rejected_ts", run_time(run_ts))
+    rejected = staging.rejected_members(staged, run_time(run_ts))
     rejects.publish(rejects.write(rejected), retired=rejects.folders_like(folders))
     return staged
 
 
+def quarantine_feed(
+    warehouse: Warehouse, raw: DataFrame, layout: Layout, policy: Policy, run_ts: datetime | None = None
+) -> None:
+    """Record the invalid rows of whole batches, in place of their earlier rejects, and stage nothing."""
+    rejected = staging.rejected_members(staging.stage(raw, layout, policy), run_time(run_ts))
+    warehouse.member_rejects.replace(rejected, batch_id=partition_values(raw, "batch_id"), layout=[layout.name])
+
+
 def stage_deliveries(
     warehouse: Warehouse, raw: DataFrame, layout: Layout, policy: Policy, run_ts: datetime | None = None
 ) -> None:
@@ -65,7 +73,8 @@ def stage_deliveries(
     """
     file = ["batch_id", "source_file"]
     stored = warehouse.staged_members.read(batch_id=partition_values(raw, "batch_id"), layout=[layout.name])
-    rows = union([stored.withColumn("is_new", F.lit(False)), staging.stage(raw, layout, policy).withColumn("is_new", F.lit(True))])
+    arrived = staging.stage(raw, layout, policy)
+    rows = union([stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
     delivery = [*file, "ingestion_ts", "is_new"]
     with materialized(best_per_key(rows.select(delivery).distinct(), file, ["ingestion_ts", "is_new"])) as latest:
         _write_staged(warehouse, spread_join(rows, latest, delivery, "left_semi").drop("is_new"), run_ts)
@@ -91,13 +100,16 @@ def stage_evolving(warehouse: Warehouse, landed: DataFrame, policy: Policy, admi
     table.replace_present(staging.stage(records, PORTAL, policy, keep=[*admitted, "refused_fields"]))
 
 
-def stage_branch_files(warehouse: Warehouse, files: DataFrame, policy: Policy, layouts: Sequence[Layout] = REGIONAL) -> None:
+def stage_branch_files(
+    warehouse: Warehouse, files: DataFrame, policy: Policy, layouts: Sequence[Layout] = REGIONAL
+) -> None:
     """Stage whole batches of mixed CSV files. Refused files and lines are set aside and fail nothing."""
     batches = partition_values(files, "batch_id")
-    with materialized(branch_files.judge_lines(files, layouts)) as judged:
+    with cached(branch_files.judge_lines(files, layouts)) as judged:
+        staged = branch_files.stage_lines(judged, policy, layouts)
         together(
             warehouse.spark,
-            lambda: warehouse.branch_members.replace(branch_files.stage_lines(judged, policy, layouts), batch_id=batches),
+            lambda: warehouse.branch_members.replace(staged, batch_id=batches),
             lambda: set_aside(warehouse, {BRANCH_SOURCE: judged}, batches),
         )
 

@@ -11,7 +11,7 @@ from wingledger.operators import audits, sketches
 from wingledger.operators.frames import total
 from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse
-from wingledger.sources.scratch import materialized
+from wingledger.sources.scratch import cached
 
 
 def record_audits(warehouse: Warehouse, findings: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,9 +36,9 @@ def record_metrics(
     ``records`` column. Returns the rows as written.
     """
     started = time.monotonic() if started is None else started
-    with materialized(metrics) as measured:
-        seconds = time.monotonic() - started
-        rate = measured.agg(total(records)).first()[0] / seconds
+    with cached(metrics) as measured:
+        processed = measured.agg(total(records)).first()[0]
+        rate = processed / (time.monotonic() - started)
         timed = measured.withColumns(
             {"duration_seconds": F.try_divide(F.col(records), F.lit(rate)), "records_per_second": F.lit(rate)}
         )
@@ -51,8 +51,10 @@ def record_member_sketches(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
 
     The summaries are stored unpartitioned, being a few rows a day.
     """
-    with materialized(sketches.daily_member_sketches(fact)) as fresh:
-        table = warehouse.table_for("member_sketches", fresh)
-        other_dates = table.read().join(fresh.select("feed_date").distinct(), "feed_date", "left_anti")
-        table.replace(fresh.unionByName(other_dates))
+    daily = sketches.daily_member_sketches(fact)
+    table = warehouse.table_for("member_sketches", daily)
+    if table.folders():
+        other_dates = table.read().where(~F.col("feed_date").isin(partition_values(fact, "feed_date")))
+        daily = daily.unionByName(other_dates)
+    table.replace(daily)
     return table.read()

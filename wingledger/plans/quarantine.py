@@ -16,5 +16,6 @@ def set_aside(warehouse: Warehouse, judged: Mapping[str, DataFrame], batches: Se
     """
     table, retired = warehouse.unreadable, []
     for source, rows in judged.items():
-        retired += table.folders(source=[source], batch_id=batches or partition_values(rows, "batch_id"))
+        if table.folders(source=[source]):
+            retired += table.folders(source=[source], batch_id=batches or partition_values(rows, "batch_id"))
     table.publish(table.write(union(unusable(rows, source) for source, rows in judged.items())), retired)

@@ -11,7 +11,7 @@ from wingledger.plans.quarantine import set_aside
 from wingledger.plans.warehouse import Warehouse
 from wingledger.schemas import FLAT_REDEMPTIONS
 from wingledger.sources.files import read_json_lines, read_whole_files
-from wingledger.sources.scratch import materialized
+from wingledger.sources.scratch import cached
 
 LINES_SOURCE = "redemption_json_lines"
 FILES_SOURCE = "redemption_json_files"
@@ -35,7 +35,7 @@ def run_redemption_job(
     else:
         source, judged = LINES_SOURCE, envelopes.judge_lines(read_json_lines(spark, input_path, batch_id))
 
-    with materialized(judged) as parsed:
+    with cached(judged) as parsed:
         rows = envelopes.flatten(usable(parsed)).select(FLAT_REDEMPTIONS.names)
         folders, _ = together(
             spark,

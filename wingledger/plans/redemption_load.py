@@ -15,9 +15,8 @@ from wingledger.operators.skew import spread_join
 from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse, by_feed_date
 from wingledger.policy import Policy
-from wingledger.schemas import REDEMPTIONS, REPORT, TRANSACTIONS
-from wingledger.sources.scratch import materialize, materialized
-from wingledger.sources.tables import Table
+from wingledger.schemas import REDEMPTIONS, REPORT
+from wingledger.sources.scratch import materialized
 
 FEED_SOURCE = "redemption_feed"
 VALIDATED_SOURCE = "validated_feed"
@@ -60,51 +59,50 @@ def load_validated(
 
     Every rule is checked before reports compete, so a faulty later report never displaces a sound one.
     """
-    reports = envelopes.transactions(feed).select(*REPORT, "batch_id")
-    numbered = transactions.validate(reports, members, policy).withColumn("report_no", F.monotonically_increasing_id())
-    scope = {"source": [VALIDATED_SOURCE], "batch_id": partition_values(feed, "batch_id")}
-    with materialized(numbered) as validated, materialized(transactions.clean_winners(validated)) as winners:
-        rejects = _as_rejects(transactions.rejected_reports(validated, winners), VALIDATED_SOURCE, run_time(run_ts))
+    with materialized(_validated(feed, members, policy)) as validated:
         together(
             warehouse.spark,
-            lambda: _upsert(warehouse.transactions, winners.select(TRANSACTIONS.names)),
-            lambda: warehouse.redemption_rejects.replace(rejects, **scope),
+            lambda: upsert_transactions(warehouse, transactions.clean_reports(validated), run_ts),
+            lambda: _write_rejects(warehouse, feed, validated, run_ts),
         )
 
 
-def _as_rejects(rows: DataFrame, source: str, rejected_ts: Column) -> DataFrame:
-    kept = rows.select("member_id", "txn_id", "batch_id", "rejection_reason")
-    return kept.withColumns({"source": F.lit(source), "rejected_ts": rejected_ts})
+def quarantine_feed(
+    warehouse: Warehouse, feed: DataFrame, members: DataFrame, policy: Policy, run_ts: datetime | None = None
+) -> None:
+    """Record what ``load_validated`` would reject, and load nothing."""
+    with materialized(_validated(feed, members, policy)) as validated:
+        _write_rejects(warehouse, feed, validated, run_ts)
 
 
-def upsert_transactions(warehouse: Warehouse, reports: DataFrame) -> None:
-    """Merge reports into the transaction table by ID. The best report wins, in whatever order they come."""
-    _upsert(warehouse.transactions, transactions.tracked_transactions(reports))
+def _validated(feed: DataFrame, members: DataFrame, policy: Policy) -> DataFrame:
+    reports = envelopes.transactions(feed).select(*REPORT, "batch_id")
+    return transactions.validate(reports, members, policy).withColumn("report_no", F.monotonically_increasing_id())
+
 
+def _write_rejects(warehouse: Warehouse, feed: DataFrame, validated: DataFrame, run_ts: datetime | None) -> None:
+    rejects = _as_rejects(transactions.rejected_reports(validated), VALIDATED_SOURCE, run_time(run_ts))
+    batches = partition_values(feed, "batch_id")
+    warehouse.redemption_rejects.replace(rejects, source=[VALIDATED_SOURCE], batch_id=batches)
 
-def upsert_with_changes(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
-    """As ``upsert_transactions``, and return the rows that changed with their ``merge_action``."""
-    table = warehouse.transactions
-    changes = materialize(transactions.transaction_changes(table.read(), transactions.tracked_transactions(reports)))
-    _apply(table, changes)
-    return changes
 
+def _as_rejects(rows: DataFrame, source: str, rejected_ts: Column) -> DataFrame:
+    kept = rows.select("member_id", "txn_id", "batch_id", "rejection_reason")
+    return kept.withColumns({"source": F.lit(source), "rejected_ts": rejected_ts})
 
-def _upsert(table: Table, incoming: DataFrame) -> None:
-    if not table.folders():
-        table.append(by_feed_date(incoming))
-        return
-    with materialized(transactions.transaction_changes(table.read(), incoming)) as changes:
-        _apply(table, changes)
 
+def upsert_transactions(warehouse: Warehouse, reports: DataFrame, run_ts: datetime | None = None) -> None:
+    """Merge reports into the transaction table by ID. The best report wins, in whatever order they come.
 
-def _apply(table: Table, changes: DataFrame) -> None:
-    """Rewrite only the feed dates that gain or lose a row."""
-    dates = changes.select(F.explode(F.array_compact(F.array("feed_date", "old_feed_date"))).alias("feed_date"))
-    touched = partition_values(dates, "feed_date")
-    if touched:
-        untouched_rows = table.read(feed_date=touched).join(changes.select("txn_id"), "txn_id", "left_anti")
-        table.replace(by_feed_date(union([untouched_rows, changes.select(TRANSACTIONS.names)])), feed_date=touched)
+    A first pass over the IDs alone finds the feed dates that hold one of the reported transactions. Only
+    those dates are read in full and rewritten.
+    """
+    table, touched = warehouse.transactions, []
+    if table.folders():
+        reported = table.read().join(reports.select("txn_id").distinct(), "txn_id", "left_semi")
+        touched = partition_values(reported, "feed_date")
+    merged = transactions.merge_reports(table.read(feed_date=touched), reports, run_time(run_ts))
+    table.replace(by_feed_date(merged), feed_date=touched)
 
 
 def park_orphans(warehouse: Warehouse, fact: DataFrame, members: DataFrame) -> None:

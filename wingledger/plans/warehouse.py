@@ -6,21 +6,10 @@ from pyspark.sql import types as T
 
 from wingledger import schemas
 from wingledger.operators import dimension
-from wingledger.schemas import LONG, TEXT
 from wingledger.sources.tables import Table
 
 OPENING = "opening"
 
-_LEDGER = schemas.struct(
-    batch_id=TEXT,
-    parsed_rows=LONG,
-    valid_rows=LONG,
-    rejected_rows=LONG,
-    dimension_rows=LONG,
-    fact_rows=LONG,
-    orphan_rows=LONG,
-)
-
 
 class Warehouse:
     """Names each table and its layout. Nothing is read or written until a job uses one."""
@@ -50,7 +39,14 @@ class Warehouse:
         self.redemption_rejects = self._table("redemption_rejects", schemas.REDEMPTION_REJECTS, "batch_id", "source")
         self.unreadable = self._table("unreadable", schemas.UNREADABLE, "batch_id", "source")
         self.orphans = self._table("orphans", schemas.ORPHANS, "outcome")
-        self.ledger = self._table("ledger", _LEDGER, "batch_id")
+        self.ledger = self._table("ledger", schemas.LEDGER, "batch_id")
+
+        # What the streaming jobs report, and what they remember between micro-batches.
+        self.rule_failures = self._table("rule_failures", schemas.RULE_FAILURES)
+        self.miles_report = self._table("miles_report", schemas.MILES_REPORT)
+        self.counted_members = self._table("counted_members", schemas.MEMBER_IDS)
+        self.arrived_members = self._table("arrived_members", schemas.MEMBER_IDS)
+        self.backlog = self._table("backlog", schemas.REDEMPTIONS)
 
     def _table(self, name: str, schema: T.StructType, *partition_by: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)

@@ -27,6 +27,8 @@ class Policy:
     enforced_warnings: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
+        for codes in ("tiers", "countries", "statuses", "enforced_warnings"):
+            object.__setattr__(self, codes, tuple(getattr(self, codes)))
         unknown = sorted(set(self.enforced_warnings) - set(WARNINGS))
         if unknown:
             raise ValueError(f"cannot enforce {unknown}: the warnings are {list(WARNINGS)}")

@@ -35,7 +35,7 @@ def eligible_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central feed's invalid rows as quarantined, with every reason and the source fields."""
     warehouse = inputs.new_warehouse(spark)
-    member_load.stage_members(warehouse, {FORMAL: inputs.formal_feed(spark, data_dir)}, POLICY, RUN_TS)
+    member_load.quarantine_feed(warehouse, inputs.formal_feed(spark, data_dir), FORMAL, POLICY, RUN_TS)
     return warehouse.member_rejects.read().drop("layout", "rejected_ts")
 
 
@@ -92,4 +92,4 @@ def quarantine_unreadable_json(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.new_warehouse(spark)
     set_aside(warehouse, {name: judge(read_table(spark, data_dir, name)) for name, judge in judges.items()})
     refused_whole = warehouse.unreadable.read().where(F.col("part_no").isNull())
-    return refused_whole.select(F.col("source").alias("source_table"), "source_id", "source_file", "batch_id", "rejection_reason")
+    return refused_whole.withColumnRenamed("source", "source_table").drop("part_no", "raw_text")

@@ -13,6 +13,8 @@ from wingledger.sources.layouts import FORMAL
 from wingledger.sources.scratch import scratch_folder
 
 POLICY = Policy(as_of=date(2022, 8, 15))
+# When the stored tables were taken over, and when the feeds are loaded into them.
+OPENING_TS = datetime(2022, 8, 2)
 RUN_TS = datetime(2022, 8, 16)
 
 STAGED_COLUMNS = ("record_id", *PROFILE, *DERIVED, "batch_id", "ingestion_ts")

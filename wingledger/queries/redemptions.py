@@ -1,14 +1,13 @@
 """Queries that flatten, load and clean redemptions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wingledger.functions.dates import run_time
 from wingledger.operators import envelopes, history, transactions
 from wingledger.operators.landing import usable
 from wingledger.plans import redemption_load
-from wingledger.plans.warehouse import Warehouse
 from wingledger.queries import inputs
-from wingledger.queries.inputs import POLICY, RUN_TS
+from wingledger.queries.inputs import OPENING_TS, POLICY, RUN_TS
 from wingledger.queries.members import member_history
 from wingledger.schemas import REPORT, TRANSACTION
 from wingledger.sources.dataset import read_table
@@ -57,20 +56,18 @@ def warehouse_redemption_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enriched(warehouse.redemptions.read(), inputs.stored_members(spark, data_dir))
 
 
-def _after_validated_load(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse, feed = inputs.new_warehouse(spark), inputs.redemption_feed(spark, data_dir)
-    redemption_load.load_validated(warehouse, feed, inputs.stored_members(spark, data_dir), POLICY, RUN_TS)
-    return warehouse
-
-
 def validated_redemption_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after loading only the feed's clean, unique transactions of known members."""
-    return _after_validated_load(spark, data_dir).transactions.read().select(*REPORT)
+    warehouse, feed = inputs.new_warehouse(spark), inputs.redemption_feed(spark, data_dir)
+    redemption_load.load_validated(warehouse, feed, inputs.stored_members(spark, data_dir), POLICY, RUN_TS)
+    return warehouse.transactions.read().select(*REPORT)
 
 
 def redemption_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the validated load rejects, with their reasons."""
-    return _after_validated_load(spark, data_dir).redemption_rejects.read().drop("source", "rejected_ts")
+    warehouse, feed = inputs.new_warehouse(spark), inputs.redemption_feed(spark, data_dir)
+    redemption_load.quarantine_feed(warehouse, feed, inputs.stored_members(spark, data_dir), POLICY, RUN_TS)
+    return warehouse.redemption_rejects.read().drop("source", "rejected_ts")
 
 
 def dedupe_txns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +78,10 @@ def dedupe_txns(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_redemption_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after the feed has been merged into it, and what the merge did to each row."""
     warehouse = inputs.new_warehouse(spark)
-    redemption_load.upsert_transactions(warehouse, inputs.stored_fact(spark, data_dir))
-    changes = redemption_load.upsert_with_changes(warehouse, inputs.feed_reports(spark, data_dir))
-    merged = warehouse.transactions.read().join(changes.select("txn_id", "merge_action"), "txn_id", "left")
-    return merged.select(*REPORT, F.coalesce("merge_action", F.lit("kept")).alias("merge_action"))
+    redemption_load.upsert_transactions(warehouse, inputs.stored_fact(spark, data_dir), OPENING_TS)
+    redemption_load.upsert_transactions(warehouse, inputs.feed_reports(spark, data_dir), RUN_TS)
+    action = transactions.merge_action(run_time(RUN_TS))
+    return warehouse.transactions.read().select(*REPORT, action.alias("merge_action"))
 
 
 def replay_orphan_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:

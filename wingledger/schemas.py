@@ -5,7 +5,7 @@ A field that is not nullable is required: ``conform`` fails a write that leaves
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,7 +122,7 @@ MEMBER_REJECTS = struct(
 )
 FLAT_REDEMPTIONS = struct(source_file=TEXT, **TRANSACTION)
 REDEMPTIONS = struct(REPORT_KEYS, **REPORT, source=TEXT, batch_id=TEXT, record_id=LONG, element_no=LONG)
-TRANSACTIONS = struct(REPORT_KEYS, **REPORT, first_feed_date=DATE)
+TRANSACTIONS = struct(REPORT_KEYS, **REPORT, first_feed_date=DATE, created_ts=TIME, updated_ts=TIME)
 ORPHANS = struct(REPORT_KEYS, **REPORT, outcome=TEXT, released_batch_id=TEXT, country=TEXT, tier_code=TEXT)
 REDEMPTION_REJECTS = struct(
     member_id=TEXT, txn_id=TEXT, source=TEXT, batch_id=TEXT, rejection_reason=TEXT, rejected_ts=TIME
@@ -136,6 +136,18 @@ UNREADABLE = struct(
     rejection_reason=TEXT,
     raw_text=TEXT,
 )
+LEDGER = struct(
+    batch_id=TEXT,
+    parsed_rows=LONG,
+    valid_rows=LONG,
+    rejected_rows=LONG,
+    dimension_rows=LONG,
+    fact_rows=LONG,
+    orphan_rows=LONG,
+)
+RULE_FAILURES = struct(batch_id=TEXT, rule_name=TEXT, input_rows=LONG, failed_rows=LONG, failed_share=DOUBLE)
+MILES_REPORT = struct(country=TEXT, tier_code=TEXT, txn_rows=LONG, members=LONG, total_miles=LONG)
+MEMBER_IDS = struct(member_id=TEXT)
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -148,13 +160,15 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     unknown = [name for name in present if name not in schema.names]
     if unknown:
         raise ValueError(f"columns {unknown} are not in the table's schema; add them to it first")
-
-    columns = []
-    for field in schema:
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        if present.get(field.name) != field.dataType:
-            value = value.try_cast(field.dataType)
-        if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{field.name} is required but null"))
-        columns.append(value.alias(field.name))
-    return rows.select(columns)
+    return rows.select([_fitted(field, present.get(field.name)) for field in schema])
+
+
+def _fitted(field: T.StructField, given: T.DataType | None) -> Column | str:
+    if given == field.dataType and field.nullable:
+        return field.name
+    value = F.lit(None) if given is None else F.col(field.name)
+    if given != field.dataType:
+        value = value.try_cast(field.dataType)
+    if not field.nullable:
+        value = F.coalesce(value, F.raise_error(f"{field.name} is required but null"))
+    return value.alias(field.name)

@@ -9,20 +9,20 @@ class Folder:
     """A folder at any location that the session can reach, such as ``hdfs://`` or ``s3a://``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._root = self._path(path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._path(self._root, name)
-
     def glob(self, pattern: str) -> list[str]:
-        """The paths that match ``pattern``, relative to this folder."""
+        """The paths that match ``pattern``, relative to this folder and in order."""
         depth = pattern.count("/") + 1
         found = self._fs.globStatus(self._child(pattern)) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
+        return self._fs.exists(self._child(name))
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the alphabetically last file that matches ``pattern``, if any does."""
         found = self._fs.globStatus(self._child(pattern))
@@ -45,6 +45,9 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _child(self, name: str):
+        return self._path(self._root, name)
+
 
 class OwnFolder(Folder):
     """A folder that this object makes under a random name: the only kind the library ever removes."""

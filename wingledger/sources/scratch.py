@@ -1,4 +1,8 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive a lost executor."""
+"""Intermediate results that survive a lost executor.
+
+A *materialized* result is written to the cluster's shared folder. A *cached* one stays on the executors
+and keeps its lineage, so a lost part is computed again.
+"""
 
 import tempfile
 from collections.abc import Iterator
@@ -44,6 +48,16 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all the actions in the ``with`` block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
     rows.write.parquet(path)

@@ -1,8 +1,8 @@
-"""Partitioned Parquet tables that can be replaced in part, safely.
+"""Partitioned Parquet output that a rerun can replace in part, safely.
 
-Overwriting a Parquet folder deletes the old rows before the new ones are in place, cannot be done while
-the job is reading that folder, and leaves behind a partition that has become empty. So every write goes
-to a new folder, and a small version file then lists the folders that make up the table::
+Overwriting a Parquet folder deletes the old rows before the new ones are in place, and leaves behind a
+partition that has become empty. So every write is an ordinary ``write.partitionBy(...).parquet(...)`` into a
+new folder, and a small list, written last, names the folders that are current::
 
     members/write=1f0c.../country=USA/part-....parquet
     members/write=9be2.../country=AUS/part-....parquet
@@ -14,6 +14,7 @@ changed or removed. A table has one writer at a time.
 
 import json
 from collections.abc import Collection, Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -51,11 +52,13 @@ class Table:
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
         self._declared = schema
+        self._version: _Version | None = None
+        self._last_read: tuple[tuple, DataFrame] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """A table that has been written before, with the schema and partitioning it has."""
-        version = _load(spark, path)
+        version = _newest(Folder(spark, path))
         if version is None:
             raise FileNotFoundError(f"there is no table at {path}")
         return cls(spark, path, T.StructType.fromJson(version.schema), version.partition_by)
@@ -65,11 +68,19 @@ class Table:
         """The declared schema and any columns added since."""
         return T.StructType.fromJson(self._latest().schema)
 
+    def added_columns(self) -> list[str]:
+        """The columns that ``add_columns`` has given the table beyond its declared ones."""
+        return [name for name in self.schema.names if name not in self._declared.names]
+
+    def values(self, column: str) -> list[str]:
+        """The values of a partition column that have rows, in text order."""
+        return sorted({_partition(folder)[column] for folder in self.folders()})
+
     def folders(self, **partitions: Collection) -> list[str]:
         """The folders, relative to ``path``, that hold the table now."""
         return _choose(self._latest().folders, partitions)
 
-    def folders_of(self, partitions: Iterable[Sequence]) -> list[str]:
+    def folders_of(self, partitions: Iterable[Iterable]) -> list[str]:
         """The folders of single partitions, each given as its values in the order of ``partition_by``."""
         wanted = {tuple(map(_as_text, values)) for values in partitions}
         return [folder for folder in self.folders() if tuple(_partition(folder).values()) in wanted]
@@ -78,22 +89,21 @@ class Table:
         """The folders of the partitions that ``others``, of any table partitioned alike, belong to."""
         return self.folders_of(_partition(folder).values() for folder in others)
 
-    def values(self, column: str) -> list[str]:
-        """The values of a partition column that have rows, in text order."""
-        return sorted({_partition(folder)[column] for folder in self.folders()})
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced or never published. Their owner may clear them while no job runs."""
+        return sorted(set(self._written("write=*")).difference(self.folders()))
 
     def read(self, **partitions: Collection) -> DataFrame:
         """The rows as they are now; later writes do not affect the result."""
         return self.read_folders(self.folders(**partitions))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders, published or not."""
-        schema = self.schema
-        reader = self.spark.read.schema(schema).options(**({"basePath": self.path} if folders else {}))
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        # A folder name cannot tell empty text from null, and text partitions are never null.
-        empty = {name for name in self.partition_by if schema[name].dataType == TEXT and _choose(folders, {name: [""]})}
-        return rows.select([F.coalesce(name, F.lit("")).alias(name) if name in empty else name for name in schema.names])
+        """The rows of some folders, published or not. Folders never change, so the last listing is reused."""
+        schema, last = self.schema, self._last_read
+        request = (sorted(folders), schema)
+        if last is None or last[0] != request:
+            last = self._last_read = request, self._scan(folders, schema)
+        return last[1]
 
     def create(self) -> None:
         """Publish the table empty, unless it exists."""
@@ -102,23 +112,19 @@ class Table:
 
     def add_columns(self, **columns: T.DataType) -> None:
         """Widen the schema. Rows written before read the new columns as null."""
-        latest, schema = self._latest(), self.schema
+        schema = self.schema
         added = [T.StructField(name, kind) for name, kind in columns.items() if name not in schema.names]
         if added:
-            self._save(latest._replace(schema=T.StructType(schema.fields + added).jsonValue()))
-
-    def added_columns(self) -> list[str]:
-        """The columns that ``add_columns`` has given the table beyond its declared ones."""
-        return [name for name in self.schema.names if name not in self._declared.names]
+            self._save(self._latest()._replace(schema=T.StructType(schema.fields + added).jsonValue()))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows."""
-        if not self.has_applied(step):
+        if not self._has_applied(step):
             self.publish(self.write(rows), step=step)
 
     def replace(self, rows: DataFrame, step: Step | None = None, **partitions: Collection) -> None:
-        """Put ``rows`` in the place of the chosen partitions, or of the whole table if none is named."""
-        if not self.has_applied(step):
+        """Add ``rows`` and take out the chosen partitions' old rows, or all old rows if none is named."""
+        if not self._has_applied(step):
             retired = self.folders(**partitions)
             self.publish(self.write(rows), retired, step)
 
@@ -132,15 +138,11 @@ class Table:
         """Take the chosen partitions out of the table."""
         self.publish(retired=self.folders(**partitions))
 
-    def has_applied(self, step: Step | None) -> bool:
-        """Whether a micro-batch has been written before."""
-        return step is not None and self._latest().steps.get(step.stream, -1) >= step.number
-
     def write(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders that no reader sees until they are published."""
         name = f"write={uuid4().hex}"
         conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
-        return Folder(self.spark, self.path).glob("/".join([name, *(f"{column}=*" for column in self.partition_by)]))
+        return self._written(name)
 
     def publish(self, added: Sequence[str] = (), retired: Sequence[str] = (), step: Step | None = None) -> None:
         """Swap folders in and out in one move."""
@@ -149,16 +151,43 @@ class Table:
         steps = {**latest.steps, step.stream: step.number} if step else latest.steps
         self._save(latest._replace(folders=folders, steps=steps))
 
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _written(self, write: str) -> list[str]:
+        return self._root.glob("/".join([write, *(f"{column}=*" for column in self.partition_by)]))
+
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not folders:
+            return self.spark.read.schema(schema).parquet()
+        reader = self.spark.read.schema(T.StructType([*schema, T.StructField("write", TEXT)]))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        # A folder name cannot tell empty text from null, and text partitions are never null.
+        text = (name for name in self.partition_by if schema[name].dataType == TEXT)
+        empty = {name: F.coalesce(name, F.lit("")).alias(name) for name in text if _choose(folders, {name: [""]})}
+        return rows.select([empty.get(name, name) for name in schema.names])
+
+    def _has_applied(self, step: Step | None) -> bool:
+        return step is not None and self._latest().steps.get(step.stream, -1) >= step.number
+
     def _latest(self) -> _Version:
-        return _load(self.spark, self.path) or _Version(0, self._declared.jsonValue(), self.partition_by, [], {})
+        if self._version is None or self._root.has(_version_file(self._version.number + 1)):
+            self._version = _newest(self._root) or _Version(0, self._declared.jsonValue(), self.partition_by, [], {})
+        return self._version
 
     def _save(self, version: _Version) -> None:
         version = version._replace(number=version.number + 1)
-        Folder(self.spark, self.path).write_new(f"_versions/{version.number:010}.json", json.dumps(version._asdict()))
+        self._root.write_new(_version_file(version.number), json.dumps(version._asdict()))
+        self._version = version
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010}.json"
 
 
-def _load(spark: SparkSession, path: str) -> _Version | None:
-    text = Folder(spark, path).read_last("_versions/*.json")
+def _newest(root: Folder) -> _Version | None:
+    text = root.read_last("_versions/*.json")
     return _Version(**json.loads(text)) if text else None
 
 

@@ -11,11 +11,10 @@ from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.layouts import Layout
+from wingledger.sources.scratch import cached
 from wingledger.sources.tables import Step
 from wingledger.streaming.micro_batches import start
 
-QUALITY_TABLE = "metrics/member_rules"
-
 
 def stage_arrivals(
     warehouse: Warehouse, feeds: Mapping[Layout, DataFrame], policy: Policy, every: str | None = None
@@ -23,11 +22,12 @@ def stage_arrivals(
     """Add every arriving row to the staging table once, and the invalid ones to the quarantine."""
 
     def handle(staged: DataFrame, step: Step) -> None:
-        together(
-            warehouse.spark,
-            lambda: warehouse.staged_members.append(staged, step),
-            lambda: _quarantine(warehouse, staged, step),
-        )
+        with cached(staged):
+            together(
+                warehouse.spark,
+                lambda: warehouse.staged_members.append(staged, step),
+                lambda: _quarantine(warehouse, staged, step),
+            )
 
     return start(warehouse, "stage_arrivals", staging.stage_feeds(feeds, policy), handle, every)
 
@@ -43,12 +43,13 @@ def upsert_regional_members(
     targets = warehouse.regional_members
 
     def handle(staged: DataFrame, step: Step) -> None:
-        merged = dimension.merge(targets.read(), staging.valid_members(staged, policy), run_time())
-        together(
-            warehouse.spark,
-            lambda: targets.replace(staging.with_age_and_staleness(merged, policy), step),
-            lambda: _quarantine(warehouse, staged, step),
-        )
+        with cached(staged):
+            merged = dimension.merge(targets.read(), staging.valid_members(staged, policy), run_time())
+            together(
+                warehouse.spark,
+                lambda: targets.replace(staging.with_age_and_staleness(merged, policy), step),
+                lambda: _quarantine(warehouse, staged, step),
+            )
 
     return start(warehouse, "upsert_regional_members", staging.stage_feeds(feeds, policy), handle, every)
 
@@ -57,11 +58,9 @@ def monitor_quality(
     warehouse: Warehouse, feed: DataFrame, layout: Layout, policy: Policy, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of how many rows of each batch break each rule. A late file counts in its own batch."""
-    failures = metrics.rule_failures(staging.normalize(feed, layout), policy)
-    table = warehouse.table_for(QUALITY_TABLE, failures)
-    table.create()
-    return start(warehouse, "monitor_quality", failures, table.replace, every, output_mode="complete")
+    table, failures = warehouse.rule_failures, metrics.rule_failures(staging.normalize(feed, layout), policy)
+    return start(warehouse, "monitor_quality", failures, lambda so_far, _: table.replace(so_far), every, "complete")
 
 
 def _quarantine(warehouse: Warehouse, staged: DataFrame, step: Step) -> None:
-    warehouse.member_rejects.append(staging.rejected_members(staged).withColumn("rejected_ts", run_time()), step)
+    warehouse.member_rejects.append(staging.rejected_members(staged, run_time()), step)

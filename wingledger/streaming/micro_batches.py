@@ -18,7 +18,8 @@ def watch(
     ``options`` go to the file source; ``maxBytesPerTrigger`` bounds a micro-batch. Spark skips files that
     are a week older than the newest it has seen, which would lose a late delivery, so that is turned off.
     """
-    return spark.readStream.schema(schema).format(file_format).options(**{"maxFileAge": "36500d", **options}).load(folder)
+    reader = spark.readStream.schema(schema).format(file_format)
+    return reader.option("maxFileAge", "36500d").options(**options).load(folder)
 
 
 def start(
@@ -29,19 +30,16 @@ def start(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``, cached for the length of the call.
+    """Pass each micro-batch to ``handle``.
 
     After a failure Spark replays the last micro-batch under the same ``Step``. A handler either passes the
     step to the tables it adds to, which then skip it, or writes something that a replay does not change.
+    The handler of an aggregation must do the second: Spark saves its state only when the rows are read.
     """
 
     def run(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
-            handle(rows, Step(query_id or name, number))
-        finally:
-            rows.unpersist()
+        handle(rows, Step(query_id or name, number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -7,29 +7,28 @@ from pyspark.sql.streaming import StreamingQuery
 from wingledger.operators import envelopes, reports, staging, transactions
 from wingledger.operators.frames import total, union
 from wingledger.operators.landing import unusable, usable
+from wingledger.operators.reports import SEGMENT
 from wingledger.plans.parallel import together
 from wingledger.plans.redemption_job import LINES_SOURCE
 from wingledger.plans.redemption_load import FEED_SOURCE, fact_of, upsert_transactions
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.layouts import FORMAL
+from wingledger.sources.scratch import cached
 from wingledger.sources.tables import Step
 from wingledger.streaming.micro_batches import start
 
-MILES_TABLE = "reports/miles_by_country_tier"
-BACKLOG_TABLE = "backlog"
-ARRIVED_TABLE = "arrived_members"
-
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Flatten arriving JSON lines into the fact, each once. Unusable lines are set aside."""
 
     def handle(judged: DataFrame, step: Step) -> None:
-        together(
-            warehouse.spark,
-            lambda: warehouse.redemptions.append(fact_of(usable(judged), LINES_SOURCE), step),
-            lambda: warehouse.unreadable.append(unusable(judged, LINES_SOURCE), step),
-        )
+        with cached(judged):
+            together(
+                warehouse.spark,
+                lambda: warehouse.redemptions.append(fact_of(usable(judged), LINES_SOURCE), step),
+                lambda: warehouse.unreadable.append(unusable(judged, LINES_SOURCE), step),
+            )
 
     return start(warehouse, "ingest_lines", envelopes.judge_lines(lines), handle, every)
 
@@ -46,17 +45,24 @@ def track_transactions(warehouse: Warehouse, feed: DataFrame, every: str | None
 def report_miles(warehouse: Warehouse, feed: DataFrame, members: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the report of rows, distinct members and miles by country and tier up to date.
 
-    The state is two numbers per member, summed in each task before the shuffle. That keeps the count of
-    members exact and a hot member cheap.
+    Each micro-batch is summed per member, which makes a hot member cheap, and added to the report so far.
+    A table of the members already counted keeps their number exact; it only ever gains the new ones.
     """
-    totals = reports.member_totals(envelopes.fact_rows(feed))
+    report, counted = warehouse.miles_report, warehouse.counted_members
 
-    def report(so_far: DataFrame) -> DataFrame:
-        return reports.segment_totals(so_far, members).withColumnRenamed("txns", "txn_rows")
+    def handle(arrived: DataFrame, step: Step) -> None:
+        totals = reports.member_totals(arrived).join(members.select("member_id", *SEGMENT), "member_id")
+        marked = totals.join(counted.read().withColumn("counted", F.lit(True)), "member_id", "left")
+        is_new = F.isnull("counted")
+        with cached(marked):
+            gains = marked.withColumns({"txn_rows": F.col("txns"), "members": is_new.cast("long")})
+            sums = [F.sum(name).alias(name) for name in ("txn_rows", "members", "total_miles")]
+            # The members are recorded last, so that a replay still finds them new.
+            report.replace(union([report.read(), gains]).groupBy(*SEGMENT).agg(*sums), step)
+            counted.append(marked.where(is_new).select("member_id"), step)
 
-    table = warehouse.table_for(MILES_TABLE, report(totals))
-    table.create()
-    return start(warehouse, "report_miles", totals, lambda so_far, step: table.replace(report(so_far), step), every, "complete")
+    rows = envelopes.fact_rows(feed).select("member_id", "miles_redeemed")
+    return start(warehouse, "report_miles", rows, handle, every)
 
 
 def hold_orphans(
@@ -75,33 +81,33 @@ def hold_orphans(
     """
     arriving = fact_of(feed, FEED_SOURCE)
     joining = staging.valid_members(staging.normalize(member_feed, FORMAL), policy).select("member_id")
-    backlog, arrived = warehouse.table_for(BACKLOG_TABLE, arriving), warehouse.table_for(ARRIVED_TABLE, joining)
-    backlog.create()
+    backlog, arrived = warehouse.backlog, warehouse.arrived_members
 
     def known_members() -> DataFrame:
         return union([members.select("member_id"), arrived.read()])
 
+    def release(waiting: DataFrame, step: Step) -> None:
+        known = F.col("member_known")
+        with cached(transactions.with_member_known(waiting, known_members())) as judged:
+            # The backlog moves last, so that a replay finds it as it was and releases the same rows.
+            warehouse.redemptions.append(judged.where(known).drop(known), step)
+            backlog.replace(judged.where(~known).drop(known), step)
+
     def handle(rows: DataFrame, step: Step) -> None:
-        is_member = F.col("txn_id").isNull()
-        newcomers = rows.where(is_member).select("member_id").distinct().join(known_members(), "member_id", "left_anti")
-        arrived.append(newcomers, step)
-        held = union([backlog.read(), rows.where(~is_member)])
-        # The backlog moves last, so that a replay finds it as it was and releases the same rows.
-        warehouse.redemptions.append(transactions.with_member(held, known_members(), how="left_semi"), step)
-        backlog.replace(transactions.orphans(held, known_members()), step)
+        is_member = F.isnull("txn_id")
+        with cached(rows):
+            named = rows.where(is_member).select("member_id").distinct()
+            arrived.append(named.join(known_members(), "member_id", "left_anti"), step)
+            release(union([backlog.read(), rows.where(~is_member)]), step)
 
     return start(warehouse, "hold_orphans", union([arriving, joining]), handle, every)
 
 
 def backlog_by_member(warehouse: Warehouse) -> DataFrame:
     """What ``hold_orphans`` is still holding for each unknown member."""
-    return (
-        warehouse.open(BACKLOG_TABLE)
-        .read()
-        .groupBy("member_id")
-        .agg(
-            F.count("*").alias("waiting_rows"),
-            total("miles_redeemed").alias("waiting_miles"),
-            F.min("feed_date").alias("first_feed_date"),
-        )
+    waiting = warehouse.backlog.read().groupBy("member_id")
+    return waiting.agg(
+        F.count("*").alias("waiting_rows"),
+        total("miles_redeemed").alias("waiting_miles"),
+        F.min("feed_date").alias("first_feed_date"),
     )
