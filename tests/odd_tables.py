@@ -162,6 +162,8 @@ class _Maker(random.Random):
         envelope = self.envelope()
         for element in filter(None, envelope["redemptions"] or []):
             element.update(self.loosened(element), miles_redeemed=self.sometimes(element["miles_redeemed"], NUMERALS))
+        if envelope["redemptions"] and self.random() < 0.1:
+            envelope["redemptions"].insert(0, self.choice([7, [], "", json.dumps(self.txn())]))
         return self.loosened(envelope)
 
     def json_line(self) -> str | None:

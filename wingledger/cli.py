@@ -1,12 +1,15 @@
-"""The batch jobs as commands. The master and all Spark settings are left to ``spark-submit``."""
+"""The jobs as commands. The master and all Spark settings are left to ``spark-submit``."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wingledger.plans import maintenance
+from wingledger.models import cancellations
+from wingledger.operators import staging, transactions
+from wingledger.plans import country_targets, maintenance, member_load, redemption_load, training
 from wingledger.plans.daily_load import run_daily_load
 from wingledger.plans.member_job import ALL, run_member_job
 from wingledger.plans.redemption_job import run_redemption_job
@@ -15,8 +18,11 @@ from wingledger.plans.warehouse_batch import run_warehouse_batch
 from wingledger.policy import WARNINGS, Policy
 from wingledger.queries.catalog import all_queries
 from wingledger.sources.dataset import read_table
-from wingledger.sources.layouts import REGIONAL
+from wingledger.sources.files import read_whole_files
+from wingledger.sources.layouts import FORMAL, REGIONAL
 from wingledger.sources.tables import Table
+from wingledger.streaming.catalog import STREAMS
+from wingledger.streaming.inbox import Inbox
 
 _OPTIONS = {
     "--input": dict(required=True, help="a file or a folder of files"),
@@ -27,6 +33,7 @@ _OPTIONS = {
     "--country": dict(required=True, choices=[*(layout.country for layout in REGIONAL), ALL]),
     "--as-of-date": dict(required=True, type=date.fromisoformat, help="the day on which ages and staleness are judged"),
     "--enforce": dict(action="append", default=[], choices=WARNINGS, help="reject rows for this warning too"),
+    "--batch": dict(action="append", help="a batch to load; by default all"),
     "--multi-line": dict(action="store_true", help="records may span lines; such files cannot be split"),
 }
 
@@ -53,12 +60,28 @@ def _parser() -> ArgumentParser:
     members.add_argument("--output", help="the folder to write to; without one the result is only shown")
     command("redemptions", _redemptions, "--input", "--output", "--multi-line")
     command("adopt", _adopt, "--data", "--warehouse")
-    batch = command("warehouse", _warehouse, "--data", "--warehouse", *policy)
-    batch.add_argument("--batch", action="append", help="a batch to load; by default all")
+    load = ("--data", "--warehouse", *policy, "--batch")
+    command("warehouse", _warehouse, *load)
+    command("merge-members", _merge_members, *load)
+    command("merge-transactions", _merge_transactions, *load)
+    command("reload-files", _reload_files, *load)
+    command("branch-files", _branch_files, "--input", "--warehouse", *policy)
     daily = command("daily-load", _daily_load, "--data", "--warehouse", *policy)
     daily.add_argument("--max-batches", type=int, help="stop after this many batches")
+    stream = command("stream", _stream, "--warehouse", *policy)
+    stream.add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
+    stream.add_argument("--inbox", required=True, help="a folder with one subfolder of arriving files per feed")
+    stream.add_argument("--as-sent", action="store_true", help="the files are CSV and JSON, not stamped Parquet")
+    stream.add_argument("--every", help='keep running, and look for files at this interval, such as "1 minute"')
+    stream.add_argument("--max-bytes", type=int, default=64 * 2**30, help="the most input for one micro-batch")
+    command("sync-countries", _sync_countries, "--warehouse")
+    command("release-orphans", _release_orphans, "--data", "--warehouse", *policy)
+    train = command("train", _train, "--warehouse", "--as-of-date")
+    train.add_argument("--cutoff", required=True, type=date.fromisoformat, help="the first feed date to test on")
+    command("forecast", _forecast, "--warehouse")
     withdraw = command("withdraw", _withdraw, "--warehouse", *policy)
     withdraw.add_argument("--batch", required=True, help="the batch to back out")
+    withdraw.add_argument("--data", help="the folder that the dimension was adopted from, to fall back on")
     command("refresh", _refresh, "--warehouse", "--as-of-date")
     compact = command("compact", _compact, "--table")
     compact.add_argument("--file-bytes", type=int, default=maintenance.DEFAULT_FILE_BYTES, help="the target file size")
@@ -73,6 +96,11 @@ def _policy(args: Namespace) -> Policy:
     return Policy(args.as_of_date, enforced_warnings=args.enforce)
 
 
+def _batches(spark: SparkSession, args: Namespace, feed: str) -> DataFrame:
+    rows = read_table(spark, args.data, feed)
+    return rows.where(F.col("batch_id").isin(args.batch)) if args.batch else rows
+
+
 def _members(spark: SparkSession, args: Namespace) -> None:
     """Load regional member CSV files and keep each member's latest valid record."""
     result = run_member_job(spark, args.input, args.country, _policy(args), args.output, multi_line=args.multi_line)
@@ -99,6 +127,32 @@ def _warehouse(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _merge_members(spark: SparkSession, args: Namespace) -> None:
+    """Stage batches of member_feed_formal and fold them into the dimension without reading older ones."""
+    warehouse, policy = Warehouse(spark, args.warehouse), _policy(args)
+    staged = member_load.stage_members(warehouse, {FORMAL: _batches(spark, args, "member_feed_formal")}, policy)
+    member_load.merge_batches(warehouse, staged, policy)
+
+
+def _merge_transactions(spark: SparkSession, args: Namespace) -> None:
+    """Merge the clean transactions of redemption_feed into the transaction table, and quarantine the rest."""
+    warehouse, feed = Warehouse(spark, args.warehouse), _batches(spark, args, "redemption_feed")
+    redemption_load.load_validated(warehouse, feed, warehouse.members.read(), _policy(args))
+
+
+def _reload_files(spark: SparkSession, args: Namespace) -> None:
+    """Stage resent files of member_feed_formal in place of their earlier deliveries."""
+    feed = _batches(spark, args, "member_feed_formal")
+    member_load.stage_deliveries(Warehouse(spark, args.warehouse), feed, FORMAL, _policy(args))
+
+
+def _branch_files(spark: SparkSession, args: Namespace) -> None:
+    """Stage a drop of CSV files in folders like country=USA, checking each file's own header."""
+    policy = _policy(args)
+    files = read_whole_files(spark, args.input, policy.batch_id)
+    member_load.stage_branch_files(Warehouse(spark, args.warehouse), files, policy)
+
+
 def _daily_load(spark: SparkSession, args: Namespace) -> None:
     """Load the batches of member_landing and redemption_json_lines that the ledger does not have yet."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -107,9 +161,50 @@ def _daily_load(spark: SparkSession, args: Namespace) -> None:
     warehouse.ledger.read(batch_id=loaded).orderBy("batch_id").show()
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Load the files in an inbox that the stream has not seen yet, and with --every go on watching it."""
+    inbox = Inbox(spark, args.inbox, args.as_sent, maxBytesPerTrigger=args.max_bytes)
+    STREAMS[args.name](Warehouse(spark, args.warehouse), inbox, _policy(args), args.every).awaitTermination()
+
+
+def _sync_countries(spark: SparkSession, args: Namespace) -> None:
+    """Bring the physical country tables in line with the dimension."""
+    warehouse = Warehouse(spark, args.warehouse)
+    changes = country_targets.sync_targets(warehouse, warehouse.members.read())
+    changes.groupBy("target_code", "change_type").count().show()
+
+
+def _release_orphans(spark: SparkSession, args: Namespace) -> None:
+    """Release the orphans of the adopted redemption_fact whose member has been staged since."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.orphans.folders():
+        stored = (read_table(spark, args.data, name) for name in ("redemption_fact", "member_dim"))
+        redemption_load.park_orphans(warehouse, *stored)
+    redemption_load.release_orphans(warehouse, staging.valid_members(warehouse.staged_members.read(), _policy(args)))
+    warehouse.orphans.read().groupBy("outcome").count().show()
+
+
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the staleness and cancellation models on the warehouse, and show their quality."""
+    warehouse = Warehouse(spark, args.warehouse)
+    members, fact = warehouse.members.read(), warehouse.redemptions.read()
+    training.train_staleness(warehouse, members, fact, Policy(args.as_of_date)).quality.show()
+    training.train_cancellations(warehouse, transactions.latest_reports(fact), members, args.cutoff).quality.show()
+
+
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Estimate with the saved cancellation model how many of each partner's pending miles will come back."""
+    warehouse = Warehouse(spark, args.warehouse)
+    model = training.load_model(warehouse, training.CANCELLATIONS)
+    latest = transactions.latest_reports(warehouse.redemptions.read())
+    returns = cancellations.expected_returns(model, latest, warehouse.members.read())
+    returns.orderBy(F.desc("expected_returned_miles")).show()
+
+
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
     """Back a bad member batch out of staging and repair the dimension."""
-    repairs = maintenance.withdraw_batch(Warehouse(spark, args.warehouse), args.batch, _policy(args))
+    opening = read_table(spark, args.data, "member_dim") if args.data else None
+    repairs = maintenance.withdraw_batch(Warehouse(spark, args.warehouse), args.batch, _policy(args), opening)
     repairs.groupBy("repair").count().show()
 
 

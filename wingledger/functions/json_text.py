@@ -38,6 +38,11 @@ def is_well_formed(text: Column) -> Column:
     return _parse_framed(text, TEXT).isNotNull()
 
 
+def as_variant(text: Column) -> Column:
+    """The one JSON value in ``text`` as a VARIANT; null if it is malformed."""
+    return F.when(is_well_formed(text), F.try_parse_json(text))
+
+
 def _parse_framed(text: Column, kind: T.DataType) -> Column:
     framed = F.concat(F.lit(f'{{"frame":{{"{_VALUE}":'), text, F.lit(f',"{_END}":null}}}}'))
     parsed = F.from_json(framed, struct(frame=T.MapType(TEXT, kind), error=TEXT), _STRICT)

@@ -1,16 +1,18 @@
 """Which redemptions get cancelled, to estimate how many pending miles will come back."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wingledger.models import classifier
 from wingledger.operators.transactions import with_member
-from wingledger.policy import CANCELLED, COMPLETED
+from wingledger.policy import CANCELLED, COMPLETED, PENDING
 
 FEATURES = ["partner", "tier_code", "has_miles", "log_miles"]
 
 
 def examples(transactions: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per transaction: the features, its ``feed_date`` and the label ``is_cancelled``.
+    """One row per transaction: the features, its feed date and miles, and the label ``is_cancelled``.
 
     The features are known when the redemption is made. The label is null until it is settled.
     """
@@ -19,9 +21,25 @@ def examples(transactions: DataFrame, members: DataFrame) -> DataFrame:
         "member_id",
         "txn_id",
         "feed_date",
+        "miles_redeemed",
         F.when(status.isin(CANCELLED, COMPLETED), status == CANCELLED).alias("is_cancelled"),
         "partner",
         F.coalesce(miles > 0, F.lit(False)).alias("has_miles"),
         F.when(miles > 0, F.round(F.log(miles / 10_000), 1)).alias("log_miles"),
     )
     return with_member(rows, members, "tier_code", how="left").drop("member_id")
+
+
+def expected_returns(model: PipelineModel, transactions: DataFrame, members: DataFrame) -> DataFrame:
+    """Each partner's pending miles, and how many of them ``model`` expects to be cancelled and come back."""
+    miles = F.col("miles_redeemed")
+    pending = examples(transactions.where((F.col("status") == PENDING) & (miles > 0)), members)
+    return (
+        classifier.score(model, pending, "probability")
+        .groupBy("partner")
+        .agg(
+            F.count("*").alias("pending_txns"),
+            F.sum(miles).alias("pending_miles"),
+            F.sum(F.round(miles * F.col("probability")).cast("long")).alias("expected_returned_miles"),
+        )
+    )

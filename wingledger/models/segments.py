@@ -11,6 +11,8 @@ from wingledger.policy import Policy
 from wingledger.sources.scratch import materialize
 
 MEASURES = ("txns", "total_miles", "recency_days")
+# A smaller spread is only the rounding error of a measure that is the same for everybody.
+_CONSTANT_BELOW = 1e-12
 
 
 def redemption_habits(transactions: DataFrame, members: DataFrame, policy: Policy) -> DataFrame:
@@ -34,11 +36,15 @@ def segment(habits: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """
     habits = materialize(habits)
     logs = [F.log1p(name) for name in MEASURES]
-    members, means, spreads = habits.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    summary = habits.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    members, means, spreads = summary.first()
     if not members:
         return habits.withColumn("segment_no", F.lit(1).cast("long"))
 
-    standard = [(log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]
+    standard = [
+        (log - mean) / spread if spread > _CONSTANT_BELOW else F.lit(0.0)
+        for log, mean, spread in zip(logs, means, spreads, strict=True)
+    ]
     points = habits.withColumn("features", array_to_vector(F.array(*standard)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
     centre_miles = [centre[MEASURES.index("total_miles")] for centre in model.clusterCenters()]

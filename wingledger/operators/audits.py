@@ -9,7 +9,7 @@ from wingledger.functions.text import is_blank, is_country_code
 from wingledger.operators.dimension import member_order
 from wingledger.operators.frames import union
 from wingledger.operators.ranking import rank_struct
-from wingledger.operators.staging import member_rules, member_warnings, unreadable_dates
+from wingledger.operators.staging import dates_sent, member_rules, member_warnings, typed_field
 from wingledger.operators.transactions import orphans
 from wingledger.policy import Policy
 from wingledger.schemas import MANDATORY
@@ -63,9 +63,8 @@ def warehouse_audits(staged: DataFrame, members: DataFrame, fact: DataFrame, pol
 
 def count_findings(audits: Mapping[str, DataFrame]) -> DataFrame:
     """One row per audit with its number of findings."""
-    return union(
-        findings.agg(F.lit(name).alias("check_name"), F.count("*").alias("findings")) for name, findings in audits.items()
-    )
+    count = F.count("*").alias("findings")
+    return union(findings.agg(F.lit(name).alias("check_name"), count) for name, findings in audits.items())
 
 
 def repeated_in_batch(staged: DataFrame) -> DataFrame:
@@ -89,10 +88,10 @@ def malformed_dates(feeds: Mapping[Layout, DataFrame]) -> DataFrame:
     """One row per date that was sent but cannot be read, which staging makes null like an absent one."""
 
     def findings(layout: Layout, raw: DataFrame) -> DataFrame:
-        checked = [
-            F.struct(F.lit(field).alias("field_name"), F.when(bad, F.col(layout.source_of(field))).alias("raw_value"))
-            for field, bad in unreadable_dates(layout).items()
-        ]
+        checked = []
+        for field, sent in dates_sent(layout).items():
+            unreadable = F.when(F.isnull(typed_field(layout, field)) & sent, F.col(layout.source_of(field)))
+            checked.append(F.struct(F.lit(field).alias("field_name"), unreadable.alias("raw_value")))
         return raw.select(F.lit(layout.name).alias("layout"), "record_id", F.inline(F.array(*checked)), "batch_id")
 
     return union(findings(layout, raw) for layout, raw in feeds.items()).where(F.col("raw_value").isNotNull())
@@ -112,3 +111,13 @@ def id_collisions(valid: DataFrame) -> DataFrame:
     )
     suspects = members.where((F.size("countries") > 1) & (F.col("name_count") > 1))
     return suspects.withColumn("countries", F.array_join("countries", ","))
+
+
+def reused_txn_ids(fact: DataFrame) -> DataFrame:
+    """The transaction IDs reported for several members.
+
+    All but one of those members lose their redemption in every report that counts an ID once.
+    """
+    claims = fact.groupBy("txn_id", "member_id").agg(F.count("*").alias("reports"))
+    ids = claims.groupBy("txn_id").agg(F.count("*").alias("member_count"), F.sum("reports").alias("record_count"))
+    return ids.where(F.col("member_count") > 1)

@@ -23,7 +23,17 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     ``rejection_reason`` and keeps its ``raw_text``.
     """
     text = F.col("json_text")
-    return _judge(lines, json_text.quote_numbers(text, _LEAVES), text).drop("json_text")
+    return _judge(lines, json_text.parse(json_text.quote_numbers(text, _LEAVES), _LOOSE), text).drop("json_text")
+
+
+def judge_payloads(lines: DataFrame) -> DataFrame:
+    """As ``judge_lines``, but an element that is no object becomes null instead of costing its whole line."""
+    text = F.col("json_text")
+    exact = json_text.quote_numbers(text, _LEAVES)
+    # A VARIANT is slower to read but is cast element by element, so it gets only the lines that fail.
+    lenient = F.try_variant_get(F.try_parse_json(exact), "$", _LOOSE.simpleString())
+    salvaged = F.when(json_text.is_well_formed(text) & lenient["redemptions"].isNotNull(), lenient)
+    return _judge(lines, F.coalesce(json_text.parse(exact, _LOOSE), salvaged), text).drop("json_text")
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -39,12 +49,13 @@ def judge_files(files: DataFrame) -> DataFrame:
         F.posexplode(F.coalesce(values, F.array("file_text"))).alias("_index", "_text"),
     )
     parts = parts.withColumn("part_no", F.when(F.col("_opened"), F.col("_index") + 1).cast("long"))
-    return _judge(parts, F.when(F.col("_opened"), text), text).drop("_opened", "_index", "_text")
+    parsed = json_text.parse(F.when(F.col("_opened"), text), _LOOSE)
+    return _judge(parts, parsed, text).drop("_opened", "_index", "_text")
 
 
-def _judge(rows: DataFrame, to_parse: Column, original: Column) -> DataFrame:
+def _judge(rows: DataFrame, read_envelope: Column, original: Column) -> DataFrame:
     parsed = F.col("_envelope")
-    return with_computed(rows, "_envelope", json_text.parse(to_parse, _LOOSE)).select(
+    return with_computed(rows, "_envelope", read_envelope).select(
         *rows.columns,
         "_envelope.*",
         F.when(parsed.isNull(), json_text.refusal(original)).alias("rejection_reason"),
@@ -55,7 +66,7 @@ def _judge(rows: DataFrame, to_parse: Column, original: Column) -> DataFrame:
 def as_variant_feed(lines: DataFrame) -> DataFrame:
     """JSON lines as a raw feed that keeps ``redemptions`` whole, as a VARIANT, with keys no schema names."""
     payload = F.col("_payload")
-    return with_computed(lines, "_payload", F.try_parse_json("json_text")).select(
+    return with_computed(lines, "_payload", json_text.as_variant(F.col("json_text"))).select(
         *(F.try_variant_get(payload, f"$.{name}", "string").alias(name) for name in ("member_id", "feed_date")),
         F.try_variant_get(payload, "$.redemptions", "variant").alias("redemptions"),
         *(name for name in lines.columns if name != "json_text"),
@@ -80,12 +91,8 @@ def flatten(envelopes: DataFrame) -> DataFrame:
     passed = [name for name in envelopes.columns if name not in _LOOSE.names]
     element_type = envelopes.schema["redemptions"].dataType.elementType
     element, miles = F.col("_element"), F.col("_element.miles_redeemed")
-    elements = envelopes.select(
-        *passed,
-        "member_id",
-        YEAR_FIRST.read("feed_date").alias("feed_date"),
-        F.posexplode_outer("redemptions").alias("_index", "_element"),
-    )
+    dated = envelopes.withColumn("feed_date", YEAR_FIRST.read("feed_date"))
+    elements = dated.select("*", F.posexplode_outer("redemptions").alias("_index", "_element"))
     return elements.select(
         "member_id",
         "feed_date",

@@ -21,6 +21,11 @@ def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute, without Spark computing them again for the filter."""
+    return with_computed(rows, "_keep", condition).where("_keep").drop("_keep")
+
+
 def sum_by(frames: Iterable[DataFrame], *keys: str) -> DataFrame:
     """Line up several frames of counts on ``keys``; a count that a key lacks is 0."""
     rows = union(frames)

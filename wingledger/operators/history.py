@@ -8,6 +8,7 @@ from wingledger.operators.dimension import RANK_COLUMNS, latest_records, member_
 from wingledger.operators.frames import union
 from wingledger.operators.ranking import rank_struct
 from wingledger.operators.skew import spread_join
+from wingledger.policy import Policy
 
 
 def member_versions(opening: DataFrame, valid: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def member_versions(opening: DataFrame, valid: DataFrame) -> DataFrame:
     states = daily.select("member_id", "batch_id", winner.alias("winner")).select(
         "member_id", "batch_id", F.struct("winner.country", "winner.tier_code").alias("state")
     )
-    starts = states.withColumn("previous", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("previous")))
+    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    starts = states.withColumn("changed", changed).where("changed")
     return starts.select(
         "member_id",
         F.row_number().over(in_order).cast("long").alias("version_no"),
@@ -38,13 +40,25 @@ def member_versions(opening: DataFrame, valid: DataFrame) -> DataFrame:
 
 def country_moves(versions: DataFrame) -> DataFrame:
     """How many moves, and by how many members, were made between each two country codes."""
-    previous = F.lag("country").over(Window.partitionBy("member_id").orderBy("version_no"))
-    steps = versions.select("member_id", previous.alias("from_country"), F.col("country").alias("to_country"))
-    moves = steps.where(
-        is_country_code("from_country") & is_country_code("to_country") & (F.col("from_country") != F.col("to_country"))
-    )
-    return moves.groupBy("from_country", "to_country").agg(
-        F.count("*").alias("moves"), F.count_distinct("member_id").alias("members")
+    moves = _changes(versions, "country").where(is_country_code("before") & is_country_code("after"))
+    return moves.toDF("from_country", "to_country", "moves", "members")
+
+
+def tier_changes(versions: DataFrame, policy: Policy) -> DataFrame:
+    """How many upgrades and downgrades, and of how many members, were made between each two accepted tiers."""
+    before, after = (F.array_position(F.lit(list(policy.tiers)), F.col(tier)) for tier in ("before", "after"))
+    changes = _changes(versions, "tier_code").where((before > 0) & (after > 0))
+    directed = changes.withColumn("direction", F.when(after < before, "upgrade").otherwise("downgrade"))
+    return directed.withColumnsRenamed({"before": "from_tier", "after": "to_tier"})
+
+
+def _changes(versions: DataFrame, attribute: str) -> DataFrame:
+    previous = F.lag(attribute).over(Window.partitionBy("member_id").orderBy("version_no"))
+    steps = versions.select("member_id", previous.alias("before"), F.col(attribute).alias("after"))
+    return (
+        steps.where(F.col("before") != F.col("after"))
+        .groupBy("before", "after")
+        .agg(F.count("*").alias("changes"), F.count_distinct("member_id").alias("members"))
     )
 
 
@@ -56,7 +70,7 @@ def with_member_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """
     version = F.struct("version_no", "from_batch_id", "country", "tier_code")
     timelines = versions.groupBy("member_id").agg(F.sort_array(F.collect_list(version)).alias("_timeline"))
-    begun = F.filter("_timeline", lambda item: item["from_batch_id"].isNull() | (item["from_batch_id"] <= F.col("batch_id")))
+    begun = F.filter("_timeline", lambda item: F.coalesce(item["from_batch_id"] <= F.col("batch_id"), F.lit(True)))
     joined = spread_join(rows, timelines, ["member_id"], "left").withColumns(
         {"_then": F.try_element_at(begun, F.lit(-1)), "_now": F.try_element_at("_timeline", F.lit(-1))}
     )

@@ -1,10 +1,10 @@
-"""Finding the member IDs that belong to one person."""
+"""Finding the member IDs that belong to one person, and the names that belong to one partner."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingledger.operators.components import component_roots
-from wingledger.operators.frames import union
+from wingledger.operators.frames import total, union
 from wingledger.operators.similarity import close_names
 from wingledger.operators.skew import spread_join, spread_many_to_many
 from wingledger.sources.scratch import materialize
@@ -51,3 +51,36 @@ def probable_duplicates(current: DataFrame, stored: DataFrame) -> DataFrame:
     with_new = spread_many_to_many(names, side(new, "new"), ["dob", "new_name"])
     pairs = spread_many_to_many(with_new, side(old, "stored"), ["dob", "stored_name"])
     return pairs.select("new_member_id", "stored_member_id", F.col("distance").alias("name_distance"))
+
+
+def orphan_owners(fact: DataFrame, members: DataFrame) -> DataFrame:
+    """The fact's unknown member IDs that are a mangled form of exactly one member's ID, and what they hold.
+
+    Senders pad IDs, put letters in front of them and lose their leading zeros, so IDs are compared by the
+    number in them. A number that several members share decides nothing and gives no row.
+    """
+    digits = F.regexp_extract("member_id", r"\A[\p{L}\p{Z}\s#-]*+0*([0-9]+)[\p{Z}\s]*+\z", 1)
+    number = F.nullif(digits, F.lit("")).alias("number")
+    numbered = members.groupBy(number).agg(F.min("member_id").alias("owner"), F.count("*").alias("members"))
+    ids = fact.groupBy("member_id").agg(F.count("*").alias("rows"), total("miles_redeemed").alias("miles"))
+    unknown = ids.join(members, "member_id", "left_anti").select("*", number)
+    return spread_join(unknown, numbered.where(F.col("members") == 1), ["number"]).select(
+        F.col("member_id").alias("orphan_member_id"),
+        F.col("owner").alias("member_id"),
+        F.col("rows").alias("orphan_rows"),
+        F.col("miles").alias("orphan_miles"),
+    )
+
+
+def partner_spellings(fact: DataFrame) -> DataFrame:
+    """Map every spelling of a partner to its most used one, so that statements can be merged.
+
+    Spellings belong together if they differ only in case, spacing and punctuation. A tie goes to the
+    first by code point.
+    """
+    letters = F.lower(F.regexp_replace("partner", r"[\p{Z}\p{P}\s]+", ""))
+    counts = fact.groupBy("partner").agg(F.count("*").alias("row_count"))
+    spellings = materialize(counts.withColumn("letters", letters)).where(F.col("letters") != "")
+    most_used = F.min(F.struct(-F.col("row_count"), "partner"))["partner"]
+    usual = spellings.groupBy("letters").agg(most_used.alias("usual_spelling"))
+    return spread_join(spellings, usual, ["letters"]).select("partner", "usual_spelling", "row_count")

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wingledger.functions.dates import YEAR_FIRST
 from wingledger.operators import envelopes
 from wingledger.operators.dimension import RANK_COLUMNS, latest_records, member_order
 from wingledger.operators.frames import sum_by, total, union
 from wingledger.operators.ranking import best_per_key
-from wingledger.operators.staging import is_valid, member_rules
+from wingledger.operators.staging import is_valid, member_rules, valid_members
 from wingledger.policy import Policy
 from wingledger.schemas import MANDATORY
 
@@ -107,9 +108,12 @@ def reconcile_files(staged: DataFrame, policy: Policy) -> DataFrame:
     file = ["country", "batch_id", "source_file"]
     valid = is_valid(policy)
     judged = staged.groupBy(file).agg(
-        F.count("*").alias("input_rows"), F.count_if(~valid).alias("rejected_rows"), F.count_if(valid).alias("valid_rows")
+        F.count("*").alias("input_rows"),
+        F.count_if(~valid).alias("rejected_rows"),
+        F.count_if(valid).alias("valid_rows"),
     )
-    winners = latest_records(staged.where(valid).select("member_id", *RANK_COLUMNS, "batch_id", "source_file"))
+    records = valid_members(staged, policy).select("member_id", *RANK_COLUMNS, "batch_id", "source_file")
+    winners = latest_records(records)
     counts = sum_by([judged, winners.groupBy(file).agg(F.count("*").alias("current_rows"))], *file)
     superseded = F.col("valid_rows") - F.col("current_rows")
     return counts.select(*file, "input_rows", "rejected_rows", superseded.alias("superseded_rows"), "current_rows")
@@ -145,6 +149,29 @@ def heaviest_keys(tables: Mapping[str, DataFrame], key: str, top: int) -> DataFr
     return ranked.where(F.col("row_count").isNotNull())
 
 
+def delivery_timeliness(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """For each feed and batch, how many files came, how many came again, and how many after the batch's day.
+
+    ``max_delay_days`` is how long the batch took to be complete, corrections included: the time to wait
+    before trusting a day's figures.
+    """
+    arrivals = union(
+        rows.select(F.lit(name).alias("source_table"), "batch_id", "source_file", "ingestion_ts")
+        for name, rows in feeds.items()
+    )
+    files = arrivals.groupBy("source_table", "batch_id", "source_file").agg(
+        F.count("*").alias("rows"), F.min("ingestion_ts").alias("first"), F.max("ingestion_ts").alias("last")
+    )
+    batch_day = YEAR_FIRST.read("batch_id")
+    return files.groupBy("source_table", "batch_id").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("files"),
+        F.count_if(F.col("last") > F.col("first")).alias("resent_files"),
+        F.count_if(F.datediff("first", batch_day) > 0).alias("late_files"),
+        F.max(F.datediff("last", batch_day)).cast("long").alias("max_delay_days"),
+    )
+
+
 def feed_lateness(fact: DataFrame) -> DataFrame:
     """How many days after a transaction each partner reports it: exact median, 95th percentile and worst.
 
@@ -155,7 +182,9 @@ def feed_lateness(fact: DataFrame) -> DataFrame:
         F.count("*").alias("rows")
     )
     late_rows, partner = F.sum(F.when(lag >= 0, rows)), Window.partitionBy("partner")
-    running = histogram.withColumns({"reached": late_rows.over(partner.orderBy("lag")), "late": late_rows.over(partner)})
+    running = histogram.withColumns(
+        {"reached": late_rows.over(partner.orderBy("lag")), "late": late_rows.over(partner)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") * 100 >= F.col("late") * percent, lag))

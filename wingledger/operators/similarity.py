@@ -36,7 +36,8 @@ def close_names(new: DataFrame, stored: DataFrame, block: str, max_bucket_pairs:
         if crowded.isEmpty():
             candidates.append(_pair(left, right, block))
             break
-        candidates.append(_pair(*(spread_join(side, crowded, ["signature"], "left_anti") for side in (left, right)), block))
+        uncrowded = (spread_join(side, crowded, ["signature"], "left_anti") for side in (left, right))
+        candidates.append(_pair(*uncrowded, block))
         new, stored = (
             materialize(spread_join(side, crowded, ["signature"], "left_semi").select(block, "name").distinct())
             for side in (left, right)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wingledger.functions.dates import age_on, days_before
 from wingledger.functions.json_text import as_json
 from wingledger.functions.text import broken_rules, is_blank, is_one_of, tidy, whole_number
-from wingledger.operators.frames import union
+from wingledger.operators.frames import union, where_computed
 from wingledger.operators.skew import spread_join
 from wingledger.policy import Policy
 from wingledger.schemas import DATE, PROFILE, STAGED_MEMBERS, TEXT
@@ -44,16 +44,16 @@ def typed_field(layout: Layout, field: str) -> Column:
 
 
 @cache
-def unreadable_dates(layout: Layout) -> Mapping[str, Column]:
-    """For each of the layout's date fields, whether its text is present but names no day."""
-    checks = {}
+def dates_sent(layout: Layout) -> Mapping[str, Column]:
+    """For each of the layout's date fields, whether the sender gave one, readable or not."""
+    sent = {}
     for field in filter(layout.source_of, DATE_FIELDS):
         source = layout.source_of(field)
         absent = is_blank(source)
         if field == "dob" and layout.absent_dob:
             absent = absent | (F.upper(source) == layout.absent_dob)
-        checks[field] = F.isnull(typed_field(layout, field)) & ~absent
-    return checks
+        sent[field] = ~absent
+    return sent
 
 
 @cache
@@ -61,13 +61,16 @@ def _normalized(layout: Layout) -> Sequence[Column]:
     return (
         *(typed_field(layout, field).alias(field) for field in (*PROFILE, "individual_or_corporate")),
         F.lit(layout.name).alias("layout"),
-        F.greatest(F.lit(False), *unreadable_dates(layout).values()).alias("dq_unreadable_date"),
+        *(sent.alias(f"_{field}_sent") for field, sent in dates_sent(layout).items()),
     )
 
 
 def normalize(raw: DataFrame, layout: Layout) -> DataFrame:
     """Rename, clean and type a layout's columns. Other columns, such as the stamps, pass through."""
-    return raw.select(*(name for name in raw.columns if name not in layout.columns), *_normalized(layout))
+    typed = raw.select(*(name for name in raw.columns if name not in layout.columns), *_normalized(layout))
+    sent = {field: f"_{field}_sent" for field in dates_sent(layout)}
+    unreadable = F.greatest(F.lit(False), *(F.col(flag) & F.isnull(field) for field, flag in sent.items()))
+    return typed.withColumn("dq_unreadable_date", unreadable).drop(*sent.values())
 
 
 @cache
@@ -89,12 +92,14 @@ def member_warnings(policy: Policy) -> Mapping[str, Column]:
     return {"invalid_country": ~is_one_of("country", policy.countries), "unreadable_date": F.col("dq_unreadable_date")}
 
 
+@cache
 def rejecting_rules(policy: Policy) -> Mapping[str, Column]:
     """The six rules and the warnings that the policy enforces."""
     enforced = {name: check for name, check in member_warnings(policy).items() if name in policy.enforced_warnings}
     return {**member_rules(policy), **enforced}
 
 
+@cache
 def is_valid(policy: Policy) -> Column:
     """Whether a normalised row breaks no rule that rejects; never null."""
     return ~F.greatest(*rejecting_rules(policy).values())
@@ -111,10 +116,15 @@ def with_age_and_staleness(members: DataFrame, policy: Policy) -> DataFrame:
     return members.withColumns(_derived(policy))
 
 
+@cache
+def _assessment(policy: Policy) -> dict[str, Column]:
+    flags = {f"dq_{name}": check for name, check in {**member_rules(policy), **member_warnings(policy)}.items()}
+    return {**_derived(policy), **flags, "rejection_reason": broken_rules(rejecting_rules(policy))}
+
+
 def assess(members: DataFrame, policy: Policy) -> DataFrame:
     """Add age, staleness, one ``dq_`` flag per check and ``rejection_reason``. No row is dropped."""
-    flags = {f"dq_{name}": check for name, check in {**member_rules(policy), **member_warnings(policy)}.items()}
-    return members.withColumns({**_derived(policy), **flags, "rejection_reason": broken_rules(rejecting_rules(policy))})
+    return members.withColumns(_assessment(policy))
 
 
 def stage(raw: DataFrame, layout: Layout, policy: Policy, keep: Sequence[str] = ()) -> DataFrame:
@@ -135,7 +145,7 @@ def stage_feeds(feeds: Mapping[Layout, DataFrame], policy: Policy) -> DataFrame:
 
 def valid_members(staged: DataFrame, policy: Policy) -> DataFrame:
     """The rows that may become current, judged afresh for the policy's as-of day."""
-    return with_age_and_staleness(staged.where(is_valid(policy)), policy)
+    return with_age_and_staleness(where_computed(staged, is_valid(policy)), policy)
 
 
 def rejected_members(staged: DataFrame, rejected_ts: Column) -> DataFrame:

@@ -17,7 +17,8 @@ def route_members(warehouse: Warehouse, members: DataFrame) -> None:
 
 def sync_targets(warehouse: Warehouse, members: DataFrame) -> DataFrame:
     """Bring the targets in line with ``members`` by applying only the differences, and return those."""
-    changes = materialize(dimension.target_changes(warehouse.country_targets.read(), dimension.with_target_code(members)))
+    before, after = warehouse.country_targets.read(), dimension.with_target_code(members)
+    changes = materialize(dimension.target_changes(before, after))
     apply_target_changes(warehouse, changes)
     return changes
 

@@ -46,7 +46,7 @@ def run_daily_load(
 
     with (
         cached(landing.judge_records(member_landing.where(in_run))) as records,
-        cached(envelopes.judge_lines(redemption_lines.where(in_run))) as lines,
+        cached(envelopes.judge_payloads(redemption_lines.where(in_run))) as lines,
     ):
 
         def load_members() -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wingledger.functions.dates import run_time
 from wingledger.operators import dimension, staging
-from wingledger.operators.frames import sum_by, union
+from wingledger.operators.frames import union
 from wingledger.operators.skew import spread_join
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
@@ -25,7 +25,11 @@ def refresh_members(warehouse: Warehouse, members: DataFrame, policy: Policy) ->
 
 
 def withdraw_batch(
-    warehouse: Warehouse, batch_id: str, policy: Policy, opening: DataFrame | None = None, run_ts: datetime | None = None
+    warehouse: Warehouse,
+    batch_id: str,
+    policy: Policy,
+    opening: DataFrame | None = None,
+    run_ts: datetime | None = None,
 ) -> DataFrame:
     """Take a bad batch out of staging and rank afresh only the members whose stored row depends on it.
 
@@ -88,5 +92,5 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames hold the same rows equally often, by count and checksum and without a shuffle."""
     # A hash skips nulls, so they are hashed apart; otherwise a value could move to an empty column unseen.
     row_hash = F.xxhash64(*left.columns, *(F.col(name).isNull() for name in left.columns)).cast("decimal(20,0)")
-    sums = [side.agg((F.count("*") * sign).alias("rows"), F.sum(row_hash * sign).alias("hash")) for side, sign in ((left, 1), (right, -1))]
-    return not any(sum_by(sums).first())
+    one, other = union(side.agg(F.count("*"), F.sum(row_hash).alias("checksum")) for side in (left, right)).collect()
+    return one == other

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingledger.operators import audits, sketches
-from wingledger.operators.frames import total
+from wingledger.operators.frames import partition_values, total
 from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse
 from wingledger.sources.scratch import cached

@@ -10,7 +10,7 @@ from wingledger.functions.dates import run_time
 from wingledger.functions.text import broken_rules
 from wingledger.operators import envelopes, transactions
 from wingledger.operators.dimension import RANK_COLUMNS, latest_records
-from wingledger.operators.frames import partition_values, union
+from wingledger.operators.frames import partition_values
 from wingledger.operators.skew import spread_join
 from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse, by_feed_date

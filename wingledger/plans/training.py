@@ -33,7 +33,9 @@ def train_staleness(warehouse: Warehouse, members: DataFrame, fact: DataFrame, p
     return TrainingResult(scored.select(*columns), quality)
 
 
-def train_cancellations(warehouse: Warehouse, transactions: DataFrame, members: DataFrame, cutoff: date) -> TrainingResult:
+def train_cancellations(
+    warehouse: Warehouse, transactions: DataFrame, members: DataFrame, cutoff: date
+) -> TrainingResult:
     """Learn from the feeds before ``cutoff``, and give each later transaction a ``cancel_probability``."""
     examples, later = cancellations.examples(transactions, members), F.col("feed_date") >= F.lit(cutoff)
     scored, quality = _train(warehouse, CANCELLATIONS, examples, cancellations.FEATURES, "is_cancelled", later)

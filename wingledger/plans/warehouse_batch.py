@@ -40,7 +40,8 @@ def run_warehouse_batch(
     """
     started = time.monotonic()
     if batches:
-        member_feed, redemption_feed = (feed.where(F.col("batch_id").isin(*batches)) for feed in (member_feed, redemption_feed))
+        in_run = F.col("batch_id").isin(*batches)
+        member_feed, redemption_feed = member_feed.where(in_run), redemption_feed.where(in_run)
     warehouse.create()
 
     def load_members() -> DataFrame:
@@ -66,4 +67,5 @@ def run_warehouse_batch(
         lambda: monitoring.record_metrics(warehouse, "members", member_figures, "input_rows", started),
         lambda: monitoring.record_metrics(warehouse, "redemptions", redemption_figures, "input_txns", started),
     )
-    return WarehouseBatchResult(findings, reports.members_by_country(members), reports.miles_by_country_tier(fact, members))
+    miles = reports.miles_by_country_tier(fact, members)
+    return WarehouseBatchResult(findings, reports.members_by_country(members), miles)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-# The codes that the loyalty programme accepts.
+# The codes that the loyalty programme accepts. Tiers run from the highest to the lowest.
 TIERS = ("PLT", "GLD", "SLV")
 COUNTRIES = ("USA", "AUS", "IND")
 COMPLETED, PENDING, CANCELLED = STATUSES = ("COMPLETED", "PENDING", "CANCELLED")

@@ -19,17 +19,20 @@ def miles_by_country_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completed_miles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The miles really spent, each transaction once, by country and tier with subtotals."""
-    return reports.completed_miles_rollup(inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir))
+    latest, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
+    return reports.completed_miles_rollup(latest, members)
 
 
 def top_redeemers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each country's members with the most completed miles."""
-    return reports.top_redeemers(inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir), top)
+    latest, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
+    return reports.top_redeemers(latest, members, top)
 
 
 def member_redemption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's redemptions beside their staleness, which shows who redeems without flying."""
-    return reports.member_activity(inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir), POLICY)
+    latest, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
+    return reports.member_activity(latest, members, POLICY)
 
 
 def stale_members_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

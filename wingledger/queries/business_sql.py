@@ -25,7 +25,8 @@ MEMBERS_BY_COUNTRY = "SELECT country, count(*) AS members FROM member_dim GROUP
 
 MILES_BY_COUNTRY_TIER = """
     SELECT country, tier_code, count(DISTINCT member_id) AS members, sum(miles_redeemed)::BIGINT AS total_miles
-    FROM redemption_fact JOIN member_dim USING (member_id) GROUP BY ALL ORDER BY country NULLS LAST, tier_code NULLS LAST"""
+    FROM redemption_fact JOIN member_dim USING (member_id) GROUP BY ALL
+    ORDER BY country NULLS LAST, tier_code NULLS LAST"""
 
 COMPLETED_MILES_ROLLUP = f"""
     SELECT CASE grouping(country, tier_code) WHEN 0 THEN 'tier' WHEN 1 THEN 'country' ELSE 'total' END AS grain,
@@ -36,7 +37,8 @@ COMPLETED_MILES_ROLLUP = f"""
 TOP_REDEEMERS = f"""
     SELECT country, row_number() OVER (PARTITION BY country ORDER BY total_miles DESC, member_id) AS country_rank,
            * EXCLUDE (country)
-    FROM (SELECT country, member_id, member_name, tier_code, count(*) AS txns, sum(miles_redeemed)::BIGINT AS total_miles
+    FROM (SELECT country, member_id, member_name, tier_code, count(*) AS txns,
+                 sum(miles_redeemed)::BIGINT AS total_miles
           FROM ({_SPENT}) GROUP BY ALL)
     QUALIFY country_rank <= 10"""
 
@@ -44,7 +46,8 @@ MEMBER_REDEMPTION_SUMMARY = f"""
     WITH txns AS ({STORED_TRANSACTIONS}),
     favourites AS (
         SELECT member_id, first(partner ORDER BY n DESC, partner) AS top_partner
-        FROM (SELECT member_id, partner, count(*) AS n FROM txns WHERE partner IS NOT NULL GROUP BY ALL) GROUP BY member_id)
+        FROM (SELECT member_id, partner, count(*) AS n FROM txns WHERE partner IS NOT NULL GROUP BY ALL)
+        GROUP BY member_id)
     SELECT member_id, country, tier_code, {STALE} AS stale_member, count(txn_id) AS txns, {_miles("COMPLETED")},
            {_miles("PENDING")}, max(txn_date) AS last_txn_date, top_partner
     FROM member_dim LEFT JOIN txns USING (member_id) LEFT JOIN favourites USING (member_id)
@@ -62,9 +65,10 @@ PARTNER_MONTHLY_MILES = f"""
                  {_miles("COMPLETED")}, {_miles("PENDING")}, {_miles("CANCELLED")}
           FROM ({STORED_TRANSACTIONS}) WHERE txn_date IS NOT NULL GROUP BY partner, txn_month)"""
 
+_OLDEST_FIRST = ", ".join(f"{name} NULLS FIRST" for name in REPORT_RANK)
 TXN_STATUS_TRANSITIONS = f"""
     WITH numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {", ".join(f"{name} NULLS FIRST" for name in REPORT_RANK)}) AS n
+        SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {_OLDEST_FIRST}) AS n
         FROM (SELECT DISTINCT * FROM redemption_fact))
     SELECT a.status AS from_status, b.status AS to_status, count(*) AS transitions,
            count(*) FILTER (a.member_id <> b.member_id OR a.txn_date IS DISTINCT FROM b.txn_date
@@ -76,5 +80,6 @@ TXN_STATUS_TRANSITIONS = f"""
 PENDING_REDEMPTION_AGING = f"""
     SELECT txn_id, member_id, partner, miles_redeemed, pending_since, {AS_OF} - pending_since AS days_pending
     FROM ({best(ALL_REPORTS, "txn_id", REPORT_ORDER)})
-    JOIN (SELECT txn_id, min(feed_date) AS pending_since FROM ({ALL_REPORTS}) WHERE status = 'PENDING' GROUP BY ALL) USING (txn_id)
+    JOIN (SELECT txn_id, min(feed_date) AS pending_since FROM ({ALL_REPORTS}) WHERE status = 'PENDING' GROUP BY ALL)
+         USING (txn_id)
     WHERE status = 'PENDING'"""

@@ -4,11 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wingledger.models import outliers, segments
+from wingledger.models import cancellations, outliers, segments
 from wingledger.operators import sketches
 from wingledger.plans import monitoring, training
 from wingledger.queries import inputs
 from wingledger.queries.inputs import POLICY
+from wingledger.sources.scratch import materialize
+
+_CUTOFF = date(2022, 7, 1)
 
 
 def approx_redeeming_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +23,8 @@ def approx_redeeming_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_miles_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme redemption sizes per country and tier, from which to set plausibility limits."""
     quantiles = {"p50_miles": 0.5, "p90_miles": 0.9, "p99_miles": 0.99}
-    return sketches.miles_quantiles(inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir), quantiles)
+    fact, members = inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir)
+    return sketches.miles_quantiles(fact, members, quantiles)
 
 
 def approx_heavy_members(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
@@ -34,12 +38,20 @@ def predict_stale_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_staleness(inputs.new_warehouse(spark), members, fact, POLICY).scored
 
 
-def predict_cancellations(spark: SparkSession, data_dir: str, cutoff: date = date(2022, 7, 1)) -> DataFrame:
+def predict_cancellations(spark: SparkSession, data_dir: str, cutoff: date = _CUTOFF) -> DataFrame:
     """The probability of cancellation of each transaction since ``cutoff``, learnt from those before it."""
     transactions, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
     return training.train_cancellations(inputs.new_warehouse(spark), transactions, members, cutoff).scored
 
 
+def forecast_returned_miles(spark: SparkSession, data_dir: str, cutoff: date = _CUTOFF) -> DataFrame:
+    """Each partner's pending miles, and how many will come back according to the saved cancellation model."""
+    warehouse, members = inputs.new_warehouse(spark), inputs.stored_members(spark, data_dir)
+    transactions = materialize(inputs.stored_transactions(spark, data_dir))
+    training.train_cancellations(warehouse, transactions, members, cutoff)
+    return cancellations.expected_returns(training.load_model(warehouse, training.CANCELLATIONS), transactions, members)
+
+
 def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The redeeming members in five segments by frequency, miles and recency."""
     transactions, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)

@@ -102,7 +102,8 @@ LANDED_SCHEMA_DRIFT = f"""
 EVOLVE_MEMBER_SCHEMA = f"""
     SELECT {STAGED_COLUMNS}, payload ->> 'home_airport' AS home_airport,
            coalesce(array_to_string(list_sort(list_distinct(
-               [k FOR k IN json_keys(payload) IF k NOT IN {(*FORMAL_FIELDS, "home_airport")}])), ','), '') AS refused_fields
+               [k FOR k IN json_keys(payload) IF k NOT IN {(*FORMAL_FIELDS, "home_airport")}])), ','), '')
+               AS refused_fields
     FROM ({staged(LANDED_RECORDS)})"""
 
 

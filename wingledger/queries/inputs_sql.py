@@ -18,7 +18,8 @@ def tidy(text: str) -> str:
 def day(text: str, form: tuple[str, str]) -> str:
     """A date read strictly."""
     shape, pattern = form
-    parsed = f"try_strptime(lpad({text}, 8, '0'), '{pattern}')" if form == MONTH_FIRST else f"try_strptime({text}, '{pattern}')"
+    padded = f"lpad({text}, 8, '0')" if form == MONTH_FIRST else text
+    parsed = f"try_strptime({padded}, '{pattern}')"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({parsed}) > 0 THEN {parsed}::DATE END"
 
 
@@ -78,19 +79,18 @@ def staged(formal: str) -> str:
 def staged_offices(usa: str, aus: str, ind: str, passed: str) -> str:
     """Rows in the three regional layouts, staged, with the columns in ``passed``."""
 
-    def office(source: str, country: str, names: tuple[str, ...], form: tuple[str, str]) -> str:
-        member, name, tier, dob, enrolled, flown, kind = names
+    def office(source: str, country: str, names: str, form: tuple[str, str]) -> str:
+        member, name, tier, dob, enrolled, flown, kind = names.replace("-", "NULL::VARCHAR").split()
         return f"""
             SELECT {tidy(member)} AS member_id, {tidy(name)} AS member_name, upper({tidy(tier)}) AS tier_code,
                    {day(dob, form)} AS dob, {day(enrolled, form)} AS enrollment_date, {day(flown, form)} AS flight_date,
                    '{country}' AS country, nullif({kind}, '') AS individual_or_corporate, {passed}
             FROM {source}"""
 
-    none = "NULL::VARCHAR"
     offices = [
-        office(usa, "USA", ("unique_id", "member_name", "tier_type", "date_of_birth", "date_of_enrollment", "date_of_flight", none), ISO),
-        office(aus, "AUS", ("id", "name", "tier_code", none, "enrollment_date", "flight_date", none), MONTH_FIRST),
-        office(ind, "IND", ("id", "name", "tier_code", "dob", "enrollment_date", "flight_date", "individual_or_corporate"), SLASHED),
+        office(usa, "USA", "unique_id member_name tier_type date_of_birth date_of_enrollment date_of_flight -", ISO),
+        office(aus, "AUS", "id name tier_code - enrollment_date flight_date -", MONTH_FIRST),
+        office(ind, "IND", "id name tier_code dob enrollment_date flight_date individual_or_corporate", SLASHED),
     ]
     return assessed(" UNION ALL ".join(offices))
 
@@ -134,11 +134,12 @@ def is_envelope(value: str) -> str:
     """Whether a JSON value is an object whose redemptions are absent, null, or objects and nulls."""
     kind = f"coalesce(json_type({value}, '$.redemptions'), 'NULL')"
     elements_fit = f"list_has_all(['OBJECT', 'NULL'], json_type({value}, '$.redemptions[*]'))"
-    return f"coalesce(json_type({value}) = 'OBJECT' AND ({kind} = 'NULL' OR {kind} = 'ARRAY' AND {elements_fit}), false)"
+    array_fits = f"({kind} = 'NULL' OR {kind} = 'ARRAY' AND {elements_fit})"
+    return f"coalesce(json_type({value}) = 'OBJECT' AND {array_fits}, false)"
 
 
-def json_elements(rows: str) -> str:
-    """One typed row per element of the JSON column ``envelope``, and one for an envelope without any."""
+def json_elements(rows: str, usable: str = is_envelope("envelope")) -> str:
+    """One typed row per element of each ``usable`` JSON ``envelope``, and one for an envelope without any."""
     return f"""
         SELECT * EXCLUDE (envelope, elements, element), envelope ->> 'member_id' AS member_id,
                {day("(envelope ->> 'feed_date')", YEAR_FIRST)} AS feed_date, element ->> 'txn_id' AS txn_id,
@@ -147,13 +148,13 @@ def json_elements(rows: str) -> str:
         FROM (SELECT *, unnest(CASE WHEN len(elements) > 0 THEN elements ELSE [NULL] END) AS element,
                      generate_subscripts(elements, 1) AS element_no
               FROM (SELECT *, json_extract(envelope, '$.redemptions[*]') AS elements
-                    FROM ({rows}) WHERE {is_envelope("envelope")}))"""
+                    FROM ({rows}) WHERE {usable}))"""
 
 
-LINE_ELEMENTS = json_elements(
-    f"SELECT record_id, batch_id, ingestion_ts, {json_of('json_text')} AS envelope FROM redemption_json_lines"
-)
-LINE_REPORTS = f"SELECT * FROM ({LINE_ELEMENTS}) WHERE {HAS_KEYS}"
+_LINES = f"SELECT record_id, batch_id, ingestion_ts, {json_of('json_text')} AS envelope FROM redemption_json_lines"
+_HAS_ARRAY = "json_type(envelope, '$.redemptions') = 'ARRAY'"
+LINE_ELEMENTS = json_elements(_LINES)
+LINE_REPORTS = f"SELECT * FROM ({json_elements(_LINES, _HAS_ARRAY)}) WHERE {HAS_KEYS}"
 
 FORMAL_FIELDS = (
     "member_name",

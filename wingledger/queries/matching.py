@@ -1,4 +1,4 @@
-"""Queries that find the member IDs of one person."""
+"""Queries that find the member IDs of one person, and the names of one partner."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +15,13 @@ def fuzzy_member_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's new members, each paired with the stored members who are probably the same person."""
     records = inputs.valid_formal(spark, data_dir).select("member_id", *dimension.RANK_COLUMNS, "member_name", "dob")
     return identity.probable_duplicates(dimension.latest_records(records), inputs.stored_members(spark, data_dir))
+
+
+def match_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact's unknown member IDs that are a stored member's, padded, prefixed or short of their zeros."""
+    return identity.orphan_owners(inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir))
+
+
+def unify_partner_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a partner in the fact, with the spelling that the partner usually has."""
+    return identity.partner_spellings(inputs.stored_fact(spark, data_dir))

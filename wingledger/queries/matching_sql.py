@@ -1,4 +1,4 @@
-"""DuckDB SQL for what the queries in ``matching`` return. Both compare all pairs, as only a test can."""
+"""DuckDB SQL for what the queries in ``matching`` return. Some compare all pairs, as only a test can."""
 
 from wingledger.queries.inputs_sql import CURRENT_FORMAL, VALID_FORMAL
 
@@ -6,7 +6,8 @@ LINK_MEMBER_ACCOUNTS = f"""
     WITH RECURSIVE identities AS MATERIALIZED (
         SELECT DISTINCT member_id, dob, lower(member_name) AS name FROM ({VALID_FORMAL})),
     links AS MATERIALIZED (
-        SELECT DISTINCT a.member_id AS here, b.member_id AS there FROM identities a JOIN identities b USING (dob, name)),
+        SELECT DISTINCT a.member_id AS here, b.member_id AS there
+        FROM identities a JOIN identities b USING (dob, name)),
     reach (member_id, other) AS (
         SELECT member_id, member_id FROM identities
         UNION SELECT member_id, there FROM reach JOIN links ON other = here)
@@ -24,3 +25,20 @@ FUZZY_MEMBER_MATCHES = f"""
            levenshtein(array_to_string([chr(list_position(alphabet, c)::INT) FOR c IN a], ''),
                        array_to_string([chr(list_position(alphabet, c)::INT) FOR c IN b], '')) AS name_distance
     FROM pairs WHERE name_distance <= 2"""
+
+_ID_NUMBER = r"TRY_CAST(regexp_extract(member_id, '^[\pL\pZ\s#-]*([0-9]+)[\pZ\s]*$', 1) AS HUGEINT) AS number"
+MATCH_ORPHAN_IDS = f"""
+    SELECT orphan.member_id AS orphan_member_id, stored.member_id, count(*) AS orphan_rows,
+           coalesce(sum(miles_redeemed), 0)::BIGINT AS orphan_miles
+    FROM (SELECT *, {_ID_NUMBER} FROM redemption_fact ANTI JOIN member_dim USING (member_id)) orphan
+    JOIN (SELECT number, any_value(member_id) AS member_id
+          FROM (SELECT member_id, {_ID_NUMBER} FROM member_dim) GROUP BY number HAVING count(*) = 1) stored
+         USING (number)
+    GROUP BY ALL"""
+
+UNIFY_PARTNER_NAMES = r"""
+    SELECT partner, first(partner) OVER (PARTITION BY letters ORDER BY row_count DESC, partner) AS usual_spelling,
+           row_count
+    FROM (SELECT partner, lower(regexp_replace(partner, '[\pZ\pP\s]', '', 'g')) AS letters, count(*) AS row_count
+          FROM redemption_fact GROUP BY ALL)
+    WHERE length(letters) > 0"""

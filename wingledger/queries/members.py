@@ -16,7 +16,8 @@ from wingledger.sources.layouts import FORMAL
 
 def latest_valid_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's latest valid record in the central feed."""
-    return dimension.latest_records(inputs.valid_formal(spark, data_dir).select(*STAGED_COLUMNS)).select(*STAGED_COLUMNS)
+    valid = inputs.valid_formal(spark, data_dir).select(*STAGED_COLUMNS)
+    return dimension.latest_records(valid).select(*STAGED_COLUMNS)
 
 
 def latest_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +94,8 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members moved between each two countries during the feed's batches."""
     return history.country_moves(member_history(spark, data_dir))
+
+
+def member_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members were upgraded or downgraded between each two tiers during the feed's batches."""
+    return history.tier_changes(member_history(spark, data_dir), POLICY)

@@ -47,14 +47,16 @@ WITHDRAW_MEMBER_BATCH = f"""
     WHERE old.batch_id = '20220810'"""
 
 REFRESH_AGE_AND_STALENESS = f"""
-    SELECT * FROM (SELECT member_id, age AS old_age, {AGE} AS age, stale_member AS old_stale_member, {STALE} AS stale_member
+    SELECT * FROM (SELECT member_id, age AS old_age, {AGE} AS age,
+                          stale_member AS old_stale_member, {STALE} AS stale_member
                    FROM member_dim)
     WHERE age IS DISTINCT FROM old_age OR stale_member IS DISTINCT FROM old_stale_member"""
 
 COUNTRY_VIEWS = """
     SELECT view_name, member_dim.*
     FROM member_dim
-    JOIN (VALUES ('table_india', 'IND'), ('table_usa', 'USA'), ('table_aus', 'AUS')) views (view_name, country) USING (country)"""
+    JOIN (VALUES ('table_india', 'IND'), ('table_usa', 'USA'), ('table_aus', 'AUS'))
+         views (view_name, country) USING (country)"""
 
 COUNTRY_ROUTING = f"SELECT {TARGET_CODE} AS target_code, * FROM member_dim"
 
@@ -87,3 +89,12 @@ MEMBER_MOVES = f"""
     FROM versions a JOIN versions b ON a.member_id = b.member_id AND a.version_no + 1 = b.version_no
     WHERE a.country <> b.country AND {IS_CODE("a.country")} AND {IS_CODE("b.country")}
     GROUP BY ALL"""
+
+MEMBER_TIER_CHANGES = f"""
+    WITH versions AS (SELECT * FROM ({MEMBER_HISTORY}) WHERE tier_code IN ('PLT', 'GLD', 'SLV'))
+    SELECT a.tier_code AS from_tier, b.tier_code AS to_tier, count(*) AS changes,
+           count(DISTINCT a.member_id) AS members,
+           CASE WHEN a.tier_code = 'SLV' OR b.tier_code = 'PLT' THEN 'upgrade' ELSE 'downgrade' END AS direction
+    FROM versions a JOIN versions b ON a.member_id = b.member_id AND a.version_no + 1 = b.version_no
+    WHERE a.tier_code <> b.tier_code
+    GROUP BY ALL"""

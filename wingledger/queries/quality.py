@@ -7,7 +7,7 @@ from wingledger.operators import audits, metrics, staging, transactions
 from wingledger.plans import monitoring
 from wingledger.queries import inputs
 from wingledger.queries.inputs import POLICY, STAGED_COLUMNS
-from wingledger.sources.dataset import read_member_feeds, read_table
+from wingledger.sources.dataset import FEEDS, read_member_feeds, read_table
 from wingledger.sources.layouts import FORMAL, REGIONAL
 
 _ALL_LAYOUTS = (*REGIONAL, FORMAL)
@@ -36,7 +36,8 @@ def audit_invalid_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_flight_before_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows whose last flight is earlier than their enrollment."""
-    return audits.breaking(inputs.staged_formal(spark, data_dir), "flight_before_enrollment", POLICY).select(*STAGED_COLUMNS)
+    staged = inputs.staged_formal(spark, data_dir)
+    return audits.breaking(staged, "flight_before_enrollment", POLICY).select(*STAGED_COLUMNS)
 
 
 def audit_future_dob(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,11 @@ def audit_duplicate_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated(inputs.stored_fact(spark, data_dir), "txn_id")
 
 
+def audit_reused_txn_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction IDs that the fact holds for more than one member."""
+    return audits.reused_txn_ids(inputs.stored_fact(spark, data_dir))
+
+
 def audit_negative_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows with fewer than zero miles."""
     return audits.negative_miles(inputs.stored_fact(spark, data_dir))
@@ -82,7 +88,8 @@ def audit_unknown_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many findings each of the nine warehouse audits has; the findings themselves are kept as tables."""
     staged = inputs.staged_formal(spark, data_dir).select(*STAGED_COLUMNS)
-    checks = audits.warehouse_audits(staged, inputs.stored_members(spark, data_dir), inputs.stored_fact(spark, data_dir), POLICY)
+    members, fact = inputs.stored_members(spark, data_dir), inputs.stored_fact(spark, data_dir)
+    checks = audits.warehouse_audits(staged, members, fact, POLICY)
     return monitoring.record_audits(inputs.new_warehouse(spark), checks)
 
 
@@ -94,7 +101,8 @@ def member_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redemption_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each redemption batch's envelopes, loaded and dropped elements, duplicates, orphans and miles, as recorded."""
-    figures = metrics.redemption_batches(inputs.redemption_feed(spark, data_dir), inputs.stored_members(spark, data_dir))
+    feed, members = inputs.redemption_feed(spark, data_dir), inputs.stored_members(spark, data_dir)
+    figures = metrics.redemption_batches(feed, members)
     return monitoring.record_metrics(inputs.new_warehouse(spark), "redemptions", figures, "input_txns").drop(*_TIMINGS)
 
 
@@ -112,3 +120,8 @@ def key_skew_profile(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
 def redemption_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late each partner reports, which tells how far back an incremental run must look."""
     return metrics.feed_lateness(inputs.stored_fact(spark, data_dir))
+
+
+def file_delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files of each feed and batch came late or again, and how many days the batch took to complete."""
+    return metrics.delivery_timeliness({name: read_table(spark, data_dir, name) for name in FEEDS})

@@ -17,6 +17,7 @@ from wingledger.queries.inputs_sql import (
     day,
     tidy,
 )
+from wingledger.sources.dataset import FEEDS
 
 _INCOMPLETE = "member_id IS NULL OR member_name IS NULL OR enrollment_date IS NULL"
 _ORPHAN = "member_id NOT IN (SELECT member_id FROM member_dim)"
@@ -72,7 +73,12 @@ AUDIT_MEMBER_ID_COLLISIONS = f"""
     FROM ({STAGED_REGIONAL}) WHERE is_valid
     GROUP BY member_id HAVING count(DISTINCT country) > 1 AND name_count > 1"""
 
-AUDIT_DUPLICATE_TXNS = "SELECT txn_id, count(*) AS record_count FROM redemption_fact GROUP BY ALL HAVING record_count > 1"
+AUDIT_DUPLICATE_TXNS = """
+    SELECT txn_id, count(*) AS record_count FROM redemption_fact GROUP BY ALL HAVING record_count > 1"""
+
+AUDIT_REUSED_TXN_IDS = """
+    SELECT txn_id, count(DISTINCT member_id) AS member_count, count(*) AS record_count
+    FROM redemption_fact GROUP BY ALL HAVING member_count > 1"""
 
 AUDIT_NEGATIVE_MILES = "SELECT * FROM redemption_fact WHERE miles_redeemed < 0"
 
@@ -104,7 +110,8 @@ MEMBER_BATCH_METRICS = f"""
            count(*) FILTER (wins AND country = 'AUS') AS aus_members,
            count(*) FILTER (wins AND country = 'IND') AS ind_members,
            target_rows - usa_members - aus_members - ind_members AS other_members
-    FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, member_id ORDER BY is_valid DESC, {MEMBER_ORDER}) AS place,
+    FROM (SELECT *,
+                 row_number() OVER (PARTITION BY batch_id, member_id ORDER BY is_valid DESC, {MEMBER_ORDER}) AS place,
                  is_valid AND place = 1 AS wins
           FROM ({STAGED_FORMAL}))
     GROUP BY batch_id"""
@@ -117,7 +124,8 @@ REDEMPTION_BATCH_METRICS = f"""
     loaded AS (
         SELECT batch_id, count(*) AS n, count(*) FILTER (place = 2) AS repeats, count(*) FILTER ({_ORPHAN}) AS orphans,
                sum(miles_redeemed) AS miles
-        FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, txn_id) AS place FROM ({FEED_REPORTS})) GROUP BY batch_id)
+        FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, txn_id) AS place FROM ({FEED_REPORTS}))
+        GROUP BY batch_id)
     SELECT arrived.*, coalesce(n, 0) AS fact_rows, input_txns - fact_rows AS dropped_txns,
            coalesce(repeats, 0) AS duplicate_txn_ids, coalesce(orphans, 0) AS orphan_rows,
            coalesce(miles, 0)::BIGINT AS total_miles
@@ -126,7 +134,8 @@ REDEMPTION_BATCH_METRICS = f"""
 RECONCILE_MEMBER_LOAD = f"""
     SELECT country, batch_id, source_file, count(*) AS input_rows, count(*) FILTER (NOT is_valid) AS rejected_rows,
            count(*) FILTER (is_valid AND won IS NULL) AS superseded_rows, count(won) AS current_rows
-    FROM ({STAGED_REGIONAL}) LEFT JOIN (SELECT country, record_id, 1 AS won FROM ({CURRENT_REGIONAL})) USING (country, record_id)
+    FROM ({STAGED_REGIONAL})
+    LEFT JOIN (SELECT country, record_id, 1 AS won FROM ({CURRENT_REGIONAL})) USING (country, record_id)
     GROUP BY ALL"""
 
 KEY_SKEW_PROFILE = " UNION ALL ".join(
@@ -143,3 +152,15 @@ REDEMPTION_FEED_LATENESS = """
     FROM (SELECT partner, count(*) AS row_count, count(*) FILTER (lag IS NULL) AS undated_rows,
                  count(*) FILTER (lag < 0) AS early_rows, list(lag ORDER BY lag) FILTER (lag >= 0) AS lags
           FROM (SELECT partner, feed_date - txn_date AS lag FROM redemption_fact) GROUP BY partner)"""
+
+_ARRIVALS = " UNION ALL ".join(
+    f"SELECT '{name}' AS source_table, batch_id, source_file, ingestion_ts FROM {name}" for name in FEEDS
+)
+FILE_DELIVERY_TIMELINESS = f"""
+    SELECT source_table, batch_id, count(*) AS row_count, count(DISTINCT source_file) AS files,
+           count(DISTINCT source_file) FILTER (delivery > 1) AS resent_files,
+           count(DISTINCT source_file) FILTER (delivery = 1 AND delay > 0) AS late_files, max(delay) AS max_delay_days
+    FROM (SELECT *, ingestion_ts::DATE - {day("batch_id", YEAR_FIRST)} AS delay,
+                 rank() OVER (PARTITION BY source_table, batch_id, source_file ORDER BY ingestion_ts) AS delivery
+          FROM ({_ARRIVALS}))
+    GROUP BY ALL"""

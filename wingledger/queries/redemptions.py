@@ -28,7 +28,7 @@ def flatten_redemption_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners' JSON lines as fact rows, each with its line and its place in the line."""
-    lines = usable(envelopes.judge_lines(read_table(spark, data_dir, "redemption_json_lines")))
+    lines = usable(envelopes.judge_payloads(read_table(spark, data_dir, "redemption_json_lines")))
     return envelopes.fact_rows(lines).select("record_id", "element_no", *TRANSACTION, "batch_id")
 
 

@@ -68,7 +68,8 @@ REPLAY_ORPHAN_REDEMPTIONS = f"""
 REDEMPTIONS_AT_MEMBER_VERSION = f"""
     WITH versions AS ({MEMBER_HISTORY})
     SELECT r.batch_id, r.member_id, r.txn_id, r.miles_redeemed, r.status, past.member_id IS NOT NULL AS member_known,
-           past.country AS country_then, past.tier_code AS tier_then, latest.country AS country_now, latest.tier_code AS tier_now
+           past.country AS country_then, past.tier_code AS tier_then,
+           latest.country AS country_now, latest.tier_code AS tier_now
     FROM ({FEED_REPORTS}) r
     LEFT JOIN versions past ON past.member_id = r.member_id
          AND coalesce(past.from_batch_id <= r.batch_id, true) AND coalesce(past.to_batch_id > r.batch_id, true)

@@ -17,6 +17,7 @@ SCHEMAS = {
     "redemption_json_files": schemas.REDEMPTION_FILES,
     "redemption_fact": schemas.REDEMPTION_FACT,
 }
+FEEDS = tuple(name for name, schema in SCHEMAS.items() if "batch_id" in schema.names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,24 +2,38 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingledger.functions.dates import run_time
+from wingledger.functions.dates import in_utc, run_time
 from wingledger.schemas import LONG, STAMPS
 from wingledger.sources.layouts import Layout
 
+# The senders' CSV: a header, and quotes doubled inside a field. A file whose header differs from the
+# expected one fails the read rather than having its columns swapped.
+CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+
 
 def stamp(rows: DataFrame, batch_id: str, ingestion_ts: datetime | None = None) -> DataFrame:
     """Give rows read from files their file, batch and arrival time.
 
     Files that a loader has already stamped keep their own values, and their ``record_id``.
     """
+    return _stamp(rows, F.lit(batch_id), run_time(ingestion_ts))
+
+
+def stamp_on_arrival(rows: DataFrame) -> DataFrame:
+    """As ``stamp``, for files that come at any hour: each arrived when it was written, in that UTC day's batch."""
+    written = in_utc("_metadata.file_modification_time")
+    return _stamp(rows, F.date_format(written.cast("date"), "yyyyMMdd"), written)
+
+
+def _stamp(rows: DataFrame, batch_id: Column, ingestion_ts: Column) -> DataFrame:
     defaults = {
         "record_id": F.lit(None),
         "source_file": F.col("_metadata.file_path"),
-        "batch_id": F.lit(batch_id),
-        "ingestion_ts": run_time(ingestion_ts),
+        "batch_id": batch_id,
+        "ingestion_ts": ingestion_ts,
     }
     columns = {}
     for name, kind in dict(record_id=LONG, **STAMPS).items():
@@ -38,11 +52,10 @@ def read_member_csv(
 ) -> DataFrame:
     """Read a headered CSV file, or a folder of them, with every source column as text.
 
-    Columns are found by name. The files of one read must share their header: one that differs fails
-    the read rather than having its columns swapped. ``multi_line`` admits line breaks inside quotes, at
-    the price that a file can no longer be split between tasks.
+    Columns are found by name, and the files of one read must share their header. ``multi_line`` admits
+    line breaks inside quotes, at the price that a file can no longer be split between tasks.
     """
-    rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    rows = spark.read.csv(path, multiLine=multi_line, **CSV_OPTIONS)
     missing = [column for column in layout.columns if column not in rows.columns]
     if missing:
         raise ValueError(f"{path} is not in the {layout.name} layout: it lacks the columns {missing}")

@@ -18,8 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
 

@@ -145,8 +145,10 @@ class Table:
         return self._written(name)
 
     def publish(self, added: Sequence[str] = (), retired: Sequence[str] = (), step: Step | None = None) -> None:
-        """Swap folders in and out in one move."""
+        """Swap folders in and out in one move; ``RuntimeError`` if another job has replaced them meanwhile."""
         latest = self._latest()
+        if not set(retired).issubset(latest.folders):
+            raise RuntimeError(f"another job changed {self.path} during this write, which was not published")
         folders = sorted(set(latest.folders).difference(retired).union(added))
         steps = {**latest.steps, step.stream: step.number} if step else latest.steps
         self._save(latest._replace(folders=folders, steps=steps))

@@ -1,27 +1,14 @@
-"""What the streaming jobs share: watching a folder, and handling each micro-batch exactly once."""
+"""What the streaming jobs share: handling each micro-batch exactly once."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wingledger.plans.warehouse import Warehouse
 from wingledger.sources.tables import Step
 
 
-def watch(
-    spark: SparkSession, folder: str, schema: T.StructType, file_format: str = "parquet", **options: object
-) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream.
-
-    ``options`` go to the file source; ``maxBytesPerTrigger`` bounds a micro-batch. Spark skips files that
-    are a week older than the newest it has seen, which would lose a late delivery, so that is turned off.
-    """
-    reader = spark.readStream.schema(schema).format(file_format)
-    return reader.option("maxFileAge", "36500d").options(**options).load(folder)
-
-
 def start(
     warehouse: Warehouse,
     name: str,

@@ -30,7 +30,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
                 lambda: warehouse.unreadable.append(unusable(judged, LINES_SOURCE), step),
             )
 
-    return start(warehouse, "ingest_lines", envelopes.judge_lines(lines), handle, every)
+    return start(warehouse, "ingest_lines", envelopes.judge_payloads(lines), handle, every)
 
 
 def track_transactions(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
