@@ -1,6 +1,8 @@
 """One Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -28,6 +30,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Thousands of tiny jobs are over before the JVM's optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -60,8 +64,33 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def setting(spark, request):
+    """Change a session setting for one test."""
+
+    def change(name: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change
+
+
+@pytest.fixture
+def no_broadcast(setting):
     """Make every join shuffle, as it does on large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def failing(monkeypatch):
+    """A context in which a table's writes go through but are never published, as when a job dies there."""
+
+    def die(*args, **kwargs):
+        raise RuntimeError("the job died")
+
+    @contextmanager
+    def context(table):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="the job died"):
+            patch.setattr(table, "publish", die)
+            yield
+
+    return context

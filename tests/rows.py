@@ -1,5 +1,6 @@
 """Builders of sound rows, for a test to spoil in the one way it is about. All people are made up."""
 
+import json
 from collections import Counter
 from datetime import date, datetime
 
@@ -109,6 +110,18 @@ def fact(spark: SparkSession, *reports: dict) -> DataFrame:
     return frame(spark, schemas.REDEMPTION_FACT, list(reports))
 
 
-def payload(row: dict) -> dict:
-    """A row as its sender wrote it, without the loader's stamps."""
-    return {name: value for name, value in row.items() if name not in schemas.STAMPS}
+def payload(row: dict) -> str:
+    """A row as the JSON that its sender wrote, without the loader's stamps."""
+    return json.dumps({name: value for name, value in row.items() if name not in schemas.STAMPS})
+
+
+def landed(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Formal rows as the portal lands them."""
+    records = [{**row, "record_id": n, "raw_record": payload(row)} for n, row in enumerate(rows, 1)]
+    return frame(spark, schemas.MEMBER_LANDING, records)
+
+
+def json_lines(spark: SparkSession, *envelopes: dict) -> DataFrame:
+    """Envelopes as the lines of partners' files."""
+    lines = [{**row, "record_id": n, "json_text": payload(row)} for n, row in enumerate(envelopes, 1)]
+    return frame(spark, schemas.REDEMPTION_LINES, lines)

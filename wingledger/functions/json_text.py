@@ -38,6 +38,11 @@ def is_well_formed(text: Column) -> Column:
     return _parse_framed(text, TEXT).isNotNull()
 
 
+def is_container(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON array or object; never null."""
+    return is_well_formed(text) & text.rlike(rf"\A{_SPACE}[\[{{]")
+
+
 def as_variant(text: Column) -> Column:
     """The one JSON value in ``text`` as a VARIANT; null if it is malformed."""
     return F.when(is_well_formed(text), F.try_parse_json(text))

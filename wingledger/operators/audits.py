@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingledger.functions.text import is_blank, is_country_code
-from wingledger.operators.dimension import member_order
+from wingledger.operators.dimension import RANK_COLUMNS, member_order
 from wingledger.operators.frames import union
 from wingledger.operators.ranking import rank_struct
+from wingledger.operators.skew import spread_join
 from wingledger.operators.staging import dates_sent, member_rules, member_warnings, typed_field
 from wingledger.operators.transactions import orphans
 from wingledger.policy import Policy
@@ -98,8 +99,14 @@ def malformed_dates(feeds: Mapping[Layout, DataFrame]) -> DataFrame:
 
 
 def id_collisions(valid: DataFrame) -> DataFrame:
-    """The IDs seen in several countries under several names: perhaps different people, not a move."""
-    spellings = valid.groupBy("member_id", F.lower("member_name").alias("name"), "dob", "country").agg(
+    """The IDs seen in several countries under several names: perhaps different people, not a move.
+
+    Most IDs have one country, so a narrow first pass finds the others and only their rows are ranked.
+    """
+    countries = valid.groupBy("member_id").agg(F.count_distinct("country").alias("countries"))
+    abroad = countries.where(F.col("countries") > 1).select("member_id")
+    records = spread_join(valid.select("member_id", "member_name", "dob", *RANK_COLUMNS), abroad, ["member_id"])
+    spellings = records.groupBy("member_id", F.lower("member_name").alias("name"), "dob", "country").agg(
         F.count("*").alias("records"), F.max(rank_struct([*member_order(), "country"])).alias("best")
     )
     members = spellings.groupBy("member_id").agg(

@@ -53,6 +53,13 @@ def judge_files(files: DataFrame) -> DataFrame:
     return _judge(parts, parsed, text).drop("_opened", "_index", "_text")
 
 
+def refused_files(files: DataFrame) -> DataFrame:
+    """Only the files that ``judge_files`` refuses whole, found without reading their envelopes."""
+    text = F.col("file_text")
+    refused = files.where(~json_text.is_container(text))
+    return refused.withColumns({"rejection_reason": json_text.refusal(text), "raw_text": text})
+
+
 def _judge(rows: DataFrame, read_envelope: Column, original: Column) -> DataFrame:
     parsed = F.col("_envelope")
     return with_computed(rows, "_envelope", read_envelope).select(

@@ -41,3 +41,8 @@ def total(values: Column | str) -> Column:
 def partition_values(rows: DataFrame, column: str) -> list:
     """The distinct values of a partition column: batches, days or country codes, so a short list."""
     return [row[0] for row in rows.select(column).distinct().collect()]
+
+
+def batches_of(*feeds: DataFrame) -> list[str]:
+    """The batches that any of the feeds holds, oldest first."""
+    return sorted(partition_values(union(feed.select("batch_id") for feed in feeds), "batch_id"))

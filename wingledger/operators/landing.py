@@ -43,6 +43,13 @@ def judge_records(landed: DataFrame, layout: Layout = PORTAL, admit: Sequence[st
     )
 
 
+def refused_records(landed: DataFrame) -> DataFrame:
+    """Only the records that ``judge_records`` refuses, found without shuffling the others."""
+    payload = F.col("raw_record")
+    refused = _once(landed.where(json_text.parse(payload, _FIELDS).isNull()))
+    return refused.withColumns({"rejection_reason": json_text.refusal(payload), "raw_text": payload})
+
+
 def usable(judged: DataFrame) -> DataFrame:
     """The rows of a judged feed that could be read."""
     return judged.where(F.col("rejection_reason").isNull()).drop("rejection_reason", "raw_text")

@@ -65,7 +65,8 @@ def heavy_members(feed: DataFrame, min_share: float) -> DataFrame:
             F.count("*").alias("txns"),
         )
     )
-    merged = groups.agg(
+    # Spark cannot combine no sketches at all; with a group, an empty feed gives no row instead.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("txns").alias("total_txns"),
     )

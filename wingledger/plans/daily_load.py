@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wingledger.operators import envelopes, landing, metrics
-from wingledger.operators.frames import partition_values, union
+from wingledger.operators.frames import batches_of
 from wingledger.operators.landing import usable
 from wingledger.plans import member_load
 from wingledger.plans.parallel import together
-from wingledger.plans.quarantine import set_aside
-from wingledger.plans.redemption_job import LINES_SOURCE
+from wingledger.plans.quarantine import LANDING_SOURCE, LINES_SOURCE, set_aside
 from wingledger.plans.redemption_load import load_redemptions
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
@@ -21,8 +20,7 @@ from wingledger.sources.scratch import cached
 
 def pending_batches(warehouse: Warehouse, *feeds: DataFrame) -> list[str]:
     """The batches of the feeds that the ledger does not have, oldest first."""
-    arrived = partition_values(union(feed.select("batch_id") for feed in feeds), "batch_id")
-    return sorted(set(arrived) - set(warehouse.ledger.values("batch_id")))
+    return sorted(set(batches_of(*feeds)) - set(warehouse.ledger.values("batch_id")))
 
 
 def run_daily_load(
@@ -54,11 +52,11 @@ def run_daily_load(
             member_load.merge_batches(warehouse, staged, policy, run_ts)
             return staged
 
-        staged, _, _ = together(
+        set_aside(warehouse, {LANDING_SOURCE: records, LINES_SOURCE: lines}, batches)
+        staged, _ = together(
             warehouse.spark,
             load_members,
             lambda: load_redemptions(warehouse, usable(lines), LINES_SOURCE, run_ts, batches),
-            lambda: set_aside(warehouse, {member_load.LANDING_SOURCE: records, LINES_SOURCE: lines}, batches),
         )
 
     days = warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(batches)).alias("batch_id"))

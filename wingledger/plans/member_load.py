@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 
 from wingledger.functions.dates import run_time
 from wingledger.operators import branch_files, dimension, landing, staging
-from wingledger.operators.frames import partition_values, union
+from wingledger.operators.frames import batches_of, union
 from wingledger.operators.ranking import best_per_key
 from wingledger.operators.skew import spread_join
-from wingledger.plans.parallel import together
-from wingledger.plans.quarantine import set_aside
+from wingledger.plans.quarantine import BRANCH_SOURCE, LANDING_SOURCE, set_aside
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.schemas import TEXT
 from wingledger.sources.layouts import PORTAL, REGIONAL, Layout
 from wingledger.sources.scratch import cached, materialize, materialized
 
-LANDING_SOURCE = "member_landing"
-BRANCH_SOURCE = "member_csv_files"
-
 
 def land_members(warehouse: Warehouse, feeds: Mapping[Layout, DataFrame]) -> None:
     """Add to the raw table the deliveries that it does not hold yet. Landed rows are never touched.
@@ -33,7 +29,7 @@ def land_members(warehouse: Warehouse, feeds: Mapping[Layout, DataFrame]) -> Non
         table.append(records)
         return
     delivery = ["layout", "batch_id", "source_file", "ingestion_ts"]
-    held = table.read(batch_id=partition_values(records, "batch_id")).select(delivery).distinct()
+    held = table.read(batch_id=batches_of(records)).select(delivery).distinct()
     with materialized(held) as landed:
         table.append(spread_join(records, landed, delivery, "left_anti"))
 
@@ -61,7 +57,7 @@ def quarantine_feed(
 ) -> None:
     """Record the invalid rows of whole batches, in place of their earlier rejects, and stage nothing."""
     rejected = staging.rejected_members(staging.stage(raw, layout, policy), run_time(run_ts))
-    warehouse.member_rejects.replace(rejected, batch_id=partition_values(raw, "batch_id"), layout=[layout.name])
+    warehouse.member_rejects.replace(rejected, batch_id=batches_of(raw), layout=[layout.name])
 
 
 def stage_deliveries(
@@ -72,7 +68,7 @@ def stage_deliveries(
     The other files of the same batches are kept, and other batches are not read.
     """
     file = ["batch_id", "source_file"]
-    stored = warehouse.staged_members.read(batch_id=partition_values(raw, "batch_id"), layout=[layout.name])
+    stored = warehouse.staged_members.read(batch_id=batches_of(raw), layout=[layout.name])
     arrived = staging.stage(raw, layout, policy)
     rows = union([stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
     delivery = [*file, "ingestion_ts", "is_new"]
@@ -83,7 +79,7 @@ def stage_deliveries(
 def parse_landed(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Whole batches of landed portal records as a feed that can be staged; unusable payloads are set aside."""
     judged = materialize(landing.judge_records(landed))
-    set_aside(warehouse, {LANDING_SOURCE: judged})
+    set_aside(warehouse, {LANDING_SOURCE: judged}, batches_of(landed))
     return landing.usable(judged).select(PORTAL.schema.names)
 
 
@@ -104,14 +100,10 @@ def stage_branch_files(
     warehouse: Warehouse, files: DataFrame, policy: Policy, layouts: Sequence[Layout] = REGIONAL
 ) -> None:
     """Stage whole batches of mixed CSV files. Refused files and lines are set aside and fail nothing."""
-    batches = partition_values(files, "batch_id")
+    batches = batches_of(files)
     with cached(branch_files.judge_lines(files, layouts)) as judged:
-        staged = branch_files.stage_lines(judged, policy, layouts)
-        together(
-            warehouse.spark,
-            lambda: warehouse.branch_members.replace(staged, batch_id=batches),
-            lambda: set_aside(warehouse, {BRANCH_SOURCE: judged}, batches),
-        )
+        set_aside(warehouse, {BRANCH_SOURCE: judged}, batches)
+        warehouse.branch_members.replace(branch_files.stage_lines(judged, policy, layouts), batch_id=batches)
 
 
 def merge_history(warehouse: Warehouse, policy: Policy, run_ts: datetime | None = None) -> None:

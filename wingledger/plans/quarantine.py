@@ -4,18 +4,28 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wingledger.operators.frames import partition_values, union
-from wingledger.operators.landing import unusable
+from wingledger.operators import envelopes, landing
+from wingledger.operators.frames import batches_of, union
 from wingledger.plans.warehouse import Warehouse
 
+# The names under which the tables record where a text came from.
+LANDING_SOURCE = "member_landing"
+BRANCH_SOURCE = "member_csv_files"
+LINES_SOURCE = "redemption_json_lines"
+FILES_SOURCE = "redemption_json_files"
 
-def set_aside(warehouse: Warehouse, judged: Mapping[str, DataFrame], batches: Sequence[str] | None = None) -> None:
-    """Save the refused text of judged feeds, by source name, in place of what was saved for their batches.
 
-    ``batches`` defaults to those that the feeds hold.
-    """
-    table, retired = warehouse.unreadable, []
-    for source, rows in judged.items():
-        if table.folders(source=[source]):
-            retired += table.folders(source=[source], batch_id=batches or partition_values(rows, "batch_id"))
-    table.publish(table.write(union(unusable(rows, source) for source, rows in judged.items())), retired)
+def set_aside(warehouse: Warehouse, judged: Mapping[str, DataFrame], batches: Sequence[str]) -> None:
+    """Save the refused text of judged feeds, by source name, in place of what was saved for ``batches``."""
+    refused = union(landing.unusable(rows, source) for source, rows in judged.items())
+    warehouse.unreadable.replace(refused, source=list(judged), batch_id=batches)
+
+
+def screen_json(warehouse: Warehouse, landed: DataFrame, lines: DataFrame, files: DataFrame) -> None:
+    """Set aside the portal records, partner lines and whole export files that cannot be read. Loads nothing."""
+    judged = {
+        LANDING_SOURCE: landing.refused_records(landed),
+        LINES_SOURCE: envelopes.judge_lines(lines),
+        FILES_SOURCE: envelopes.refused_files(files),
+    }
+    set_aside(warehouse, judged, batches_of(landed, lines, files))

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wingledger.operators import envelopes
 from wingledger.operators.landing import usable
-from wingledger.plans.parallel import together
-from wingledger.plans.quarantine import set_aside
-from wingledger.plans.warehouse import Warehouse
+from wingledger.plans.quarantine import FILES_SOURCE, LINES_SOURCE, set_aside
+from wingledger.plans.warehouse import Warehouse, by_feed_date
 from wingledger.schemas import FLAT_REDEMPTIONS
 from wingledger.sources.files import read_json_lines, read_whole_files
 from wingledger.sources.scratch import cached
 
-LINES_SOURCE = "redemption_json_lines"
-FILES_SOURCE = "redemption_json_files"
-
 
 def run_redemption_job(
     spark: SparkSession, input_path: str, output: str, multi_line: bool = False, batch_id: str | None = None
@@ -36,10 +32,8 @@ def run_redemption_job(
         source, judged = LINES_SOURCE, envelopes.judge_lines(read_json_lines(spark, input_path, batch_id))
 
     with cached(judged) as parsed:
+        set_aside(warehouse, {source: parsed}, [batch_id])
         rows = envelopes.flatten(usable(parsed)).select(FLAT_REDEMPTIONS.names)
-        folders, _ = together(
-            spark,
-            lambda: warehouse.flat_redemptions.replace_present(rows),
-            lambda: set_aside(warehouse, {source: parsed}, [batch_id]),
-        )
+        # Whole files are many and small, and would give as many small files for each date.
+        folders = warehouse.flat_redemptions.replace_present(by_feed_date(rows) if multi_line else rows)
     return warehouse.flat_redemptions.read_folders(folders)

@@ -10,7 +10,7 @@ from wingledger.functions.dates import run_time
 from wingledger.functions.text import broken_rules
 from wingledger.operators import envelopes, transactions
 from wingledger.operators.dimension import RANK_COLUMNS, latest_records
-from wingledger.operators.frames import partition_values
+from wingledger.operators.frames import batches_of, partition_values
 from wingledger.operators.skew import spread_join
 from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse, by_feed_date
@@ -41,7 +41,7 @@ def load_redemptions(
 
     Only a transaction without a member, a feed date or an ID is left out, and goes to the reject table.
     """
-    scope = {"source": [source], "batch_id": batches or partition_values(feed, "batch_id")}
+    scope = {"source": [source], "batch_id": batches or batches_of(feed)}
     required = {"member_id_missing": "member_id", "txn_id_missing": "txn_id", "bad_feed_date": "feed_date"}
     reason = broken_rules({rule: F.col(column).isNull() for rule, column in required.items()})
     keyless = envelopes.transactions(feed).withColumn("rejection_reason", reason).dropna(subset=["rejection_reason"])
@@ -82,8 +82,7 @@ def _validated(feed: DataFrame, members: DataFrame, policy: Policy) -> DataFrame
 
 def _write_rejects(warehouse: Warehouse, feed: DataFrame, validated: DataFrame, run_ts: datetime | None) -> None:
     rejects = _as_rejects(transactions.rejected_reports(validated), VALIDATED_SOURCE, run_time(run_ts))
-    batches = partition_values(feed, "batch_id")
-    warehouse.redemption_rejects.replace(rejects, source=[VALIDATED_SOURCE], batch_id=batches)
+    warehouse.redemption_rejects.replace(rejects, source=[VALIDATED_SOURCE], batch_id=batches_of(feed))
 
 
 def _as_rejects(rows: DataFrame, source: str, rejected_ts: Column) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingledger.operators import envelopes, landing, staging
-from wingledger.plans import member_load, redemption_job
-from wingledger.plans.quarantine import set_aside
+from wingledger.operators import landing, staging
+from wingledger.plans import member_load, quarantine
 from wingledger.queries import inputs
 from wingledger.queries.inputs import POLICY, REGIONAL_FIELDS, RUN_TS, STAGED_COLUMNS, TARGET_COLUMNS
 from wingledger.schemas import RULE_FLAGS
@@ -84,12 +83,6 @@ def evolve_member_schema(spark: SparkSession, data_dir: str, new_column: str = "
 
 def quarantine_unreadable_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records, lines and whole files that are blank, malformed or of the wrong shape."""
-    judges = {
-        member_load.LANDING_SOURCE: landing.judge_records,
-        redemption_job.LINES_SOURCE: envelopes.judge_lines,
-        redemption_job.FILES_SOURCE: envelopes.judge_files,
-    }
-    warehouse = inputs.new_warehouse(spark)
-    set_aside(warehouse, {name: judge(read_table(spark, data_dir, name)) for name, judge in judges.items()})
-    refused_whole = warehouse.unreadable.read().where(F.col("part_no").isNull())
-    return refused_whole.withColumnRenamed("source", "source_table").drop("part_no", "raw_text")
+    warehouse, names = inputs.new_warehouse(spark), ("member_landing", "redemption_json_lines", "redemption_json_files")
+    quarantine.screen_json(warehouse, *(read_table(spark, data_dir, name) for name in names))
+    return warehouse.unreadable.read().withColumnRenamed("source", "source_table").drop("part_no", "raw_text")

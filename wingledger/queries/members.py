@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wingledger.functions.dates import run_time
 from wingledger.operators import dimension, history
-from wingledger.operators.frames import partition_values, union
+from wingledger.operators.frames import batches_of, union
 from wingledger.plans import country_targets, maintenance, member_load
 from wingledger.plans.parallel import together
 from wingledger.queries import inputs
@@ -41,7 +41,7 @@ def incremental_member_merge(spark: SparkSession, data_dir: str, batches_per_run
     """The dimension after the feed has been folded in run by run, each run reading only its own batches."""
     warehouse, staged = inputs.new_warehouse(spark), inputs.staged_formal(spark, data_dir)
     warehouse.adopt_members(inputs.stored_members(spark, data_dir))
-    batches = sorted(partition_values(staged, "batch_id"))
+    batches = batches_of(staged)
     for first in range(0, max(len(batches), 1), batches_per_run):
         in_run = F.col("batch_id").isin(batches[first : first + batches_per_run])
         member_load.merge_batches(warehouse, staged.where(in_run), POLICY, RUN_TS)

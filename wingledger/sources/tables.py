@@ -146,6 +146,8 @@ class Table:
 
     def publish(self, added: Sequence[str] = (), retired: Sequence[str] = (), step: Step | None = None) -> None:
         """Swap folders in and out in one move; ``RuntimeError`` if another job has replaced them meanwhile."""
+        if self._has_applied(step):
+            return
         latest = self._latest()
         if not set(retired).issubset(latest.folders):
             raise RuntimeError(f"another job changed {self.path} during this write, which was not published")

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wingledger.functions.dates import run_time
 from wingledger.operators import dimension, metrics, staging
-from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.layouts import Layout
@@ -20,14 +19,12 @@ def stage_arrivals(
     warehouse: Warehouse, feeds: Mapping[Layout, DataFrame], policy: Policy, every: str | None = None
 ) -> StreamingQuery:
     """Add every arriving row to the staging table once, and the invalid ones to the quarantine."""
+    table = warehouse.staged_members
 
     def handle(staged: DataFrame, step: Step) -> None:
-        with cached(staged):
-            together(
-                warehouse.spark,
-                lambda: warehouse.staged_members.append(staged, step),
-                lambda: _quarantine(warehouse, staged, step),
-            )
+        folders = table.write(staged)
+        _quarantine(warehouse, table.read_folders(folders), step)
+        table.publish(folders, step=step)
 
     return start(warehouse, "stage_arrivals", staging.stage_feeds(feeds, policy), handle, every)
 
@@ -44,12 +41,9 @@ def upsert_regional_members(
 
     def handle(staged: DataFrame, step: Step) -> None:
         with cached(staged):
+            _quarantine(warehouse, staged, step)
             merged = dimension.merge(targets.read(), staging.valid_members(staged, policy), run_time())
-            together(
-                warehouse.spark,
-                lambda: targets.replace(staging.with_age_and_staleness(merged, policy), step),
-                lambda: _quarantine(warehouse, staged, step),
-            )
+            targets.replace(staging.with_age_and_staleness(merged, policy), step)
 
     return start(warehouse, "upsert_regional_members", staging.stage_feeds(feeds, policy), handle, every)
 

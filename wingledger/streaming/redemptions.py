@@ -8,8 +8,7 @@ from wingledger.operators import envelopes, reports, staging, transactions
 from wingledger.operators.frames import total, union
 from wingledger.operators.landing import unusable, usable
 from wingledger.operators.reports import SEGMENT
-from wingledger.plans.parallel import together
-from wingledger.plans.redemption_job import LINES_SOURCE
+from wingledger.plans.quarantine import LINES_SOURCE
 from wingledger.plans.redemption_load import FEED_SOURCE, fact_of, upsert_transactions
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
@@ -24,11 +23,8 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
 
     def handle(judged: DataFrame, step: Step) -> None:
         with cached(judged):
-            together(
-                warehouse.spark,
-                lambda: warehouse.redemptions.append(fact_of(usable(judged), LINES_SOURCE), step),
-                lambda: warehouse.unreadable.append(unusable(judged, LINES_SOURCE), step),
-            )
+            warehouse.unreadable.append(unusable(judged, LINES_SOURCE), step)
+            warehouse.redemptions.append(fact_of(usable(judged), LINES_SOURCE), step)
 
     return start(warehouse, "ingest_lines", envelopes.judge_payloads(lines), handle, every)
 
