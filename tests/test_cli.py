@@ -70,6 +70,9 @@ def test_the_warehouse_model_and_query_commands(spark, data, warehouse, tmp_path
     run(f"adopt --data {data} --warehouse {warehouse.root}")
     run(f"warehouse --data {data} --warehouse {warehouse.root} {AS_OF}")
     assert "orphan_redemptions" in capsys.readouterr().out
+    statement = "SELECT txn_id FROM redemptions JOIN table_india USING (member_id)"
+    main(["sql", statement, "--warehouse", warehouse.root, "--output", f"{tmp_path}/answer"])
+    assert bag(spark.read.parquet(f"{tmp_path}/answer"), "txn_id") == {"T1": 1, "T3": 1}
     run(f"train --warehouse {warehouse.root} {AS_OF} --cutoff 2022-08-01")
     run(f"forecast --warehouse {warehouse.root}")
     assert "Kestrel Inns" in capsys.readouterr().out

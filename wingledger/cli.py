@@ -88,7 +88,10 @@ def _parser() -> ArgumentParser:
     command("export", _export, "--table", "--output")
     query = command("query", _query, "--data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder for the result; without one it is only shown")
+    sql = command("sql", _sql, "--warehouse")
+    sql.add_argument("statement", help='such as "SELECT count(*) FROM table_india"')
+    for asks in (query, sql):
+        asks.add_argument("--output", help="a new folder for the result; without one it is only shown")
     return parser
 
 
@@ -218,7 +221,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's small files as few large ones."""
     table = Table.open(spark, args.table)
     maintenance.compact(table, args.file_bytes)
-    maintenance.partition_sizes(table.read(), table.partition_by).show()
+    maintenance.partition_sizes(table).show()
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -229,8 +232,17 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries over a data folder."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(all_queries()[args.name](spark, args.data), args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the warehouse's tables and country views."""
+    Warehouse(spark, args.warehouse).create_views()
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from wingledger.functions import json_text
 from wingledger.operators.frames import union, with_computed
-from wingledger.schemas import MEMBER_LANDING, STAMPS, TEXT
+from wingledger.schemas import STAMPS, TEXT
 from wingledger.sources.layouts import PORTAL, Layout
 
 _FIELDS = T.MapType(TEXT, TEXT)
@@ -25,15 +25,20 @@ def as_raw_records(feeds: Mapping[Layout, DataFrame]) -> DataFrame:
 
 
 def judge_records(landed: DataFrame, layout: Layout = PORTAL, admit: Sequence[str] = ()) -> DataFrame:
-    """One row per landed record, with the layout's columns and those in ``admit`` read from its payload.
+    """As ``judge_copies``, but a record that a retried load landed twice counts once."""
+    return judge_copies(landed, layout, admit).distinct()
 
-    A record that a retried load landed twice counts once. ``refused_fields`` names the payload's other
-    keys. A payload that is no JSON object has a ``rejection_reason`` and keeps its ``raw_text``.
+
+def judge_copies(landed: DataFrame, layout: Layout = PORTAL, admit: Sequence[str] = ()) -> DataFrame:
+    """Each landed row, with the layout's columns and those in ``admit`` read from its payload.
+
+    ``refused_fields`` names the payload's other keys. A payload that is no JSON object has a
+    ``rejection_reason`` and keeps its ``raw_text``.
     """
     known, payload, fields = [*layout.columns, *admit], F.col("raw_record"), F.col("_fields")
     parsed = json_text.parse(json_text.quote_numbers(payload, known), _FIELDS)
     refused = F.array_sort(F.array_except(F.map_keys(fields), F.lit(known)))
-    return with_computed(_once(landed), "_fields", parsed).select(
+    return with_computed(landed, "_fields", parsed).select(
         "record_id",
         *(fields[name].alias(name) for name in known),
         *STAMPS,
@@ -43,13 +48,6 @@ def judge_records(landed: DataFrame, layout: Layout = PORTAL, admit: Sequence[st
     )
 
 
-def refused_records(landed: DataFrame) -> DataFrame:
-    """Only the records that ``judge_records`` refuses, found without shuffling the others."""
-    payload = F.col("raw_record")
-    refused = _once(landed.where(json_text.parse(payload, _FIELDS).isNull()))
-    return refused.withColumns({"rejection_reason": json_text.refusal(payload), "raw_text": payload})
-
-
 def usable(judged: DataFrame) -> DataFrame:
     """The rows of a judged feed that could be read."""
     return judged.where(F.col("rejection_reason").isNull()).drop("rejection_reason", "raw_text")
@@ -76,7 +74,8 @@ def first_batch_with(landed: DataFrame, field: str) -> str | None:
 
 def schema_drift(landed: DataFrame, layout: Layout = PORTAL) -> DataFrame:
     """How many records of each batch carry each top-level key with each JSON type."""
-    typed = _once(landed).select("batch_id", F.inline(json_text.field_types(F.col("raw_record"))))
+    records = landed.select("record_id", "batch_id", "raw_record").distinct()
+    typed = records.select("batch_id", F.inline(json_text.field_types(F.col("raw_record"))))
     counts = typed.groupBy("batch_id", "field_name", "json_type").agg(F.count("*").alias("records"))
     return counts.withColumns(
         {
@@ -84,7 +83,3 @@ def schema_drift(landed: DataFrame, layout: Layout = PORTAL) -> DataFrame:
             "first_batch_id": F.min("batch_id").over(Window.partitionBy("field_name", "json_type")),
         }
     )
-
-
-def _once(landed: DataFrame) -> DataFrame:
-    return landed.select(MEMBER_LANDING.names).distinct()

@@ -25,8 +25,9 @@ def close_names(new: DataFrame, stored: DataFrame, block: str, max_bucket_pairs:
     """``(block, new_name, stored_name, distance)`` for all names within two edits that share ``block``.
 
     Both inputs hold ``block`` and ``name``. A signature that would pair more than ``max_bucket_pairs``
-    names is not joined: its names are cut twice as finely and tried again. Once segments are single
-    characters, names that share a signature are all but matches, so none is held back any longer.
+    names is not joined: its names are cut twice as finely and tried again. Finer cuts cost more, so each
+    pass accepts larger buckets. Once segments are single characters, names that share a signature are all
+    but matches, and none is held back any longer.
     """
     new, stored = (materialize(side.select(block, "name").dropna().distinct()) for side in (new, stored))
     candidates, segments = [], _FIRST_SEGMENTS
@@ -42,7 +43,7 @@ def close_names(new: DataFrame, stored: DataFrame, block: str, max_bucket_pairs:
             materialize(spread_join(side, crowded, ["signature"], "left_semi").select(block, "name").distinct())
             for side in (left, right)
         )
-        segments *= 2
+        segments, max_bucket_pairs = segments * 2, max_bucket_pairs * 8
 
     distance = F.levenshtein("new_name", "stored_name", MAX_EDITS).cast("long")
     return union(candidates).withColumn("distance", distance).where(F.col("distance") >= 0).distinct()

@@ -43,9 +43,10 @@ def run_daily_load(
     in_run = F.col("batch_id").isin(batches)
 
     with (
-        cached(landing.judge_records(member_landing.where(in_run))) as records,
+        cached(landing.judge_copies(member_landing.where(in_run))) as copies,
         cached(envelopes.judge_payloads(redemption_lines.where(in_run))) as lines,
     ):
+        records = copies.distinct()
 
         def load_members() -> DataFrame:
             staged = member_load.stage_members(warehouse, {PORTAL: usable(records)}, policy, run_ts)

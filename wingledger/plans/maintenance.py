@@ -1,6 +1,5 @@
 """Repair and upkeep of stored tables."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -54,10 +53,10 @@ def withdraw_batch(
     return losers.join(repaired, "member_id", "left").withColumn("repair", repair)
 
 
-def partition_sizes(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """How many ``files`` each partition of a table's rows has, and their ``bytes``. No column is read."""
-    files = rows.select(*partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(*partition_by).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+def partition_sizes(table: Table) -> DataFrame:
+    """How many ``files`` each partition of a table has, and their ``bytes``."""
+    partitions = table.file_sizes().groupBy(*table.partition_by)
+    return partitions.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
@@ -68,7 +67,7 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     partition's ``files`` and ``bytes`` as they were before.
     """
     columns = table.partition_by
-    sizes = materialize(partition_sizes(table.read(), columns))
+    sizes = materialize(partition_sizes(table))
     wanted = F.ceil(F.col("bytes") / file_bytes)
     # Inside a struct, a null partition value joins like any other.
     partition = F.struct(F.lit(0), *columns).alias("_partition")

@@ -24,7 +24,7 @@ def set_aside(warehouse: Warehouse, judged: Mapping[str, DataFrame], batches: Se
 def screen_json(warehouse: Warehouse, landed: DataFrame, lines: DataFrame, files: DataFrame) -> None:
     """Set aside the portal records, partner lines and whole export files that cannot be read. Loads nothing."""
     judged = {
-        LANDING_SOURCE: landing.refused_records(landed),
+        LANDING_SOURCE: landing.judge_records(landed),
         LINES_SOURCE: envelopes.judge_lines(lines),
         FILES_SOURCE: envelopes.refused_files(files),
     }

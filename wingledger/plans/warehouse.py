@@ -65,6 +65,13 @@ class Warehouse:
         for table in (*layers, self.member_rejects, self.redemption_rejects):
             table.create()
 
+    def create_views(self) -> None:
+        """Name every table, as it is now, and the country views for this session's SQL."""
+        for name, table in vars(self).items():
+            if isinstance(table, Table):
+                table.read().createOrReplaceTempView(name)
+        dimension.create_country_views(self.members.read())
+
     def adopt_members(self, stored: DataFrame) -> None:
         """Start the dimension from one that was kept elsewhere."""
         self.members.replace(dimension.adopt(stored))

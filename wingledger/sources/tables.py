@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wingledger.schemas import TEXT, conform
+from wingledger.schemas import LONG, TEXT, conform, struct
 from wingledger.sources.filesystem import Folder
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_BINARY_FILE = struct(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType())
 
 
 class Step(NamedTuple):
@@ -105,6 +106,11 @@ class Table:
             last = self._last_read = request, self._scan(folders, schema)
         return last[1]
 
+    def file_sizes(self) -> DataFrame:
+        """One row per data file, with its partition and its ``length`` in bytes. No file is opened."""
+        schema = T.StructType([*_BINARY_FILE, *(self.schema[name] for name in self.partition_by)])
+        return self._scan(self.folders(), schema, "binaryFile").select(*self.partition_by, "length")
+
     def create(self) -> None:
         """Publish the table empty, unless it exists."""
         if self._latest().number == 0:
@@ -162,11 +168,11 @@ class Table:
     def _written(self, write: str) -> list[str]:
         return self._root.glob("/".join([write, *(f"{column}=*" for column in self.partition_by)]))
 
-    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: T.StructType, file_format: str = "parquet") -> DataFrame:
         if not folders:
             return self.spark.read.schema(schema).parquet()
         reader = self.spark.read.schema(T.StructType([*schema, T.StructField("write", TEXT)]))
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = reader.option("basePath", self.path).load([f"{self.path}/{folder}" for folder in folders], file_format)
         # A folder name cannot tell empty text from null, and text partitions are never null.
         text = (name for name in self.partition_by if schema[name].dataType == TEXT)
         empty = {name: F.coalesce(name, F.lit("")).alias(name) for name in text if _choose(folders, {name: [""]})}
