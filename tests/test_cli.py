@@ -46,7 +46,7 @@ def test_the_file_commands(spark, tmp_path, warehouse, capsys):
     assert bag(warehouse.redemptions.read(), "txn_id") == {"T1": 1}
 
 
-def test_the_incremental_commands(data, warehouse):
+def test_the_incremental_commands(data, warehouse, capsys):
     load = f"--data {data} --warehouse {warehouse.root}"
     run(f"adopt {load}")
     run(f"merge-members {load} {AS_OF} --batch 20220802")
@@ -64,6 +64,8 @@ def test_the_incremental_commands(data, warehouse):
     run(f"refresh --warehouse {warehouse.root} --as-of-date 2023-08-15")
     run(f"compact --table {warehouse.members.path}")
     assert by_key(warehouse.members.read(), "member_id", "country", "age") == dict.fromkeys("13", ("USA", 33))
+    run(f"unused --table {warehouse.members.path}")
+    assert "/target_code=IND" in capsys.readouterr().out
 
 
 def test_the_warehouse_model_and_query_commands(spark, data, warehouse, tmp_path, capsys):
@@ -76,8 +78,8 @@ def test_the_warehouse_model_and_query_commands(spark, data, warehouse, tmp_path
     run(f"train --warehouse {warehouse.root} {AS_OF} --cutoff 2022-08-01")
     run(f"forecast --warehouse {warehouse.root}")
     assert "Kestrel Inns" in capsys.readouterr().out
-    run(f"query members_by_country --data {data} --output {tmp_path}/report")
-    assert bag(spark.read.parquet(f"{tmp_path}/report")) == {("USA", 1): 1}
+    run(f"query stale_members_by_segment --data {data} --as-of-date 2031-01-01 --output {tmp_path}/report")
+    assert bag(spark.read.parquet(f"{tmp_path}/report"), "age_band", "stale_members") == {(40, 1): 1}
 
 
 def test_a_country_without_a_layout_is_refused_before_spark_starts(capsys):

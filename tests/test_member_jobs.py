@@ -51,7 +51,9 @@ def test_reruns_keep_other_countries_and_leave_no_moved_member_behind(spark, tmp
     inbox = tmp_path / "inbox"
     assert run(deliver(inbox, USA, "1,Ila Voss,GLD,,2022-01-01,", "3,,GLD,,,"), "USA") == {"1": "USA"}
     assert run(deliver(inbox, AUS, "2,Oren Pike,SLV,1052022,"), "AUS") == {"1": "USA", "2": "AUS"}
-    deliver(inbox, IND, "1,Ila Voss,,GLD,6/1/2022,I,")
+    with pytest.raises(FileNotFoundError, match="IND"):
+        run(str(inbox), ALL)
+    (inbox / "ind-mumbai.csv").write_text(",".join(IND.columns) + "\n1,Ila Voss,,GLD,6/1/2022,I,")
     assert run(str(inbox), ALL) == {"1": "IND", "2": "AUS"}
     assert warehouse.regional_members.values("country") == ["AUS", "IND"]
     assert bag(warehouse.member_rejects.read(), "member_id") == {"3": 1}

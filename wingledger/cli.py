@@ -1,5 +1,7 @@
 """The jobs as commands. The master and all Spark settings are left to ``spark-submit``."""
 
+import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -41,6 +43,8 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the process's arguments."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wingledger").setLevel(logging.INFO)
     args.run(SparkSession.builder.appName(f"wingledger {args.command}").getOrCreate(), args)
 
 
@@ -85,8 +89,9 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, "--warehouse", "--as-of-date")
     compact = command("compact", _compact, "--table")
     compact.add_argument("--file-bytes", type=int, default=maintenance.DEFAULT_FILE_BYTES, help="the target file size")
+    command("unused", _unused, "--table")
     command("export", _export, "--table", "--output")
-    query = command("query", _query, "--data")
+    query = command("query", _query, "--data", *policy)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     sql = command("sql", _sql, "--warehouse")
     sql.add_argument("statement", help='such as "SELECT count(*) FROM table_india"')
@@ -224,6 +229,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.partition_sizes(table).show()
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List a table's folders that were replaced or never published; they may be cleared while no job runs."""
+    table = Table.open(spark, args.table)
+    for folder in table.unused_folders():
+        print(f"{table.path}/{folder}")
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy a table's current rows to a new folder of plain partitioned Parquet, for other tools."""
     table = Table.open(spark, args.table)
@@ -232,7 +244,9 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries over a data folder."""
-    _deliver(all_queries()[args.name](spark, args.data), args.output)
+    query = all_queries()[args.name]
+    options = {"policy": _policy(args)} if "policy" in inspect.signature(query).parameters else {}
+    _deliver(query(spark, args.data, **options), args.output)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:

@@ -27,7 +27,7 @@ def examples(transactions: DataFrame, members: DataFrame) -> DataFrame:
         F.coalesce(miles > 0, F.lit(False)).alias("has_miles"),
         F.when(miles > 0, F.round(F.log(miles / 10_000), 1)).alias("log_miles"),
     )
-    return with_member(rows, members, "tier_code", how="left").drop("member_id")
+    return with_member(rows, members, "tier_code", how="left", costly=True).drop("member_id")
 
 
 def expected_returns(model: PipelineModel, transactions: DataFrame, members: DataFrame) -> DataFrame:

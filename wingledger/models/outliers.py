@@ -31,16 +31,16 @@ def score_redemptions(transactions: DataFrame, members: DataFrame, policy: Polic
     outlier does not hide itself by raising its own norm.
     """
     clean = transactions.where(F.isnull(broken_rules(transaction_rules(policy))) & (F.col("miles_redeemed") > 0))
+    tiered = with_member(clean.select(*_DETAILS), members, "tier_code", costly=True)
     # Inside a struct, a null partner or tier joins like any other.
-    group, size = F.struct("partner", "tier_code"), F.log("miles_redeemed")
-    rows = materialize(with_member(clean.select(*_DETAILS), members, "tier_code")).withColumn("group", group)
+    rows, size = materialize(tiered).withColumn("group", F.struct("partner", "tier_code")), F.log("miles_redeemed")
     normed = spread_join(rows, _norms(rows, size), ["group"])
 
     usual, spread = F.col("usual"), F.col("spread")
     excess = F.greatest(-3 * spread, F.least(3 * spread, size - usual))
     habits = normed.groupBy("member_id").agg(F.sum(excess).alias("excess"), F.count("*").alias("member_txns"))
     expected = usual + (F.col("excess") - excess) / (F.col("member_txns") - 1 + _MEMBER_PRIOR_TXNS)
-    return spread_join(normed, habits, ["member_id"]).select(
+    return spread_join(normed, materialize(habits), ["member_id"]).select(
         *_DETAILS,
         "tier_code",
         "member_txns",

@@ -21,22 +21,10 @@ def judge_lines(files: DataFrame, layouts: Sequence[Layout] = REGIONAL) -> DataF
     ``part_no`` is the line's number, null for a whole file. What cannot be used has a
     ``rejection_reason`` and keeps its ``raw_text``.
     """
-    lines, header, wanted = F.col("_lines"), F.col("_header"), F.col("_wanted")
-    columns_of = [F.when(F.col("country") == layout.country, F.lit(list(layout.columns))) for layout in layouts]
-    files = with_computed(files, "_lines", csv_text.lines(F.col("file_text")))
-    files = with_computed(files, "_header", csv_text.fields(lines[0])).withColumn("_wanted", F.coalesce(*columns_of))
-    files = with_computed(files, "_refusal", _file_refusal(lines, header, wanted))
-
     accepted = F.col("_refusal").isNull()
-    parts = files.select(
-        "file_id",
-        "country",
-        *STAMPS,
-        "_refusal",
-        F.size(header).alias("_width"),
-        F.transform(wanted, lambda name: F.array_position(header, name).cast("int")).alias("_places"),
-        F.posexplode(F.when(accepted, lines).otherwise(F.array("file_text"))).alias("_index", "_text"),
-    ).where(~accepted | ((F.col("_index") > 0) & (F.col("_text") != "")))
+    texts = F.posexplode(F.when(accepted, F.col("_lines")).otherwise(F.array("file_text"))).alias("_index", "_text")
+    is_data = (F.col("_index") > 0) & (F.col("_text") != "")
+    parts = _read_headers(files, layouts).select("*", texts).where(~accepted | is_data)
 
     fields = F.col("_fields")
     reason = (
@@ -55,6 +43,17 @@ def judge_lines(files: DataFrame, layouts: Sequence[Layout] = REGIONAL) -> DataF
     )
 
 
+def _read_headers(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add each file's lines, its header's width, the places of its layout's columns, and any refusal."""
+    lines, header, wanted = F.col("_lines"), F.col("_header"), F.col("_wanted")
+    columns_of = [F.when(F.col("country") == layout.country, F.lit(list(layout.columns))) for layout in layouts]
+    files = with_computed(files, "_lines", csv_text.lines(F.col("file_text")))
+    files = with_computed(files, "_header", csv_text.fields(lines[0])).withColumn("_wanted", F.coalesce(*columns_of))
+    files = with_computed(files, "_refusal", _file_refusal(lines, header, wanted))
+    places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int"))
+    return files.withColumns({"_width": F.size(header), "_places": places})
+
+
 def _file_refusal(lines: Column, header: Column, wanted: Column) -> Column:
     known_names = F.filter(header, lambda name: F.array_contains(wanted, name))
     return (

@@ -43,11 +43,9 @@ def judge_files(files: DataFrame) -> DataFrame:
     """
     values, text = F.col("_values"), F.col("_text")
     split = json_text.top_level_values(json_text.quote_numbers(F.col("file_text"), _LEAVES))
-    parts = with_computed(files, "_values", split).select(
-        *(name for name in files.columns if name != "file_text"),
-        values.isNotNull().alias("_opened"),
-        F.posexplode(F.coalesce(values, F.array("file_text"))).alias("_index", "_text"),
-    )
+    opened = with_computed(files, "_values", split).withColumn("_opened", values.isNotNull())
+    texts = F.posexplode(F.coalesce(values, F.array("file_text"))).alias("_index", "_text")
+    parts = opened.select("*", texts).drop("file_text", "_values")
     parts = parts.withColumn("part_no", F.when(F.col("_opened"), F.col("_index") + 1).cast("long"))
     parsed = json_text.parse(F.when(F.col("_opened"), text), _LOOSE)
     return _judge(parts, parsed, text).drop("_opened", "_index", "_text")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wingledger.sources.scratch import materialize
+
 # A hot key is split into pieces so small that this many of them fill an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 _MIN_HOT_ROWS = 1_000
@@ -33,16 +35,22 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*(F.when(key_hash.isin(hashes), 2**power) for power, hashes in hot), F.lit(1))
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join ``rows``, where keys may be hot, to a ``lookup`` with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup under the session's broadcast
     threshold is left to Spark. A larger one is shuffled, with each hot key's rows dealt out over several
     tasks and its lookup rows copied to each. Adaptive execution alone does not do this when the join
     shares its partitioning with a neighbouring aggregation.
+
+    Finding the hot keys reads the key columns once more, so ``costly`` rows are first materialized.
     """
-    keys = list(keys)
-    pieces = None if fits_broadcast(lookup) else pieces_per_key(rows, keys)
+    keys, pieces = list(keys), None
+    if not fits_broadcast(lookup):
+        rows = materialize(rows) if costly else rows
+        pieces = pieces_per_key(rows, keys)
     if pieces is None:
         return rows.join(lookup, keys, how)
     return _deal(rows, pieces, "_piece").join(_copy(lookup, pieces, "_piece"), [*keys, "_piece"], how).drop("_piece")

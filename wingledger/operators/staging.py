@@ -73,6 +73,11 @@ def normalize(raw: DataFrame, layout: Layout) -> DataFrame:
     return typed.withColumn("dq_unreadable_date", unreadable).drop(*sent.values())
 
 
+def normalize_feeds(feeds: Mapping[Layout, DataFrame]) -> DataFrame:
+    """Normalise the feeds of several layouts as one table."""
+    return union(normalize(raw, layout) for layout, raw in feeds.items())
+
+
 @cache
 def member_rules(policy: Policy) -> Mapping[str, Column]:
     """The six rules of a valid member, in reporting order. Each is true where broken, and never null."""
@@ -144,7 +149,7 @@ def stage_feeds(feeds: Mapping[Layout, DataFrame], policy: Policy) -> DataFrame:
 
 
 def valid_members(staged: DataFrame, policy: Policy) -> DataFrame:
-    """The rows that may become current, judged afresh for the policy's as-of day."""
+    """The normalised or staged rows that may become current, judged afresh for the policy's as-of day."""
     return with_age_and_staleness(where_computed(staged, is_valid(policy)), policy)
 
 

@@ -52,9 +52,18 @@ def completed(transactions: DataFrame, min_miles: int = 0) -> DataFrame:
     return transactions.where((F.col("status") == COMPLETED) & (F.col("miles_redeemed") >= min_miles))
 
 
-def with_member(reports: DataFrame, members: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
-    """Add attributes of each row's member as they are now. The inner join drops orphans."""
-    return spread_join(reports, members.select("member_id", *attributes), ["member_id"], how)
+def with_member(
+    reports: DataFrame, members: DataFrame, *attributes: str, how: str = "inner", costly: bool = False
+) -> DataFrame:
+    """Add attributes of each row's member as they are now, by a ``spread_join``. An inner one drops orphans."""
+    return spread_join(reports, members.select("member_id", *attributes), ["member_id"], how, costly)
+
+
+def enriched(fact: DataFrame, members: DataFrame) -> DataFrame:
+    """Each row's transaction beside its member's current name, country and tier. Orphans drop out."""
+    profile = ("member_name", "country", "tier_code")
+    details = ("txn_id", "txn_date", "partner", "miles_redeemed", "status")
+    return with_member(fact.select("member_id", *details), members, *profile).select("member_id", *profile, *details)
 
 
 def orphans(reports: DataFrame, members: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from wingledger.plans.member_load import stage_members
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.files import read_member_csv
+from wingledger.sources.filesystem import Folder
 from wingledger.sources.layouts import REGIONAL, Layout, layout_for
 
 ALL = "ALL"
@@ -36,17 +37,18 @@ def run_member_job(
 ) -> MemberJobResult:
     """Read one country's files, or all countries', and keep each member's latest valid record.
 
-    ``inputs`` is a file or folder. For the country ``ALL`` it is a folder with one subfolder per country
-    code, or a mapping from code to path; only then does a member who moved end up in a single country.
-    Files without stamps belong to the as-of day's batch and arrive at ``run_ts``.
+    ``inputs`` is a file or folder. For the country ``ALL`` it is a mapping from country code to path, or
+    a folder whose files or subfolders start with their code, as ``USA/`` and ``ind-1.csv`` do; only then
+    does a member who moved end up in a single country. Files without stamps belong to the as-of day's
+    batch and arrive at ``run_ts``.
 
     With an ``output`` folder the run writes its staged rows, its rejects and the targets of the countries
     it read, replacing those of an earlier run and leaving other countries alone. Without one it writes
     nothing and returns plans.
     """
     feeds = {
-        layout: read_member_csv(spark, path, layout, policy.batch_id, run_ts, multi_line)
-        for layout, path in _paths(inputs, country, layouts).items()
+        layout: read_member_csv(spark, paths, layout, policy.batch_id, run_ts, multi_line)
+        for layout, paths in _paths(spark, inputs, country, layouts).items()
     }
     warehouse = Warehouse(spark, output) if output else None
     staged = stage_members(warehouse, feeds, policy, run_ts) if warehouse else staging.stage_feeds(feeds, policy)
@@ -58,9 +60,16 @@ def run_member_job(
     return MemberJobResult(current, staging.rejected_members(staged, run_time(run_ts)))
 
 
-def _paths(inputs: str | Mapping[str, str], country: str, layouts: tuple[Layout, ...]) -> dict[Layout, str]:
+def _paths(
+    spark: SparkSession, inputs: str | Mapping[str, str], country: str, layouts: tuple[Layout, ...]
+) -> dict[Layout, list[str]]:
     if country != ALL:
-        return {layout_for(country, layouts): inputs if isinstance(inputs, str) else inputs[country]}
-    if isinstance(inputs, str):
-        return {layout: f"{inputs.rstrip('/')}/{layout.country}" for layout in layouts}
-    return {layout_for(code, layouts): path for code, path in inputs.items()}
+        return {layout_for(country, layouts): [inputs if isinstance(inputs, str) else inputs[country]]}
+    if not isinstance(inputs, str):
+        return {layout_for(code, layouts): [path] for code, path in inputs.items()}
+    names, paths = Folder(spark, inputs).glob("*"), {}
+    for layout in layouts:
+        paths[layout] = [f"{inputs.rstrip('/')}/{name}" for name in names if name.upper().startswith(layout.country)]
+        if not paths[layout]:
+            raise FileNotFoundError(f"{inputs} holds no file or folder whose name starts with {layout.country}")
+    return paths

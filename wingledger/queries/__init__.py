@@ -1,6 +1,6 @@
 """Ready-made runs of the operators and jobs over a data folder.
 
-Each query takes ``(spark, data_dir)`` and returns a DataFrame. One that writes tables does so in a fresh
-scratch warehouse and returns rows read back from it. Beside each module, ``<module>_sql`` states the same
-results independently in DuckDB's SQL; the tests compare the two.
+Each query takes ``(spark, data_dir)``, and a ``policy`` if it judges anything, and returns a DataFrame. One
+that writes tables does so in a fresh scratch warehouse and returns rows read back from it. Beside each
+module, ``<module>_sql`` states the same results independently in DuckDB's SQL; the tests compare the two.
 """

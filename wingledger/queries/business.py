@@ -3,54 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wingledger.operators import reports, transactions
-from wingledger.queries import inputs
-from wingledger.queries.inputs import POLICY
+from wingledger.policy import Policy
+from wingledger.queries.inputs import POLICY, Inputs
 
 
 def members_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members each country has."""
-    return reports.members_by_country(inputs.stored_members(spark, data_dir))
+    return reports.members_by_country(Inputs(spark, data_dir).members())
 
 
 def miles_by_country_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeeming members and all their miles, by current country and tier."""
-    return reports.miles_by_country_tier(inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return reports.miles_by_country_tier(data.fact(), data.members())
 
 
 def completed_miles_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The miles really spent, each transaction once, by country and tier with subtotals."""
-    latest, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
-    return reports.completed_miles_rollup(latest, members)
+    data = Inputs(spark, data_dir)
+    return reports.completed_miles_rollup(data.transactions(), data.members())
 
 
 def top_redeemers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each country's members with the most completed miles."""
-    latest, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
-    return reports.top_redeemers(latest, members, top)
+    data = Inputs(spark, data_dir)
+    return reports.top_redeemers(data.transactions(), data.members(), top)
 
 
-def member_redemption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_redemption_summary(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Every member's redemptions beside their staleness, which shows who redeems without flying."""
-    latest, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
-    return reports.member_activity(latest, members, POLICY)
+    data = Inputs(spark, data_dir)
+    return reports.member_activity(data.transactions(), data.members(), policy)
 
 
-def stale_members_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_members_by_segment(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Where members have stopped flying, by country, tier and decade of age."""
-    return reports.staleness_by_segment(inputs.stored_members(spark, data_dir), POLICY)
+    return reports.staleness_by_segment(Inputs(spark, data_dir).members(), policy)
 
 
 def partner_monthly_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's monthly statement of transactions and miles."""
-    return reports.partner_statements(inputs.stored_transactions(spark, data_dir))
+    return reports.partner_statements(Inputs(spark, data_dir).transactions())
 
 
 def txn_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why transaction IDs repeat: the status changes between successive reports."""
-    return reports.status_transitions(inputs.stored_fact(spark, data_dir))
+    return reports.status_transitions(Inputs(spark, data_dir).fact())
 
 
-def pending_redemption_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_redemption_aging(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The transactions still pending after the latest feed, and for how many days."""
-    reported = transactions.all_reports(inputs.stored_fact(spark, data_dir), inputs.feed_reports(spark, data_dir))
-    return reports.pending_aging(reported, POLICY)
+    data = Inputs(spark, data_dir)
+    return reports.pending_aging(transactions.all_reports(data.fact(), data.feed_reports()), policy)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wingledger.models import cancellations, outliers, segments
 from wingledger.operators import sketches
 from wingledger.plans import monitoring, training
-from wingledger.queries import inputs
-from wingledger.queries.inputs import POLICY
+from wingledger.policy import Policy
+from wingledger.queries.inputs import POLICY, Inputs, new_warehouse
 from wingledger.sources.scratch import materialize
 
 _CUTOFF = date(2022, 7, 1)
@@ -16,49 +16,51 @@ _CUTOFF = date(2022, 7, 1)
 
 def approx_redeeming_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct redeeming members per partner, by month and overall, merged from stored daily sketches."""
-    daily = monitoring.record_member_sketches(inputs.new_warehouse(spark), inputs.stored_fact(spark, data_dir))
+    daily = monitoring.record_member_sketches(new_warehouse(spark), Inputs(spark, data_dir).fact())
     return sketches.redeeming_members(daily)
 
 
 def approx_miles_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme redemption sizes per country and tier, from which to set plausibility limits."""
-    quantiles = {"p50_miles": 0.5, "p90_miles": 0.9, "p99_miles": 0.99}
-    fact, members = inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir)
-    return sketches.miles_quantiles(fact, members, quantiles)
+    data, quantiles = Inputs(spark, data_dir), {"p50_miles": 0.5, "p90_miles": 0.9, "p99_miles": 0.99}
+    return sketches.miles_quantiles(data.fact(), data.members(), quantiles)
 
 
 def approx_heavy_members(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The members with so many of the feed's transactions that they would skew a join."""
-    return sketches.heavy_members(inputs.redemption_feed(spark, data_dir), min_share)
+    return sketches.heavy_members(Inputs(spark, data_dir).redemption_feed(), min_share)
 
 
-def predict_stale_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_stale_members(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Each member's probability of having stopped flying, learnt without looking at flight dates."""
-    members, fact = inputs.stored_members(spark, data_dir), inputs.stored_fact(spark, data_dir)
-    return training.train_staleness(inputs.new_warehouse(spark), members, fact, POLICY).scored
+    data = Inputs(spark, data_dir)
+    return training.train_staleness(new_warehouse(spark), data.members(), data.fact(), policy).scored
 
 
 def predict_cancellations(spark: SparkSession, data_dir: str, cutoff: date = _CUTOFF) -> DataFrame:
     """The probability of cancellation of each transaction since ``cutoff``, learnt from those before it."""
-    transactions, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
-    return training.train_cancellations(inputs.new_warehouse(spark), transactions, members, cutoff).scored
+    data = Inputs(spark, data_dir)
+    return training.train_cancellations(new_warehouse(spark), data.transactions(), data.members(), cutoff).scored
 
 
 def forecast_returned_miles(spark: SparkSession, data_dir: str, cutoff: date = _CUTOFF) -> DataFrame:
     """Each partner's pending miles, and how many will come back according to the saved cancellation model."""
-    warehouse, members = inputs.new_warehouse(spark), inputs.stored_members(spark, data_dir)
-    transactions = materialize(inputs.stored_transactions(spark, data_dir))
-    training.train_cancellations(warehouse, transactions, members, cutoff)
-    return cancellations.expected_returns(training.load_model(warehouse, training.CANCELLATIONS), transactions, members)
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    transactions = materialize(data.transactions())
+    training.train_cancellations(warehouse, transactions, data.members(), cutoff)
+    model = training.load_model(warehouse, training.CANCELLATIONS)
+    return cancellations.expected_returns(model, transactions, data.members())
 
 
-def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_members(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The redeeming members in five segments by frequency, miles and recency."""
-    transactions, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
-    return segments.segment(segments.redemption_habits(transactions, members, POLICY))
+    data = Inputs(spark, data_dir)
+    return segments.segment(segments.redemption_habits(data.transactions(), data.members(), policy))
 
 
-def score_unusual_redemptions(spark: SparkSession, data_dir: str, top: int = 1_000) -> DataFrame:
+def score_unusual_redemptions(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, top: int = 1_000
+) -> DataFrame:
     """A queue for manual checking: of all clean transactions, the ``top`` with the least plausible miles."""
-    transactions, members = inputs.stored_transactions(spark, data_dir), inputs.stored_members(spark, data_dir)
-    return outliers.most_unusual(outliers.score_redemptions(transactions, members, POLICY), top)
+    data = Inputs(spark, data_dir)
+    return outliers.most_unusual(outliers.score_redemptions(data.transactions(), data.members(), policy), top)

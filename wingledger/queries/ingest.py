@@ -5,84 +5,93 @@ from pyspark.sql import functions as F
 
 from wingledger.operators import landing, staging
 from wingledger.plans import member_load, quarantine
-from wingledger.queries import inputs
-from wingledger.queries.inputs import POLICY, REGIONAL_FIELDS, RUN_TS, STAGED_COLUMNS, TARGET_COLUMNS
+from wingledger.policy import Policy
+from wingledger.queries.inputs import (
+    POLICY,
+    REGIONAL_FIELDS,
+    RUN_TS,
+    STAGED_COLUMNS,
+    TARGET_COLUMNS,
+    Inputs,
+    new_warehouse,
+)
 from wingledger.schemas import RULE_FLAGS
-from wingledger.sources.dataset import read_member_feeds, read_table
 from wingledger.sources.layouts import FORMAL
 
 
-def stage_formal_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_formal_members(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The central feed as a typed staging table, with age and staleness. Invalid rows stay."""
-    table = inputs.new_warehouse(spark).staged_members
-    table.replace_present(inputs.staged_formal(spark, data_dir))
+    table = new_warehouse(spark).staged_members
+    table.replace_present(Inputs(spark, data_dir).staged_formal(policy))
     return table.read().select(*STAGED_COLUMNS)
 
 
-def stage_regional_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_regional_members(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The three regional layouts as one staging table, with a flag for each of the six rules."""
-    table = inputs.new_warehouse(spark).staged_members
-    table.replace_present(inputs.staged_regional(spark, data_dir))
+    table = new_warehouse(spark).staged_members
+    table.replace_present(Inputs(spark, data_dir).staged_regional(policy))
     return table.read().select("record_id", *TARGET_COLUMNS, "ingestion_ts", "individual_or_corporate", *RULE_FLAGS)
 
 
-def eligible_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_members(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The staged rows of the central feed that pass all six rules and so compete to become current."""
-    return inputs.valid_formal(spark, data_dir).select(*STAGED_COLUMNS)
+    return Inputs(spark, data_dir).valid_formal(policy).select(*STAGED_COLUMNS)
 
 
-def member_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_quarantine(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The central feed's invalid rows as quarantined, with every reason and the source fields."""
-    warehouse = inputs.new_warehouse(spark)
-    member_load.quarantine_feed(warehouse, inputs.formal_feed(spark, data_dir), FORMAL, POLICY, RUN_TS)
+    warehouse = new_warehouse(spark)
+    member_load.quarantine_feed(warehouse, Inputs(spark, data_dir).formal_feed(), FORMAL, policy, RUN_TS)
     return warehouse.member_rejects.read().drop("layout", "rejected_ts")
 
 
-def reload_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_resent_files(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The staging table after each file's first delivery has been loaded, and then the corrected ones."""
-    warehouse = inputs.new_warehouse(spark)
-    first, resent = staging.split_deliveries(inputs.formal_feed(spark, data_dir))
-    member_load.stage_members(warehouse, {FORMAL: first}, POLICY, RUN_TS)
-    member_load.stage_deliveries(warehouse, resent, FORMAL, POLICY, RUN_TS)
+    warehouse = new_warehouse(spark)
+    first, resent = staging.split_deliveries(Inputs(spark, data_dir).formal_feed())
+    member_load.stage_members(warehouse, {FORMAL: first}, policy, RUN_TS)
+    member_load.stage_deliveries(warehouse, resent, FORMAL, policy, RUN_TS)
     return warehouse.staged_members.read().select(*STAGED_COLUMNS, "source_file")
 
 
-def read_member_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_member_csv_files(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The member rows of the branch offices' CSV files, each read by its declared layout and own header."""
-    warehouse = inputs.new_warehouse(spark)
-    member_load.stage_branch_files(warehouse, read_table(spark, data_dir, "member_csv_files"), POLICY)
+    warehouse = new_warehouse(spark)
+    member_load.stage_branch_files(warehouse, Inputs(spark, data_dir).table("member_csv_files"), policy)
     return warehouse.branch_members.read().select("file_id", "batch_id", *REGIONAL_FIELDS)
 
 
 def land_raw_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after landing the regional feeds: every record unchanged, as JSON."""
-    warehouse = inputs.new_warehouse(spark)
-    member_load.land_members(warehouse, read_member_feeds(spark, data_dir))
+    warehouse = new_warehouse(spark)
+    member_load.land_members(warehouse, Inputs(spark, data_dir).member_feeds())
     return warehouse.raw_members.read()
 
 
 def parse_landed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven formal fields of each landed portal record that is a JSON object."""
-    return member_load.parse_landed(inputs.new_warehouse(spark), read_table(spark, data_dir, "member_landing"))
+    return member_load.parse_landed(new_warehouse(spark), Inputs(spark, data_dir).table("member_landing"))
 
 
 def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types the portal sent in each batch, and since when."""
-    return landing.schema_drift(read_table(spark, data_dir, "member_landing"))
+    return landing.schema_drift(Inputs(spark, data_dir).table("member_landing"))
 
 
-def evolve_member_schema(spark: SparkSession, data_dir: str, new_column: str = "home_airport") -> DataFrame:
+def evolve_member_schema(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, new_column: str = "home_airport"
+) -> DataFrame:
     """The portal's staging table, with ``new_column`` admitted in the batch where it first appears."""
-    warehouse, landed = inputs.new_warehouse(spark), read_table(spark, data_dir, "member_landing")
+    warehouse, landed = new_warehouse(spark), Inputs(spark, data_dir).table("member_landing")
     first = landing.first_batch_with(landed, new_column)
     earlier = F.lit(True) if first is None else F.col("batch_id") < first
-    member_load.stage_evolving(warehouse, landed.where(earlier), POLICY)
-    member_load.stage_evolving(warehouse, landed.where(~earlier), POLICY, admit=[new_column])
+    member_load.stage_evolving(warehouse, landed.where(earlier), policy)
+    member_load.stage_evolving(warehouse, landed.where(~earlier), policy, admit=[new_column])
     return warehouse.portal_members.read().select(*STAGED_COLUMNS, new_column, "refused_fields")
 
 
 def quarantine_unreadable_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records, lines and whole files that are blank, malformed or of the wrong shape."""
-    warehouse, names = inputs.new_warehouse(spark), ("member_landing", "redemption_json_lines", "redemption_json_files")
-    quarantine.screen_json(warehouse, *(read_table(spark, data_dir, name) for name in names))
+    warehouse, names = new_warehouse(spark), ("member_landing", "redemption_json_lines", "redemption_json_files")
+    quarantine.screen_json(warehouse, *map(Inputs(spark, data_dir).table, names))
     return warehouse.unreadable.read().withColumnRenamed("source", "source_table").drop("part_no", "raw_text")

@@ -1,17 +1,20 @@
 """The parameters, inputs and result columns that several queries share."""
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wingledger.operators import envelopes, staging, transactions
+from wingledger.operators import envelopes, staging
+from wingledger.operators.transactions import latest_reports
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.schemas import DERIVED, PROFILE
-from wingledger.sources.dataset import read_member_feeds, read_table
-from wingledger.sources.layouts import FORMAL
+from wingledger.sources.dataset import MEMBER_FEEDS, read_table
+from wingledger.sources.layouts import FORMAL, REGIONAL, Layout
 from wingledger.sources.scratch import scratch_folder
 
+# The policy of a query that is given none.
 POLICY = Policy(as_of=date(2022, 8, 15))
 # When the stored tables were taken over, and when the feeds are loaded into them.
 OPENING_TS = datetime(2022, 8, 2)
@@ -27,46 +30,53 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark))
 
 
-def formal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The central member feed, unparsed."""
-    return read_table(spark, data_dir, "member_feed_formal")
+@dataclass(frozen=True)
+class Inputs:
+    """The tables of a data folder, and the first steps that many queries take on them."""
 
+    spark: SparkSession
+    data_dir: str
 
-def staged_formal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The central member feed, staged."""
-    return staging.stage(formal_feed(spark, data_dir), FORMAL, POLICY)
+    def table(self, name: str) -> DataFrame:
+        """Any table, as it is stored."""
+        return read_table(self.spark, self.data_dir, name)
 
+    def member_feeds(self, layouts: tuple[Layout, ...] = REGIONAL) -> dict[Layout, DataFrame]:
+        """The member feeds of some layouts, unparsed."""
+        return {layout: self.table(MEMBER_FEEDS[layout]) for layout in layouts}
 
-def valid_formal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows of the central member feed."""
-    return staging.valid_members(staged_formal(spark, data_dir), POLICY)
+    def formal_feed(self) -> DataFrame:
+        """The central member feed, unparsed."""
+        return self.table(MEMBER_FEEDS[FORMAL])
 
+    def staged_formal(self, policy: Policy) -> DataFrame:
+        """The central member feed, staged."""
+        return staging.stage(self.formal_feed(), FORMAL, policy)
 
-def staged_regional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three regional feeds, staged as one table."""
-    return staging.stage_feeds(read_member_feeds(spark, data_dir), POLICY)
+    def valid_formal(self, policy: Policy) -> DataFrame:
+        """The valid rows of the central member feed."""
+        return staging.valid_members(staging.normalize(self.formal_feed(), FORMAL), policy)
 
+    def staged_regional(self, policy: Policy) -> DataFrame:
+        """The three regional feeds, staged as one table."""
+        return staging.stage_feeds(self.member_feeds(), policy)
 
-def stored_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member dimension as it was before the first batch."""
-    return read_table(spark, data_dir, "member_dim")
+    def members(self) -> DataFrame:
+        """The member dimension as it was before the first batch."""
+        return self.table("member_dim")
 
+    def fact(self) -> DataFrame:
+        """The redemption fact as it was before the first batch."""
+        return self.table("redemption_fact")
 
-def stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The redemption fact as it was before the first batch."""
-    return read_table(spark, data_dir, "redemption_fact")
+    def transactions(self) -> DataFrame:
+        """The stored fact with one row per transaction."""
+        return latest_reports(self.fact())
 
+    def redemption_feed(self) -> DataFrame:
+        """The redemption envelopes."""
+        return self.table("redemption_feed")
 
-def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact with one row per transaction."""
-    return transactions.latest_reports(stored_fact(spark, data_dir))
-
-
-def redemption_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The redemption envelopes."""
-    return read_table(spark, data_dir, "redemption_feed")
-
-
-def feed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The redemption envelopes as fact rows."""
-    return envelopes.fact_rows(redemption_feed(spark, data_dir))
+    def feed_reports(self) -> DataFrame:
+        """The redemption envelopes as fact rows."""
+        return envelopes.fact_rows(self.redemption_feed())

@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wingledger.operators import dimension, identity
-from wingledger.queries import inputs
+from wingledger.policy import Policy
+from wingledger.queries.inputs import POLICY, Inputs
 
 
-def link_member_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_member_accounts(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Each member ID of the central feed with the person it belongs to, followed through name changes."""
-    return identity.link_accounts(inputs.valid_formal(spark, data_dir))
+    return identity.link_accounts(Inputs(spark, data_dir).valid_formal(policy))
 
 
-def fuzzy_member_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_member_matches(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The feed's new members, each paired with the stored members who are probably the same person."""
-    records = inputs.valid_formal(spark, data_dir).select("member_id", *dimension.RANK_COLUMNS, "member_name", "dob")
-    return identity.probable_duplicates(dimension.latest_records(records), inputs.stored_members(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    records = data.valid_formal(policy).select("member_id", *dimension.RANK_COLUMNS, "member_name", "dob")
+    return identity.probable_duplicates(dimension.latest_records(records), data.members())
 
 
 def match_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's unknown member IDs that are a stored member's, padded, prefixed or short of their zeros."""
-    return identity.orphan_owners(inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return identity.orphan_owners(data.fact(), data.members())
 
 
 def unify_partner_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a partner in the fact, with the spelling that the partner usually has."""
-    return identity.partner_spellings(inputs.stored_fact(spark, data_dir))
+    return identity.partner_spellings(Inputs(spark, data_dir).fact())

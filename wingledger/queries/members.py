@@ -1,5 +1,8 @@
 """Queries that build, maintain and explain the member dimension."""
 
+from datetime import datetime
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,94 +11,100 @@ from wingledger.operators import dimension, history
 from wingledger.operators.frames import batches_of, union
 from wingledger.plans import country_targets, maintenance, member_load
 from wingledger.plans.parallel import together
-from wingledger.queries import inputs
-from wingledger.queries.inputs import POLICY, RUN_TS, STAGED_COLUMNS
+from wingledger.policy import Policy
+from wingledger.queries.inputs import POLICY, RUN_TS, STAGED_COLUMNS, Inputs, new_warehouse
 from wingledger.schemas import DERIVED, MEMBER_DIM, PROFILE
 from wingledger.sources.layouts import FORMAL
 
 
-def latest_valid_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_valid_members(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Each member's latest valid record in the central feed."""
-    valid = inputs.valid_formal(spark, data_dir).select(*STAGED_COLUMNS)
+    valid = Inputs(spark, data_dir).valid_formal(policy).select(*STAGED_COLUMNS)
     return dimension.latest_records(valid).select(*STAGED_COLUMNS)
 
 
-def latest_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_member_records(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Each member's newest record, valid or not, and whether it is current, held back or dropped."""
-    return dimension.newest_records(inputs.staged_formal(spark, data_dir), POLICY, STAGED_COLUMNS)
+    return dimension.newest_records(Inputs(spark, data_dir).staged_formal(policy), policy, STAGED_COLUMNS)
 
 
-def warehouse_member_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_member_load(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, run_ts: datetime = RUN_TS
+) -> DataFrame:
     """The dimension after every member with a valid staged row has been overwritten or inserted."""
-    warehouse = inputs.new_warehouse(spark)
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     together(
         spark,
-        lambda: warehouse.adopt_members(inputs.stored_members(spark, data_dir)),
-        lambda: member_load.stage_members(warehouse, {FORMAL: inputs.formal_feed(spark, data_dir)}, POLICY, RUN_TS),
+        lambda: warehouse.adopt_members(data.members()),
+        lambda: member_load.stage_members(warehouse, {FORMAL: data.formal_feed()}, policy, run_ts),
     )
-    member_load.merge_history(warehouse, POLICY, RUN_TS)
+    member_load.merge_history(warehouse, policy, run_ts)
     return warehouse.members.read().select(*MEMBER_DIM.names, dimension.merge_action().alias("merge_action"))
 
 
-def incremental_member_merge(spark: SparkSession, data_dir: str, batches_per_run: int = 7) -> DataFrame:
+def incremental_member_merge(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, batches_per_run: int = 7
+) -> DataFrame:
     """The dimension after the feed has been folded in run by run, each run reading only its own batches."""
-    warehouse, staged = inputs.new_warehouse(spark), inputs.staged_formal(spark, data_dir)
-    warehouse.adopt_members(inputs.stored_members(spark, data_dir))
-    batches = batches_of(staged)
-    for first in range(0, max(len(batches), 1), batches_per_run):
-        in_run = F.col("batch_id").isin(batches[first : first + batches_per_run])
-        member_load.merge_batches(warehouse, staged.where(in_run), POLICY, RUN_TS)
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    warehouse.adopt_members(data.members())
+    staged = data.staged_formal(policy)
+    # Even without batches there is one run, which brings ages up to date.
+    for batches in list(batched(batches_of(staged), batches_per_run)) or [()]:
+        member_load.merge_batches(warehouse, staged.where(F.col("batch_id").isin(*batches)), policy, RUN_TS)
     return warehouse.members.read().select(*PROFILE, *DERIVED, "record_id")
 
 
-def withdraw_member_batch(spark: SparkSession, data_dir: str, batch_id: str = "20220810") -> DataFrame:
+def withdraw_member_batch(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, batch_id: str = "20220810"
+) -> DataFrame:
     """The members whose current record came from ``batch_id``, and what backing it out did to them."""
-    warehouse = inputs.new_warehouse(spark)
-    member_load.stage_members(warehouse, {FORMAL: inputs.formal_feed(spark, data_dir)}, POLICY, RUN_TS)
-    member_load.merge_history(warehouse, POLICY, RUN_TS)
-    repairs = maintenance.withdraw_batch(warehouse, batch_id, POLICY, run_ts=RUN_TS)
+    warehouse = new_warehouse(spark)
+    member_load.stage_members(warehouse, {FORMAL: Inputs(spark, data_dir).formal_feed()}, policy, RUN_TS)
+    member_load.merge_history(warehouse, policy, RUN_TS)
+    repairs = maintenance.withdraw_batch(warehouse, batch_id, policy, run_ts=RUN_TS)
     winner = ("record_id", "batch_id", "member_name", "enrollment_date", "flight_date", "tier_code", "country")
     return repairs.select("member_id", "old_record_id", "repair", *winner)
 
 
-def refresh_age_and_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_age_and_staleness(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The members whose stored age or staleness changes when the dimension is brought up to the as-of day."""
-    members = dimension.adopt(inputs.stored_members(spark, data_dir))
-    return maintenance.refresh_members(inputs.new_warehouse(spark), members, POLICY)
+    members = dimension.adopt(Inputs(spark, data_dir).members())
+    return maintenance.refresh_members(new_warehouse(spark), members, policy)
 
 
 def country_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the India, USA and Australia views of the dimension."""
-    dimension.create_country_views(inputs.stored_members(spark, data_dir))
+    dimension.create_country_views(Inputs(spark, data_dir).members())
     return union(spark.table(name).select(F.lit(name).alias("view_name"), "*") for name in dimension.COUNTRY_VIEWS)
 
 
 def country_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The physical country targets after every member of the dimension has been routed to one."""
-    warehouse = inputs.new_warehouse(spark)
-    country_targets.route_members(warehouse, inputs.stored_members(spark, data_dir))
+    warehouse = new_warehouse(spark)
+    country_targets.route_members(warehouse, Inputs(spark, data_dir).members())
     return warehouse.country_targets.read()
 
 
-def country_target_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_target_changes(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The inserts, updates and deletes that carry the central feed into the physical country targets."""
-    warehouse, stored = inputs.new_warehouse(spark), inputs.stored_members(spark, data_dir)
-    country_targets.route_members(warehouse, stored)
-    merged = dimension.merge(dimension.adopt(stored), inputs.valid_formal(spark, data_dir), run_time(RUN_TS))
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    country_targets.route_members(warehouse, data.members())
+    merged = dimension.merge(dimension.adopt(data.members()), data.valid_formal(policy), run_time(RUN_TS))
     return country_targets.sync_targets(warehouse, merged).select("target_code", "change_type", *PROFILE)
 
 
-def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_history(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Each member's successive countries and tiers, with the batches between which each was in force."""
-    opening = dimension.adopt(inputs.stored_members(spark, data_dir))
-    return history.member_versions(opening, inputs.valid_formal(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return history.member_versions(dimension.adopt(data.members()), data.valid_formal(policy))
 
 
-def member_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_moves(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """How many members moved between each two countries during the feed's batches."""
-    return history.country_moves(member_history(spark, data_dir))
+    return history.country_moves(member_history(spark, data_dir, policy))
 
 
-def member_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_tier_changes(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """How many members were upgraded or downgraded between each two tiers during the feed's batches."""
-    return history.tier_changes(member_history(spark, data_dir), POLICY)
+    return history.tier_changes(member_history(spark, data_dir, policy), policy)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from wingledger.operators import audits, metrics, staging, transactions
 from wingledger.plans import monitoring
-from wingledger.queries import inputs
-from wingledger.queries.inputs import POLICY, STAGED_COLUMNS
-from wingledger.sources.dataset import FEEDS, read_member_feeds, read_table
+from wingledger.policy import Policy
+from wingledger.queries.inputs import POLICY, STAGED_COLUMNS, Inputs, new_warehouse
+from wingledger.sources.dataset import FEEDS
 from wingledger.sources.layouts import FORMAL, REGIONAL
 
 _ALL_LAYOUTS = (*REGIONAL, FORMAL)
@@ -15,113 +15,118 @@ _TIMINGS = ("duration_seconds", "records_per_second")
 
 
 def audit_missing_mandatory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many staged rows lack an ID, a name or an enrollment date."""
-    return audits.missing_mandatory(inputs.staged_formal(spark, data_dir)).agg(F.count("*").alias("missing_mandatory"))
+    """How many rows of the central feed lack an ID, a name or an enrollment date."""
+    records = staging.normalize(Inputs(spark, data_dir).formal_feed(), FORMAL)
+    return audits.missing_mandatory(records).agg(F.count("*").alias("missing_mandatory"))
 
 
 def audit_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member IDs on more than one staged row, over all batches."""
-    return audits.repeated(inputs.staged_formal(spark, data_dir), "member_id")
+    """The member IDs on more than one row of the central feed, over all batches."""
+    return audits.repeated(staging.normalize(Inputs(spark, data_dir).formal_feed(), FORMAL), "member_id")
 
 
 def audit_duplicates_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member IDs that one of the four sources sent more than once in one batch."""
-    return audits.repeated_in_batch(staging.stage_feeds(read_member_feeds(spark, data_dir, _ALL_LAYOUTS), POLICY))
+    return audits.repeated_in_batch(staging.normalize_feeds(Inputs(spark, data_dir).member_feeds(_ALL_LAYOUTS)))
 
 
-def audit_invalid_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_invalid_tier(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The staged rows whose tier is present but not accepted."""
-    return audits.invalid_tiers(inputs.staged_formal(spark, data_dir), POLICY).select(*STAGED_COLUMNS)
+    return audits.invalid_tiers(Inputs(spark, data_dir).staged_formal(policy), policy).select(*STAGED_COLUMNS)
 
 
-def audit_flight_before_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_flight_before_enrollment(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The staged rows whose last flight is earlier than their enrollment."""
-    staged = inputs.staged_formal(spark, data_dir)
-    return audits.breaking(staged, "flight_before_enrollment", POLICY).select(*STAGED_COLUMNS)
+    staged = Inputs(spark, data_dir).staged_formal(policy)
+    return audits.breaking(staged, "flight_before_enrollment", policy).select(*STAGED_COLUMNS)
 
 
-def audit_future_dob(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_future_dob(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The staged rows born after the as-of day."""
-    return audits.breaking(inputs.staged_formal(spark, data_dir), "future_dob", POLICY).select(*STAGED_COLUMNS)
+    staged = Inputs(spark, data_dir).staged_formal(policy)
+    return audits.breaking(staged, "future_dob", policy).select(*STAGED_COLUMNS)
 
 
-def audit_invalid_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows whose country is missing, malformed or not on the accepted list."""
-    return audits.invalid_countries(inputs.staged_formal(spark, data_dir), POLICY)
+def audit_invalid_country(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+    """The staged rows whose country is missing, malformed or not on the policy's list."""
+    return audits.invalid_countries(Inputs(spark, data_dir).staged_formal(policy), policy)
 
 
 def audit_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates in all four layouts that were sent but cannot be read."""
-    return audits.malformed_dates(read_member_feeds(spark, data_dir, _ALL_LAYOUTS))
+    return audits.malformed_dates(Inputs(spark, data_dir).member_feeds(_ALL_LAYOUTS))
 
 
-def audit_member_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_member_id_collisions(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The IDs that regional offices may have given to different people."""
-    return audits.id_collisions(staging.valid_members(inputs.staged_regional(spark, data_dir), POLICY))
+    records = staging.normalize_feeds(Inputs(spark, data_dir).member_feeds())
+    return audits.id_collisions(staging.valid_members(records, policy))
 
 
 def audit_duplicate_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction IDs on more than one row of the fact."""
-    return audits.repeated(inputs.stored_fact(spark, data_dir), "txn_id")
+    return audits.repeated(Inputs(spark, data_dir).fact(), "txn_id")
 
 
 def audit_reused_txn_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction IDs that the fact holds for more than one member."""
-    return audits.reused_txn_ids(inputs.stored_fact(spark, data_dir))
+    return audits.reused_txn_ids(Inputs(spark, data_dir).fact())
 
 
 def audit_negative_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows with fewer than zero miles."""
-    return audits.negative_miles(inputs.stored_fact(spark, data_dir))
+    return audits.negative_miles(Inputs(spark, data_dir).fact())
 
 
 def audit_orphan_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose member is not in the dimension."""
-    return transactions.orphans(inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return transactions.orphans(data.fact(), data.members())
 
 
-def audit_unknown_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_unknown_statuses(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The statuses in the fact that are not accepted."""
-    return audits.unknown_statuses(inputs.stored_fact(spark, data_dir), POLICY)
+    return audits.unknown_statuses(Inputs(spark, data_dir).fact(), policy)
 
 
-def warehouse_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_quality_checks(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """How many findings each of the nine warehouse audits has; the findings themselves are kept as tables."""
-    staged = inputs.staged_formal(spark, data_dir).select(*STAGED_COLUMNS)
-    members, fact = inputs.stored_members(spark, data_dir), inputs.stored_fact(spark, data_dir)
-    checks = audits.warehouse_audits(staged, members, fact, POLICY)
-    return monitoring.record_audits(inputs.new_warehouse(spark), checks)
+    data = Inputs(spark, data_dir)
+    staged = data.staged_formal(policy).select(*STAGED_COLUMNS)
+    checks = audits.warehouse_audits(staged, data.members(), data.fact(), policy)
+    return monitoring.record_audits(new_warehouse(spark), checks)
 
 
-def member_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_batch_metrics(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Each member batch's input, valid, rejected, duplicate, target and per-country counts, as recorded."""
-    figures = metrics.member_batches(inputs.staged_formal(spark, data_dir), POLICY)
-    return monitoring.record_metrics(inputs.new_warehouse(spark), "members", figures, "input_rows").drop(*_TIMINGS)
+    figures = metrics.member_batches(Inputs(spark, data_dir).staged_formal(policy), policy)
+    return monitoring.record_metrics(new_warehouse(spark), "members", figures, "input_rows").drop(*_TIMINGS)
 
 
 def redemption_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each redemption batch's envelopes, loaded and dropped elements, duplicates, orphans and miles, as recorded."""
-    feed, members = inputs.redemption_feed(spark, data_dir), inputs.stored_members(spark, data_dir)
-    figures = metrics.redemption_batches(feed, members)
-    return monitoring.record_metrics(inputs.new_warehouse(spark), "redemptions", figures, "input_txns").drop(*_TIMINGS)
+    data = Inputs(spark, data_dir)
+    figures = metrics.redemption_batches(data.redemption_feed(), data.members())
+    return monitoring.record_metrics(new_warehouse(spark), "redemptions", figures, "input_txns").drop(*_TIMINGS)
 
 
-def reconcile_member_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_member_load(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Every regional file's rows, accounted for as rejected, superseded or current."""
-    return metrics.reconcile_files(inputs.staged_regional(spark, data_dir), POLICY)
+    return metrics.reconcile_files(staging.normalize_feeds(Inputs(spark, data_dir).member_feeds()), policy)
 
 
 def key_skew_profile(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The heaviest member IDs of the member feed, the redemption feed and the fact."""
-    names = ("member_feed_formal", "redemption_feed", "redemption_fact")
-    return metrics.heaviest_keys({name: read_table(spark, data_dir, name) for name in names}, "member_id", top)
+    data, names = Inputs(spark, data_dir), ("member_feed_formal", "redemption_feed", "redemption_fact")
+    return metrics.heaviest_keys({name: data.table(name) for name in names}, "member_id", top)
 
 
 def redemption_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late each partner reports, which tells how far back an incremental run must look."""
-    return metrics.feed_lateness(inputs.stored_fact(spark, data_dir))
+    return metrics.feed_lateness(Inputs(spark, data_dir).fact())
 
 
 def file_delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files of each feed and batch came late or again, and how many days the batch took to complete."""
-    return metrics.delivery_timeliness({name: read_table(spark, data_dir, name) for name in FEEDS})
+    data = Inputs(spark, data_dir)
+    return metrics.delivery_timeliness({name: data.table(name) for name in FEEDS})

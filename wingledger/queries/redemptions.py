@@ -6,93 +6,85 @@ from wingledger.functions.dates import run_time
 from wingledger.operators import envelopes, history, transactions
 from wingledger.operators.landing import usable
 from wingledger.plans import redemption_load
-from wingledger.queries import inputs
-from wingledger.queries.inputs import OPENING_TS, POLICY, RUN_TS
+from wingledger.policy import Policy
+from wingledger.queries.inputs import OPENING_TS, POLICY, RUN_TS, Inputs, new_warehouse
 from wingledger.queries.members import member_history
 from wingledger.schemas import REPORT, TRANSACTION
-from wingledger.sources.dataset import read_table
-
-_PROFILE = ("member_name", "country", "tier_code")
-_DETAILS = ("txn_id", "txn_date", "partner", "miles_redeemed", "status")
 
 
 def flatten_all_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with one row per element, and one without a transaction for an envelope that has none."""
-    return envelopes.flatten(inputs.redemption_feed(spark, data_dir)).select(*TRANSACTION)
+    return envelopes.flatten(Inputs(spark, data_dir).redemption_feed()).select(*TRANSACTION)
 
 
 def flatten_redemption_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as fact rows: one per transaction that has a member, a feed date and an ID."""
-    return inputs.feed_reports(spark, data_dir).select(*REPORT, "batch_id")
+    return Inputs(spark, data_dir).feed_reports().select(*REPORT, "batch_id")
 
 
 def flatten_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners' JSON lines as fact rows, each with its line and its place in the line."""
-    lines = usable(envelopes.judge_payloads(read_table(spark, data_dir, "redemption_json_lines")))
+    lines = usable(envelopes.judge_payloads(Inputs(spark, data_dir).table("redemption_json_lines")))
     return envelopes.fact_rows(lines).select("record_id", "element_no", *TRANSACTION, "batch_id")
 
 
 def flatten_variant_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners' JSON lines as fact rows, by way of a raw feed that keeps each array as a VARIANT."""
-    raw = envelopes.as_variant_feed(read_table(spark, data_dir, "redemption_json_lines"))
+    raw = envelopes.as_variant_feed(Inputs(spark, data_dir).table("redemption_json_lines"))
     return envelopes.fact_rows(envelopes.from_variant(raw)).select(*TRANSACTION)
 
 
-def _enriched(fact: DataFrame, members: DataFrame) -> DataFrame:
-    rows = fact.select("member_id", *_DETAILS)
-    return transactions.with_member(rows, members, *_PROFILE).select("member_id", *_PROFILE, *_DETAILS)
-
-
 def redemptions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored fact row with its member's current name, country and tier. Orphans drop out."""
-    return _enriched(inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return transactions.enriched(data.fact(), data.members())
 
 
 def warehouse_redemption_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the feed has been appended to it, each row with its member's current profile."""
-    warehouse = inputs.new_warehouse(spark)
-    warehouse.adopt_redemptions(inputs.stored_fact(spark, data_dir))
-    redemption_load.load_redemptions(warehouse, inputs.redemption_feed(spark, data_dir), run_ts=RUN_TS)
-    return _enriched(warehouse.redemptions.read(), inputs.stored_members(spark, data_dir))
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    warehouse.adopt_redemptions(data.fact())
+    redemption_load.load_redemptions(warehouse, data.redemption_feed(), run_ts=RUN_TS)
+    return transactions.enriched(warehouse.redemptions.read(), data.members())
 
 
-def validated_redemption_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_redemption_load(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The transaction table after loading only the feed's clean, unique transactions of known members."""
-    warehouse, feed = inputs.new_warehouse(spark), inputs.redemption_feed(spark, data_dir)
-    redemption_load.load_validated(warehouse, feed, inputs.stored_members(spark, data_dir), POLICY, RUN_TS)
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    redemption_load.load_validated(warehouse, data.redemption_feed(), data.members(), policy, RUN_TS)
     return warehouse.transactions.read().select(*REPORT)
 
 
-def redemption_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def redemption_quarantine(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The transactions that the validated load rejects, with their reasons."""
-    warehouse, feed = inputs.new_warehouse(spark), inputs.redemption_feed(spark, data_dir)
-    redemption_load.quarantine_feed(warehouse, feed, inputs.stored_members(spark, data_dir), POLICY, RUN_TS)
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    redemption_load.quarantine_feed(warehouse, data.redemption_feed(), data.members(), policy, RUN_TS)
     return warehouse.redemption_rejects.read().drop("source", "rejected_ts")
 
 
 def dedupe_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact with only the latest report of each transaction."""
-    return inputs.stored_transactions(spark, data_dir)
+    return Inputs(spark, data_dir).transactions()
 
 
 def upsert_redemption_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after the feed has been merged into it, and what the merge did to each row."""
-    warehouse = inputs.new_warehouse(spark)
-    redemption_load.upsert_transactions(warehouse, inputs.stored_fact(spark, data_dir), OPENING_TS)
-    redemption_load.upsert_transactions(warehouse, inputs.feed_reports(spark, data_dir), RUN_TS)
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    redemption_load.upsert_transactions(warehouse, data.fact(), OPENING_TS)
+    redemption_load.upsert_transactions(warehouse, data.feed_reports(), RUN_TS)
     action = transactions.merge_action(run_time(RUN_TS))
     return warehouse.transactions.read().select(*REPORT, action.alias("merge_action"))
 
 
-def replay_orphan_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_orphan_redemptions(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The stored fact's orphans whose member arrives in the central feed, and the batch that released them."""
-    warehouse = inputs.new_warehouse(spark)
-    redemption_load.park_orphans(warehouse, inputs.stored_fact(spark, data_dir), inputs.stored_members(spark, data_dir))
-    redemption_load.release_orphans(warehouse, inputs.valid_formal(spark, data_dir))
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    redemption_load.park_orphans(warehouse, data.fact(), data.members())
+    redemption_load.release_orphans(warehouse, data.valid_formal(policy))
     return warehouse.orphans.read(outcome=[redemption_load.RELEASED]).drop("ingestion_ts", "outcome")
 
 
-def redemptions_at_member_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def redemptions_at_member_version(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The feed's transactions with their member's country and tier in that batch, beside the current ones."""
-    rows = inputs.feed_reports(spark, data_dir).select("batch_id", "member_id", "txn_id", "miles_redeemed", "status")
-    return history.with_member_version(rows, member_history(spark, data_dir))
+    rows = Inputs(spark, data_dir).feed_reports().select("batch_id", "member_id", "txn_id", "miles_redeemed", "status")
+    return history.with_member_version(rows, member_history(spark, data_dir, policy))

@@ -5,28 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from wingledger.plans.daily_load import run_daily_load
 from wingledger.plans.parallel import together
 from wingledger.plans.warehouse_batch import run_warehouse_batch
-from wingledger.queries import inputs
-from wingledger.queries.inputs import POLICY, RUN_TS
-from wingledger.sources.dataset import read_table
+from wingledger.policy import Policy
+from wingledger.queries.inputs import POLICY, RUN_TS, Inputs, new_warehouse
 
 
-def warehouse_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_batch(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """Redeeming members and miles by country and tier, after a full warehouse run over all batches."""
-    warehouse = inputs.new_warehouse(spark)
-    together(
-        spark,
-        lambda: warehouse.adopt_members(inputs.stored_members(spark, data_dir)),
-        lambda: warehouse.adopt_redemptions(inputs.stored_fact(spark, data_dir)),
-    )
-    feeds = inputs.formal_feed(spark, data_dir), inputs.redemption_feed(spark, data_dir)
-    return run_warehouse_batch(warehouse, *feeds, POLICY, run_ts=RUN_TS).miles_by_country_tier
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    together(spark, lambda: warehouse.adopt_members(data.members()), lambda: warehouse.adopt_redemptions(data.fact()))
+    result = run_warehouse_batch(warehouse, data.formal_feed(), data.redemption_feed(), policy, run_ts=RUN_TS)
+    return result.miles_by_country_tier
 
 
-def restartable_daily_load(spark: SparkSession, data_dir: str, stop_after: int = 7) -> DataFrame:
+def restartable_daily_load(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, stop_after: int = 7
+) -> DataFrame:
     """The ledger of a daily load that stops after ``stop_after`` batches and is then started again."""
-    warehouse = inputs.new_warehouse(spark)
-    warehouse.adopt_members(inputs.stored_members(spark, data_dir))
-    feeds = [read_table(spark, data_dir, name) for name in ("member_landing", "redemption_json_lines")]
-    run_daily_load(warehouse, *feeds, POLICY, max_batches=stop_after, run_ts=RUN_TS)
-    run_daily_load(warehouse, *feeds, POLICY, run_ts=RUN_TS)
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    warehouse.adopt_members(data.members())
+    feeds = data.table("member_landing"), data.table("redemption_json_lines")
+    run_daily_load(warehouse, *feeds, policy, max_batches=stop_after, run_ts=RUN_TS)
+    run_daily_load(warehouse, *feeds, policy, run_ts=RUN_TS)
     return warehouse.ledger.read()

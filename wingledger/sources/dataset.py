@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wingledger import schemas
-from wingledger.sources.layouts import AUS, FORMAL, IND, REGIONAL, USA, Layout
+from wingledger.sources.layouts import AUS, FORMAL, IND, USA
 
 MEMBER_FEEDS = {USA: "member_feed_usa", AUS: "member_feed_aus", IND: "member_feed_ind", FORMAL: "member_feed_formal"}
 
@@ -23,10 +23,3 @@ FEEDS = tuple(name for name, schema in SCHEMAS.items() if "batch_id" in schema.n
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the table's known schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_member_feeds(
-    spark: SparkSession, data_dir: str, layouts: tuple[Layout, ...] = REGIONAL
-) -> dict[Layout, DataFrame]:
-    """The member feeds of some layouts, unparsed."""
-    return {layout: read_table(spark, data_dir, MEMBER_FEEDS[layout]) for layout in layouts}

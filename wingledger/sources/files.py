@@ -44,13 +44,13 @@ def _stamp(rows: DataFrame, batch_id: Column, ingestion_ts: Column) -> DataFrame
 
 def read_member_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     layout: Layout,
     batch_id: str,
     ingestion_ts: datetime | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a headered CSV file, or a folder of them, with every source column as text.
+    """Read headered CSV files, or folders of them, with every source column as text.
 
     Columns are found by name, and the files of one read must share their header. ``multi_line`` admits
     line breaks inside quotes, at the price that a file can no longer be split between tasks.

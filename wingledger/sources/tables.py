@@ -13,6 +13,7 @@ changed or removed. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 from wingledger.schemas import LONG, TEXT, conform, struct
 from wingledger.sources.filesystem import Folder
 
+_log = logging.getLogger(__name__)
+
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _BINARY_FILE = struct(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType())
 
@@ -160,6 +163,7 @@ class Table:
         folders = sorted(set(latest.folders).difference(retired).union(added))
         steps = {**latest.steps, step.stream: step.number} if step else latest.steps
         self._save(latest._replace(folders=folders, steps=steps))
+        _log.info("%s: published %d folders in place of %d", self.path, len(added), len(retired))
 
     @cached_property
     def _root(self) -> Folder:
