@@ -8,7 +8,7 @@ share a signature are compared. This extends the partition filter of Li et al.,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wingledger.operators.frames import union
+from wingledger.operators.frames import union, where_computed
 from wingledger.operators.skew import spread_join
 from wingledger.sources.scratch import materialize
 
@@ -29,24 +29,28 @@ def close_names(new: DataFrame, stored: DataFrame, block: str, max_bucket_pairs:
     pass accepts larger buckets. Once segments are single characters, names that share a signature are all
     but matches, and none is held back any longer.
     """
-    new, stored = (materialize(side.select(block, "name").dropna().distinct()) for side in (new, stored))
+    new, stored = _distinct_names(new, block), _distinct_names(stored, block)
     candidates, segments = [], _FIRST_SEGMENTS
     while True:
         left, right = _signatures(new, block, segments, shifted=True), _signatures(stored, block, segments)
         crowded = materialize(_crowded(left, right, segments, max_bucket_pairs))
         if crowded.isEmpty():
-            candidates.append(_pair(left, right, block))
+            candidates.append(_pair(left, right, block, segments))
             break
         uncrowded = (spread_join(side, crowded, ["signature"], "left_anti") for side in (left, right))
-        candidates.append(_pair(*uncrowded, block))
-        new, stored = (
-            materialize(spread_join(side, crowded, ["signature"], "left_semi").select(block, "name").distinct())
-            for side in (left, right)
-        )
+        candidates.append(_pair(*uncrowded, block, segments))
+        held_back = (spread_join(side, crowded, ["signature"], "left_semi") for side in (left, right))
+        new, stored = (_distinct_names(side, block) for side in held_back)
         segments, max_bucket_pairs = segments * 2, max_bucket_pairs * 8
 
     distance = F.levenshtein("new_name", "stored_name", MAX_EDITS).cast("long")
-    return union(candidates).withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+    return where_computed(union(candidates).distinct().withColumn("distance", distance), F.col("distance") >= 0)
+
+
+def _distinct_names(rows: DataFrame, block: str) -> DataFrame:
+    # Even a few names become many signatures, so they are stored in a file for every core.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.select(block, "name").dropna().distinct().repartition(cores))
 
 
 def _signatures(names: DataFrame, block: str, segments: int, shifted: bool = False) -> DataFrame:
@@ -63,16 +67,23 @@ def _signatures(names: DataFrame, block: str, segments: int, shifted: bool = Fal
     )
     shift = F.col("growth")[0]
     whole_shift = shift + F.col("growth")[1]
-    length = F.length(name) - whole_shift
+    gaps, length = gaps.withColumn("length", F.length(name) - whole_shift), F.col("length")
 
     def cut(segment: Column) -> Column:
         return F.floor(segment.cast("long") * length / segments).cast("int")
 
+    first_size, middle_size = cut(first + 1) - cut(first) + shift, cut(second) - cut(first + 1)
     head = F.left(name, cut(first))
-    middle = F.substr(name, cut(first + 1) + shift + 1, cut(second) - cut(first + 1))
+    middle = F.substr(name, cut(first + 1) + shift + 1, middle_size)
     tail = F.right(name, length - cut(second + 1))
-    signature = F.xxhash64(block, length, first, second, head, middle, tail)
-    return gaps.select(block, "name", length.alias("length"), signature.alias("signature"))
+    between = F.substr(name, cut(first) + 1, cut(second + 1) - cut(first) + whole_shift)
+    return gaps.select(
+        block,
+        "name",
+        "length",
+        F.xxhash64(block, length, first, second, head, middle, tail).alias("signature"),
+        F.overlay(between, F.lit(""), first_size + 1, middle_size).alias("left_out"),
+    )
 
 
 def _crowded(left: DataFrame, right: DataFrame, segments: int, max_pairs: int) -> DataFrame:
@@ -84,8 +95,16 @@ def _crowded(left: DataFrame, right: DataFrame, segments: int, max_pairs: int) -
     return sides.groupBy("signature").agg(pairs.alias("pairs")).where(F.col("pairs") > max_pairs).select("signature")
 
 
-def _pair(left: DataFrame, right: DataFrame, block: str) -> DataFrame:
-    new = left.select("signature", block, F.col("name").alias("new_name"))
-    stored = right.select("signature", block, F.col("name").alias("stored_name"))
+def _pair(left: DataFrame, right: DataFrame, block: str, segments: int) -> DataFrame:
+    """The names that share a signature and whose left-out segments, which are quick to compare, are close."""
+    keys = ["signature", block]
+    if segments > _FIRST_SEGMENTS:
+        # Finer cuts have few rows but many pairs, and Spark would size their tasks by the rows.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    new = left.select(*keys, F.col("name").alias("new_name"), F.col("left_out").alias("new_rest"))
+    stored = right.select(*keys, F.col("name").alias("stored_name"), F.col("left_out").alias("stored_rest"))
     # Signatures multiply the rows, which Spark's size estimates miss; a merge join is never a broadcast.
-    return new.hint("merge").join(stored, ["signature", block]).drop("signature")
+    pairs = new.hint("merge").join(stored, keys)
+    close = pairs.where(F.levenshtein("new_rest", "stored_rest", MAX_EDITS) >= 0)
+    return close.select(block, "new_name", "stored_name")
