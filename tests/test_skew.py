@@ -36,6 +36,13 @@ def test_no_task_of_a_spread_join_gets_a_hot_key_whole(spark, skewed, lookup, no
         assert max(bag(hot, "task").values()) <= ROWS / 4
 
 
+@pytest.mark.parametrize(("threshold", "broadcast"), [("10m", True), ("1k", False)])
+def test_a_lookup_is_broadcast_only_within_the_threshold(skewed, lookup, setting, capsys, threshold, broadcast):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    spread_join(skewed, lookup, ["key"]).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 def test_even_keys_are_not_split(spark):
     assert pieces_per_key(spark.range(100_000).selectExpr("id % 50 AS key"), ["key"]) is None
 

@@ -40,17 +40,18 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, where keys may be hot, to a ``lookup`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup under the session's broadcast
-    threshold is left to Spark. A larger one is shuffled, with each hot key's rows dealt out over several
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the session's
+    threshold is broadcast. A larger one is shuffled, with each hot key's rows dealt out over several
     tasks and its lookup rows copied to each. Adaptive execution alone does not do this when the join
     shares its partitioning with a neighbouring aggregation.
 
     Finding the hot keys reads the key columns once more, so ``costly`` rows are first materialized.
     """
-    keys, pieces = list(keys), None
-    if not fits_broadcast(lookup):
-        rows = materialize(rows) if costly else rows
-        pieces = pieces_per_key(rows, keys)
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    rows = materialize(rows) if costly else rows
+    pieces = pieces_per_key(rows, keys)
     if pieces is None:
         return rows.join(lookup, keys, how)
     return _deal(rows, pieces, "_piece").join(_copy(lookup, pieces, "_piece"), [*keys, "_piece"], how).drop("_piece")
@@ -59,8 +60,10 @@ def spread_join(
 def spread_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys."""
     keys = list(keys)
-    if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, keys)
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, keys)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), keys)
     left_pieces, right_pieces = pieces_per_key(left, keys), pieces_per_key(right, keys)
     salts = []
     if left_pieces is not None:

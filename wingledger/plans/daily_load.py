@@ -36,6 +36,8 @@ def run_daily_load(
     The batches of a run are loaded in one pass, so catching up on a week costs one rewrite of the
     dimension and not seven. They enter the ledger last. If the run stops before that, the next one loads
     them again: it replaces their staged, rejected and fact rows, and merging them twice changes nothing.
+
+    A batch in the ledger is never read again, so give this job complete batches and stream late files.
     """
     batches = pending_batches(warehouse, member_landing, redemption_lines)[:max_batches]
     if not batches:

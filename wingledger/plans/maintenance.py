@@ -78,7 +78,9 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
 
     retired = table.folders_of([row["_partition"][1:] for row in planned])
     source = table.read_folders(retired)
-    dealt = source.select("*", partition, F.xxhash64("_metadata.file_path").alias("_file")).join(plan, "_partition")
+    traced = source.select("*", partition, F.xxhash64("_metadata.file_path").alias("_file"))
+    # The plan has one short row per partition, fewer than the table has folders.
+    dealt = traced.join(F.broadcast(plan), "_partition")
     new_file = [*columns, F.pmod("_file", F.col("_wanted"))]
     added = table.write(dealt.repartition(sum(row["_wanted"] for row in planned), *new_file).select(source.columns))
     if not same_rows(source, table.read_folders(added)):
