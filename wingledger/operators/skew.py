@@ -12,21 +12,26 @@ _PIECES_PER_PARTITION = 4
 _MIN_HOT_ROWS = 1_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of ``rows`` is within the session's broadcast threshold. Runs no job."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``rows`` are within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def pieces_per_key(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column | None:
     """An expression for how many pieces each key should be split into; None if no key is hot.
 
     One pass counts the hashes of the key columns. A hot key has more than its share of the rows, so at
     most four per shuffle partition can come back. The counts steer the work and never change a result.
+    If ``rows`` are counts already, ``weight`` names their column.
     """
     slots = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash, count = F.xxhash64(*keys), F.col("count")
-    counts = rows.groupBy(key_hash.alias("hash")).count()
+    counts = rows.groupBy(key_hash.alias("hash")).agg(F.sum(weight or F.lit(1)).alias("count"))
     shares = counts.where(count >= _MIN_HOT_ROWS).withColumn("slots", count * slots / counts.agg(F.sum(count)).scalar())
     doublings = F.ceil(F.log2("slots"))
     hot = shares.where(F.col("slots") > 1).groupBy(doublings).agg(F.collect_list("hash")).collect()
@@ -36,7 +41,12 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, where keys may be hot, to a ``lookup`` with few rows per key.
 
@@ -46,12 +56,13 @@ def spread_join(
     shares its partitioning with a neighbouring aggregation.
 
     Finding the hot keys reads the key columns once more, so ``costly`` rows are first materialized.
+    A lookup that knows how many rows each key has saves that pass: ``counted_in`` names its column.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     rows = materialize(rows) if costly else rows
-    pieces = pieces_per_key(rows, keys)
+    pieces = pieces_per_key(lookup, keys, counted_in) if counted_in else pieces_per_key(rows, keys)
     if pieces is None:
         return rows.join(lookup, keys, how)
     return _deal(rows, pieces, "_piece").join(_copy(lookup, pieces, "_piece"), [*keys, "_piece"], how).drop("_piece")
