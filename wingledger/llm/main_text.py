@@ -67,7 +67,7 @@ class BlockModel:
 
 def shape_features(block: Block) -> tuple[float, ...]:
     """A constant; length in doublings from about 50 characters; share in links; ends as a sentence; is a heading."""
-    doublings = min(len(block.text).bit_length(), 10) - 6
+    doublings = min(max(len(block.text).bit_length() - 6, -1), 4)
     ends_sentence = block.text.endswith(_SENTENCE_ENDS)
     return 1.0, float(doublings), round(block.link_share, 1), float(ends_sentence), float(block.heading)
 
