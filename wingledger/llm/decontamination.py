@@ -11,8 +11,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wingledger.llm.steps import attach, scratch_tables
-from wingledger.llm.words import indexes, let, plain_words
+from wingledger.functions.binding import let
+from wingledger.llm.steps import attach, attach_to_texts, scratch_tables
+from wingledger.llm.words import indexes, plain_words
 from wingledger.operators.frames import with_computed
 from wingledger.operators.skew import spread_join
 from wingledger.sources.scratch import materialize
@@ -23,19 +24,19 @@ _ROW = ["id_key", "text_key"]
 
 @dataclass(frozen=True)
 class Overlap:
-    """A document quotes an item if ``window`` consecutive words of both differ in at most ``substitutions`` places.
+    """A document quotes an item if it has ``window`` consecutive words of it in place, but for ``substitutions``.
 
-    The ``masks`` must hit every such window, so none is missed. A shorter item is one window, with as many
-    substitutions as the masks are sure to see through, in proportion at most. An item shorter than ``min_words``
-    could turn up by chance, and matches nothing. Up to ``broadcast_seeds`` seeds of the benchmark, of 24 bytes each,
-    are broadcast; more are joined by a shuffle.
+    A word that would lie beyond either end of the document counts as replaced. The ``masks`` must hit every such
+    window, so none is missed. A shorter item is one window, with as many substitutions as the masks are sure to see
+    through, in proportion at most. An item shorter than ``min_words`` could turn up by chance, and matches nothing.
+    Up to ``broadcast_seeds`` seeds of the benchmark, of 24 bytes each, are broadcast; more are joined by a shuffle.
     """
 
     window: int = 16
     substitutions: int = 3
     min_words: int = 8
     masks: tuple[str, ...] = ("1110111", "110000010111")
-    broadcast_seeds: int = 4_000_000
+    broadcast_seeds: int = 2_000_000
 
     def __post_init__(self) -> None:
         if not (self._always_hit(self.window, self.substitutions) and self._always_hit(self.min_words, 0)):
@@ -84,7 +85,8 @@ def judge(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that ``judge`` finds clean, with all their columns, whatever those are called."""
     found = materialize(_overlaps(docs, benchmark, overlap).select(_ROW).distinct())
-    return attach(docs.select(F.struct("*").alias("row"), *_row_key()), found, _ROW, "left_anti").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), *_row_key())
+    return attach_to_texts(rows, found, _ROW, "left_anti").select("row.*")
 
 
 def _row_key() -> list[Column]:
@@ -107,7 +109,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         shift = (F.col("position") - F.col("item_position")).alias("shift")
         aligned = keep(hits.groupBy(_ROW).agg(F.collect_set(F.struct("item", "length", shift)).alias("hits")))
 
-        facing = keep(_facing_words(attach(texts, aligned, _ROW)))
+        facing = keep(_facing_words(attach_to_texts(texts, aligned, _ROW)))
         pairs = spread_join(facing, items.withColumnRenamed("words", "item_words"), ["item"])
         return materialize(_verified(pairs, overlap).distinct())
 

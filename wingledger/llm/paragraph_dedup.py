@@ -30,7 +30,7 @@ from wingledger.llm.shingles import (
     window_hashes,
     word_hashes,
 )
-from wingledger.llm.steps import Keep, attach, merge_repeated_ids, scratch_tables
+from wingledger.llm.steps import Keep, attach, attach_to_texts, merge_repeated_ids, scratch_tables
 from wingledger.operators.skew import spread_join
 from wingledger.sources.scratch import materialize
 
@@ -134,7 +134,7 @@ def remove_repeats(docs: DataFrame, rules: Paragraphs = Paragraphs()) -> DataFra
 
     found = F.collect_list(F.struct("start", "end", "removed")).alias("spans")
     spans = materialize(repeated_paragraphs(docs, rules).groupBy("doc_id").agg(found))
-    rows = attach(docs.select("doc_id", "text"), spans, ["doc_id"], "left")
+    rows = attach_to_texts(docs.select("doc_id", "text"), spans, ["doc_id"], "left")
     return rows.select("doc_id", cut_paragraphs("text", "spans").alias("cleaned")).select("doc_id", "cleaned.*")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wingledger.llm.batches import hash_lists, slices, utf8
 from wingledger.llm.shingles import window_hashes, word_hashes
-from wingledger.llm.steps import Keep, attach
+from wingledger.llm.steps import Keep, attach_to_texts
 from wingledger.operators.skew import spread_join
 
 ANCHOR_FIELDS = ("anchor", "position", "first_position")
@@ -94,4 +94,4 @@ def excerpts(texts: DataFrame, spans: DataFrame, keep: Keep) -> DataFrame:
                 yield listed.add_column(0, "doc_id", rows["doc_id"].take(row_of_span))
 
     columns = ["doc_id bigint", *(f"`{name}` {kind}" for name, kind in details.dtypes), "words array<bigint>"]
-    return attach(texts, wanted, ["doc_id"]).mapInArrow(cut_out, ", ".join(columns))
+    return attach_to_texts(texts, wanted, ["doc_id"]).mapInArrow(cut_out, ", ".join(columns))

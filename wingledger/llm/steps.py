@@ -6,11 +6,14 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wingledger.llm.bloom import MAX_BITS, BloomFilter, bits_needed
+from wingledger.operators.frames import union
 from wingledger.operators.skew import fits_broadcast
 from wingledger.sources.scratch import materialize, materialized
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_PROBES = 5
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +36,20 @@ def attach(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "
     return wide.join(narrow.hint("broadcast" if fits_broadcast(narrow) else "shuffle_hash"), list(keys), how)
 
 
+def attach_to_texts(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """As ``attach``, for a stored table of ``findings`` that most texts have no row in.
+
+    If it is too large to broadcast, a Bloom filter of its keys keeps nearly all those texts out of the shuffle.
+    Only if that would be too large as well are they all shuffled.
+    """
+    if fits_broadcast(findings) or (bits := bits_needed(findings.count(), _PROBES)) > MAX_BITS:
+        return attach(texts, findings, keys, how)
+    key = F.xxhash64(*(F.col(name).cast(findings.schema[name].dataType) for name in keys))
+    may_match = BloomFilter.build(findings.select(key.alias("key")), bits, _PROBES).may_contain(key)
+    joined = attach(texts.where(may_match), findings, keys, how)
+    return joined if how in ("inner", "left_semi") else union([joined, texts.where(~may_match)])
+
+
 def merge_repeated_ids(docs: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``merge`` to the rows whose ``doc_id`` occurs more than once. Finding them reads no text."""
     counts = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()

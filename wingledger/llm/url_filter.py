@@ -8,7 +8,8 @@ corpus then answers exactly, as part of the scan. Everything is a built-in expre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wingledger.llm.bloom_cascade import MAX_BITS, Cascade
+from wingledger.llm.bloom import MAX_BITS
+from wingledger.llm.bloom_cascade import Cascade
 from wingledger.llm.words import lower_ascii, or_empty
 from wingledger.operators.frames import with_computed
 
