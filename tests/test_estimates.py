@@ -165,10 +165,19 @@ def test_segments_are_tight_and_members_lie_nearest_their_own(result, exact, dat
 
 
 def test_the_queue_of_unusual_redemptions_is_ranked_by_deviation(result):
-    queue = sorted(result("score_unusual_redemptions"), key=lambda row: row["unusual_rank"])
-    deviations = [abs(row["deviation"]) for row in queue]
-    assert [row["unusual_rank"] for row in queue] == list(range(1, len(queue) + 1))
+    deviations = [abs(row["deviation"]) for row in result("score_unusual_redemptions")]
     assert deviations == sorted(deviations, reverse=True)
+    assert all(deviation >= outliers.MIN_DEVIATION for deviation in deviations)
+
+
+@pytest.mark.parametrize("planted", [0, 1_500])
+def test_every_planted_outlier_is_found_and_no_ordinary_redemption(spark, planted):
+    generator = random.Random(3)
+    ordinary = (report(f"T{n}", str(n % 500), miles_redeemed=generator.randrange(400, 900)) for n in range(20_000))
+    huge = [report(f"huge{n}", str(n % 500), miles_redeemed=90_000) for n in range(planted)]
+    members = member_dim(spark, *(member(str(n)) for n in range(500)))
+    queue = outliers.unusual(outliers.score_redemptions(fact(spark, *ordinary, *huge), members, POLICY))
+    assert bag(queue, "txn_id") == {row["txn_id"]: 1 for row in huge}
 
 
 def test_a_redemption_is_unusual_for_its_partner_and_not_for_its_size(spark):
@@ -184,5 +193,5 @@ def test_a_redemption_is_unusual_for_its_partner_and_not_for_its_size(spark):
         report("broken", partner="cafe", miles_redeemed=9_000_000, status="REFUNDED"),
     ]
     members = member_dim(spark, *(member(str(n)) for n in range(20)))
-    queue = outliers.most_unusual(outliers.score_redemptions(fact(spark, *ordinary, *planted), members, POLICY), 2)
+    queue = outliers.unusual(outliers.score_redemptions(fact(spark, *ordinary, *planted), members, POLICY))
     assert by_key(queue, "txn_id", "finding") == {"huge": "too_many_miles", "tiny": "too_few_miles"}

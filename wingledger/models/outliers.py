@@ -14,6 +14,8 @@ from wingledger.operators.transactions import transaction_rules, with_member
 from wingledger.policy import Policy
 from wingledger.sources.scratch import materialize
 
+MIN_DEVIATION = 3.0
+
 # How many transactions of its own a group needs before they weigh as much as the wider norm.
 _PRIOR_TXNS = 20
 _MEMBER_PRIOR_TXNS = 10
@@ -67,9 +69,8 @@ def _norms(rows: DataFrame, size: Column) -> DataFrame:
     return groups.select("group", norm("usual").alias("usual"), spread.alias("spread"))
 
 
-def most_unusual(scored: DataFrame, top: int) -> DataFrame:
-    """The ``top`` largest deviations in either direction, numbered from 1 as ``unusual_rank``."""
-    order = [F.abs("deviation").desc(), F.col("txn_id")]
-    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
+def unusual(scored: DataFrame, min_deviation: float = MIN_DEVIATION) -> DataFrame:
+    """Every transaction that deviates by ``min_deviation`` or more in either direction, the furthest first."""
     finding = F.when(F.col("deviation") > 0, "too_many_miles").otherwise("too_few_miles")
-    return scored.orderBy(*order).limit(top).select(rank.alias("unusual_rank"), "*", finding.alias("finding"))
+    found = materialize(scored.where(F.abs("deviation") >= min_deviation).withColumn("finding", finding))
+    return found.orderBy(F.abs("deviation").desc(), "txn_id")

@@ -32,7 +32,7 @@ def examples(members: DataFrame, fact: DataFrame, policy: Policy) -> DataFrame:
             "active_member",
             (tenure <= policy.stale_after_days).alias("newcomer"),
             F.col("reports").isNull().alias("never_redeemed"),
-            _magnitude(F.least(tenure, F.lit(365))).alias("log_tenure"),
+            _magnitude(tenure).alias("log_tenure"),
             _magnitude(F.coalesce("reports", F.lit(0))).alias("log_reports"),
             _magnitude(idle_days).alias("log_idle_days"),
         )

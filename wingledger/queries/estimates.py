@@ -59,8 +59,8 @@ def segment_members(spark: SparkSession, data_dir: str, policy: Policy = POLICY)
 
 
 def score_unusual_redemptions(
-    spark: SparkSession, data_dir: str, policy: Policy = POLICY, top: int = 1_000
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, min_deviation: float = outliers.MIN_DEVIATION
 ) -> DataFrame:
-    """A queue for manual checking: of all clean transactions, the ``top`` with the least plausible miles."""
+    """A queue for manual checking: every clean transaction with implausible miles, the least plausible first."""
     data = Inputs(spark, data_dir)
-    return outliers.most_unusual(outliers.score_redemptions(data.transactions(), data.members(), policy), top)
+    return outliers.unusual(outliers.score_redemptions(data.transactions(), data.members(), policy), min_deviation)
