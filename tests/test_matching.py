@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from tests.rows import bag, by_key, fact, frame, member, member_dim, report
-from wingledger.operators import identity
+from wingledger.operators import identity, similarity
 from wingledger.operators.components import component_roots
 from wingledger.operators.similarity import close_names
 
@@ -29,8 +29,12 @@ def test_components_follow_a_long_chain_a_star_and_a_cycle(spark):
     assert by_key(roots, "node", "root") == expected
 
 
-@pytest.mark.parametrize("max_bucket_pairs", [4_096, 2])
-def test_close_names_equal_all_pairs_even_when_buckets_are_split(spark, max_bucket_pairs):
+@pytest.mark.parametrize(("max_bucket_pairs", "signature_cost"), [(4_096, 4), (2, 4), (2, 0)])
+def test_close_names_equal_all_pairs_even_when_buckets_are_tiled_or_split(
+    spark, monkeypatch, max_bucket_pairs, signature_cost
+):
+    monkeypatch.setattr(similarity, "_PAIRS_PER_SIGNATURE", signature_cost)
+    monkeypatch.setattr(similarity, "_TILE_NAMES", 4)
     generator = random.Random(1)
 
     def names() -> set[tuple[int, str]]:
@@ -47,6 +51,16 @@ def test_close_names_equal_all_pairs_even_when_buckets_are_split(spark, max_buck
     assert bag(close_names(*sides, "block", max_bucket_pairs)) == expected
 
 
+def test_many_long_names_that_differ_only_at_the_end_equal_all_pairs(spark):
+    generator = random.Random(2)
+    start = "".join(generator.choices("abcdefgh", k=994))
+    new, stored = ({"".join(generator.choices("abcde", k=6)) for _ in range(300)} for _ in range(2))
+    distances = ((one, other, edit_distance(one, other)) for one, other in product(new, stored))
+    expected = {(0, start + one, start + other, distance): 1 for one, other, distance in distances if distance <= 2}
+    sides = (frame(spark, "block int, name string", [(0, start + end) for end in side]) for side in (new, stored))
+    assert bag(close_names(*sides, "block")) == expected
+
+
 def test_namesakes_all_pair_up_but_a_stored_member_is_not_new(spark):
     stored = member_dim(spark, member("s1"), member("s2", member_name="ILA VOSS"), member("s3", dob=None))
     current = member_dim(spark, member("s1"), member("n1", member_name="Ila Vos"), member("n2"), member("n3", dob=None))

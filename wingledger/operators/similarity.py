@@ -5,6 +5,9 @@ it on all the others. Each choice of two segments to leave out gives one signatu
 share a signature are compared. This extends the partition filter of Li et al., "Pass-Join" (2011).
 """
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from wingledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 _FIRST_SEGMENTS = 4
+_TILE_NAMES = 256
+# Making and shuffling a signature costs about as much as comparing this many pairs.
+_PAIRS_PER_SIGNATURE = 4
 
 # How much longer each of the two left-out segments can be in the other name. Adjacent segments form one
 # gap that takes both edits; segments that lie apart take one each.
@@ -24,24 +30,25 @@ _APART_GROWTH = [(first, second) for first in (-1, 0, 1) for second in (-1, 0, 1
 def close_names(new: DataFrame, stored: DataFrame, block: str, max_bucket_pairs: int = 4_096) -> DataFrame:
     """``(block, new_name, stored_name, distance)`` for all names within two edits that share ``block``.
 
-    Both inputs hold ``block`` and ``name``. A signature that would pair more than ``max_bucket_pairs``
-    names is not joined: its names are cut twice as finely and tried again. Finer cuts cost more, so each
-    pass accepts larger buckets. Once segments are single characters, names that share a signature are all
-    but matches, and none is held back any longer.
+    Both inputs hold ``block`` and ``name``. A signature that would pair more than ``max_bucket_pairs`` names
+    is crowded. Its names are cut twice as finely and tried again, as long as that costs less than comparing them.
+    Otherwise they are compared in tiles spread over the tasks, without the start and end that they all share.
     """
     new, stored = _distinct_names(new, block), _distinct_names(stored, block)
     candidates, segments = [], _FIRST_SEGMENTS
     while True:
-        left, right = _signatures(new, block, segments, shifted=True), _signatures(stored, block, segments)
-        crowded = materialize(_crowded(left, right, segments, max_bucket_pairs))
+        sides = _signatures(new, block, segments, shifted=True), _signatures(stored, block, segments)
+        crowded = materialize(_crowded(*sides, segments, max_bucket_pairs))
         if crowded.isEmpty():
-            candidates.append(_pair(left, right, block, segments))
+            candidates.append(_pair(*sides, block))
+            break
+        candidates.append(_pair(*_in_buckets(sides, crowded, "left_anti"), block))
+        candidates.append(_pair_in_tiles(sides, crowded.where(~F.col("refine")), block))
+        if crowded.where("refine").isEmpty():
             break
-        uncrowded = (spread_join(side, crowded, ["signature"], "left_anti") for side in (left, right))
-        candidates.append(_pair(*uncrowded, block, segments))
-        held_back = (spread_join(side, crowded, ["signature"], "left_semi") for side in (left, right))
+        held_back = _in_buckets(sides, crowded.where("refine"), "left_semi")
         new, stored = (_distinct_names(side, block) for side in held_back)
-        segments, max_bucket_pairs = segments * 2, max_bucket_pairs * 8
+        segments *= 2
 
     distance = F.levenshtein("new_name", "stored_name", MAX_EDITS).cast("long")
     return where_computed(union(candidates).distinct().withColumn("distance", distance), F.col("distance") >= 0)
@@ -87,21 +94,51 @@ def _signatures(names: DataFrame, block: str, segments: int, shifted: bool = Fal
 
 
 def _crowded(left: DataFrame, right: DataFrame, segments: int, max_pairs: int) -> DataFrame:
-    sides = union(
-        side.where(F.col("length") > segments).select("signature", F.lit(is_new).alias("is_new"))
-        for side, is_new in ((left, True), (right, False))
+    """The crowded signatures with their numbers of ``new`` and ``stored`` names, and whether to ``refine`` them."""
+    sides = union([left.withColumn("is_new", F.lit(True)), right.withColumn("is_new", F.lit(False))])
+    buckets = sides.groupBy("signature").agg(
+        F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("stored"), F.min("length").alias("length")
     )
-    pairs = F.count_if("is_new").cast("double") * F.count_if(~F.col("is_new"))
-    return sides.groupBy("signature").agg(pairs.alias("pairs")).where(F.col("pairs") > max_pairs).select("signature")
+    new, stored = F.col("new").cast("double"), F.col("stored")
+    finer_signatures = math.comb(2 * segments, 2) * (new * len(_APART_GROWTH) + stored)
+    refine = (F.col("length") > segments) & (new * stored > _PAIRS_PER_SIGNATURE * finer_signatures)
+    return buckets.where(new * stored > max_pairs).select("signature", "new", "stored", refine.alias("refine"))
+
+
+def _in_buckets(sides: Iterable[DataFrame], buckets: DataFrame, how: str = "inner") -> list[DataFrame]:
+    return [spread_join(side, buckets, ["signature"], how) for side in sides]
+
+
+def _pair_in_tiles(sides: Iterable[DataFrame], buckets: DataFrame, block: str) -> DataFrame:
+    """Deal each side of a bucket into shares, and let every share meet each of the other side's in its own tile."""
+    sides, rest = [materialize(side) for side in _in_buckets(sides, buckets)], F.col("left_out")
+    start, end = (_shared_start(F.min(text), F.max(text)) for text in (rest, F.reverse(rest)))
+    affixes = start.alias("start"), end.alias("end"), F.min(F.length(rest)).alias("shortest")
+    shared = union(sides).groupBy("signature").agg(*affixes)
+    trimmed = F.substr(rest, F.col("start") + 1, F.length(rest) - F.least(F.col("start") + F.col("end"), "shortest"))
+    tile = ("new_share", "stored_share")
+    # Tiles have few rows but many pairs, and Spark would size their tasks by the rows.
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_shares, other_shares = (F.ceil(F.col(names) / _TILE_NAMES) for names in (own, other))
+        side = side.withColumns({"left_out": trimmed, f"{own}_share": F.pmod(F.xxhash64("name"), own_shares)})
+        copies = side.withColumn(f"{other}_share", F.explode(F.sequence(F.lit(0).cast("long"), other_shares - 1)))
+        return copies.repartition(tasks, "signature", block, *tile)
+
+    left, right = _in_buckets(sides, materialize(shared))
+    return _pair(dealt(left, "new", "stored"), dealt(right, "stored", "new"), block, *tile)
+
+
+def _shared_start(least: Column, greatest: Column) -> Column:
+    """How many characters all texts between these two begin with."""
+    same = F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda one, other: one.eqNullSafe(other))
+    return F.least(F.array_position(F.array_append(same, False), False) - 1, F.length(least)).cast("int")
 
 
-def _pair(left: DataFrame, right: DataFrame, block: str, segments: int) -> DataFrame:
+def _pair(left: DataFrame, right: DataFrame, block: str, *tile: str) -> DataFrame:
     """The names that share a signature and whose left-out segments, which are quick to compare, are close."""
-    keys = ["signature", block]
-    if segments > _FIRST_SEGMENTS:
-        # Finer cuts have few rows but many pairs, and Spark would size their tasks by the rows.
-        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    keys = ["signature", block, *tile]
     new = left.select(*keys, F.col("name").alias("new_name"), F.col("left_out").alias("new_rest"))
     stored = right.select(*keys, F.col("name").alias("stored_name"), F.col("left_out").alias("stored_rest"))
     # Signatures multiply the rows, which Spark's size estimates miss; a merge join is never a broadcast.
