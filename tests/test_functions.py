@@ -115,7 +115,7 @@ def test_refusals_name_the_first_reason_that_applies(spark):
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
     def read(payload):
-        return json_text.parse(json_text.quote_numbers(payload, ["a"]), T.MapType(TEXT, TEXT))["a"]
+        return json_text.exactly(payload, T.MapType(TEXT, TEXT))["a"]
 
     expected = {f'{{"a": {number}}}': number for number in ("4075", "1.50", "1e3", "-0", "0.49999999999999999999")}
     assert apply(spark, read, expected) == expected

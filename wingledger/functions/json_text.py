@@ -4,13 +4,13 @@ On its own ``from_json`` ignores whatever follows the first value, and sends a n
 field through a double. These expressions close both gaps.
 """
 
-import re
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wingledger.functions.binding import let
 from wingledger.schemas import TEXT, struct
 
 _STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
@@ -21,6 +21,8 @@ _SPACE = r"[ \t\r\n]*+"
 
 # Keys of the frame that ``parse`` puts around a text; no payload is likely to spell them.
 _VALUE, _END = "value-5c1e9b7d", "end-5c1e9b7d"
+# What a number starts with while it travels through the parser as a string.
+_MARK = "number-5c1e9b7d:"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -56,7 +58,7 @@ def _parse_framed(text: Column, kind: T.DataType) -> Column:
         intact = result["error"].isNull() & (F.map_keys(result["frame"]) == F.lit([_VALUE, _END]))
         return F.when(intact, F.map_values(result["frame"]))
 
-    return F.get(F.transform(F.array(parsed), values), 0)
+    return let(parsed, values)
 
 
 def refusal(text: Column) -> Column:
@@ -68,12 +70,42 @@ def refusal(text: Column) -> Column:
     )
 
 
-def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
-    """Turn the fractions under ``keys`` into strings, so that they keep every digit as it was written."""
-    names = "|".join(re.escape(key) for key in keys)
-    fraction = rf'("(?:{names})"{_SPACE}:{_SPACE})(?={_RESPELT})({_NUMBER})(?={_SPACE}[,}}])'
-    # Few texts hold one, and looking is much cheaper than replacing.
-    return F.when(text.rlike(f":{_SPACE}{_RESPELT}"), F.regexp_replace(text, fraction, '$1"$2"')).otherwise(text)
+def has_fractions(text: Column) -> Column:
+    """Whether ``text`` may hold a number that a parser would spell differently. Few texts do, and looking is cheap."""
+    return text.rlike(rf"[:,\[]{_SPACE}{_RESPELT}")
+
+
+def exactly(text: Column, kind: T.DataType, read: Callable[[Column], Column] | None = None) -> Column:
+    """As ``parse``, or as ``read`` into the same ``kind``, but numbers in text fields keep every digit as written.
+
+    Fractions at any depth are turned into marked strings before, and back into numerals afterwards.
+    """
+    skipped = rf'(?:[^"0-9-]++|{_STRING}|(?!{_RESPELT})-?[0-9]++)*+'
+    marked = F.regexp_replace(text, rf"\G({skipped})({_NUMBER})(?={_SPACE}[,\]}}])", f'$1"{_MARK}$3"')
+
+    def read_marked(fractions: Column) -> Column:
+        value = let(F.when(fractions, marked).otherwise(text), read or (lambda source: parse(source, kind)))
+        return let(value, lambda found: F.when(fractions, _unmarked(found, kind)).otherwise(found))
+
+    return let(has_fractions(text), read_marked)
+
+
+def _unmarked(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        fields = (_unmarked(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: _unmarked(element, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(value, lambda _, entry: _unmarked(entry, kind.valueType))
+    return F.regexp_replace(value, f'"?{_MARK}({_NUMBER})"?', "$1")
+
+
+def objects_among(text: Column, key: str) -> Column:
+    """For each element of the array under an object's ``key``, whether it is an object."""
+    # Elements are read as text, so every string gets a leading mark that tells "{}" from {}.
+    outline = F.from_json(F.regexp_replace(text, _STRING, '"s$1"'), struct(**{f"s{key}": T.ArrayType(TEXT)}))
+    return F.transform(outline[f"s{key}"], lambda element: element.startswith("{"))
 
 
 def top_level_values(text: Column) -> Column:

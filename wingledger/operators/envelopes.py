@@ -1,19 +1,21 @@
 """From nested redemption envelopes, typed or as JSON, to one row per transaction."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wingledger.functions import json_text
+from wingledger.functions.binding import let
 from wingledger.functions.dates import YEAR_FIRST
 from wingledger.functions.text import whole_number
 from wingledger.operators.frames import with_computed
 from wingledger.schemas import REPORT_KEYS, TEXT, envelope, struct
 
 _LOOSE = struct(**envelope(miles=TEXT))
-_LEAVES = ("member_id", "feed_date", *_LOOSE["redemptions"].dataType.elementType.names)
+_ELEMENTS = _LOOSE["redemptions"].dataType
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -22,18 +24,39 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     Because no leaf is typed yet, a bad value costs only itself. A line that is not an envelope has a
     ``rejection_reason`` and keeps its ``raw_text``.
     """
-    text = F.col("json_text")
-    return _judge(lines, json_text.parse(json_text.quote_numbers(text, _LEAVES), _LOOSE), text).drop("json_text")
+    return _judge(lines, _strict_envelope("json_text"), F.col("json_text")).drop("json_text")
 
 
 def judge_payloads(lines: DataFrame) -> DataFrame:
     """As ``judge_lines``, but an element that is no object becomes null instead of costing its whole line."""
-    text = F.col("json_text")
-    exact = json_text.quote_numbers(text, _LEAVES)
-    # A VARIANT is slower to read but is cast element by element, so it gets only the lines that fail.
-    lenient = F.try_variant_get(F.try_parse_json(exact), "$", _LOOSE.simpleString())
-    salvaged = F.when(json_text.is_well_formed(text) & lenient["redemptions"].isNotNull(), lenient)
-    return _judge(lines, F.coalesce(json_text.parse(exact, _LOOSE), salvaged), text).drop("json_text")
+    return _judge(lines, _lenient_envelope("json_text"), F.col("json_text")).drop("json_text")
+
+
+@cache
+def _strict_envelope(column: str) -> Column:
+    return json_text.exactly(F.col(column), _LOOSE)
+
+
+@cache
+def _lenient_envelope(column: str) -> Column:
+    def salvaged(text: Column) -> Column:
+        """Reading element by element is slower, so it gets only the lines that fail."""
+
+        def with_objects(raw: Column) -> Column:
+            objects = F.zip_with(
+                raw["redemptions"],
+                json_text.objects_among(text, "redemptions"),
+                lambda element, is_object: F.when(is_object, F.from_json(element, _ELEMENTS.elementType)),
+            )
+            return raw.withField("redemptions", objects)
+
+        unread = struct(member_id=TEXT, feed_date=TEXT, redemptions=T.ArrayType(TEXT))
+        return let(json_text.parse(text, unread), with_objects)
+
+    def read(text: Column) -> Column:
+        return F.coalesce(json_text.parse(text, _LOOSE), salvaged(text))
+
+    return json_text.exactly(F.col(column), _LOOSE, read)
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -42,12 +65,12 @@ def judge_files(files: DataFrame) -> DataFrame:
     ``part_no`` is an envelope's place in its file, and null where the whole file is refused.
     """
     values, text = F.col("_values"), F.col("_text")
-    split = json_text.top_level_values(json_text.quote_numbers(F.col("file_text"), _LEAVES))
+    split = json_text.exactly(F.col("file_text"), T.ArrayType(TEXT), json_text.top_level_values)
     opened = with_computed(files, "_values", split).withColumn("_opened", values.isNotNull())
     texts = F.posexplode(F.coalesce(values, F.array("file_text"))).alias("_index", "_text")
     parts = opened.select("*", texts).drop("file_text", "_values")
     parts = parts.withColumn("part_no", F.when(F.col("_opened"), F.col("_index") + 1).cast("long"))
-    parsed = json_text.parse(F.when(F.col("_opened"), text), _LOOSE)
+    parsed = F.when(F.col("_opened"), _strict_envelope("_text"))
     return _judge(parts, parsed, text).drop("_opened", "_index", "_text")
 
 
@@ -69,12 +92,20 @@ def _judge(rows: DataFrame, read_envelope: Column, original: Column) -> DataFram
 
 
 def as_variant_feed(lines: DataFrame) -> DataFrame:
-    """JSON lines as a raw feed that keeps ``redemptions`` whole, as a VARIANT, with keys no schema names."""
-    payload = F.col("_payload")
-    return with_computed(lines, "_payload", json_text.as_variant(F.col("json_text"))).select(
+    """JSON lines as a judged raw feed that keeps ``redemptions`` whole, as a VARIANT, with keys no schema names.
+
+    A VARIANT cannot hold a repeated key, and spells fractions its own way. The few lines that have either are read
+    as by ``judge_payloads``, and keep only the keys that the schema names.
+    """
+    text, payload = F.col("json_text"), F.col("_payload")
+    direct = F.when(~json_text.has_fractions(text) & text.rlike(r"\A\s*\{"), json_text.as_variant(text))
+    read = F.coalesce(direct, F.to_variant_object(_lenient_envelope("json_text")))
+    return with_computed(lines, "_payload", read).select(
         *(F.try_variant_get(payload, f"$.{name}", "string").alias(name) for name in ("member_id", "feed_date")),
         F.try_variant_get(payload, "$.redemptions", "variant").alias("redemptions"),
         *(name for name in lines.columns if name != "json_text"),
+        F.when(payload.isNull(), json_text.refusal(text)).alias("rejection_reason"),
+        F.when(payload.isNull(), text).alias("raw_text"),
     )
 
 
@@ -83,7 +114,7 @@ def from_variant(feed: DataFrame) -> DataFrame:
 
     A value that is no array becomes a null array, and an element that is no object a null element.
     """
-    elements = F.try_variant_get("redemptions", "$", _LOOSE["redemptions"].dataType.simpleString())
+    elements = F.try_variant_get("redemptions", "$", _ELEMENTS.simpleString())
     return feed.withColumn("redemptions", elements)
 
 

@@ -36,7 +36,7 @@ def judge_copies(landed: DataFrame, layout: Layout = PORTAL, admit: Sequence[str
     ``rejection_reason`` and keeps its ``raw_text``.
     """
     known, payload, fields = [*layout.columns, *admit], F.col("raw_record"), F.col("_fields")
-    parsed = json_text.parse(json_text.quote_numbers(payload, known), _FIELDS)
+    parsed = json_text.exactly(payload, _FIELDS)
     refused = F.array_sort(F.array_except(F.map_keys(fields), F.lit(known)))
     return with_computed(landed, "_fields", parsed).select(
         "record_id",
@@ -74,8 +74,9 @@ def first_batch_with(landed: DataFrame, field: str) -> str | None:
 
 def schema_drift(landed: DataFrame, layout: Layout = PORTAL) -> DataFrame:
     """How many records of each batch carry each top-level key with each JSON type."""
-    records = landed.select("record_id", "batch_id", "raw_record").distinct()
-    typed = records.select("batch_id", F.inline(json_text.field_types(F.col("raw_record"))))
+    # The payloads are reduced to their few types before retried records are made one, so no shuffle carries them.
+    types = with_computed(landed, "types", json_text.field_types(F.col("raw_record")))
+    typed = types.select("record_id", "batch_id", "types").distinct().select("batch_id", F.inline("types"))
     counts = typed.groupBy("batch_id", "field_name", "json_type").agg(F.count("*").alias("records"))
     return counts.withColumns(
         {
