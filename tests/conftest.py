@@ -35,7 +35,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Far from UTC, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Australia/Sydney")
@@ -48,9 +47,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory) -> dict[str, str]:
+def supplied() -> Path:
+    """The folder that holds the supplied data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def datasets(supplied, tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the supplied ones, one of odd rows, and one of empty tables."""
-    supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{name: str(supplied / name) for name in ("sf0.001", "sf0.01", "sf0.1")},
         "odd": odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build()),

@@ -139,7 +139,7 @@ class _Maker(random.Random):
             return self.sometimes(text, ["", " ", text + ",x", '"' + text.replace('"', ""), "0001,Ila"])
 
         lines = [",".join(header), *(line(self.member_record(layout)) for _ in range(self.randrange(12)))]
-        text = self.choice(["", "﻿"]) + self.choice(["\n", "\r\n"]).join(lines) + self.choice(["", "\n"])
+        text = self.choice(["", "\ufeff"]) + self.choice(["\n", "\r\n"]).join(lines) + self.choice(["", "\n"])
         country = self.sometimes(layout.country, [None, "usa", "NZL", "AUS"])
         return dict(country=country, file_text=self.sometimes(text, [None, "", "\n" + text]))
 

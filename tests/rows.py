@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -41,6 +42,11 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def files_of(rows: DataFrame) -> set[str]:
+    """The files that the rows are read from."""
+    return set(bag(rows.select(F.input_file_name().alias("file")), "file"))
+
+
 def stamps(day: int = 2, hour: int = 6, source_file: str = "a.csv") -> dict:
     """The stamps of a file of that day in August."""
     return dict(source_file=source_file, batch_id=f"202208{day:02}", ingestion_ts=datetime(2022, 8, day, hour))

@@ -37,6 +37,11 @@ def test_the_file_commands(spark, tmp_path, warehouse, capsys):
 
     run(f"members --input {office} --country AUS {AS_OF} --output {warehouse.root}")
     assert "Ila Voss" in capsys.readouterr().out
+    run(f"members-day --input {office.parent} {AS_OF} --output {warehouse.root}")
+    assert bag(warehouse.regional_runs.read(), "members") == {1: 1, 0: 2}
+    run(f"fold --warehouse {warehouse.root} {AS_OF}")
+    run(f"reconcile --warehouse {warehouse.root}")
+    assert "regional_only" in capsys.readouterr().out
     run(f"branch-files --input {office.parent} --warehouse {warehouse.root} {AS_OF}")
     assert bag(warehouse.branch_members.read(), "country") == {"AUS": 1}
     run(f"redemptions --input {lines} --output {warehouse.root}")
@@ -75,6 +80,10 @@ def test_the_warehouse_model_and_query_commands(spark, data, warehouse, tmp_path
     statement = "SELECT txn_id FROM redemptions JOIN table_india USING (member_id)"
     main(["sql", statement, "--warehouse", warehouse.root, "--output", f"{tmp_path}/answer"])
     assert bag(spark.read.parquet(f"{tmp_path}/answer"), "txn_id") == {"T1": 1, "T3": 1}
+    run(f"replay-quarantine --warehouse {warehouse.root} {AS_OF} --tier GOLD GLD")
+    run(f"publish --warehouse {warehouse.root}")
+    published = capsys.readouterr().out.splitlines()[-1]
+    assert bag(spark.read.parquet(f"{published}/transactions"), "target_code") == {"IND": 2, "USA": 1}
     run(f"train --warehouse {warehouse.root} {AS_OF} --cutoff 2022-08-01")
     run(f"forecast --warehouse {warehouse.root}")
     assert "Kestrel Inns" in capsys.readouterr().out

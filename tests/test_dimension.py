@@ -74,10 +74,10 @@ def test_an_outdated_record_replaces_the_stored_one_only_when_overwriting(spark)
     assert outcome(overwrite=True) == {"old": ("updated", None), "idle": ("kept", 32), "new": ("inserted", 32)}
 
 
-def test_a_small_batch_merges_into_a_large_dimension_like_any_other(spark, monkeypatch):
+def test_a_small_batch_merges_into_a_large_dimension_like_any_other(spark, setting):
     stored, incoming = opening(spark, *map(member, "123")), valid(spark, formal("3"), formal("4"))
     expected = bag(merge(stored, incoming))
-    monkeypatch.setattr(dimension, "fits_broadcast", lambda rows: rows is not stored)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert bag(merge(stored, incoming)) == expected
 
 

@@ -7,11 +7,25 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import POLICY, RUN_TS, bag, by_key, formal, frame, landed, member, member_dim, member_feed, stamps
+from tests.rows import (
+    POLICY,
+    RUN_TS,
+    bag,
+    by_key,
+    files_of,
+    formal,
+    frame,
+    landed,
+    member,
+    member_dim,
+    member_feed,
+    stamps,
+)
 from wingledger import schemas
 from wingledger.operators import dimension, staging
 from wingledger.plans import country_targets, maintenance, member_load
-from wingledger.plans.member_job import ALL, run_member_job
+from wingledger.plans.member_job import ALL, run_member_job, run_regional_day
+from wingledger.plans.warehouse import Warehouse
 from wingledger.sources.layouts import AUS, FORMAL, IND, USA, Layout
 
 
@@ -28,7 +42,7 @@ def stage(warehouse, *rows):
 
 def test_without_an_output_the_job_returns_stamped_members_and_rejects(spark, tmp_path):
     files = deliver(tmp_path, USA, '007,"Voss, ""Ila""",gld,NULL,2022-05-11,', "8,Oren Pike,SLV,,2021-13-13,")
-    current, rejected = run_member_job(spark, files, "USA", POLICY, run_ts=RUN_TS)
+    current, rejected, *_ = run_member_job(spark, files, "USA", POLICY, run_ts=RUN_TS)
     stamped = by_key(current, "member_id", "member_name", "batch_id", "ingestion_ts")
     assert stamped == {"007": ('Voss, "Ila"', "20220815", RUN_TS)}
     reason, source = by_key(rejected, "member_id", "rejection_reason", "source_file")["8"]
@@ -45,8 +59,8 @@ def test_the_job_refuses_an_unknown_country_and_a_foreign_header(spark, tmp_path
 
 def test_reruns_keep_other_countries_and_leave_no_moved_member_behind(spark, tmp_path, warehouse):
     def run(inputs: str, country: str) -> dict:
-        run_member_job(spark, inputs, country, POLICY, warehouse.root, RUN_TS)
-        return by_key(warehouse.regional_members.read(), "member_id", "country")
+        location = run_member_job(spark, inputs, country, POLICY, warehouse.root, RUN_TS).location
+        return by_key(spark.read.parquet(location), "member_id", "country")
 
     inbox = tmp_path / "inbox"
     assert run(deliver(inbox, USA, "1,Ila Voss,GLD,,2022-01-01,", "3,,GLD,,,"), "USA") == {"1": "USA"}
@@ -55,10 +69,65 @@ def test_reruns_keep_other_countries_and_leave_no_moved_member_behind(spark, tmp
         run(str(inbox), ALL)
     (inbox / "ind-mumbai.csv").write_text(",".join(IND.columns) + "\n1,Ila Voss,,GLD,6/1/2022,I,")
     assert run(str(inbox), ALL) == {"1": "IND", "2": "AUS"}
-    assert warehouse.regional_members.values("country") == ["AUS", "IND"]
+    folders = Path(warehouse.regional_members.location()).glob("country=*")
+    assert sorted(folder.name for folder in folders) == ["country=AUS", "country=IND"]
     assert bag(warehouse.member_rejects.read(), "member_id") == {"3": 1}
 
 
+def test_every_entry_of_a_drop_is_loaded_or_set_aside(spark, tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, AUS, "1,Ila Voss,GLD,1052022,")
+    entries = {
+        "late_usa.csv": (USA, "2,Oren Pike,GLD,,2022-01-01,"),
+        "India.csv": (IND, "3,Zoe Lund,,GLD,6/1/2022,I,"),
+        "Austria.csv": (AUS, "4,Max Gruber,GLD,1052022,"),
+        "usa_or_aus.csv": (AUS, "5,Kit Amos,GLD,1052022,"),
+    }
+    for name, (layout, line) in entries.items():
+        (inbox / name).write_text(f"{','.join(layout.columns)}\n{line}")
+    result = run_member_job(spark, str(inbox), ALL, POLICY, warehouse.root, RUN_TS)
+    assert by_key(result.current, "member_id", "country") == {"1": "AUS", "2": "USA", "3": "IND"}
+    refused = by_key(warehouse.unreadable.read(), "source_file", "rejection_reason")
+    assert refused == {f"{inbox}/{name}": "unknown_layout" for name in ("Austria.csv", "usa_or_aus.csv")}
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_each_file_has_its_own_header_and_a_broken_line_costs_only_itself(spark, tmp_path, multi_line):
+    miscounted = dict.fromkeys(["3,Zoe", "4,Kit,GLD,1052022,,x"], "wrong_field_count")
+    broken = {'2,"Oren,GLD,1052022,': "broken_quotes", **miscounted}
+    office = Path(deliver(tmp_path, AUS, "1,Ila Voss,GLD,1052022,", *broken, '5,"Amos, Kit",GLD,1052022,'))
+    reordered = "\ufeffname,id,flight_date,tier_code,enrollment_date\r\nMax,6,,GLD,1052022\r\n"
+    (office / "reordered.csv").write_text(reordered)
+    (office / "foreign.csv").write_text("number,name\n7,Ann")
+    result = run_member_job(spark, str(office), "AUS", POLICY, multi_line=multi_line)
+    assert by_key(result.current, "member_id", "member_name") == {"1": "Ila Voss", "5": "Amos, Kit", "6": "Max"}
+    assert by_key(result.unreadable, "raw_text", "rejection_reason") == {**broken, "7,Ann": "missing_column"}
+
+
+def test_a_days_drop_keeps_absent_members_and_can_be_repeated(spark, tmp_path, warehouse):
+    def run(day: str) -> dict:
+        location = run_regional_day(spark, str(tmp_path / day), day, POLICY, warehouse.root).location
+        return by_key(spark.read.parquet(location), "member_id", "country", "tier_code")
+
+    names = "absent", "mover", "riser", "late"
+    deliver(tmp_path / "d1", USA, *(f"{name},Ila Voss,SLV,,2022-01-01," for name in names))
+    deliver(tmp_path / "d2", USA, "riser,Ila,GLD,,2022-01-01,2022-02-01", "late,Ila,PLT,,2020-01-01,", "x,,,,,")
+    deliver(tmp_path / "d2", AUS, "mover,Ila Voss,SLV,6012022,", "new,Oren Pike,SLV,6012022,")
+    run("d1")
+    stayers = {"absent": ("USA", "SLV"), "riser": ("USA", "GLD"), "late": ("USA", "SLV")}
+    assert run("d2") == {**stayers, "mover": ("AUS", "SLV"), "new": ("AUS", "SLV")}
+
+    tables = warehouse.regional_members, warehouse.regional_runs, warehouse.member_rejects
+    before = [bag(table.read()) for table in tables]
+    run("d2")
+    assert [bag(table.read()) for table in tables] == before
+    assert {row[1]: row[2:] for row in before[1] if row[0] == "d2"} == {
+        "USA": (3, 1, 3, 0, 0, 1, 2, 1),
+        "AUS": (2, 0, 2, 1, 1, 0, 0, 0),
+        "IND": (0, 0, 0, 0, 0, 0, 0, 0),
+    }
+
+
 def test_restaging_a_batch_replaces_its_rows_and_clears_its_rejects(warehouse):
     stage(warehouse, formal("1", tier_code="BRZ"), formal("2", day=3, tier_code="BRZ"))
     stage(warehouse, formal("1"))
@@ -72,21 +141,21 @@ def test_restaging_a_batch_replaces_its_rows_and_clears_its_rejects(warehouse):
 def test_landing_again_adds_only_the_files_that_are_new(spark, warehouse):
     first, late = formal("1"), formal("2", source_file="late.csv")
     member_load.land_members(warehouse, {FORMAL: member_feed(spark, first)})
-    folders = warehouse.raw_members.folders()
+    files = files_of(warehouse.raw_members.read())
     member_load.land_members(warehouse, {FORMAL: member_feed(spark, first, late)})
     assert bag(warehouse.raw_members.read(), "source_file") == {"a.csv": 1, "late.csv": 1}
-    assert set(folders) < set(warehouse.raw_members.folders())
+    assert files < files_of(warehouse.raw_members.read())
 
 
 def test_a_resent_file_replaces_its_own_rows_and_an_outdated_one_does_not(spark, warehouse):
     original = formal("1", tier_code="BRZ"), formal("withdrawn")
     stage(warehouse, *original, formal("2", source_file="b.csv"), formal("3", day=3))
-    other_batch = warehouse.staged_members.folders(batch_id=["20220803"])
+    other_batch = files_of(warehouse.staged_members.read(batch_id=["20220803"]))
     corrected = formal("1", **stamps(hour=9))
     for delivery in ([corrected], [corrected, *original]):
         member_load.stage_deliveries(warehouse, member_feed(spark, *delivery), FORMAL, POLICY, RUN_TS)
         assert by_key(warehouse.staged_members.read(), "member_id", "tier_code") == dict.fromkeys("123", "GLD")
-    assert warehouse.staged_members.folders(batch_id=["20220803"]) == other_batch
+    assert files_of(warehouse.staged_members.read(batch_id=["20220803"])) == other_batch
     assert warehouse.member_rejects.read().isEmpty()
 
 
@@ -94,19 +163,20 @@ def test_a_new_column_is_refused_until_admitted_and_rewrites_nothing(spark, ware
     table = warehouse.portal_members
     member_load.stage_evolving(warehouse, landed(spark, formal("1", home_airport="SYD")), POLICY)
     assert "home_airport" not in table.schema.names
-    folders = table.folders()
+    files = files_of(table.read())
 
     later = landed(spark, formal("2", day=3, home_airport="DEL", seat="A"))
     member_load.stage_evolving(warehouse, later, POLICY, admit=["home_airport"])
     staged = by_key(table.read(), "member_id", "home_airport", "refused_fields")
     assert staged == {"1": (None, "home_airport"), "2": ("DEL", "seat")}
-    assert set(folders) < set(table.folders())
+    assert files < files_of(table.read())
+    assert bag(warehouse.open("portal_members").read()) == bag(table.read())
 
 
 def test_bad_branch_files_and_lines_are_set_aside_with_their_reason(spark, warehouse):
     header = "name,id,tier_code,enrollment_date,flight_date"
     texts = [
-        ("AUS", f'﻿{header}\r\nIla Voss,1,GLD,1052022,\r\n\r\n"Oren,2,GLD,1052022,\r\nZoe,3'),
+        ("AUS", f'\ufeff{header}\r\nIla Voss,1,GLD,1052022,\r\n\r\n"Oren,2,GLD,1052022,\r\nZoe,3'),
         ("USA", header),
         ("NZL", header),
         ("AUS", f"{header},id"),
@@ -143,13 +213,53 @@ def test_withdrawing_a_batch_equals_never_having_loaded_it(spark, warehouse):
 
     repairs = maintenance.withdraw_batch(warehouse, "20220803", POLICY, stored, RUN_TS)
     assert by_key(repairs, "member_id", "repair") == {"stored": "reverted", "earlier": "reverted", "only": "removed"}
-    assert warehouse.staged_members.values("batch_id") == ["20220802", "20220804"]
+    assert sorted(bag(warehouse.staged_members.read(), "batch_id")) == ["20220802", "20220804"]
     repaired = bag(warehouse.members.read())
     warehouse.adopt_members(stored)
     member_load.merge_history(warehouse, POLICY, RUN_TS)
     assert repaired == bag(warehouse.members.read())
 
 
+def test_withdrawing_spares_regional_rows_and_never_deletes_an_adopted_member(spark, tmp_path, warehouse):
+    stored = member_dim(spark, member("1"))
+    warehouse.adopt_members(stored)
+    run_member_job(spark, deliver(tmp_path, AUS, "1,Oren Pike,GLD,1052022,"), "AUS", POLICY, warehouse.root)
+    stage(warehouse, formal("1", day=15, country="IND"))
+    member_load.merge_history(warehouse, POLICY, RUN_TS)
+    with pytest.raises(ValueError, match="opening dimension"):
+        maintenance.withdraw_batch(warehouse, "20220815", POLICY)
+    assert bag(warehouse.members.read(), "country") == {"IND": 1}
+
+    maintenance.withdraw_batch(warehouse, "20220815", POLICY, stored)
+    assert bag(warehouse.members.read(), "country") == {"USA": 1}
+    assert bag(warehouse.staged_members.read(), "layout") == {"AUS": 1}
+
+
+def test_a_replayed_quarantine_equals_a_corrected_feed_and_changes_nothing_again(spark, warehouse):
+    later = dict(tier_code="gold", flight_date_raw="20220801")
+    nameless = formal("2", member_name="", **later)
+    rows = formal("1", tier_code="SLV"), formal("1", **later), formal("1", tier_code="GOLD"), nameless
+    member_load.merge_batches(warehouse, stage(warehouse, *rows), POLICY, RUN_TS)
+    payload = by_key(warehouse.member_rejects.read(), "record_id", "raw_payload")[4]
+    outcomes = member_load.replay_quarantine(warehouse, {"GOLD": "GLD"}, POLICY, RUN_TS)
+    assert by_key(outcomes, "record_id", "outcome") == {2: "current", 3: "superseded", 4: "rejected"}
+    assert bag(warehouse.member_rejects.read(), "rejection_reason", "raw_payload") == {("name_missing", payload): 1}
+
+    tables = warehouse.members, warehouse.member_rejects, warehouse.staged_members
+    runs = [table.newest_run() for table in tables]
+    member_load.replay_quarantine(warehouse, {"GOLD": "GLD"}, POLICY)
+    assert [table.newest_run() for table in tables] == runs
+    member_load.merge_history(warehouse, POLICY, RUN_TS)
+    assert bag(warehouse.members.read(), "record_id", "tier_code") == {(2, "GLD"): 1}
+
+
+def test_the_country_views_follow_a_merge(spark, warehouse):
+    warehouse.adopt_members(member_dim(spark, member("1")))
+    warehouse.create_country_views()
+    member_load.merge_batches(Warehouse(spark, warehouse.root), stage(warehouse, formal("1", country="IND")), POLICY)
+    assert bag(spark.table("table_india"), "member_id") == {"1": 1} and spark.table("table_usa").isEmpty()
+
+
 def test_refreshing_keeps_everybody_and_changes_them_once(spark, warehouse):
     autumn = replace(POLICY, as_of=date(2022, 10, 1))
     members = dimension.adopt(member_dim(spark, member("1"), member("2", flight_date=date(2022, 9, 1))))
@@ -161,7 +271,7 @@ def test_refreshing_keeps_everybody_and_changes_them_once(spark, warehouse):
 def test_country_tables_follow_the_dimension_and_changes_can_be_applied_twice(spark, warehouse):
     table, idle = warehouse.country_targets, member("idle", country=" usa")
     country_targets.route_members(warehouse, member_dim(spark, member("mover", country="NZL"), member("riser"), idle))
-    untouched = table.folders(target_code=["UNROUTED"])
+    untouched = files_of(table.read(target_code=["UNROUTED"]))
 
     after = member_dim(spark, member("mover"), member("riser", tier_code="GLD"), idle)
     changes = country_targets.sync_targets(warehouse, after)
@@ -169,5 +279,5 @@ def test_country_tables_follow_the_dimension_and_changes_can_be_applied_twice(sp
     assert found == {"delete": ("NZL", "mover"), "insert": ("USA", "mover"), "update": ("USA", "riser")}
     country_targets.apply_target_changes(warehouse, changes)
     assert bag(table.read(), *after.columns) == bag(after)
-    assert table.values("target_code") == ["UNROUTED", "USA"]
-    assert table.folders(target_code=["UNROUTED"]) == untouched
+    assert sorted(bag(table.files(), "target_code")) == ["UNROUTED", "USA"]
+    assert files_of(table.read(target_code=["UNROUTED"])) == untouched

@@ -25,6 +25,7 @@ def plan_of(spark, datasets, capsys, no_broadcast):
         ("flatten_redemption_feed", 0),
         ("flatten_json_payloads", 0),
         ("audit_unreadable_dates", 0),
+        ("audit_unreadable_redemption_values", 0),
         ("latest_valid_members", 1),
         ("latest_member_records", 1),
         ("dedupe_txns", 1),
@@ -57,8 +58,13 @@ def test_scans_read_only_the_columns_and_rows_they_need(plan_of):
     assert "LessThan(miles_redeemed,0)" in plan_of("audit_negative_miles")
 
 
+def test_no_shuffle_of_the_schema_drift_carries_a_payload(plan_of):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of("landed_schema_drift"), re.MULTILINE)
+    assert shuffled and not any("raw_record" in columns for columns in shuffled)
+
+
 def test_a_country_view_reads_only_its_own_folder(spark, warehouse, capsys):
     warehouse.adopt_members(member_dim(spark, member("1"), member("2", country="IND")))
     dimension.create_country_views(warehouse.members.read())
     spark.table("table_india").explain("formatted")
-    assert re.search(r"PartitionFilters: .*target_code#\d+ = IND", capsys.readouterr().out)
+    assert re.search(r"PartitionFilters: .*target_code#\d+\W* = IND", capsys.readouterr().out)

@@ -10,7 +10,9 @@ from tests.rows import (
     by_key,
     envelope,
     fact,
+    files_of,
     formal,
+    frame,
     json_lines,
     member,
     member_dim,
@@ -24,6 +26,7 @@ from wingledger.functions.dates import run_time
 from wingledger.operators import envelopes, staging, transactions
 from wingledger.operators.landing import usable
 from wingledger.plans import redemption_load
+from wingledger.plans.publication import publish_countries
 from wingledger.plans.redemption_job import run_redemption_job
 from wingledger.sources.layouts import FORMAL
 
@@ -53,16 +56,56 @@ def test_the_job_sets_bad_lines_aside_and_a_rerun_replaces_only_its_dates(spark,
     file = tmp_path / "partner.json"
     rows = envelope("1", txn("T1")), envelope("1", txn("T2"), day=3), envelope("1", txn("T3"), feed_date=None)
     file.write_text("\n".join([*map(payload, rows), '{"member_id": "cut']))
-    assert run_redemption_job(spark, str(file), warehouse.root).count() == 3
+    assert run_redemption_job(spark, str(file), warehouse.root).transactions.count() == 3
     assert by_key(warehouse.unreadable.read(), "raw_text", "rejection_reason") == {'{"member_id": "cut': "malformed"}
 
-    file.write_text(payload(envelope("1", txn("T4"))))
-    run_redemption_job(spark, str(file), warehouse.root)
+    file.write_text("\n".join(map(payload, [envelope("1", txn("T4")), rows[2]])))
+    location = run_redemption_job(spark, str(file), warehouse.root).location
+    assert bag(spark.read.parquet(location), "txn_id") == {"T4": 1, "T3": 1}
     stored = by_key(warehouse.flat_redemptions.read(), "txn_id", "feed_date")
     assert stored == {"T4": date(2022, 8, 2), "T2": date(2022, 8, 3), "T3": None}
     assert warehouse.unreadable.read().isEmpty()
 
 
+def test_one_days_job_keeps_the_undated_rows_and_refused_text_of_another(spark, tmp_path, warehouse):
+    for day in (2, 3, 3):
+        file = tmp_path / f"d{day}" / "x.json"
+        file.parent.mkdir(exist_ok=True)
+        rows = envelope("1", txn(f"dated{day}"), day=day), envelope("1", txn(f"undated{day}"), feed_date=None)
+        file.write_text("\n".join([*map(payload, rows), f"cut{day}"]))
+        run_redemption_job(spark, str(file), warehouse.root)
+    assert bag(warehouse.flat_redemptions.read(), "txn_id") == dict(dated2=1, dated3=1, undated2=1, undated3=1)
+    assert bag(warehouse.unreadable.read(), "raw_text") == {"cut2": 1, "cut3": 1}
+
+
+def test_repeated_keys_and_fractions_cost_no_row_and_change_no_value(spark):
+    start = '{"member_id": "old", "member_id": 1.50, "feed_date": "20220802", "redemptions": '
+    nested = '{"status":1.5,"x":2.50,"y":["3.0",-0]}'
+    texts = [f'{start}[{{"txn_id": 1e3, "partner": {nested}}}]}}', f'{start}[7, {{"txn_id": "T1", "txn_id": "T2"}}]}}']
+    lines = frame(spark, "json_text string", [(text,) for text in texts])
+    files = frame(spark, "file_text string", [(f"[{texts[0]}, 2.50]",)])
+
+    def read(judged) -> dict:
+        return by_key(envelopes.fact_rows(usable(judged)), "txn_id", "member_id", "partner")
+
+    strict = {"1e3": ("1.50", nested)}
+    assert read(envelopes.judge_lines(lines)) == read(envelopes.judge_files(files)) == strict
+    assert read(envelopes.judge_payloads(lines)) == {**strict, "T2": ("1.50", None)}
+    assert read(envelopes.from_variant(envelopes.as_variant_feed(lines))) == {**strict, "T2": ("1.50", None)}
+
+
+def test_a_variant_feed_keeps_unknown_keys_and_names_what_it_cannot_read(spark):
+    texts = [payload(envelope("1", txn(seat="A"), 7)), payload(envelope("2", redemptions="none")), "[]", "{"]
+    raw = envelopes.as_variant_feed(frame(spark, "json_text string", [(text,) for text in texts]))
+    refused = raw.dropna(subset="raw_text")
+    assert by_key(refused, "raw_text", "rejection_reason") == {"[]": "wrong_shape", "{": "malformed"}
+    seats = usable(raw).selectExpr("member_id", "try_variant_get(redemptions, '$[0].seat', 'string') AS seat")
+    assert by_key(seats, "member_id", "seat") == {"1": "A", "2": None}
+    flat = envelopes.flatten(envelopes.from_variant(usable(raw)))
+    elements = bag(flat, "member_id", "element_no", "miles_redeemed")
+    assert elements == {("1", 1, 500): 1, ("1", 2, None): 1, ("2", None, None): 1}
+
+
 def test_a_bad_envelope_spares_its_file_and_a_cut_file_gives_nothing(spark, tmp_path, warehouse):
     sound, inbox = payload(envelope("1", txn())), tmp_path / "inbox"
     inbox.mkdir()
@@ -106,11 +149,37 @@ def test_the_validated_load_accounts_for_every_element_and_can_be_repeated(spark
         assert rejected == {"T1": "negative_miles,unknown_status", "T2": "duplicate_txn", "T4": "orphan"}
 
 
+def test_the_validated_load_accounts_for_every_element_batch_by_batch(spark, warehouse, failing):
+    def load(day: int, status: str) -> None:
+        feed = redemption_feed(spark, envelope("1", txn(status=status), day=day))
+        redemption_load.load_validated(warehouse, feed, member_dim(spark, member("1")), POLICY, RUN_TS)
+
+    load(3, "PENDING")
+    with failing(warehouse.transactions):
+        load(4, "COMPLETED")
+    for day, status in ((4, "COMPLETED"), (4, "COMPLETED"), (3, "PENDING")):
+        load(day, status)
+        assert bag(warehouse.transactions.read(), "status") == {"COMPLETED": 1}
+        rejected = by_key(warehouse.redemption_rejects.read(), "batch_id", "rejection_reason")
+        assert rejected == {"20220803": "duplicate_txn"}
+
+
+def test_a_publication_is_plain_parquet_in_which_history_moves_with_its_member(spark, warehouse):
+    reports = fact(spark, report("T1", "1"), report("T2", "stranger"))
+    for country in ("USA", "IND"):
+        warehouse.adopt_members(member_dim(spark, member("1", country=country)))
+        publication = publish_countries(warehouse, reports)
+        plain = spark.read.parquet(f"{publication.location}/transactions")
+        assert by_key(plain, "txn_id", "target_code") == {"T1": country}
+        assert bag(publication.members(), "target_code") == {country: 1}
+        assert bag(publication.orphans(), "txn_id") == {"T2": 1}
+
+
 def test_a_settlement_leaves_its_old_date_and_a_failed_merge_changes_nothing(spark, warehouse, failing):
     table = warehouse.transactions
     stored = fact(spark, report("settled", status="PENDING"), report("newer", day=5), report("idle", day=6))
     redemption_load.upsert_transactions(warehouse, stored, datetime(2022, 8, 1))
-    before, untouched = bag(table.read()), table.folders(feed_date=["2022-07-06"])
+    before, untouched = bag(table.read()), files_of(table.read(feed_date=[date(2022, 7, 6)]))
 
     reports = fact(spark, report("settled", day=9), report("newer", day=2, status="PENDING"), report("new", day=9))
     with failing(table):
@@ -120,8 +189,8 @@ def test_a_settlement_leaves_its_old_date_and_a_failed_merge_changes_nothing(spa
     redemption_load.upsert_transactions(warehouse, reports, RUN_TS)
     merged = table.read().withColumn("action", transactions.merge_action(run_time(RUN_TS)))
     assert by_key(merged, "txn_id", "action") == dict(settled="updated", newer="kept", idle="kept", new="inserted")
-    assert table.values("feed_date") == ["2022-07-05", "2022-07-06", "2022-07-09"]
-    assert table.folders(feed_date=["2022-07-06"]) == untouched
+    assert sorted(bag(table.files(), "feed_date")) == [date(2022, 7, day) for day in (5, 6, 9)]
+    assert files_of(table.read(feed_date=[date(2022, 7, 6)])) == untouched
 
 
 def test_orphans_wait_until_their_member_arrives_on_a_valid_row(spark, warehouse):

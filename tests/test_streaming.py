@@ -7,7 +7,9 @@ from uuid import uuid4
 
 import pytest
 
-from tests.rows import POLICY, bag, by_key, envelope, formal, member, member_dim, payload, txn
+from tests.rows import POLICY, bag, by_key, envelope, fact, files_of, formal, member, member_dim, payload, report, txn
+from wingledger.operators import dimension
+from wingledger.plans import pending, redemption_load
 from wingledger.sources.dataset import FEEDS, MEMBER_FEEDS
 from wingledger.sources.layouts import FORMAL, IND, USA, Layout
 from wingledger.streaming import redemptions
@@ -28,10 +30,11 @@ def run(warehouse, inbox):
 
 
 def send(inbox: Inbox, feed: str, *lines: str, day: int = 2) -> None:
-    file = Path(inbox.root, feed, uuid4().hex)
+    file = Path(inbox.root, uuid4().hex)
     file.write_text("\n".join(lines))
     written = datetime(2022, 8, day, 23, tzinfo=timezone.utc).timestamp()
     os.utime(file, (written, written))
+    file.rename(Path(inbox.root, feed, file.name))
 
 
 def send_members(inbox: Inbox, layout: Layout, *lines: str, day: int = 2) -> None:
@@ -52,10 +55,10 @@ def test_files_are_staged_once_however_late_and_an_idle_run_writes_nothing(wareh
         run("stage-members")
     send_formal(inbox, formal("3"), day=2)
     run("stage-members")
-    folders = warehouse.staged_members.folders()
+    newest = warehouse.staged_members.newest_run()
     run("stage-members")
 
-    assert warehouse.staged_members.folders() == folders
+    assert warehouse.staged_members.newest_run() == newest
     on_time, late = ("20220815", datetime(2022, 8, 15, 23)), ("20220802", datetime(2022, 8, 2, 23))
     staged = by_key(warehouse.staged_members.read(), "member_id", "batch_id", "ingestion_ts")
     assert staged == {"1": on_time, "2": on_time, "3": late}
@@ -69,10 +72,60 @@ def test_a_member_moves_with_their_latest_record_and_not_with_a_late_old_one(war
     send_members(inbox, USA, "1,Ila Voss,PLT,,2021-01-01,", day=4)
     run("upsert-members")
     assert by_key(warehouse.regional_members.read(), "member_id", "country", "tier_code") == {"1": ("IND", "GLD")}
-    assert warehouse.regional_members.values("country") == ["IND"]
+    assert bag(warehouse.regional_members.files(), "country") == {"IND": 1}
     assert bag(warehouse.member_rejects.read(), "rejection_reason") == {"name_missing": 1}
 
 
+def test_one_arriving_member_does_not_rewrite_large_targets(spark, warehouse, inbox, run):
+    targets = warehouse.regional_members
+    stored = member_dim(spark, *(member(str(n), member_name=uuid4().hex) for n in range(9_000)))
+    targets.replace(dimension.adopt(stored))
+    files = files_of(targets.read())
+    send_members(inbox, IND, "1,Ila Voss,,GLD,6/1/2022,I,")
+    run("upsert-members")
+    assert files_of(targets.read()) == files
+    assert bag(pending.current_members(warehouse), "country") == {"USA": 8_999, "IND": 1}
+
+    pending.fold_members(warehouse, POLICY)
+    assert bag(spark.read.parquet(targets.location()), "country") == {"USA": 8_999, "IND": 1}
+    assert warehouse.regional_changes.read().isEmpty()
+
+
+def test_one_arriving_report_does_not_rewrite_a_large_transaction_table(spark, warehouse, inbox, run):
+    table = warehouse.transactions
+    stored = (report(f"T{n}", partner=uuid4().hex, status="PENDING") for n in range(9_000))
+    redemption_load.upsert_transactions(warehouse, fact(spark, *stored))
+    files = files_of(table.read())
+    send_envelopes(inbox, envelope("1", txn("T1")))
+    run("track-transactions")
+    assert files_of(table.read()) == files
+    assert bag(pending.current_transactions(warehouse), "status") == {"PENDING": 8_999, "COMPLETED": 1}
+
+    pending.fold_transactions(warehouse)
+    assert bag(table.read(), "status") == {"PENDING": 8_999, "COMPLETED": 1}
+
+
+def test_a_cut_line_is_set_aside_and_miles_sent_as_text_count(warehouse, inbox, run):
+    send(inbox, "redemption_feed", payload(envelope("1", txn(miles_redeemed="12"))), '{"member_id": "cut')
+    run("track-transactions")
+    assert bag(warehouse.transactions.read(), "miles_redeemed") == {12: 1}
+    assert bag(warehouse.unreadable.read(), "raw_text") == {'{"member_id": "cut': 1}
+
+
+def test_running_streams_see_members_who_are_merged_later(spark, warehouse, inbox, request):
+    send_envelopes(inbox, envelope("1", txn("early")))
+    streams = [STREAMS[name](warehouse, inbox, POLICY, "0.2 seconds") for name in ("report-miles", "hold-orphans")]
+    for stream in streams:
+        request.addfinalizer(stream.stop)
+        stream.processAllAvailable()
+    warehouse.adopt_members(member_dim(spark, member("1"), member("2")))
+    send_envelopes(inbox, envelope("2", txn("later")))
+    for stream in streams:
+        stream.processAllAvailable()
+    assert bag(warehouse.miles_report.read()) == {("USA", "SLV", 1, 1, 500): 1}
+    assert bag(warehouse.redemptions.read(), "txn_id") == {"early": 1, "later": 1}
+
+
 def test_a_late_file_counts_in_its_own_batch(warehouse, inbox, run):
     send_formal(inbox, formal(tier_code="BRZ"))
     send_formal(inbox, formal(), day=3)
@@ -115,6 +168,7 @@ def test_a_held_transaction_is_released_once_when_its_member_arrives(spark, ware
     send_envelopes(inbox, *(envelope(name, txn(name)) for name in ("known", "late", "never")))
     run("hold-orphans")
     assert bag(warehouse.redemptions.read(), "txn_id") == {"known": 1}
+    held = files_of(warehouse.backlog.read())
 
     send_formal(inbox, formal("late"), formal("never", tier_code="BRZ"))
     with failing(warehouse.backlog):
@@ -122,3 +176,4 @@ def test_a_held_transaction_is_released_once_when_its_member_arrives(spark, ware
     run("hold-orphans")
     assert bag(warehouse.redemptions.read(), "txn_id") == {"known": 1, "late": 1}
     assert bag(redemptions.backlog_by_member(warehouse)) == {("never", 1, 500, date(2022, 8, 2)): 1}
+    assert files_of(warehouse.backlog.read()) == held

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.rows import bag, by_key, frame
+from tests.rows import bag, by_key, files_of, frame
 from wingledger.plans import maintenance
 from wingledger.schemas import LONG, TEXT, struct
 from wingledger.sources import scratch
-from wingledger.sources.tables import Step, Table
+from wingledger.sources.filesystem import Folder
+from wingledger.sources.tables import Snapshot, Step, Table
 
 SCHEMA = struct(["n"], batch=TEXT, n=LONG)
 
@@ -30,7 +31,8 @@ def test_partition_values_come_back_as_the_text_they_were(table, rows):
     table.append(rows(*((batch, n) for n, batch in enumerate(batches))))
     reopened = Table.open(table.spark, table.path)
     assert by_key(reopened.read(), "n", "batch") == dict(enumerate(batches))
-    assert reopened.values("batch") == sorted(batches)
+    reopened.replace_present(rows(*((batch, 9) for batch in batches)))
+    assert by_key(table.read(), "batch", "n") == dict.fromkeys(batches, 9)
 
 
 def test_replacing_touches_only_the_named_partitions_even_without_rows(table, rows):
@@ -39,7 +41,8 @@ def test_replacing_touches_only_the_named_partitions_even_without_rows(table, ro
     table.replace(rows(("a", 4)), batch=["a", "b"])
     assert bag(table.read()) == {("a", 4): 1, ("c", 3): 1}
     assert bag(earlier, "n") == {1: 1, 2: 1, 3: 1}
-    assert sorted(folder.split("/")[1] for folder in table.unused_folders()) == ["batch=a", "batch=b"]
+    unused = bag(maintenance.unused_folders(table), "folder")
+    assert sorted(folder.rpartition("/")[2] for folder in unused) == ["batch=a", "batch=b"]
 
 
 def test_a_write_that_breaks_the_schema_changes_nothing(table, rows):
@@ -57,33 +60,54 @@ def test_a_replayed_step_is_applied_once(table, rows):
     assert bag(table.read(), "batch") == {"one": 1, "other": 1}
 
 
-def test_the_slower_of_two_writers_is_refused(table, rows):
+def test_of_two_runs_for_one_partition_only_the_last_to_finish_counts(table, rows):
     table.append(rows(("a", 1)))
-    seen, slow = table.folders(), table.write(rows(("a", 2)))
+    slow = table.write(rows(("a", 2)))
     Table.open(table.spark, table.path).replace(rows(("a", 3)))
-    with pytest.raises(RuntimeError, match="another job"):
-        table.publish(slow, seen)
     assert bag(table.read(), "n") == {3: 1}
+    table.publish(slow, [("a",)])
+    assert bag(table.read(), "n") == {2: 1}
+
+
+def test_publishing_looks_at_no_earlier_run(table, rows, monkeypatch):
+    table.append(rows(("a", 1)))
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "glob")
+        patch.delattr(Folder, "read")
+        table.append(rows(("b", 2)), Step("stream", 7, may_be_replay=False))
+        table.replace(rows(("a", 3)), batch=["a"])
+    assert bag(table.read(), "n") == {2: 1, 3: 1}
+
+
+def test_a_snapshot_is_one_plain_folder_even_after_compaction(spark, tmp_path, rows):
+    snapshot = Snapshot(spark, str(tmp_path / "snapshot"), SCHEMA, ["batch"])
+    snapshot.replace(rows(("gone", 0)))
+    snapshot.replace(rows(("a", 1), ("b", 3)).union(rows(("a", 2))))
+    maintenance.compact(Table.open(spark, snapshot.path))
+    plain = spark.read.parquet(snapshot.location())
+    assert by_key(plain, "n", "batch") == {1: "a", 2: "a", 3: "b"} and len(plain.inputFiles()) == 2
+    with pytest.raises(ValueError, match="as a whole"):
+        snapshot.append(rows(("a", 4)))
 
 
 def test_compaction_rewrites_only_split_partitions_and_keeps_their_rows(table, rows):
     table.append(rows(("a", 1), ("a", 1), ("", 2), ("whole", 3)))
     table.append(rows(("a", 4), ("", 2)))
-    before, untouched = bag(table.read()), table.folders(batch=["whole"])
+    before, untouched = bag(table.read()), files_of(table.read(batch=["whole"]))
     maintenance.compact(table)
     assert bag(table.read()) == before
-    assert len(table.read().inputFiles()) == 3
-    assert table.folders(batch=["whole"]) == untouched
+    assert len(files_of(table.read())) == 3
+    assert files_of(table.read(batch=["whole"])) == untouched
 
 
 def test_a_compacted_copy_that_differs_is_not_published(table, rows, monkeypatch):
     table.append(rows(("a", 1)))
     table.append(rows(("a", 2)))
-    folders, write = table.folders(), table.write
+    files, write = files_of(table.read()), table.write
     monkeypatch.setattr(table, "write", lambda copy: write(copy.replace(2, 3)))
     with pytest.raises(RuntimeError, match="differs"):
         maintenance.compact(table)
-    assert table.folders() == folders
+    assert files_of(table.read()) == files
 
 
 def test_scratch_copies_lie_in_the_shared_folder_and_go_with_their_block(spark, rows):

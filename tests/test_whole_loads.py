@@ -1,5 +1,7 @@
 """The warehouse batch and the daily load, run again and after a failure. All people are made up."""
 
+from datetime import date
+
 from tests.rows import (
     POLICY,
     RUN_TS,
@@ -15,8 +17,11 @@ from tests.rows import (
     redemption_feed,
     txn,
 )
+from wingledger.plans import member_load
 from wingledger.plans.daily_load import run_daily_load
+from wingledger.plans.member_job import run_member_job
 from wingledger.plans.warehouse_batch import run_warehouse_batch
+from wingledger.sources.layouts import FORMAL
 
 
 def test_the_warehouse_batch_loads_despite_findings_and_a_rerun_duplicates_nothing(spark, warehouse):
@@ -55,6 +60,41 @@ def test_the_warehouse_batch_loads_despite_findings_and_a_rerun_duplicates_nothi
     assert all(row.duration_seconds > 0 and row.records_per_second > 0 for row in measured.collect())
 
 
+def test_regional_rows_reach_neither_the_dimension_nor_its_audits_and_an_empty_rerun_clears(spark, tmp_path, warehouse):
+    office = tmp_path / "aus.csv"
+    office.write_text("id,name,tier_code,enrollment_date,flight_date\n1,Oren Pike,GLD,1052022,\n1,Oren Pike,BRZ,,")
+    warehouse.adopt_members(member_dim(spark, member("1")))
+    run_member_job(spark, str(office), "AUS", POLICY, warehouse.root)
+    members = member_feed(spark, formal("2", day=15), formal("3", day=15, dob_raw="01012050"))
+    feed = redemption_feed(spark, envelope("1", txn(), day=15))
+    result = run_warehouse_batch(warehouse, members, feed, POLICY, run_ts=RUN_TS)
+    assert by_key(warehouse.members.read(), "member_id", "country") == {"1": "USA", "2": "USA"}
+    assert bag(result.findings.where("findings > 0")) == {("future_dob", 1): 1}
+
+    run_warehouse_batch(warehouse, member_feed(spark), redemption_feed(spark), POLICY, ["20220815"], RUN_TS)
+    assert bag(warehouse.staged_members.read(), "layout") == {"AUS": 2}
+    assert bag(warehouse.member_rejects.read(), "layout") == {"AUS": 1}
+    assert warehouse.redemptions.read().isEmpty()
+
+
+def test_merging_run_by_run_equals_ranking_all_history_even_after_a_correction(spark, warehouse):
+    stored = member_dim(spark, member("adopted", enrollment_date=date(2022, 1, 1)), member("idle"))
+    newer = dict(enrollment_date_raw="20210101", country="IND")
+    runs = [
+        [formal("adopted"), formal("corrected"), formal("late", **newer)],
+        [formal("corrected", day=3, **newer), formal("late", day=3), formal("new", day=3)],
+        [formal("new", day=3, tier_code="PLT")],
+    ]
+    warehouse.adopt_members(stored)
+    for rows in runs:
+        staged = member_load.stage_members(warehouse, {FORMAL: member_feed(spark, *rows)}, POLICY, RUN_TS)
+        member_load.merge_run(warehouse, staged, [rows[0]["batch_id"]], POLICY, RUN_TS)
+    by_run = bag(warehouse.members.read())
+    warehouse.adopt_members(stored)
+    member_load.merge_history(warehouse, POLICY, RUN_TS)
+    assert by_run == bag(warehouse.members.read())
+
+
 def test_the_daily_load_resumes_after_a_half_written_batch(spark, warehouse, failing):
     warehouse.adopt_members(member_dim(spark, member("1")))
     records = landed(spark, formal("2"), formal("x", tier_code=""), formal("3", day=4))

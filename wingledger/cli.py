@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingledger.models import cancellations
-from wingledger.operators import staging, transactions
-from wingledger.plans import country_targets, maintenance, member_load, redemption_load, training
+from wingledger.operators import audits, staging, transactions
+from wingledger.plans import country_targets, maintenance, member_load, pending, redemption_load, training
 from wingledger.plans.daily_load import run_daily_load
-from wingledger.plans.member_job import ALL, run_member_job
+from wingledger.plans.member_job import ALL, MemberJobResult, run_member_job, run_regional_day
+from wingledger.plans.publication import publish_countries
 from wingledger.plans.redemption_job import run_redemption_job
 from wingledger.plans.warehouse import Warehouse
 from wingledger.plans.warehouse_batch import run_warehouse_batch
@@ -62,7 +63,10 @@ def _parser() -> ArgumentParser:
     policy = ("--as-of-date", "--enforce")
     members = command("members", _members, "--input", "--country", *policy, "--multi-line")
     members.add_argument("--output", help="the folder to write to; without one the result is only shown")
-    command("redemptions", _redemptions, "--input", "--output", "--multi-line")
+    day = command("members-day", _members_day, "--input", "--output", *policy, "--multi-line")
+    day.add_argument("--batch", help="the batch of these files; by default the as-of day")
+    partners = command("redemptions", _redemptions, "--input", "--output", "--multi-line")
+    partners.add_argument("--batch", help="the batch of these files; by default a name for the input path")
     command("adopt", _adopt, "--data", "--warehouse")
     load = ("--data", "--warehouse", *policy, "--batch")
     command("warehouse", _warehouse, *load)
@@ -78,6 +82,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--as-sent", action="store_true", help="the files are CSV and JSON, not stamped Parquet")
     stream.add_argument("--every", help='keep running, and look for files at this interval, such as "1 minute"')
     stream.add_argument("--max-bytes", type=int, default=64 * 2**30, help="the most input for one micro-batch")
+    command("fold", _fold, "--warehouse", "--as-of-date")
+    replay = command("replay-quarantine", _replay_quarantine, "--warehouse", *policy)
+    replay.add_argument("--tier", nargs=2, action="append", default=[], metavar=("WRONG", "RIGHT"), help="a correction")
+    command("publish", _publish, "--warehouse")
     command("sync-countries", _sync_countries, "--warehouse")
     command("release-orphans", _release_orphans, "--data", "--warehouse", *policy)
     train = command("train", _train, "--warehouse", "--as-of-date")
@@ -95,7 +103,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     sql = command("sql", _sql, "--warehouse")
     sql.add_argument("statement", help='such as "SELECT count(*) FROM table_india"')
-    for asks in (query, sql):
+    for asks in (query, sql, command("reconcile", _reconcile, "--warehouse")):
         asks.add_argument("--output", help="a new folder for the result; without one it is only shown")
     return parser
 
@@ -111,14 +119,29 @@ def _batches(spark: SparkSession, args: Namespace, feed: str) -> DataFrame:
 
 def _members(spark: SparkSession, args: Namespace) -> None:
     """Load regional member CSV files and keep each member's latest valid record."""
-    result = run_member_job(spark, args.input, args.country, _policy(args), args.output, multi_line=args.multi_line)
-    result.current.show()
-    result.rejected.show()
+    _show(run_member_job(spark, args.input, args.country, _policy(args), args.output, multi_line=args.multi_line))
+
+
+def _members_day(spark: SparkSession, args: Namespace) -> None:
+    """Fold one day's regional CSV files into the stored country targets."""
+    policy = _policy(args)
+    batch_id = args.batch or policy.batch_id
+    _show(run_regional_day(spark, args.input, batch_id, policy, args.output, multi_line=args.multi_line))
+    Warehouse(spark, args.output).regional_runs.read(batch_id=[batch_id]).show()
+
+
+def _show(result: MemberJobResult) -> None:
+    for rows in (result.current, result.rejected, result.unreadable):
+        rows.show()
+    if result.location:
+        print(result.location)
 
 
 def _redemptions(spark: SparkSession, args: Namespace) -> None:
     """Flatten JSON redemption files and write the transactions by feed date."""
-    run_redemption_job(spark, args.input, args.output, args.multi_line).show()
+    result = run_redemption_job(spark, args.input, args.output, args.multi_line, args.batch)
+    result.transactions.show()
+    print(result.location)
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +198,31 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     STREAMS[args.name](Warehouse(spark, args.warehouse), inbox, _policy(args), args.every).awaitTermination()
 
 
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes that stopped streams have left pending into the regional targets and the transaction table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    pending.fold_members(warehouse, Policy(args.as_of_date))
+    pending.fold_transactions(warehouse)
+
+
+def _replay_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Correct the tiers of quarantined central records, and merge those that now pass."""
+    replayed = member_load.replay_quarantine(Warehouse(spark, args.warehouse), dict(args.tier), _policy(args))
+    replayed.groupBy("outcome").count().show()
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish each country's members and transactions in a new folder of plain Parquet, and name it."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(publish_countries(warehouse, transactions.latest_reports(warehouse.redemptions.read())).location)
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """List the members on whom the regional targets and the dimension disagree."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver(audits.source_differences(pending.current_members(warehouse), warehouse.members.read()), args.output)
+
+
 def _sync_countries(spark: SparkSession, args: Namespace) -> None:
     """Bring the physical country tables in line with the dimension."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -185,10 +233,10 @@ def _sync_countries(spark: SparkSession, args: Namespace) -> None:
 def _release_orphans(spark: SparkSession, args: Namespace) -> None:
     """Release the orphans of the adopted redemption_fact whose member has been staged since."""
     warehouse = Warehouse(spark, args.warehouse)
-    if not warehouse.orphans.folders():
+    if warehouse.orphans.newest_run() is None:
         stored = (read_table(spark, args.data, name) for name in ("redemption_fact", "member_dim"))
         redemption_load.park_orphans(warehouse, *stored)
-    redemption_load.release_orphans(warehouse, staging.valid_members(warehouse.staged_members.read(), _policy(args)))
+    redemption_load.release_orphans(warehouse, staging.valid_members(warehouse.central_history(), _policy(args)))
     warehouse.orphans.read().groupBy("outcome").count().show()
 
 
@@ -230,10 +278,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List a table's folders that were replaced or never published; they may be cleared while no job runs."""
-    table = Table.open(spark, args.table)
-    for folder in table.unused_folders():
-        print(f"{table.path}/{folder}")
+    """List a table's folders that later runs have replaced; they may be cleared while no job runs."""
+    for row in maintenance.unused_folders(Table.open(spark, args.table)).orderBy("folder").toLocalIterator():
+        print(row.folder)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

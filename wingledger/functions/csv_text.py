@@ -4,11 +4,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
+_SPANNING_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+'
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """Text without the mark that some editors put at the start of a file."""
+    return F.regexp_replace(text, r"\A\ufeff", "")
 
 
 def lines(file_text: Column) -> Column:
     """A file's lines, without a leading byte-order mark or line ends."""
-    return F.split(F.regexp_replace(file_text, r"\A\uFEFF", ""), r"\r?\n")
+    return F.split(without_byte_order_mark(file_text), r"\r?\n")
+
+
+def records(file_text: Column) -> Column:
+    """As ``lines``, but a properly quoted field may hold line breaks. A stray quote costs only its own line."""
+    record = rf"\G((?:{_SPANNING_FIELD})(?:,(?:{_SPANNING_FIELD}))*+|[^\r\n]*+)(?:[\r\n]++|\z)"
+    return F.regexp_extract_all(without_byte_order_mark(file_text), F.lit(record), 1)
+
+
+def header_refusal(names: Column, wanted: Column) -> Column:
+    """Why a file whose header has these ``names`` cannot supply the ``wanted`` columns; null if it can."""
+    known_names = F.filter(names, lambda name: F.array_contains(wanted, name))
+    return (
+        F.when(names.isNull(), "broken_header")
+        .when(F.size(F.array_except(wanted, names)) > 0, "missing_column")
+        .when(F.size(known_names) > F.size(wanted), "repeated_column")
+    )
+
+
+def line_refusal(values: Column, width: Column) -> Column:
+    """Why a line with these ``fields`` does not fit a header of ``width`` names; null if it does."""
+    return F.when(values.isNull(), "broken_quotes").when(F.size(values) != width, "wrong_field_count")
 
 
 def fields(line: Column) -> Column:

@@ -1,11 +1,12 @@
 """Data-quality audits. Each returns its findings and changes nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wingledger.functions.text import is_blank, is_country_code
+from wingledger.functions.dates import YEAR_FIRST
+from wingledger.functions.text import broken_rules, is_blank, is_country_code, is_one_of, whole_number
 from wingledger.operators.dimension import member_order
 from wingledger.operators.frames import union
 from wingledger.operators.ranking import rank_struct
@@ -13,7 +14,7 @@ from wingledger.operators.staging import dates_sent, member_rules, member_warnin
 from wingledger.operators.transactions import orphans
 from wingledger.policy import Policy
 from wingledger.schemas import MANDATORY
-from wingledger.sources.layouts import Layout
+from wingledger.sources.layouts import REGIONAL, Layout
 
 
 def missing_mandatory(staged: DataFrame) -> DataFrame:
@@ -46,14 +47,20 @@ def unknown_statuses(fact: DataFrame, policy: Policy) -> DataFrame:
     return fact.select("status").where(~F.col("status").isin(*policy.statuses)).distinct()
 
 
-def warehouse_audits(staged: DataFrame, members: DataFrame, fact: DataFrame, policy: Policy) -> dict[str, DataFrame]:
-    """The nine audits that follow every warehouse load, by name. Each row is one finding."""
+def warehouse_audits(
+    staged: DataFrame, members: DataFrame, fact: DataFrame, policy: Policy, invalid: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The nine audits that follow every warehouse load, by name. Each row is one finding.
+
+    Four of them can only find rows that break a rule. Given these as ``invalid``, they do not read ``staged``.
+    """
+    invalid = staged if invalid is None else invalid
     return {
-        "missing_mandatory": missing_mandatory(staged),
+        "missing_mandatory": missing_mandatory(invalid),
         "duplicate_members": repeated(staged, "member_id"),
-        "invalid_tier": invalid_tiers(staged, policy),
-        "flight_before_enrollment": breaking(staged, "flight_before_enrollment", policy),
-        "future_dob": breaking(staged, "future_dob", policy),
+        "invalid_tier": invalid_tiers(invalid, policy),
+        "flight_before_enrollment": breaking(invalid, "flight_before_enrollment", policy),
+        "future_dob": breaking(invalid, "future_dob", policy),
         "duplicate_txns": repeated(fact, "txn_id"),
         "negative_miles": negative_miles(fact),
         "orphan_redemptions": orphans(fact, members),
@@ -97,6 +104,67 @@ def malformed_dates(feeds: Mapping[Layout, DataFrame]) -> DataFrame:
     return union(findings(layout, raw) for layout, raw in feeds.items()).where(F.col("raw_value").isNotNull())
 
 
+def untypable_values(judged: DataFrame) -> DataFrame:
+    """One row per date or miles value that was sent but cannot be typed, and so would look like an absent one.
+
+    ``judged`` are usable JSON envelopes, whose other columns pass through. A feed date has no ``element_no``.
+    """
+
+    def finding(name: str, sent: Column, typed: Callable[[Column], Column], element_no: Column) -> Column:
+        raw_value = F.when(~is_blank(sent) & typed(sent).isNull(), sent)
+        place = element_no.cast("long").alias("element_no"), F.lit(name).alias("field_name")
+        return F.struct(*place, raw_value.alias("raw_value"))
+
+    element, index = F.col("_element"), F.col("_index")
+    checked = F.array(
+        finding("feed_date", F.when(index.isNull() | (index == 0), F.col("feed_date")), YEAR_FIRST.read, F.lit(None)),
+        finding("txn_date", element["txn_date"], YEAR_FIRST.read, index + 1),
+        finding("miles_redeemed", element["miles_redeemed"], whole_number, index + 1),
+    )
+    elements = judged.select("*", F.posexplode_outer("redemptions").alias("_index", "_element"))
+    passed = judged.drop("member_id", "feed_date", "redemptions").columns
+    return elements.select(*passed, F.inline(checked)).where(F.col("raw_value").isNotNull())
+
+
+def source_differences(regional: DataFrame, central: DataFrame, layouts: Sequence[Layout] = REGIONAL) -> DataFrame:
+    """The members whom the regional targets or the central dimension lack, or whom they describe differently.
+
+    A central member is missed only if their country has an office, and a field that an office's layout lacks is not
+    compared. For a member who ``differs``, ``newer_side`` has the later enrollment and then the later flight.
+    """
+    fields = ("member_name", "tier_code", "dob", "enrollment_date", "flight_date", "country")
+    office, centre = F.col("regional"), F.col("central")
+
+    def differs(field: str) -> Column:
+        lacking = [layout.country for layout in layouts if field != "country" and not layout.source_of(field)]
+        return ~office[field].eqNullSafe(centre[field]) & ~is_one_of(office["country"], lacking)
+
+    def recency(side: Column) -> Column:
+        return F.struct(side["enrollment_date"].alias("enrolled"), side["flight_date"].alias("flown"))
+
+    def side(members: DataFrame, name: str) -> DataFrame:
+        return members.select("member_id", F.struct(*fields).alias(name))
+
+    in_both = office.isNotNull() & centre.isNotNull()
+    differing = F.when(in_both, broken_rules({field: differs(field) for field in fields}))
+    newer = F.when(recency(office) > recency(centre), "regional").when(recency(office) < recency(centre), "central")
+    finding = (
+        F.when(centre.isNull(), "regional_only")
+        .when(office.isNull() & centre["country"].isin([layout.country for layout in layouts]), "central_only")
+        .when(F.isnotnull("differing_fields"), "differs")
+    )
+    both = side(regional, "regional").join(side(central, "central"), "member_id", "full")
+    compared = both.withColumn("differing_fields", differing)
+    return compared.select(
+        "member_id",
+        finding.alias("finding"),
+        "differing_fields",
+        F.when(F.isnotnull("differing_fields"), newer.otherwise("tie")).alias("newer_side"),
+        office["country"].alias("regional_country"),
+        centre["country"].alias("central_country"),
+    ).where(F.col("finding").isNotNull())
+
+
 def id_collisions(valid: DataFrame) -> DataFrame:
     """The IDs seen in several countries under several names: perhaps different people, not a move."""
     spellings = valid.groupBy("member_id", F.lower("member_name").alias("name"), "dob", "country").agg(

@@ -27,11 +27,7 @@ def judge_lines(files: DataFrame, layouts: Sequence[Layout] = REGIONAL) -> DataF
     parts = _read_headers(files, layouts).select("*", texts).where(~accepted | is_data)
 
     fields = F.col("_fields")
-    reason = (
-        F.when(~accepted, F.col("_refusal"))
-        .when(fields.isNull(), "broken_quotes")
-        .when(F.size(fields) != F.col("_width"), "wrong_field_count")
-    )
+    reason = F.coalesce("_refusal", csv_text.line_refusal(fields, F.col("_width")))
     return with_computed(parts, "_fields", F.when(accepted, csv_text.fields(F.col("_text")))).select(
         "file_id",
         F.when(accepted, F.col("_index") + 1).cast("long").alias("part_no"),
@@ -55,13 +51,10 @@ def _read_headers(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def _file_refusal(lines: Column, header: Column, wanted: Column) -> Column:
-    known_names = F.filter(header, lambda name: F.array_contains(wanted, name))
     return (
         F.when(wanted.isNull(), "unknown_layout")
         .when(lines.isNull() | (lines == F.lit([""])), "empty_file")
-        .when(header.isNull(), "broken_header")
-        .when(F.size(F.array_except(wanted, header)) > 0, "missing_column")
-        .when(F.size(known_names) > F.size(wanted), "repeated_column")
+        .otherwise(csv_text.header_refusal(header, wanted))
     )
 
 

@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from wingledger.functions.text import is_country_code
 from wingledger.operators.frames import union
 from wingledger.operators.ranking import best_per_key
-from wingledger.operators.skew import fits_broadcast
 from wingledger.operators.staging import is_valid, with_age_and_staleness
 from wingledger.policy import Policy
 from wingledger.schemas import COUNTRY_TARGETS, DERIVED, MEMBERS, PROFILE
@@ -18,6 +18,7 @@ UNROUTED = "UNROUTED"
 
 # The views that country teams query, and the country that each shows.
 COUNTRY_VIEWS = {"table_india": "IND", "table_usa": "USA", "table_aus": "AUS"}
+_NAMING_VIEWS = Lock()
 
 RANK_COLUMNS = ("enrollment_date", "flight_date", "ingestion_ts", "record_id", "country")
 _ATTRIBUTES = [name for name in (*PROFILE, "individual_or_corporate") if name != "member_id"]
@@ -57,31 +58,28 @@ def adopt(stored: DataFrame) -> DataFrame:
     return with_target_code(stored.withColumns({**absent, "ingestion_ts": F.col("updated_ts")})).select(MEMBERS.names)
 
 
-def merge(stored: DataFrame | None, valid: DataFrame, run_ts: Column, overwrite: bool = False) -> DataFrame:
-    """Fold valid staged rows into the dimension, in one shuffle. Nobody is deleted.
+def merge(stored: DataFrame | None, valid: DataFrame, run_ts: Column, overwrite: Column | bool = False) -> DataFrame:
+    """Fold valid staged rows into the dimension. Nobody is deleted.
 
     A stored row competes on its own dates and arrival, so batches can be applied in any order, or twice.
-    With ``overwrite`` any staged row beats the stored one, which is right only when ``valid`` is the whole
-    history. ``first_batch_id`` is the earliest batch that knew the member, and null for opening members.
+    A stored row for which ``overwrite`` holds loses to any staged row. ``first_batch_id`` is the earliest batch
+    that knew the member, and null for opening members.
 
-    When a small batch meets a large dimension, the members it does not name bypass the shuffle.
+    Only the members that ``valid`` names are ranked, and each ends with one row. All other rows stay as they
+    are, even two of one ID, and for a small batch they are not shuffled.
     """
-    incoming = valid.select(*_RECORD).withColumns(
-        {"updated_ts": run_ts, "first_batch_id": F.col("batch_id"), "stored": F.lit(False)}
-    )
+    news = run_ts.alias("updated_ts"), F.col("batch_id").alias("first_batch_id"), F.lit(False).alias("stored")
+    incoming = valid.select(*_RECORD, *news)
     if stored is None:
         return _winners(incoming, overwrite)
-    named, bystanders = valid.select("member_id").distinct(), []
-    if not fits_broadcast(stored) and fits_broadcast(named):
-        bystanders = [stored.join(named, "member_id", "left_anti")]
-        stored = stored.join(named, "member_id", "left_semi")
-    contested = stored.drop("target_code").withColumn("stored", F.lit(True))
-    return union([_winners(union([incoming, contested]), overwrite), *bystanders])
+    named = valid.select("member_id").distinct()
+    contested = stored.join(named, "member_id", "left_semi").drop("target_code").withColumn("stored", F.lit(True))
+    return union([_winners(union([incoming, contested]), overwrite), stored.join(named, "member_id", "left_anti")])
 
 
-def _winners(candidates: DataFrame, overwrite: bool) -> DataFrame:
+def _winners(candidates: DataFrame, overwrite: Column | bool) -> DataFrame:
     ties = [name for name in (*_ATTRIBUTES, "batch_id", "stored") if name not in RANK_COLUMNS[:-1]]
-    order = [*([~F.col("stored")] if overwrite else []), *member_order(), *ties]
+    order = [~(F.col("stored") & overwrite), *member_order(), *ties]
     # Inside a struct, null is the least value instead of being skipped.
     earliest = F.min(F.struct("first_batch_id"))["first_batch_id"]
     merged = best_per_key(candidates, ["member_id"], order, first_batch_id=earliest)
@@ -105,11 +103,13 @@ def outdated(members: DataFrame, policy: Policy) -> DataFrame:
     return refreshed.select("member_id", "old_age", "age", "old_stale_member", "stale_member")
 
 
-def create_country_views(members: DataFrame, views: Mapping[str, str] = COUNTRY_VIEWS) -> None:
-    """Register one session view per country. On a routed dimension each reads only its own folder."""
+def create_country_views(members: DataFrame, views: Mapping[str, str] = COUNTRY_VIEWS) -> dict[str, DataFrame]:
+    """Register and return one session view per country. On a routed dimension each reads only its own folder."""
     column = "target_code" if "target_code" in members.columns else "country"
-    for name, code in views.items():
-        members.where(F.col(column) == code).createOrReplaceTempView(name)
+    with _NAMING_VIEWS:
+        for name, code in views.items():
+            members.where(F.col(column) == code).createOrReplaceTempView(name)
+        return {name: members.sparkSession.table(name) for name in views}
 
 
 def target_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Operating figures of the loads: what came in, what became of it, and how it is distributed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,15 +42,18 @@ def member_batches(staged: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def redemption_batches(feed: DataFrame, members: DataFrame) -> DataFrame:
-    """Each redemption batch's counts of envelopes, loaded and dropped elements, duplicates and orphans."""
+def redemption_batches(feed: DataFrame, members: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Each redemption batch's counts of envelopes, loaded and dropped elements, duplicates and orphans.
+
+    Given the feed's fact rows as ``loaded``, it is not flattened again.
+    """
     elements = F.coalesce(F.array_size("redemptions"), F.lit(0))
     arrived = feed.groupBy("batch_id").agg(
         F.count("*").alias("envelopes"),
         F.count_if(elements == 0).alias("empty_envelopes"),
         F.sum(elements).alias("input_txns"),
     )
-    loaded = envelopes.fact_rows(feed)
+    loaded = envelopes.fact_rows(feed) if loaded is None else loaded
     per_id = loaded.groupBy("batch_id", "txn_id").count()
     duplicates = per_id.groupBy("batch_id").agg(F.count_if(F.col("count") > 1).alias("duplicate_txn_ids"))
     counts = sum_by([arrived, duplicates, fact_totals(loaded, members)], "batch_id")
@@ -103,6 +106,33 @@ def ledger_entries(batches: DataFrame, staged: DataFrame, members: DataFrame, re
     return daily.withColumn("dimension_rows", so_far).where(F.col("asked") > 0).drop("asked")
 
 
+def target_movements(
+    before: DataFrame, after: DataFrame, staged: DataFrame, batch_id: str, countries: Sequence[str]
+) -> DataFrame:
+    """For each of ``countries``, a batch's rows and what folding them in did to the country's target."""
+    country, homes = F.col("country"), F.col("homes")
+    old = before.groupBy("member_id").agg(F.collect_list("country").alias("homes"))
+    new = after.groupBy("member_id").agg(F.collect_list(F.struct("country", "batch_id")).alias("rows"))
+    members = new.join(old, "member_id", "left")
+    old_and_new = F.array_union(F.coalesce(homes, F.array()), "rows.country")
+    places = members.select("homes", "rows", F.explode(old_and_new).alias("country"))
+    was_here, is_here = F.array_contains(homes, country), F.array_contains("rows.country", country)
+    renewed = F.exists("rows", lambda row: (row["country"] == country) & row["batch_id"].eqNullSafe(batch_id))
+    moves = places.groupBy("country").agg(
+        F.count_if(is_here).alias("members"),
+        F.count_if(homes.isNull()).alias("inserted"),
+        F.count_if(~was_here).alias("moved_in"),
+        F.count_if(was_here & renewed).alias("updated"),
+        F.count_if(was_here & is_here & ~renewed).alias("kept"),
+        F.count_if(~is_here).alias("moved_out"),
+    )
+    rows = staged.groupBy("country").agg(
+        F.count("*").alias("input_rows"), F.count("rejection_reason").alias("rejected_rows")
+    )
+    every_country = before.sparkSession.tvf.explode(F.lit(list(countries))).toDF("country")
+    return sum_by([every_country, rows, moves], "country").select(F.lit(batch_id).alias("batch_id"), "*")
+
+
 def reconcile_files(staged: DataFrame, policy: Policy) -> DataFrame:
     """How many of each file's rows were rejected, were superseded, and became current."""
     file = ["country", "batch_id", "source_file"]

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from wingledger.functions.dates import age_on, days_before
 from wingledger.functions.json_text import as_json
 from wingledger.functions.text import broken_rules, is_blank, is_one_of, tidy, whole_number
-from wingledger.operators.frames import union, where_computed
+from wingledger.operators.frames import union, where_computed, with_computed
 from wingledger.operators.skew import spread_join
 from wingledger.policy import Policy
-from wingledger.schemas import DATE, PROFILE, STAGED_MEMBERS, TEXT
+from wingledger.schemas import DATE, PROFILE, STAGED_MEMBERS, STAMPS, TEXT, struct
 from wingledger.sources.layouts import Layout
 from wingledger.sources.scratch import materialize
 
@@ -155,10 +155,25 @@ def valid_members(staged: DataFrame, policy: Policy) -> DataFrame:
 
 def rejected_members(staged: DataFrame, rejected_ts: Column) -> DataFrame:
     """The rows that were invalid when they were staged, with their reasons and source fields."""
-    columns = ("record_id", "member_id", "layout", "source_file", "batch_id", "rejection_reason", "raw_payload")
+    columns = ("record_id", "member_id", "layout", *STAMPS, "rejection_reason", "raw_payload")
     return staged.where(F.isnotnull("rejection_reason")).select(*columns, rejected_ts.alias("rejected_ts"))
 
 
+def restage(rejects: DataFrame, layout: Layout, policy: Policy) -> DataFrame:
+    """A layout's quarantined records as staged rows again, from their saved payloads."""
+    fields = F.from_json("raw_payload", struct(**dict.fromkeys(layout.columns, TEXT)))
+    own = with_computed(rejects.where(F.col("layout") == layout.name), "_fields", fields)
+    return stage(own.select("record_id", "_fields.*", *STAMPS), layout, policy)
+
+
+def correct_tiers(staged: DataFrame, corrections: Mapping[str, str], policy: Policy) -> DataFrame:
+    """Replace wrong tier codes by right ones, and check every row again. One that still fails keeps its payload."""
+    tier = F.col("tier_code")
+    corrected = F.coalesce(*(F.when(tier == wrong, right) for wrong, right in corrections.items()), tier)
+    checked = assess(staged.withColumn("tier_code", corrected), policy)
+    return checked.withColumn("raw_payload", F.when(F.isnotnull("rejection_reason"), F.col("raw_payload")))
+
+
 def split_deliveries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A feed's rows in two parts: each file's first delivery, and the deliveries that correct one."""
     delivery = ["batch_id", "source_file", "ingestion_ts"]

@@ -24,15 +24,17 @@ def latest_reports(reports: DataFrame, **aggregates: Column) -> DataFrame:
     return latest.select(*REPORT, *aggregates)
 
 
-def merge_reports(stored: DataFrame, reports: DataFrame, run_ts: Column) -> DataFrame:
+def merge_reports(stored: DataFrame, reports: DataFrame, run_ts: Column, traced: bool = False) -> DataFrame:
     """Fold reports into rows of the transaction table, in one shuffle. The stored row wins a full tie.
 
     ``first_feed_date`` is the earliest of all the ID's reports so far. ``created_ts`` and ``updated_ts``
-    are the times of the runs that first stored the ID and that last replaced its report.
+    are the times of the runs that first stored the ID and that last replaced its report. ``traced`` reports keep
+    their ``batch_id``, and of two that differ in nothing else the later batch's wins.
     """
-    incoming = reports.select(*REPORT, F.col("feed_date").alias("first_feed_date"))
+    incoming = reports.select(*REPORT, *(["batch_id"] if traced else []), F.col("feed_date").alias("first_feed_date"))
     # Only stored rows have an ``updated_ts``, and nulls lose.
-    order, earliest = [*REPORT_ORDER, "updated_ts"], {name: F.min(name) for name in ("first_feed_date", "created_ts")}
+    order = [*REPORT_ORDER, "batch_id", "updated_ts"]
+    earliest = {name: F.min(name) for name in ("first_feed_date", "created_ts")}
     merged = best_per_key(union([stored, incoming]), ["txn_id"], order, **earliest)
     stamped = merged.withColumns({name: F.coalesce(name, run_ts) for name in ("created_ts", "updated_ts")})
     return stamped.select(TRANSACTIONS.names)

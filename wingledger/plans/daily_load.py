@@ -20,7 +20,7 @@ from wingledger.sources.scratch import cached
 
 def pending_batches(warehouse: Warehouse, *feeds: DataFrame) -> list[str]:
     """The batches of the feeds that the ledger does not have, oldest first."""
-    return sorted(set(batches_of(*feeds)) - set(warehouse.ledger.values("batch_id")))
+    return sorted(set(batches_of(*feeds)) - set(batches_of(warehouse.ledger.read())))
 
 
 def run_daily_load(
@@ -51,18 +51,17 @@ def run_daily_load(
         records = copies.distinct()
 
         def load_members() -> DataFrame:
-            staged = member_load.stage_members(warehouse, {PORTAL: usable(records)}, policy, run_ts)
+            staged = member_load.stage_members(warehouse, {PORTAL: usable(records)}, policy, run_ts, batches)
             member_load.merge_batches(warehouse, staged, policy, run_ts)
             return staged
 
         set_aside(warehouse, {LANDING_SOURCE: records, LINES_SOURCE: lines}, batches)
-        staged, _ = together(
+        staged, reports = together(
             warehouse.spark,
             load_members,
             lambda: load_redemptions(warehouse, usable(lines), LINES_SOURCE, run_ts, batches),
         )
 
     days = warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(batches)).alias("batch_id"))
-    reports = warehouse.redemptions.read(source=[LINES_SOURCE], batch_id=batches)
     warehouse.ledger.append(metrics.ledger_entries(days, staged, warehouse.members.read(), reports))
     return batches

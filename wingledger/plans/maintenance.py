@@ -11,15 +11,16 @@ from wingledger.operators.frames import union
 from wingledger.operators.skew import spread_join
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
+from wingledger.sources.layouts import CENTRAL
 from wingledger.sources.scratch import materialize
-from wingledger.sources.tables import Table
+from wingledger.sources.tables import Snapshot, Table
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
 
 def refresh_members(warehouse: Warehouse, members: DataFrame, policy: Policy) -> DataFrame:
     """Store ``members`` as the dimension with ages and staleness of the as-of day, and return who changed."""
-    warehouse.members.replace(staging.with_age_and_staleness(members, policy))
+    warehouse.store_members(staging.with_age_and_staleness(members, policy))
     return dimension.outdated(members, policy)
 
 
@@ -32,21 +33,24 @@ def withdraw_batch(
 ) -> DataFrame:
     """Take a bad batch out of staging and rank afresh only the members whose stored row depends on it.
 
-    If the dimension was adopted, pass the ``opening`` dimension, so that its members can fall back on it.
+    Only the central layouts' rows are taken out. If the batch has overwritten an adopted member, pass the
+    ``opening`` dimension to fall back on; without it nothing is done and ``ValueError`` is raised.
     Returns one row per member whose current record came from the batch: ``reverted`` to the record shown,
     or ``removed``. A run that fails half-way can be repeated.
     """
-    warehouse.staged_members.drop(batch_id=[batch_id])
-    warehouse.member_rejects.drop(batch_id=[batch_id])
-
     members = warehouse.members.read()
     won = F.col("batch_id").eqNullSafe(batch_id)
+    if opening is None and not members.where(won & F.isnull("first_batch_id")).isEmpty():
+        raise ValueError(f"batch {batch_id} has overwritten adopted members, so the opening dimension is needed")
+    for table in (warehouse.staged_members, warehouse.member_rejects):
+        table.drop(batch_id=[batch_id], layout=[layout.name for layout in CENTRAL])
+
     depends = won | F.col("first_batch_id").eqNullSafe(batch_id)
     affected = materialize(members.where(depends).select("member_id"))
-    history = spread_join(warehouse.staged_members.read(), affected, ["member_id"], "left_semi")
+    history = spread_join(warehouse.central_history(), affected, ["member_id"], "left_semi")
     fallback = None if opening is None else dimension.adopt(opening.join(affected, "member_id", "left_semi"))
     repaired = materialize(dimension.merge(fallback, staging.valid_members(history, policy), run_time(run_ts)))
-    warehouse.members.replace(union([members.where(~depends), repaired]))
+    warehouse.store_members(union([members.where(~depends), repaired]))
 
     losers = members.where(won).select("member_id", F.col("record_id").alias("old_record_id"))
     repair = F.when(F.col("target_code").isNull(), "removed").otherwise("reverted")
@@ -55,12 +59,12 @@ def withdraw_batch(
 
 def partition_sizes(table: Table) -> DataFrame:
     """How many ``files`` each partition of a table has, and their ``bytes``."""
-    partitions = table.file_sizes().groupBy(*table.partition_by)
+    partitions = table.files().groupBy(*table.partition_by)
     return partitions.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions that have more files than their size calls for.
+    """Rewrite the partitions that have more files than their size calls for, and with them all of a snapshot.
 
     Source files are dealt whole to the new files, so a partition is rewritten by as many tasks as it gets
     files. The copy is published only once its rows are found equal to the source's. Returns each
@@ -71,24 +75,31 @@ def compact(table: Table, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     wanted = F.ceil(F.col("bytes") / file_bytes)
     # Inside a struct, a null partition value joins like any other.
     partition = F.struct(F.lit(0), *columns).alias("_partition")
-    plan = sizes.where(F.col("files") > wanted).select(partition, wanted.alias("_wanted"))
-    planned = plan.collect()
-    if not planned:
+    split, whole = F.col("files") > wanted, isinstance(table, Snapshot)
+    if sizes.where(split).isEmpty():
         return sizes
 
-    retired = table.folders_of([row["_partition"][1:] for row in planned])
-    source = table.read_folders(retired)
-    traced = source.select("*", partition, F.xxhash64("_metadata.file_path").alias("_file"))
-    # The plan has one short row per partition, fewer than the table has folders.
-    dealt = traced.join(F.broadcast(plan), "_partition")
+    plan = sizes.where(split | whole).select(partition, wanted.alias("_wanted"))
+    planned = plan.collect()
+    redone = [tuple(row["_partition"][1:]) for row in planned]
+    source = table.read().where(table.is_in(redone))
+    traced = source.select("*", partition, F.xxhash64(F.input_file_name()).alias("_file"))
+    dealt = spread_join(traced, plan, ["_partition"])
     new_file = [*columns, F.pmod("_file", F.col("_wanted"))]
-    added = table.write(dealt.repartition(sum(row["_wanted"] for row in planned), *new_file).select(source.columns))
-    if not same_rows(source, table.read_folders(added)):
+    draft = table.write(dealt.repartition(sum(row["_wanted"] for row in planned), *new_file).select(source.columns))
+    if not same_rows(source, table.read_run(draft)):
         raise RuntimeError(f"the compacted copy of {table.path} differs from its source and was not published")
-    table.publish(added, retired)
+    table.publish(draft, [()] if whole else redone)
     return sizes
 
 
+def unused_folders(table: Table) -> DataFrame:
+    """Each ``folder`` of data files that a later run has redone. Its owner may clear it while no job runs."""
+    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+    stored = table.spark.read.load(table.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return stored.select(folder).subtract(table.files().select(folder))
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames hold the same rows equally often, by count and checksum and without a shuffle."""
     # A hash skips nulls, so they are hashed apart; otherwise a value could move to an empty column unseen.

@@ -1,28 +1,47 @@
-"""The daily job of the regional offices: CSV files in, one folder of current members per country out."""
+"""The jobs of the regional offices: CSV files in, one folder of current members per country out."""
 
-from collections.abc import Mapping
-from datetime import datetime
+import re
+from collections.abc import Mapping, Sequence
+from datetime import datetime, time
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wingledger.functions.dates import run_time
-from wingledger.operators import dimension, staging
+from wingledger.operators import dimension, metrics, staging
+from wingledger.operators.frames import union
+from wingledger.plans import pending
 from wingledger.plans.member_load import stage_members
+from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
-from wingledger.sources.files import read_member_csv
 from wingledger.sources.filesystem import Folder
 from wingledger.sources.layouts import REGIONAL, Layout, layout_for
+from wingledger.sources.member_files import read_member_csv
 
 ALL = "ALL"
 
 
 class MemberJobResult(NamedTuple):
-    """The members that a run made current, and the rows that it rejected."""
+    """What a run made of its files.
+
+    These are the ``current`` members of its countries, the ``rejected`` records, and the files and lines that
+    were ``unreadable``. ``location`` is a plain Parquet folder with all countries' targets, if any were written.
+    """
 
     current: DataFrame
     rejected: DataFrame
+    unreadable: DataFrame
+    location: str | None
+
+
+class _Drop(NamedTuple):
+    feeds: dict[Layout, DataFrame]
+    unreadable: DataFrame
+    sources: list[str]
+    stamped: bool
 
 
 def run_member_job(
@@ -35,41 +54,118 @@ def run_member_job(
     multi_line: bool = False,
     layouts: tuple[Layout, ...] = REGIONAL,
 ) -> MemberJobResult:
-    """Read one country's files, or all countries', and keep each member's latest valid record.
+    """Read all files of one country, or of all countries, and keep each member's latest valid record.
 
-    ``inputs`` is a file or folder. For the country ``ALL`` it is a mapping from country code to path, or
-    a folder whose files or subfolders start with their code, as ``USA/`` and ``ind-1.csv`` do; only then
-    does a member who moved end up in a single country. Files without stamps belong to the as-of day's
-    batch and arrive at ``run_ts``.
+    ``inputs`` is a file or folder. For the country ``ALL`` it is a mapping from country code to path, or a folder
+    whose entries have their country as a word of their name, as ``USA/``, ``India.csv`` and ``late_aus.csv`` do;
+    any other entry is set aside as unreadable. Only with ``ALL`` does a member who moved end up in a single
+    country. Files without stamps belong to the as-of day's batch and arrive at ``run_ts``.
 
-    With an ``output`` folder the run writes its staged rows, its rejects and the targets of the countries
-    it read, replacing those of an earlier run and leaving other countries alone. Without one it writes
-    nothing and returns plans.
+    With an ``output`` folder the run writes its staged rows, its rejects and new targets, in which the countries
+    it read are rebuilt and the others are as before. Without one it returns plans. To add one day's files to the
+    targets instead, use ``run_regional_day``.
     """
-    feeds = {
-        layout: read_member_csv(spark, paths, layout, policy.batch_id, run_ts, multi_line)
-        for layout, paths in _paths(spark, inputs, country, layouts).items()
-    }
+    drop = _read(spark, inputs, country, layouts, policy.batch_id, run_ts, multi_line)
+    absent = [layout.country for layout in layouts if layout not in drop.feeds]
+    if country == ALL and isinstance(inputs, str) and absent:
+        raise FileNotFoundError(f"{inputs} holds no file or folder for {', '.join(absent)}")
     warehouse = Warehouse(spark, output) if output else None
-    staged = stage_members(warehouse, feeds, policy, run_ts) if warehouse else staging.stage_feeds(feeds, policy)
-    current = dimension.merge(None, staging.valid_members(staged, policy), run_time(run_ts))
     if warehouse:
-        countries = [layout.country for layout in feeds]
-        warehouse.regional_members.replace(current, country=countries)
-        current = warehouse.regional_members.read(country=countries)
-    return MemberJobResult(current, staging.rejected_members(staged, run_time(run_ts)))
+        staged = _stage(warehouse, drop, policy.batch_id, policy, run_ts)
+    else:
+        staged = staging.stage_feeds(drop.feeds, policy)
+    current, location = dimension.merge(None, staging.valid_members(staged, policy), run_time(run_ts)), None
+    if warehouse:
+        targets, rebuilt = warehouse.regional_members, F.col("country").isin([layout.country for layout in drop.feeds])
+        pending.fold_members(warehouse, policy)
+        targets.replace(union([targets.read().where(~rebuilt), current]))
+        current, location = targets.read().where(rebuilt), targets.location()
+    return MemberJobResult(current, staging.rejected_members(staged, run_time(run_ts)), drop.unreadable, location)
+
+
+def run_regional_day(
+    spark: SparkSession,
+    inputs: str | Mapping[str, str],
+    batch_id: str,
+    policy: Policy,
+    output: str,
+    run_ts: datetime | None = None,
+    multi_line: bool = False,
+    layouts: tuple[Layout, ...] = REGIONAL,
+) -> MemberJobResult:
+    """Fold one day's files into the stored targets, reading nothing else.
+
+    ``inputs`` is as for the country ``ALL``, but an office may have sent nothing. Members absent from the files
+    stay, an outdated record loses, and a member who moved leaves the old country. What the batch did to each
+    country is recorded in ``regional_runs`` when it is first loaded. ``run_ts`` defaults to the start of the as-of
+    day, so that repeating a run changes nothing.
+    """
+    run_ts = run_ts or datetime.combine(policy.as_of, time())
+    warehouse, drop = Warehouse(spark, output), _read(spark, inputs, ALL, layouts, batch_id, run_ts, multi_line)
+    if not drop.feeds:
+        raise FileNotFoundError(f"{inputs} holds no file or folder of any country")
+    staged, targets = _stage(warehouse, drop, batch_id, policy, run_ts), warehouse.regional_members
+    pending.fold_members(warehouse, policy)
+    before = targets.read()
+    merged = dimension.merge(before, staging.valid_members(staged, policy), run_time(run_ts))
+    draft = targets.write(staging.with_age_and_staleness(merged, policy))
+    # The counts come first: once the targets have changed, they could not be found again.
+    if warehouse.regional_runs.read(batch_id=[batch_id]).isEmpty():
+        countries = [layout.country for layout in layouts]
+        counts = metrics.target_movements(before, targets.read_run(draft), staged, batch_id, countries)
+        warehouse.regional_runs.append(counts)
+    targets.publish(draft, [()])
+    rejected = staging.rejected_members(staged, run_time(run_ts))
+    return MemberJobResult(targets.read(), rejected, drop.unreadable, targets.location())
+
+
+def _stage(warehouse: Warehouse, drop: _Drop, batch_id: str, policy: Policy, run_ts: datetime | None) -> DataFrame:
+    staged, _ = together(
+        warehouse.spark,
+        lambda: stage_members(warehouse, drop.feeds, policy, run_ts, batches=[] if drop.stamped else [batch_id]),
+        lambda: warehouse.unreadable.replace(drop.unreadable, batch_id=[batch_id], source=drop.sources),
+    )
+    return staged
+
+
+def _read(
+    spark: SparkSession,
+    inputs: str | Mapping[str, str],
+    country: str,
+    layouts: tuple[Layout, ...],
+    batch_id: str,
+    run_ts: datetime | None,
+    multi_line: bool,
+) -> _Drop:
+    paths = _paths(spark, inputs, country, layouts)
+    strays = spark.tvf.explode(F.lit(paths.pop(None, [])).cast("array<string>")).toDF("source_file")
+    refusal = {"source": ALL, "batch_id": batch_id, "rejection_reason": "unknown_layout"}
+    strays = strays.withColumns({name: F.lit(value) for name, value in refusal.items()})
+    readers = (partial(read_member_csv, spark, paths[layout], layout, batch_id, run_ts, multi_line) for layout in paths)
+    offices = dict(zip(paths, together(spark, *readers), strict=True))
+    return _Drop(
+        feeds={layout: files.records for layout, files in offices.items()},
+        unreadable=union([*(files.refused for files in offices.values()), strays]),
+        sources=[country, *(layout.name for layout in offices)],
+        stamped=any(files.stamped for files in offices.values()),
+    )
 
 
 def _paths(
     spark: SparkSession, inputs: str | Mapping[str, str], country: str, layouts: tuple[Layout, ...]
-) -> dict[Layout, list[str]]:
+) -> dict[Layout | None, list[str]]:
+    """The paths to read with each layout, and under None the entries that belong to no single one."""
     if country != ALL:
         return {layout_for(country, layouts): [inputs if isinstance(inputs, str) else inputs[country]]}
     if not isinstance(inputs, str):
         return {layout_for(code, layouts): [path] for code, path in inputs.items()}
-    names, paths = Folder(spark, inputs).glob("*"), {}
-    for layout in layouts:
-        paths[layout] = [f"{inputs.rstrip('/')}/{name}" for name in names if name.upper().startswith(layout.country)]
-        if not paths[layout]:
-            raise FileNotFoundError(f"{inputs} holds no file or folder whose name starts with {layout.country}")
+    paths = {}
+    for name in Folder(spark, inputs).glob("[!._]*"):
+        paths.setdefault(_layout_named(name, layouts), []).append(f"{inputs.rstrip('/')}/{name}")
     return paths
+
+
+def _layout_named(name: str, layouts: Sequence[Layout]) -> Layout | None:
+    words = set(re.findall(r"[^\W\d_]+", name.upper()))
+    named = [layout for layout in layouts if words & {layout.country, *layout.also_named}]
+    return named[0] if len(named) == 1 else None

@@ -14,8 +14,8 @@ from wingledger.operators.skew import spread_join
 from wingledger.plans.quarantine import BRANCH_SOURCE, LANDING_SOURCE, set_aside
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
-from wingledger.schemas import TEXT
-from wingledger.sources.layouts import PORTAL, REGIONAL, Layout
+from wingledger.schemas import PORTAL_MEMBERS, TEXT
+from wingledger.sources.layouts import FORMAL, PORTAL, REGIONAL, Layout
 from wingledger.sources.scratch import cached, materialize, materialized
 
 
@@ -25,7 +25,7 @@ def land_members(warehouse: Warehouse, feeds: Mapping[Layout, DataFrame]) -> Non
     A delivery is one arrival of one file, so a late file still joins a batch that was landed before.
     """
     table, records = warehouse.raw_members, landing.as_raw_records(feeds)
-    if not table.folders():
+    if table.newest_run() is None:
         table.append(records)
         return
     delivery = ["layout", "batch_id", "source_file", "ingestion_ts"]
@@ -35,20 +35,29 @@ def land_members(warehouse: Warehouse, feeds: Mapping[Layout, DataFrame]) -> Non
 
 
 def stage_members(
-    warehouse: Warehouse, feeds: Mapping[Layout, DataFrame], policy: Policy, run_ts: datetime | None = None
+    warehouse: Warehouse,
+    feeds: Mapping[Layout, DataFrame],
+    policy: Policy,
+    run_ts: datetime | None = None,
+    batches: Sequence[str] = (),
 ) -> DataFrame:
     """Stage whole batches and quarantine their invalid rows, replacing what earlier runs wrote for them.
 
-    Returns the staged rows as written, so that later steps need not parse the feed again.
+    The named ``batches`` are replaced even if the feeds have no rows of them. Returns the staged rows as written,
+    so that later steps need not parse the feed again.
     """
-    return _write_staged(warehouse, staging.stage_feeds(feeds, policy), run_ts)
+    emptied = [(batch, layout.name) for batch in batches for layout in feeds]
+    return _write_staged(warehouse, staging.stage_feeds(feeds, policy), run_ts, emptied)
 
 
-def _write_staged(warehouse: Warehouse, rows: DataFrame, run_ts: datetime | None) -> DataFrame:
-    folders = warehouse.staged_members.replace_present(rows)
-    staged, rejects = warehouse.staged_members.read_folders(folders), warehouse.member_rejects
-    rejected = staging.rejected_members(staged, run_time(run_ts))
-    rejects.publish(rejects.write(rejected), retired=rejects.folders_like(folders))
+def _write_staged(
+    warehouse: Warehouse, rows: DataFrame, run_ts: datetime | None, emptied: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    table, rejects = warehouse.staged_members, warehouse.member_rejects
+    draft = table.write(rows)
+    redone = sorted({*table.partitions_of(draft), *emptied})
+    staged = table.read_run(table.publish(draft, redone))
+    rejects.publish(rejects.write(staging.rejected_members(staged, run_time(run_ts))), redone)
     return staged
 
 
@@ -90,8 +99,8 @@ def stage_evolving(warehouse: Warehouse, landed: DataFrame, policy: Policy, admi
     ``refused_fields``. Batches staged earlier are not rewritten and read a new column as null.
     """
     table = warehouse.portal_members
-    table.add_columns(**dict.fromkeys(admit, TEXT))
-    admitted = table.added_columns()
+    table.widen(**dict.fromkeys(admit, TEXT))
+    admitted = [name for name in table.schema.names if name not in PORTAL_MEMBERS.names]
     records = landing.usable(landing.judge_records(landed, admit=admitted))
     table.replace_present(staging.stage(records, PORTAL, policy, keep=[*admitted, "refused_fields"]))
 
@@ -107,15 +116,63 @@ def stage_branch_files(
 
 
 def merge_history(warehouse: Warehouse, policy: Policy, run_ts: datetime | None = None) -> None:
-    """Overwrite each member who has a valid staged row, in any batch, with the best of them.
+    """Overwrite each member who has a valid central row, in any batch, with the best of them.
 
     Other members stay exactly as they are stored.
     """
-    valid = staging.valid_members(warehouse.staged_members.read(), policy)
-    warehouse.members.replace(dimension.merge(warehouse.members.read(), valid, run_time(run_ts), overwrite=True))
+    valid = staging.valid_members(warehouse.central_history(), policy)
+    warehouse.store_members(dimension.merge(warehouse.members.read(), valid, run_time(run_ts), overwrite=True))
+
+
+def merge_run(
+    warehouse: Warehouse, staged: DataFrame, batches: Sequence[str], policy: Policy, run_ts: datetime | None = None
+) -> None:
+    """What ``merge_history`` would do now that ``batches`` have been staged as ``staged``, without ranking it all.
+
+    A stored winner of another batch stands for all of its member's history. That is read only for members whose
+    winner came from an earlier load of these very batches, since the new load may have withdrawn it.
+    """
+    stored, in_run = warehouse.members.read(), F.col("batch_id").isin(*batches)
+    reloaded = stored.where(in_run).select("member_id")
+    if not reloaded.isEmpty():
+        older = warehouse.central_history().where(~in_run)
+        staged = union([staged, spread_join(older, materialize(reloaded), ["member_id"], "left_semi")])
+    unfounded = F.col("batch_id").isNull() | in_run
+    warehouse.store_members(dimension.merge(stored, staging.valid_members(staged, policy), run_time(run_ts), unfounded))
 
 
 def merge_batches(warehouse: Warehouse, staged: DataFrame, policy: Policy, run_ts: datetime | None = None) -> None:
     """Fold new staged rows into the dimension without reading older batches, and refresh every age."""
     merged = dimension.merge(warehouse.members.read(), staging.valid_members(staged, policy), run_time(run_ts))
-    warehouse.members.replace(staging.with_age_and_staleness(merged, policy))
+    warehouse.store_members(staging.with_age_and_staleness(merged, policy))
+
+
+def replay_quarantine(
+    warehouse: Warehouse,
+    tier_corrections: Mapping[str, str],
+    policy: Policy,
+    run_ts: datetime | None = None,
+    layout: Layout = FORMAL,
+) -> DataFrame:
+    """Correct a central layout's quarantined records from their payloads, and merge those that now pass.
+
+    Returns every record that was in quarantine, staged, with its ``outcome``: still ``rejected``, or released and
+    now ``current`` or ``superseded``. The quarantine changes last, so a run that fails can be repeated.
+    """
+    rejects, table = warehouse.member_rejects, warehouse.staged_members
+    records = staging.restage(rejects.read(), layout, policy)
+    judged = materialize(staging.correct_tiers(records, tier_corrections, policy))
+    released = judged.where(F.isnull("rejection_reason"))
+    if batches := batches_of(released):
+        scope = {"batch_id": batches, "layout": [layout.name]}
+        merge_batches(warehouse, released, policy, run_ts)
+        table.replace(staging.correct_tiers(table.read(**scope), tier_corrections, policy), **scope)
+        still_rejected = staging.rejected_members(judged, run_time(run_ts))
+        rejects.replace(still_rejected.where(F.col("batch_id").isin(batches)), **scope)
+
+    # Inside a struct, a record without a number joins like any other.
+    record = F.struct("member_id", "batch_id", *dimension.RANK_COLUMNS).alias("record")
+    winners = warehouse.members.read().select(record, F.lit("current").alias("outcome"))
+    outcome = F.when(F.isnotnull("rejection_reason"), "rejected").otherwise(F.coalesce("outcome", F.lit("superseded")))
+    marked = spread_join(judged.select("*", record), winners, ["record"], "left")
+    return marked.withColumn("outcome", outcome).drop("record")

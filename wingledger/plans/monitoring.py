@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingledger.operators import audits, sketches
-from wingledger.operators.frames import partition_values, total
+from wingledger.operators import audits, sketches, staging
+from wingledger.operators.frames import partition_values, total, union
 from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse
-from wingledger.sources.scratch import cached
+from wingledger.policy import Policy
+from wingledger.sources.layouts import CENTRAL
+from wingledger.sources.scratch import cached, materialized
 
 
 def record_audits(warehouse: Warehouse, findings: Mapping[str, DataFrame]) -> DataFrame:
@@ -19,13 +21,24 @@ def record_audits(warehouse: Warehouse, findings: Mapping[str, DataFrame]) -> Da
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
         table = warehouse.table_for(f"audits/{name}", rows)
-        table.replace(rows)
-        return table.read()
+        return table.read_run(table.replace(rows))
 
     kept = together(warehouse.spark, *(partial(keep, name, rows) for name, rows in findings.items()))
     return audits.count_findings(dict(zip(findings, kept, strict=True)))
 
 
+def audit_warehouse(warehouse: Warehouse, policy: Policy) -> DataFrame:
+    """Record the nine audits of the central staging rows, the dimension and the fact.
+
+    The rows that break a member rule are already kept by batch, in the quarantine. So of all staging history
+    only the column of IDs is read.
+    """
+    rejects = warehouse.member_rejects.read()
+    with materialized(union(staging.restage(rejects, layout, policy) for layout in CENTRAL)) as invalid:
+        tables = warehouse.central_history(), warehouse.members.read(), warehouse.redemptions.read()
+        return record_audits(warehouse, audits.warehouse_audits(*tables, policy, invalid))
+
+
 def record_metrics(
     warehouse: Warehouse, name: str, metrics: DataFrame, records: str, started: float | None = None
 ) -> DataFrame:
@@ -43,7 +56,7 @@ def record_metrics(
             {"duration_seconds": F.try_divide(F.col(records), F.lit(rate)), "records_per_second": F.lit(rate)}
         )
         table = warehouse.table_for(f"metrics/{name}", timed, "batch_id")
-        return table.read_folders(table.replace_present(timed))
+        return table.read_run(table.replace_present(timed))
 
 
 def record_member_sketches(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
@@ -53,7 +66,7 @@ def record_member_sketches(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """
     daily = sketches.daily_member_sketches(fact)
     table = warehouse.table_for("member_sketches", daily)
-    if table.folders():
+    if table.newest_run():
         other_dates = table.read().where(~F.col("feed_date").isin(partition_values(fact, "feed_date")))
         daily = daily.unionByName(other_dates)
     table.replace(daily)

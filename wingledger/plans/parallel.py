@@ -12,6 +12,6 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Waits for all of them, then returns their results or raises the first failure.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,6 +1,8 @@
 """The daily job for partners' files: JSON envelopes in, one folder of transactions per feed date out."""
 
+from hashlib import sha256
 from pathlib import PurePosixPath
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,27 +15,39 @@ from wingledger.sources.files import read_json_lines, read_whole_files
 from wingledger.sources.scratch import cached
 
 
+class RedemptionJobResult(NamedTuple):
+    """The ``transactions`` that a run wrote, and the plain Parquet folder that holds exactly those."""
+
+    transactions: DataFrame
+    location: str
+
+
 def run_redemption_job(
     spark: SparkSession, input_path: str, output: str, multi_line: bool = False, batch_id: str | None = None
-) -> DataFrame:
-    """Flatten the envelopes at ``input_path`` and write them by feed date. Returns the written rows.
+) -> RedemptionJobResult:
+    """Flatten the envelopes at ``input_path`` and write them by feed date.
 
     The input is one envelope per line or, with ``multi_line``, files that each hold an array of envelopes.
-    Prefer lines: such files can be split between tasks. No row is dropped for its values; text that is no
-    envelope is set aside under ``batch_id``, which defaults to the input's name.
+    Prefer lines: such files can be split between tasks. No row is dropped for its values, and text that is no
+    envelope is set aside.
 
-    The input must hold whole feed dates, because a run replaces the dates it finds and keeps the others.
+    The input must hold whole feed dates, because a run replaces the dates it finds and keeps the others. Undated
+    rows and refused text have no date to go by, so a run replaces only those of its own ``batch_id``. That
+    defaults to a name which stands for the whole input path.
     """
-    warehouse = Warehouse(spark, output)
-    batch_id = batch_id or PurePosixPath(input_path).name
+    warehouse, path = Warehouse(spark, output), PurePosixPath(input_path)
+    batch_id = batch_id or f"{path.name}-{sha256(bytes(path)).hexdigest()[:12]}"
     if multi_line:
         source, judged = FILES_SOURCE, envelopes.judge_files(read_whole_files(spark, input_path, batch_id))
     else:
         source, judged = LINES_SOURCE, envelopes.judge_lines(read_json_lines(spark, input_path, batch_id))
 
+    table = warehouse.flat_redemptions
     with cached(judged) as parsed:
         set_aside(warehouse, {source: parsed}, [batch_id])
         rows = envelopes.flatten(usable(parsed)).select(FLAT_REDEMPTIONS.names)
         # Whole files are many and small, and would give as many small files for each date.
-        folders = warehouse.flat_redemptions.replace_present(by_feed_date(rows) if multi_line else rows)
-    return warehouse.flat_redemptions.read_folders(folders)
+        draft = table.write(by_feed_date(rows) if multi_line else rows)
+    redone = {(day,) if day else ("", batch) for day, batch in table.partitions_of(draft)} | {("", batch_id)}
+    run = table.publish(draft, sorted(redone))
+    return RedemptionJobResult(table.read_run(run), f"{table.path}/{run}")

@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wingledger.functions.dates import run_time
-from wingledger.functions.text import broken_rules
+from wingledger.functions.text import broken_rules, is_one_of
 from wingledger.operators import envelopes, transactions
 from wingledger.operators.dimension import RANK_COLUMNS, latest_records
-from wingledger.operators.frames import batches_of, partition_values
+from wingledger.operators.frames import batches_of, partition_values, union
 from wingledger.operators.skew import spread_join
 from wingledger.plans.parallel import together
 from wingledger.plans.warehouse import Warehouse, by_feed_date
 from wingledger.policy import Policy
 from wingledger.schemas import REDEMPTIONS, REPORT
-from wingledger.sources.scratch import materialized
+from wingledger.sources.scratch import cached, materialized
 
 FEED_SOURCE = "redemption_feed"
 VALIDATED_SOURCE = "validated_feed"
@@ -25,8 +25,12 @@ WAITING, RELEASED = "waiting", "released"
 
 def fact_of(feed: DataFrame, source: str, run_ts: datetime | None = None) -> DataFrame:
     """Envelopes as rows of the warehouse fact. A row without an arrival time arrives at ``run_ts``."""
-    arrival = F.coalesce(*(["ingestion_ts"] if "ingestion_ts" in feed.columns else []), run_time(run_ts))
-    rows = envelopes.fact_rows(feed).withColumns({"source": F.lit(source), "ingestion_ts": arrival})
+    return _as_fact(envelopes.fact_rows(feed), source, run_ts)
+
+
+def _as_fact(rows: DataFrame, source: str, run_ts: datetime | None) -> DataFrame:
+    arrival = F.coalesce(*(["ingestion_ts"] if "ingestion_ts" in rows.columns else []), run_time(run_ts))
+    rows = rows.withColumns({"source": F.lit(source), "ingestion_ts": arrival})
     return rows.select([name for name in REDEMPTIONS.names if name in rows.columns])
 
 
@@ -36,20 +40,23 @@ def load_redemptions(
     source: str = FEED_SOURCE,
     run_ts: datetime | None = None,
     batches: Sequence[str] | None = None,
-) -> None:
+) -> DataFrame:
     """Append whole batches of envelopes to the fact, uncleaned, in place of any earlier load of them.
 
-    Only a transaction without a member, a feed date or an ID is left out, and goes to the reject table.
+    Only a transaction without a member, a feed date or an ID is left out, and goes to the reject table. The feed
+    is flattened once for both. Returns the appended rows as written.
     """
-    scope = {"source": [source], "batch_id": batches or batches_of(feed)}
+    table, scope = warehouse.redemptions, {"source": [source], "batch_id": batches or batches_of(feed)}
     required = {"member_id_missing": "member_id", "txn_id_missing": "txn_id", "bad_feed_date": "feed_date"}
     reason = broken_rules({rule: F.col(column).isNull() for rule, column in required.items()})
-    keyless = envelopes.transactions(feed).withColumn("rejection_reason", reason).dropna(subset=["rejection_reason"])
-    together(
-        warehouse.spark,
-        lambda: warehouse.redemptions.replace(fact_of(feed, source, run_ts), **scope),
-        lambda: warehouse.redemption_rejects.replace(_as_rejects(keyless, source, run_time(run_ts)), **scope),
-    )
+    with cached(_as_fact(envelopes.transactions(feed), source, run_ts)) as rows:
+        keyless = rows.where(reason.isNotNull()).withColumn("rejection_reason", reason)
+        run, _ = together(
+            warehouse.spark,
+            lambda: table.replace(by_feed_date(rows.where(reason.isNull())), **scope),
+            lambda: warehouse.redemption_rejects.replace(_as_rejects(keyless, source, run_time(run_ts)), **scope),
+        )
+    return table.read_run(run)
 
 
 def load_validated(
@@ -57,22 +64,28 @@ def load_validated(
 ) -> None:
     """Merge the clean transactions of whole batches into the transaction table, and quarantine the rest.
 
-    Every rule is checked before reports compete, so a faulty later report never displaces a sound one.
+    Every rule is checked before reports compete, so a faulty later report never displaces a sound one. Reports
+    also compete with those stored from other batches, and whichever loses is quarantined under its own batch. So
+    loading batch by batch gives what one load of them all gives.
     """
+    batches = batches_of(feed)
     with materialized(_validated(feed, members, policy)) as validated:
-        together(
-            warehouse.spark,
-            lambda: upsert_transactions(warehouse, transactions.clean_reports(validated), run_ts),
-            lambda: _write_rejects(warehouse, feed, validated, run_ts),
-        )
+        clean = transactions.clean_reports(validated)
+        stored = warehouse.transactions.read().where(~is_one_of("batch_id", batches))
+        rivals = stored.join(clean.select("txn_id").distinct(), "txn_id", "left_semi")
+        numbered = rivals.select(*REPORT, "batch_id", (-1 - F.monotonically_increasing_id()).alias("report_no"))
+        # The rejects come first: once a stored report has been displaced, it could not be found again.
+        with materialized(numbered) as fixed:
+            _write_rejects(warehouse, union([validated, fixed]), batches, run_ts)
+        upsert_transactions(warehouse, clean, run_ts, traced=True)
 
 
 def quarantine_feed(
     warehouse: Warehouse, feed: DataFrame, members: DataFrame, policy: Policy, run_ts: datetime | None = None
 ) -> None:
-    """Record what ``load_validated`` would reject, and load nothing."""
+    """Record what ``load_validated`` would reject from an empty table, and load nothing."""
     with materialized(_validated(feed, members, policy)) as validated:
-        _write_rejects(warehouse, feed, validated, run_ts)
+        _write_rejects(warehouse, validated, batches_of(feed), run_ts)
 
 
 def _validated(feed: DataFrame, members: DataFrame, policy: Policy) -> DataFrame:
@@ -80,27 +93,33 @@ def _validated(feed: DataFrame, members: DataFrame, policy: Policy) -> DataFrame
     return transactions.validate(reports, members, policy).withColumn("report_no", F.monotonically_increasing_id())
 
 
-def _write_rejects(warehouse: Warehouse, feed: DataFrame, validated: DataFrame, run_ts: datetime | None) -> None:
-    rejects = _as_rejects(transactions.rejected_reports(validated), VALIDATED_SOURCE, run_time(run_ts))
-    warehouse.redemption_rejects.replace(rejects, source=[VALIDATED_SOURCE], batch_id=batches_of(feed))
+def _write_rejects(warehouse: Warehouse, reports: DataFrame, batches: Sequence[str], run_ts: datetime | None) -> None:
+    """Replace the rejects of ``batches``. A displaced report of another batch is filed as judged in their last."""
+    table, losers = warehouse.redemption_rejects, transactions.rejected_reports(reports).dropna(subset="batch_id")
+    judged_in = F.when(is_one_of("batch_id", batches), F.col("batch_id")).otherwise(max(batches, default=None))
+    draft = table.write(_as_rejects(losers, VALIDATED_SOURCE, run_time(run_ts)).withColumn("judged_in", judged_in))
+    table.publish(draft, [*((batch, VALIDATED_SOURCE) for batch in batches), *table.partitions_of(draft)])
 
 
 def _as_rejects(rows: DataFrame, source: str, rejected_ts: Column) -> DataFrame:
-    kept = rows.select("member_id", "txn_id", "batch_id", "rejection_reason")
+    kept = rows.select("member_id", "txn_id", "batch_id", F.col("batch_id").alias("judged_in"), "rejection_reason")
     return kept.withColumns({"source": F.lit(source), "rejected_ts": rejected_ts})
 
 
-def upsert_transactions(warehouse: Warehouse, reports: DataFrame, run_ts: datetime | None = None) -> None:
+def upsert_transactions(
+    warehouse: Warehouse, reports: DataFrame, run_ts: datetime | None = None, traced: bool = False
+) -> None:
     """Merge reports into the transaction table by ID. The best report wins, in whatever order they come.
 
     A first pass over the IDs alone finds the feed dates that hold one of the reported transactions. Only
-    those dates are read in full and rewritten.
+    those dates are read in full and rewritten. ``traced`` reports keep their ``batch_id``.
     """
     table, touched = warehouse.transactions, []
-    if table.folders():
+    if table.newest_run():
         reported = table.read().join(reports.select("txn_id").distinct(), "txn_id", "left_semi")
         touched = partition_values(reported, "feed_date")
-    merged = transactions.merge_reports(table.read(feed_date=touched), reports, run_time(run_ts))
+    stored = table.read().where(table.is_in((day,) for day in touched))
+    merged = transactions.merge_reports(stored, reports, run_time(run_ts), traced)
     table.replace(by_feed_date(merged), feed_date=touched)
 
 

@@ -58,8 +58,7 @@ def _train(
     measured = classifier.quality(scored.where(unseen), label, "probability")
     quality = measured.withColumns({"model_id": F.lit(model_id), "trained_ts": run_time()})
     table = warehouse.table_for(f"models/{name}/quality", quality)
-    _, folders = together(
+    _, draft = together(
         warehouse.spark, lambda: model.save(f"{warehouse.root}/models/{name}/{model_id}"), lambda: table.write(quality)
     )
-    table.publish(folders)
-    return TrainingResult(scored, table.read_folders(folders))
+    return TrainingResult(scored, table.read_run(table.publish(draft)))

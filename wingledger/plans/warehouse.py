@@ -6,10 +6,14 @@ from pyspark.sql import types as T
 
 from wingledger import schemas
 from wingledger.operators import dimension
-from wingledger.sources.tables import Table
+from wingledger.sources.layouts import CENTRAL
+from wingledger.sources.tables import Snapshot, Table
 
 OPENING = "opening"
 
+# The session setting that names the warehouse which the country views show.
+_VIEWED = "wingledger.countryViews.warehouse"
+
 
 class Warehouse:
     """Names each table and its layout. Nothing is read or written until a job uses one."""
@@ -25,32 +29,40 @@ class Warehouse:
         self.portal_members = self._table("portal_members", schemas.PORTAL_MEMBERS, "batch_id")
 
         # One row per member: the dimension, the regional offices' targets, and physical country tables.
-        self.members = self._table("members", schemas.MEMBERS, "target_code")
-        self.regional_members = self._table("regional_members", schemas.MEMBERS, "country")
+        self.members = self._snapshot("members", schemas.MEMBERS, "target_code")
+        self.regional_members = self._snapshot("regional_members", schemas.MEMBERS, "country")
         self.country_targets = self._table("country_targets", schemas.COUNTRY_TARGETS, "target_code")
 
         # Redemptions: flattened files, the fact with every report, and one row per transaction.
-        self.flat_redemptions = self._table("flat_redemptions", schemas.FLAT_REDEMPTIONS, "feed_date")
+        self.flat_redemptions = self._table("flat_redemptions", schemas.FLAT_REDEMPTIONS, "feed_date", "batch_id")
         self.redemptions = self._table("redemptions", schemas.REDEMPTIONS, "source", "batch_id", "feed_date")
         self.transactions = self._table("transactions", schemas.TRANSACTIONS, "feed_date")
 
         # What was set aside, and the record of finished batches.
         self.member_rejects = self._table("member_rejects", schemas.MEMBER_REJECTS, "batch_id", "layout")
-        self.redemption_rejects = self._table("redemption_rejects", schemas.REDEMPTION_REJECTS, "batch_id", "source")
+        self.redemption_rejects = self._table(
+            "redemption_rejects", schemas.REDEMPTION_REJECTS, "batch_id", "source", "judged_in"
+        )
         self.unreadable = self._table("unreadable", schemas.UNREADABLE, "batch_id", "source")
         self.orphans = self._table("orphans", schemas.ORPHANS, "outcome")
         self.ledger = self._table("ledger", schemas.LEDGER, "batch_id")
+        self.regional_runs = self._table("regional_runs", schemas.REGIONAL_RUNS, "batch_id")
 
         # What the streaming jobs report, and what they remember between micro-batches.
-        self.rule_failures = self._table("rule_failures", schemas.RULE_FAILURES)
-        self.miles_report = self._table("miles_report", schemas.MILES_REPORT)
-        self.counted_members = self._table("counted_members", schemas.MEMBER_IDS)
+        self.rule_failures = self._snapshot("rule_failures", schemas.RULE_FAILURES)
+        self.miles_report = self._snapshot("miles_report", schemas.MILES_REPORT)
+        self.counted_members = self._table("counted_members", schemas.COUNTED_MEMBERS)
         self.arrived_members = self._table("arrived_members", schemas.MEMBER_IDS)
         self.backlog = self._table("backlog", schemas.REDEMPTIONS)
+        self.regional_changes = self._table("regional_changes", schemas.MEMBERS)
+        self.transaction_changes = self._table("transaction_changes", schemas.REDEMPTION_FACT)
 
     def _table(self, name: str, schema: T.StructType, *partition_by: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
+    def _snapshot(self, name: str, schema: T.StructType, *partition_by: str) -> Snapshot:
+        return Snapshot(self.spark, f"{self.root}/{name}", schema, partition_by)
+
     def table_for(self, name: str, rows: DataFrame, *partition_by: str) -> Table:
         """A table for a derived result, such as a report, with the columns of ``rows``."""
         return self._table(name, rows.schema.toNullable(), *partition_by)
@@ -60,7 +72,7 @@ class Warehouse:
         return Table.open(self.spark, f"{self.root}/{name}")
 
     def create(self) -> None:
-        """Publish the raw, staging, dimension, fact and reject tables, empty, where they do not exist yet."""
+        """Create the raw, staging, dimension, fact and reject tables, empty, where they do not exist yet."""
         layers = (self.raw_members, self.staged_members, self.members, self.redemptions)
         for table in (*layers, self.member_rejects, self.redemption_rejects):
             table.create()
@@ -70,11 +82,26 @@ class Warehouse:
         for name, table in vars(self).items():
             if isinstance(table, Table):
                 table.read().createOrReplaceTempView(name)
+        self.create_country_views()
+
+    def create_country_views(self) -> None:
+        """Name the country views for this session's SQL. They follow every change that it makes to the dimension."""
         dimension.create_country_views(self.members.read())
+        self.spark.conf.set(_VIEWED, self.root)
+
+    def central_history(self) -> DataFrame:
+        """The staged rows that compete for the dimension. The regional offices' rows do not."""
+        return self.staged_members.read(layout=[layout.name for layout in CENTRAL])
+
+    def store_members(self, members: DataFrame) -> None:
+        """Make ``members`` the dimension."""
+        self.members.replace(members)
+        if self.spark.conf.get(_VIEWED, None) == self.root:
+            self.create_country_views()
 
     def adopt_members(self, stored: DataFrame) -> None:
         """Start the dimension from one that was kept elsewhere."""
-        self.members.replace(dimension.adopt(stored))
+        self.store_members(dimension.adopt(stored))
 
     def adopt_redemptions(self, stored: DataFrame) -> None:
         """Start the fact from one that was kept elsewhere."""

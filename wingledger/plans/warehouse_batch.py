@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingledger.operators import audits, dimension, metrics, reports
+from wingledger.operators import metrics, reports
+from wingledger.operators.frames import batches_of
 from wingledger.plans import member_load, monitoring
 from wingledger.plans.parallel import together
-from wingledger.plans.redemption_load import load_redemptions
+from wingledger.plans.redemption_load import FEED_SOURCE, load_redemptions
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.layouts import FORMAL
@@ -35,35 +36,39 @@ def run_warehouse_batch(
 ) -> WarehouseBatchResult:
     """Load the named batches, or all, of the formal member feed and the redemption feed.
 
-    Each step replaces what an earlier run wrote for the same batches, so after a failure the run is
-    simply started again. The audits come last and only record what they find.
+    Each step replaces what an earlier run wrote for the same batches, even with no rows, so after a failure the
+    run is simply started again. Loading day by day gives what one run over all days gives, and ranks only the
+    day's members. The audits come last and only record what they find.
     """
     started = time.monotonic()
     if batches:
         in_run = F.col("batch_id").isin(*batches)
         member_feed, redemption_feed = member_feed.where(in_run), redemption_feed.where(in_run)
+    batches = batches or batches_of(member_feed, redemption_feed)
     warehouse.create()
 
     def load_members() -> DataFrame:
-        staged = member_load.stage_members(warehouse, {FORMAL: member_feed}, policy, run_ts)
-        member_load.merge_history(warehouse, policy, run_ts)
+        staged = member_load.stage_members(warehouse, {FORMAL: member_feed}, policy, run_ts, batches)
+        member_load.merge_run(warehouse, staged, batches, policy, run_ts)
         return staged
 
-    staged, _, _ = together(
+    def load_fact() -> tuple[DataFrame, DataFrame]:
+        return load_redemptions(warehouse, redemption_feed, FEED_SOURCE, run_ts, batches), warehouse.redemptions.read()
+
+    staged, _, (appended, fact) = together(
         warehouse.spark,
         load_members,
         lambda: member_load.land_members(warehouse, {FORMAL: member_feed}),
-        lambda: load_redemptions(warehouse, redemption_feed, run_ts=run_ts, batches=batches),
+        load_fact,
     )
 
-    members, fact = warehouse.members.read(), warehouse.redemptions.read()
-    dimension.create_country_views(members)
-    checks = audits.warehouse_audits(warehouse.staged_members.read(), members, fact, policy)
+    members = warehouse.members.read()
+    warehouse.create_country_views()
     member_figures = metrics.member_batches(staged, policy)
-    redemption_figures = metrics.redemption_batches(redemption_feed, members)
+    redemption_figures = metrics.redemption_batches(redemption_feed, members, appended)
     findings, _, _ = together(
         warehouse.spark,
-        lambda: monitoring.record_audits(warehouse, checks),
+        lambda: monitoring.audit_warehouse(warehouse, policy),
         lambda: monitoring.record_metrics(warehouse, "members", member_figures, "input_rows", started),
         lambda: monitoring.record_metrics(warehouse, "redemptions", redemption_figures, "input_txns", started),
     )

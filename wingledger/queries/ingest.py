@@ -42,7 +42,7 @@ def member_quarantine(spark: SparkSession, data_dir: str, policy: Policy = POLIC
     """The central feed's invalid rows as quarantined, with every reason and the source fields."""
     warehouse = new_warehouse(spark)
     member_load.quarantine_feed(warehouse, Inputs(spark, data_dir).formal_feed(), FORMAL, policy, RUN_TS)
-    return warehouse.member_rejects.read().drop("layout", "rejected_ts")
+    return warehouse.member_rejects.read().drop("layout", "ingestion_ts", "rejected_ts")
 
 
 def reload_resent_files(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:

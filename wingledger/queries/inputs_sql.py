@@ -151,10 +151,16 @@ def json_elements(rows: str, usable: str = is_envelope("envelope")) -> str:
                     FROM ({rows}) WHERE {usable}))"""
 
 
-_LINES = f"SELECT record_id, batch_id, ingestion_ts, {json_of('json_text')} AS envelope FROM redemption_json_lines"
+LINE_ENVELOPES = f"""
+    SELECT record_id, source_file, batch_id, ingestion_ts, {json_of("json_text")} AS envelope
+    FROM redemption_json_lines"""
+FILE_ENVELOPES = f"""
+    SELECT file_id, source_file, batch_id, unnest(parts) AS envelope, generate_subscripts(parts, 1) AS envelope_no
+    FROM (SELECT *, if(json_type(payload) = 'ARRAY', json_extract(payload, '$[*]'), [payload]) AS parts
+          FROM (SELECT *, {json_of("file_text")} AS payload FROM redemption_json_files))"""
 _HAS_ARRAY = "json_type(envelope, '$.redemptions') = 'ARRAY'"
-LINE_ELEMENTS = json_elements(_LINES)
-LINE_REPORTS = f"SELECT * FROM ({json_elements(_LINES, _HAS_ARRAY)}) WHERE {HAS_KEYS}"
+LINE_ELEMENTS = json_elements(LINE_ENVELOPES)
+LINE_REPORTS = f"SELECT * FROM ({json_elements(LINE_ENVELOPES, _HAS_ARRAY)}) WHERE {HAS_KEYS}"
 
 FORMAL_FIELDS = (
     "member_name",

@@ -1,5 +1,6 @@
 """Queries that build, maintain and explain the member dimension."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from itertools import batched
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wingledger.functions.dates import run_time
-from wingledger.operators import dimension, history
+from wingledger.operators import dimension, history, staging
 from wingledger.operators.frames import batches_of, union
 from wingledger.plans import country_targets, maintenance, member_load
 from wingledger.plans.parallel import together
@@ -15,6 +16,10 @@ from wingledger.policy import Policy
 from wingledger.queries.inputs import POLICY, RUN_TS, STAGED_COLUMNS, Inputs, new_warehouse
 from wingledger.schemas import DERIVED, MEMBER_DIM, PROFILE
 from wingledger.sources.layouts import FORMAL
+from wingledger.sources.scratch import cached
+
+# Misspelt tiers that are known to occur, and what they mean.
+TIER_CORRECTIONS = {"GOLD": "GLD", "P L T": "PLT"}
 
 
 def latest_valid_members(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
@@ -48,13 +53,26 @@ def incremental_member_merge(
     """The dimension after the feed has been folded in run by run, each run reading only its own batches."""
     data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     warehouse.adopt_members(data.members())
-    staged = data.staged_formal(policy)
+    staged = staging.normalize(data.formal_feed(), FORMAL)
     # Even without batches there is one run, which brings ages up to date.
     for batches in list(batched(batches_of(staged), batches_per_run)) or [()]:
-        member_load.merge_batches(warehouse, staged.where(F.col("batch_id").isin(*batches)), policy, RUN_TS)
+        with cached(staged.where(F.col("batch_id").isin(*batches))) as arrived:
+            member_load.merge_batches(warehouse, arrived, policy, RUN_TS)
     return warehouse.members.read().select(*PROFILE, *DERIVED, "record_id")
 
 
+def replay_member_quarantine(
+    spark: SparkSession, data_dir: str, policy: Policy = POLICY, corrections: Mapping[str, str] = TIER_CORRECTIONS
+) -> DataFrame:
+    """What becomes of each quarantined record of the central feed once misspelt tiers are corrected."""
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    warehouse.adopt_members(data.members())
+    staged = member_load.stage_members(warehouse, {FORMAL: data.formal_feed()}, policy, RUN_TS)
+    member_load.merge_batches(warehouse, staged, policy, RUN_TS)
+    replayed = member_load.replay_quarantine(warehouse, corrections, policy, RUN_TS)
+    return replayed.select("record_id", "batch_id", "member_id", "tier_code", "rejection_reason", "outcome")
+
+
 def withdraw_member_batch(
     spark: SparkSession, data_dir: str, policy: Policy = POLICY, batch_id: str = "20220810"
 ) -> DataFrame:
@@ -75,8 +93,8 @@ def refresh_age_and_staleness(spark: SparkSession, data_dir: str, policy: Policy
 
 def country_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the India, USA and Australia views of the dimension."""
-    dimension.create_country_views(Inputs(spark, data_dir).members())
-    return union(spark.table(name).select(F.lit(name).alias("view_name"), "*") for name in dimension.COUNTRY_VIEWS)
+    views = dimension.create_country_views(Inputs(spark, data_dir).members())
+    return union(view.select(F.lit(name).alias("view_name"), "*") for name, view in views.items())
 
 
 def country_routing(spark: SparkSession, data_dir: str) -> DataFrame:

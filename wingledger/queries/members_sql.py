@@ -6,10 +6,12 @@ from wingledger.queries.inputs_sql import (
     IS_CODE,
     MEMBER_ORDER,
     PROFILE,
+    RULES,
     STAGED_COLUMNS,
     STAGED_FORMAL,
     STALE,
     TARGET_CODE,
+    VALID,
     VALID_FORMAL,
     best,
     winners,
@@ -38,6 +40,19 @@ INCREMENTAL_MEMBER_MERGE = f"""
     SELECT {PROFILE}, {AGE} AS age, {STALE} AS stale_member, record_id
     FROM ({best(_CANDIDATES, "member_id", MEMBER_ORDER)})"""
 
+_CORRECTED = f"""
+    SELECT * REPLACE (CASE tier_code WHEN 'GOLD' THEN 'GLD' WHEN 'P L T' THEN 'PLT' ELSE tier_code END AS tier_code)
+    FROM ({STAGED_FORMAL}) WHERE NOT is_valid"""
+_RELEASED = f"SELECT {PROFILE}, ingestion_ts, record_id, batch_id FROM ({_CORRECTED}) WHERE {VALID}"
+_WINNERS_AFTER_REPLAY = best(f"{_CANDIDATES} UNION ALL {_RELEASED}", "member_id", MEMBER_ORDER)
+_REASONS = ", ".join(f"CASE WHEN {broken} THEN '{name}' END" for name, broken in RULES.items())
+REPLAY_MEMBER_QUARANTINE = f"""
+    SELECT record_id, batch_id, member_id, tier_code, nullif(concat_ws(',', {_REASONS}), '') AS rejection_reason,
+           CASE WHEN rejection_reason IS NOT NULL THEN 'rejected'
+                WHEN record_id IN (SELECT record_id FROM ({_WINNERS_AFTER_REPLAY})) THEN 'current'
+                ELSE 'superseded' END AS outcome
+    FROM ({_CORRECTED})"""
+
 WITHDRAW_MEMBER_BATCH = f"""
     SELECT member_id, old.record_id AS old_record_id,
            CASE WHEN new.record_id IS NULL THEN 'removed' ELSE 'reverted' END AS repair, new.record_id, new.batch_id,

@@ -1,14 +1,19 @@
 """Queries that audit the data and measure the loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingledger.operators import audits, metrics, staging, transactions
+from wingledger.functions.dates import run_time
+from wingledger.operators import audits, dimension, envelopes, metrics, staging, transactions
+from wingledger.operators.frames import union, where_computed
+from wingledger.operators.landing import usable
 from wingledger.plans import monitoring
+from wingledger.plans.quarantine import FILES_SOURCE, LINES_SOURCE
 from wingledger.policy import Policy
-from wingledger.queries.inputs import POLICY, STAGED_COLUMNS, Inputs, new_warehouse
+from wingledger.queries.inputs import POLICY, RUN_TS, STAGED_COLUMNS, Inputs, new_warehouse
 from wingledger.sources.dataset import FEEDS
 from wingledger.sources.layouts import FORMAL, REGIONAL
+from wingledger.sources.scratch import materialized
 
 _ALL_LAYOUTS = (*REGIONAL, FORMAL)
 _TIMINGS = ("duration_seconds", "records_per_second")
@@ -57,6 +62,21 @@ def audit_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.malformed_dates(Inputs(spark, data_dir).member_feeds(_ALL_LAYOUTS))
 
 
+def audit_unreadable_redemption_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates and miles in the partners' JSON lines and files that were sent but cannot be typed."""
+    data = Inputs(spark, data_dir)
+
+    def findings(source: str, judged: DataFrame, source_id: str, envelope_no: Column) -> DataFrame:
+        table = F.lit(source).alias("source_table")
+        origin = table, F.col(source_id).alias("source_id"), envelope_no.alias("envelope_no")
+        found = audits.untypable_values(usable(judged))
+        return found.select(*origin, "element_no", "field_name", "raw_value", "source_file", "batch_id")
+
+    lines, files = envelopes.judge_lines(data.table(LINES_SOURCE)), envelopes.judge_files(data.table(FILES_SOURCE))
+    of_lines = findings(LINES_SOURCE, lines, "record_id", F.lit(1).cast("long"))
+    return union([of_lines, findings(FILES_SOURCE, files, "file_id", F.col("part_no"))])
+
+
 def audit_member_id_collisions(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """The IDs that regional offices may have given to different people."""
     records = staging.normalize_feeds(Inputs(spark, data_dir).member_feeds())
@@ -92,9 +112,10 @@ def audit_unknown_statuses(spark: SparkSession, data_dir: str, policy: Policy =
 def warehouse_quality_checks(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
     """How many findings each of the nine warehouse audits has; the findings themselves are kept as tables."""
     data = Inputs(spark, data_dir)
-    staged = data.staged_formal(policy).select(*STAGED_COLUMNS)
-    checks = audits.warehouse_audits(staged, data.members(), data.fact(), policy)
-    return monitoring.record_audits(new_warehouse(spark), checks)
+    staged = data.staged_formal(policy)
+    with materialized(where_computed(staged, ~staging.is_valid(policy)).select(*STAGED_COLUMNS)) as invalid:
+        checks = audits.warehouse_audits(staged, data.members(), data.fact(), policy, invalid)
+        return monitoring.record_audits(new_warehouse(spark), checks)
 
 
 def member_batch_metrics(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
@@ -115,6 +136,15 @@ def reconcile_member_load(spark: SparkSession, data_dir: str, policy: Policy = P
     return metrics.reconcile_files(staging.normalize_feeds(Inputs(spark, data_dir).member_feeds()), policy)
 
 
+def reconcile_member_sources(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+    """The members on whom the regional targets and the central dimension disagree, once both have been loaded."""
+    data, loaded_at = Inputs(spark, data_dir), run_time(RUN_TS)
+    valid = staging.valid_members(staging.normalize_feeds(data.member_feeds()), policy)
+    regional = dimension.merge(None, valid, loaded_at)
+    central = dimension.merge(dimension.adopt(data.members()), data.valid_formal(policy), loaded_at, overwrite=True)
+    return audits.source_differences(regional, central)
+
+
 def key_skew_profile(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The heaviest member IDs of the member feed, the redemption feed and the fact."""
     data, names = Inputs(spark, data_dir), ("member_feed_formal", "redemption_feed", "redemption_fact")

@@ -5,8 +5,10 @@ from wingledger.queries.inputs_sql import (
     CURRENT_REGIONAL,
     DAY_FIRST,
     FEED_REPORTS,
+    FILE_ENVELOPES,
     IS_CODE,
     ISO,
+    LINE_ENVELOPES,
     MEMBER_ORDER,
     MONTH_FIRST,
     SLASHED,
@@ -15,8 +17,11 @@ from wingledger.queries.inputs_sql import (
     STAGED_REGIONAL,
     YEAR_FIRST,
     day,
+    is_envelope,
     tidy,
+    whole,
 )
+from wingledger.queries.members_sql import WAREHOUSE_MEMBER_LOAD
 from wingledger.sources.dataset import FEEDS
 
 _INCOMPLETE = "member_id IS NULL OR member_name IS NULL OR enrollment_date IS NULL"
@@ -164,3 +169,43 @@ FILE_DELIVERY_TIMELINESS = f"""
                  rank() OVER (PARTITION BY source_table, batch_id, source_file ORDER BY ingestion_ts) AS delivery
           FROM ({_ARRIVALS}))
     GROUP BY ALL"""
+
+AUDIT_UNREADABLE_REDEMPTION_VALUES = f"""
+    WITH envelopes AS (
+        SELECT * FROM (
+            SELECT 'redemption_json_lines' AS source_table, record_id AS source_id, 1::BIGINT AS envelope_no,
+                   source_file, batch_id, envelope
+            FROM ({LINE_ENVELOPES})
+            UNION ALL SELECT 'redemption_json_files', file_id, envelope_no, source_file, batch_id, envelope
+            FROM ({FILE_ENVELOPES}))
+        WHERE {is_envelope("envelope")}),
+    elements AS (
+        SELECT * EXCLUDE (envelope, parts), unnest(parts) AS element, generate_subscripts(parts, 1) AS element_no
+        FROM (SELECT *, json_extract(envelope, '$.redemptions[*]') AS parts FROM envelopes)),
+    sent AS (
+        SELECT *, 'feed_date' AS field_name, envelope ->> 'feed_date' AS raw_value FROM envelopes
+        UNION ALL BY NAME SELECT *, 'txn_date' AS field_name, element ->> 'txn_date' AS raw_value FROM elements
+        UNION ALL BY NAME
+        SELECT *, 'miles_redeemed' AS field_name, element ->> 'miles_redeemed' AS raw_value FROM elements)
+    SELECT source_table, source_id, envelope_no, element_no, field_name, raw_value, source_file, batch_id
+    FROM sent
+    WHERE {tidy("raw_value")} IS NOT NULL
+          AND if(field_name = 'miles_redeemed', {whole("raw_value")} IS NULL, {day("raw_value", YEAR_FIRST)} IS NULL)"""
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN r.{name} IS DISTINCT FROM c.{name} AND ('{name}', r.country) <> ('dob', 'AUS') THEN '{name}' END"
+    for name in ("member_name", "tier_code", "dob", "enrollment_date", "flight_date", "country")
+)
+RECONCILE_MEMBER_SOURCES = f"""
+    WITH r AS ({CURRENT_REGIONAL}), c AS ({WAREHOUSE_MEMBER_LOAD})
+    SELECT member_id, 'differs' AS finding, concat_ws(',', {_DIFFERING}) AS differing_fields,
+           CASE WHEN r.enrollment_date > c.enrollment_date THEN 'regional'
+                WHEN r.enrollment_date < c.enrollment_date THEN 'central'
+                WHEN r.flight_date IS NOT DISTINCT FROM c.flight_date THEN 'tie'
+                WHEN c.flight_date IS NULL OR r.flight_date > c.flight_date THEN 'regional'
+                ELSE 'central' END AS newer_side,
+           r.country AS regional_country, c.country AS central_country
+    FROM r JOIN c USING (member_id) WHERE differing_fields <> ''
+    UNION ALL SELECT member_id, 'regional_only', NULL, NULL, country, NULL FROM r ANTI JOIN c USING (member_id)
+    UNION ALL SELECT member_id, 'central_only', NULL, NULL, NULL, country FROM c ANTI JOIN r USING (member_id)
+              WHERE country IN ('USA', 'AUS', 'IND')"""

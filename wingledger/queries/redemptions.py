@@ -31,7 +31,7 @@ def flatten_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_variant_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partners' JSON lines as fact rows, by way of a raw feed that keeps each array as a VARIANT."""
     raw = envelopes.as_variant_feed(Inputs(spark, data_dir).table("redemption_json_lines"))
-    return envelopes.fact_rows(envelopes.from_variant(raw)).select(*TRANSACTION)
+    return envelopes.fact_rows(envelopes.from_variant(usable(raw))).select(*TRANSACTION)
 
 
 def redemptions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def redemption_quarantine(spark: SparkSession, data_dir: str, policy: Policy = P
     """The transactions that the validated load rejects, with their reasons."""
     data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     redemption_load.quarantine_feed(warehouse, data.redemption_feed(), data.members(), policy, RUN_TS)
-    return warehouse.redemption_rejects.read().drop("source", "rejected_ts")
+    return warehouse.redemption_rejects.read().drop("source", "judged_in", "rejected_ts")
 
 
 def dedupe_txns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """Queries that run a whole load, from the stored tables and both feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wingledger.operators.transactions import all_reports, latest_reports
+from wingledger.plans import member_load
 from wingledger.plans.daily_load import run_daily_load
 from wingledger.plans.parallel import together
+from wingledger.plans.publication import publish_countries
 from wingledger.plans.warehouse_batch import run_warehouse_batch
 from wingledger.policy import Policy
 from wingledger.queries.inputs import POLICY, RUN_TS, Inputs, new_warehouse
+from wingledger.schemas import TRANSACTION
+from wingledger.sources.scratch import materialize
 
 
 def warehouse_batch(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
@@ -27,3 +33,19 @@ def restartable_daily_load(
     run_daily_load(warehouse, *feeds, policy, max_batches=stop_after, run_ts=RUN_TS)
     run_daily_load(warehouse, *feeds, policy, run_ts=RUN_TS)
     return warehouse.ledger.read()
+
+
+def publish_country_redemptions(spark: SparkSession, data_dir: str, policy: Policy = POLICY) -> DataFrame:
+    """The transactions as published by country after the feeds are loaded, each with its target before that."""
+    data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    warehouse.adopt_members(data.members())
+    stored = materialize(data.transactions())
+    warehouse.create_country_views()
+    before = publish_countries(warehouse, stored).transactions()
+
+    member_load.merge_batches(warehouse, data.staged_formal(policy), policy, RUN_TS)
+    after = publish_countries(warehouse, latest_reports(all_reports(stored, data.feed_reports()))).transactions()
+    previous = before.select("txn_id", F.col("target_code").alias("previous_target_code"))
+    profile = ("target_code", "previous_target_code", "member_id", "member_name", "tier_code")
+    details = (name for name in TRANSACTION if name not in profile)
+    return after.join(previous, "txn_id", "left").select(*profile, *details)

@@ -1,7 +1,8 @@
 """DuckDB SQL for what the queries in ``warehouse`` return."""
 
-from wingledger.queries.inputs_sql import ALL_REPORTS, LANDED_RECORDS, LINE_REPORTS, staged
-from wingledger.queries.members_sql import WAREHOUSE_MEMBER_LOAD
+from wingledger.queries.inputs_sql import ALL_REPORTS, LANDED_RECORDS, LINE_REPORTS, TARGET_CODE, staged
+from wingledger.queries.members_sql import INCREMENTAL_MEMBER_MERGE, WAREHOUSE_MEMBER_LOAD
+from wingledger.queries.redemptions_sql import DEDUPE_TXNS, UPSERT_REDEMPTION_FACT
 
 WAREHOUSE_BATCH = f"""
     SELECT country, tier_code, count(DISTINCT member_id) AS members, sum(miles_redeemed)::BIGINT AS total_miles
@@ -23,3 +24,11 @@ RESTARTABLE_DAILY_LOAD = f"""
            (SELECT count(*) FROM reports r ANTI JOIN known USING (batch_id, member_id)
             WHERE r.batch_id = days.batch_id) AS orphan_rows
     FROM days"""
+
+PUBLISH_COUNTRY_REDEMPTIONS = f"""
+    WITH earlier AS (
+        SELECT txn_id, {TARGET_CODE} AS previous_target_code FROM ({DEDUPE_TXNS}) JOIN member_dim USING (member_id))
+    SELECT {TARGET_CODE} AS target_code, previous_target_code, member_id, member_name, tier_code,
+           feed_date, txn_id, txn_date, partner, miles_redeemed, status
+    FROM ({UPSERT_REDEMPTION_FACT}) JOIN ({INCREMENTAL_MEMBER_MERGE}) USING (member_id)
+    LEFT JOIN earlier USING (txn_id)"""

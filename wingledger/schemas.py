@@ -114,18 +114,18 @@ MEMBER_REJECTS = struct(
     record_id=LONG,
     member_id=TEXT,
     layout=TEXT,
-    source_file=TEXT,
-    batch_id=TEXT,
+    **STAMPS,
     rejection_reason=TEXT,
     raw_payload=TEXT,
     rejected_ts=TIME,
 )
-FLAT_REDEMPTIONS = struct(source_file=TEXT, **TRANSACTION)
+FLAT_REDEMPTIONS = struct(source_file=TEXT, **TRANSACTION, batch_id=TEXT)
+COUNTRY_TRANSACTIONS = struct(REPORT_KEYS, target_code=TEXT, member_name=TEXT, tier_code=TEXT, **TRANSACTION)
 REDEMPTIONS = struct(REPORT_KEYS, **REPORT, source=TEXT, batch_id=TEXT, record_id=LONG, element_no=LONG)
-TRANSACTIONS = struct(REPORT_KEYS, **REPORT, first_feed_date=DATE, created_ts=TIME, updated_ts=TIME)
+TRANSACTIONS = struct(REPORT_KEYS, **REPORT, batch_id=TEXT, first_feed_date=DATE, created_ts=TIME, updated_ts=TIME)
 ORPHANS = struct(REPORT_KEYS, **REPORT, outcome=TEXT, released_batch_id=TEXT, country=TEXT, tier_code=TEXT)
 REDEMPTION_REJECTS = struct(
-    member_id=TEXT, txn_id=TEXT, source=TEXT, batch_id=TEXT, rejection_reason=TEXT, rejected_ts=TIME
+    member_id=TEXT, txn_id=TEXT, source=TEXT, batch_id=TEXT, judged_in=TEXT, rejection_reason=TEXT, rejected_ts=TIME
 )
 UNREADABLE = struct(
     source=TEXT,
@@ -145,8 +145,21 @@ LEDGER = struct(
     fact_rows=LONG,
     orphan_rows=LONG,
 )
+REGIONAL_RUNS = struct(
+    batch_id=TEXT,
+    country=TEXT,
+    input_rows=LONG,
+    rejected_rows=LONG,
+    members=LONG,
+    inserted=LONG,
+    moved_in=LONG,
+    updated=LONG,
+    kept=LONG,
+    moved_out=LONG,
+)
 RULE_FAILURES = struct(batch_id=TEXT, rule_name=TEXT, input_rows=LONG, failed_rows=LONG, failed_share=DOUBLE)
 MILES_REPORT = struct(country=TEXT, tier_code=TEXT, txn_rows=LONG, members=LONG, total_miles=LONG)
+COUNTED_MEMBERS = struct(member_id=TEXT, country=TEXT, tier_code=TEXT)
 MEMBER_IDS = struct(member_id=TEXT)
 
 

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from wingledger.functions.dates import in_utc, run_time
 from wingledger.schemas import LONG, STAMPS
-from wingledger.sources.layouts import Layout
-
-# The senders' CSV: a header, and quotes doubled inside a field. A file whose header differs from the
-# expected one fails the read rather than having its columns swapped.
-CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 
 
 def stamp(rows: DataFrame, batch_id: str, ingestion_ts: datetime | None = None) -> DataFrame:
@@ -42,26 +37,6 @@ def _stamp(rows: DataFrame, batch_id: Column, ingestion_ts: Column) -> DataFrame
     return rows.withColumns(columns)
 
 
-def read_member_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    layout: Layout,
-    batch_id: str,
-    ingestion_ts: datetime | None = None,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read headered CSV files, or folders of them, with every source column as text.
-
-    Columns are found by name, and the files of one read must share their header. ``multi_line`` admits
-    line breaks inside quotes, at the price that a file can no longer be split between tasks.
-    """
-    rows = spark.read.csv(path, multiLine=multi_line, **CSV_OPTIONS)
-    missing = [column for column in layout.columns if column not in rows.columns]
-    if missing:
-        raise ValueError(f"{path} is not in the {layout.name} layout: it lacks the columns {missing}")
-    return stamp(rows, batch_id, ingestion_ts).select(layout.schema.names)
-
-
 def read_json_lines(spark: SparkSession, path: str, batch_id: str, ingestion_ts: datetime | None = None) -> DataFrame:
     """Read files that hold one JSON value per line, as ``json_text``. Large files are split between tasks."""
     return stamp(spark.read.text(path), batch_id, ingestion_ts).withColumnRenamed("value", "json_text")

@@ -1,49 +1,49 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder at any location that the session can reach, such as ``hdfs://`` or ``s3a://``."""
+    """A folder at any location that the session can reach, such as ``hdfs://``. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._root = self._path(path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match ``pattern``, relative to this folder and in order."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The names that match ``pattern``, the alphabetically last one first."""
         depth = pattern.count("/") + 1
         found = self._fs.globStatus(self._child(pattern)) or []
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+        return ("/".join(status.getPath().toString().split("/")[-depth:]) for status in reversed(found))
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._child(name))
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the alphabetically last file that matches ``pattern``, if any does."""
-        found = self._fs.globStatus(self._child(pattern))
-        if not found:
-            return None
-        stream = self._fs.open(found[len(found) - 1].getPath())
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_new(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all; ``FileExistsError`` if the name is taken."""
-        draft, target = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
-        stream = self._fs.create(draft, False)
+        """Make a small file. One that exists is never overwritten."""
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(target.toString())
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something its final name; ``FileExistsError`` if that is taken."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(self._child(new_name).toString())
 
     def _child(self, name: str):
         return self._path(self._root, name)

@@ -14,8 +14,8 @@ class Layout:
     """How one sender spells a member record.
 
     ``columns`` maps each of the sender's columns, in file order, to the staged field it fills. A
-    regional layout has no country column and names its ``country`` instead. ``absent_dob`` is a word
-    that stands, in any case, for an unknown birth date.
+    regional layout has no country column and names its ``country`` instead, which a file's name may
+    also spell as in ``also_named``. ``absent_dob`` is a word that stands, in any case, for an unknown birth date.
     """
 
     name: str
@@ -24,6 +24,7 @@ class Layout:
     dob_form: dates.DateForm | None = None
     country: str | None = None
     absent_dob: str | None = None
+    also_named: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -57,6 +58,7 @@ USA = Layout(
 AUS = Layout(
     name="AUS",
     country="AUS",
+    also_named=("AUSTRALIA",),
     columns={
         "id": "member_id",
         "name": "member_name",
@@ -69,6 +71,7 @@ AUS = Layout(
 IND = Layout(
     name="IND",
     country="IND",
+    also_named=("INDIA",),
     columns={
         "id": "member_id",
         "name": "member_name",
@@ -101,7 +104,9 @@ FORMAL = Layout(
 # The web portal sends the formal fields as JSON. Its own name keeps its batches apart from the feed's.
 PORTAL = replace(FORMAL, name="PORTAL")
 
+# The regional offices fill their own targets. Only the central layouts reach the member dimension.
 REGIONAL = (USA, AUS, IND)
+CENTRAL = (FORMAL, PORTAL)
 
 
 def layout_for(country: str, layouts: tuple[Layout, ...] = REGIONAL) -> Layout:

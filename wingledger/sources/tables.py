@@ -1,26 +1,24 @@
-"""Partitioned Parquet output that a rerun can replace in part, safely.
+"""Job output as one folder of plain partitioned Parquet per run, so that a rerun need not delete anything::
 
-Overwriting a Parquet folder deletes the old rows before the new ones are in place, and leaves behind a
-partition that has become empty. So every write is an ordinary ``write.partitionBy(...).parquet(...)`` into a
-new folder, and a small list, written last, names the folders that are current::
+    staged_members/run=20220803T060000.000000/batch_id=20220802/layout=USA/part-....parquet
+    staged_members/run=20220804T060000.000000/batch_id=20220803/layout=USA/part-....parquet
 
-    members/write=1f0c.../country=USA/part-....parquet
-    members/write=9be2.../country=AUS/part-....parquet
-    members/_versions/0000000002.json
-
-A job that fails has changed nothing, and readers keep the version they started on. No file is ever
-changed or removed. A table has one writer at a time.
+A run is written under a hidden name and then renamed, so a job that fails has changed nothing. A rerun notes in
+its own folder which partitions it redoes, and Spark prunes those from the earlier runs. A table has one writer at
+a time, and needs a file system on which a rename is atomic.
 """
 
 import json
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from datetime import datetime, timezone
 from functools import cached_property
+from itertools import product, takewhile
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,192 +27,189 @@ from wingledger.sources.filesystem import Folder
 
 _log = logging.getLogger(__name__)
 
+_LAYOUT, _REDOES = "_layout.json", "_redoes.json"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_SEPARATOR = "\x1f"
 _BINARY_FILE = struct(path=TEXT, modificationTime=T.TimestampType(), length=LONG, content=T.BinaryType())
 
 
 class Step(NamedTuple):
-    """One micro-batch of one stream. A table applies each step once, however often it is replayed."""
+    """A micro-batch, after which its folders are named. Only the first since a start ``may_be_replay``."""
 
     stream: str
     number: int
+    may_be_replay: bool = True
 
 
-class _Version(NamedTuple):
-    number: int
-    schema: dict
-    partition_by: Sequence[str]
-    folders: list[str]
-    steps: dict[str, int]
+def draft_name() -> str:
+    """A new name for a run that is still being written. Readers skip it."""
+    return f"_drafts/{uuid4().hex}"
+
+
+def run_name(label: str = "") -> str:
+    """The name of a run that is complete now. Names sort by age."""
+    return f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}{label}"
 
 
 class Table:
-    """A table at ``path``. Methods choose partitions by keyword, as in ``read(batch_id=["20220802"])``."""
+    """The runs under ``path``. A partition is given by its values, or by the first few for all below them."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._declared = schema
-        self._version: _Version | None = None
         self._last_read: tuple[tuple, DataFrame] | None = None
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Table":
-        """A table that has been written before, with the schema and partitioning it has."""
-        version = _newest(Folder(spark, path))
-        if version is None:
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> "Table":
+        """A table that has been created before, with any columns that later runs have added."""
+        root = Folder(spark, path)
+        if not root.has(_LAYOUT):
             raise FileNotFoundError(f"there is no table at {path}")
-        return cls(spark, path, T.StructType.fromJson(version.schema), version.partition_by)
-
-    @property
-    def schema(self) -> T.StructType:
-        """The declared schema and any columns added since."""
-        return T.StructType.fromJson(self._latest().schema)
-
-    def added_columns(self) -> list[str]:
-        """The columns that ``add_columns`` has given the table beyond its declared ones."""
-        return [name for name in self.schema.names if name not in self._declared.names]
-
-    def values(self, column: str) -> list[str]:
-        """The values of a partition column that have rows, in text order."""
-        return sorted({_partition(folder)[column] for folder in self.folders()})
-
-    def folders(self, **partitions: Collection) -> list[str]:
-        """The folders, relative to ``path``, that hold the table now."""
-        return _choose(self._latest().folders, partitions)
-
-    def folders_of(self, partitions: Iterable[Iterable]) -> list[str]:
-        """The folders of single partitions, each given as its values in the order of ``partition_by``."""
-        wanted = {tuple(map(_as_text, values)) for values in partitions}
-        return [folder for folder in self.folders() if tuple(_partition(folder).values()) in wanted]
-
-    def folders_like(self, others: Sequence[str]) -> list[str]:
-        """The folders of the partitions that ``others``, of any table partitioned alike, belong to."""
-        return self.folders_of(_partition(folder).values() for folder in others)
-
-    def unused_folders(self) -> list[str]:
-        """The folders that were replaced or never published. Their owner may clear them while no job runs."""
-        return sorted(set(self._written("write=*")).difference(self.folders()))
-
-    def read(self, **partitions: Collection) -> DataFrame:
-        """The rows as they are now; later writes do not affect the result."""
-        return self.read_folders(self.folders(**partitions))
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders, published or not. Folders never change, so the last listing is reused."""
-        schema, last = self.schema, self._last_read
-        request = (sorted(folders), schema)
-        if last is None or last[0] != request:
-            last = self._last_read = request, self._scan(folders, schema)
-        return last[1]
-
-    def file_sizes(self) -> DataFrame:
-        """One row per data file, with its partition and its ``length`` in bytes. No file is opened."""
-        schema = T.StructType([*_BINARY_FILE, *(self.schema[name] for name in self.partition_by)])
-        return self._scan(self.folders(), schema, "binaryFile").select(*self.partition_by, "length")
+        layout = json.loads(root.read(_LAYOUT))
+        kind = Snapshot if layout["snapshot"] else Table
+        table = kind(spark, path, T.StructType.fromJson(layout["schema"]), layout["partition_by"])
+        table.widen()
+        return table
 
     def create(self) -> None:
-        """Publish the table empty, unless it exists."""
-        if self._latest().number == 0:
-            self.publish()
-
-    def add_columns(self, **columns: T.DataType) -> None:
-        """Widen the schema. Rows written before read the new columns as null."""
-        schema = self.schema
-        added = [T.StructField(name, kind) for name, kind in columns.items() if name not in schema.names]
-        if added:
-            self._save(self._latest()._replace(schema=T.StructType(schema.fields + added).jsonValue()))
-
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows."""
-        if not self._has_applied(step):
-            self.publish(self.write(rows), step=step)
-
-    def replace(self, rows: DataFrame, step: Step | None = None, **partitions: Collection) -> None:
-        """Add ``rows`` and take out the chosen partitions' old rows, or all old rows if none is named."""
-        if not self._has_applied(step):
-            retired = self.folders(**partitions)
-            self.publish(self.write(rows), retired, step)
-
-    def replace_present(self, rows: DataFrame) -> list[str]:
-        """Replace the partitions that ``rows`` fall into and no others. Returns the new folders."""
-        added = self.write(rows)
-        self.publish(added, self.folders_like(added))
-        return added
-
-    def drop(self, **partitions: Collection) -> None:
-        """Take the chosen partitions out of the table."""
-        self.publish(retired=self.folders(**partitions))
-
-    def write(self, rows: DataFrame) -> list[str]:
-        """Write rows to new folders that no reader sees until they are published."""
-        name = f"write={uuid4().hex}"
-        conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
-        return self._written(name)
-
-    def publish(self, added: Sequence[str] = (), retired: Sequence[str] = (), step: Step | None = None) -> None:
-        """Swap folders in and out in one move; ``RuntimeError`` if another job has replaced them meanwhile."""
-        if self._has_applied(step):
-            return
-        latest = self._latest()
-        if not set(retired).issubset(latest.folders):
-            raise RuntimeError(f"another job changed {self.path} during this write, which was not published")
-        folders = sorted(set(latest.folders).difference(retired).union(added))
-        steps = {**latest.steps, step.stream: step.number} if step else latest.steps
-        self._save(latest._replace(folders=folders, steps=steps))
-        _log.info("%s: published %d folders in place of %d", self.path, len(added), len(retired))
+        """Make the table's folder and describe its columns there, unless that is done."""
+        if not self._root.has(_LAYOUT):
+            layout = dict(schema=self.schema.jsonValue(), partition_by=self.partition_by)
+            self._root.write_new(_LAYOUT, json.dumps({**layout, "snapshot": isinstance(self, Snapshot)}))
+
+    def widen(self, **columns: T.DataType) -> None:
+        """Add the columns that any stored file has, and ``columns``. Rows written without them read null."""
+        if next(self._root.glob("run=*/" + "*/" * len(self.partition_by) + "part-*"), None):
+            stored = self.spark.read.parquet(self.path, mergeSchema=True).drop("run").schema
+            columns = {field.name: field.dataType for field in stored} | columns
+        added = [T.StructField(name, kind) for name, kind in columns.items() if name not in self.schema.names]
+        self.schema = T.StructType([*self.schema, *added])
+
+    def newest_run(self) -> str | None:
+        """The folder, relative to ``path``, that was published last."""
+        return next(self._root.glob("run=*"), None)
+
+    def read(self, **values: Collection) -> DataFrame:
+        """The rows as they are now, or those with the given values, as in ``read(batch_id=["20220802"])``."""
+        request, last = (self.newest_run(), self.schema), self._last_read
+        if last is None or last[0] != request:
+            last = self._last_read = request, self._declared(self._scan(request[0], self.schema, "parquet"))
+        rows = last[1]
+        for column, wanted in values.items():
+            rows = rows.where(F.col(column).isin(*wanted))
+        return rows
+
+    def read_run(self, run: str) -> DataFrame:
+        """The rows that one run wrote, published or not."""
+        return self._declared(self.spark.read.schema(self.schema).parquet(f"{self.path}/{run}"))
+
+    def files(self) -> DataFrame:
+        """One row per current data file: its partition, ``path`` and ``length`` in bytes. No file is opened."""
+        schema = T.StructType([*_BINARY_FILE, *(self.schema[name] for name in self.partition_by)])
+        return self._scan(self.newest_run(), schema, "binaryFile").select(*self.partition_by, "path", "length")
+
+    def is_in(self, partitions: Iterable[Sequence]) -> Column:
+        """Whether a row lies in one of these partitions, each given by all its values."""
+        return self._key(len(self.partition_by)).isin([_key(partition) for partition in partitions])
+
+    def partitions_of(self, run: str) -> list[tuple[str, ...]]:
+        """The partitions that a run has rows in; empty text stands for null."""
+        folders = self._root.glob("/".join([run, *(f"{column}=*" for column in self.partition_by)]))
+        values = ([part.partition("=")[2] for part in folder.removeprefix(run).split("/")[1:]] for folder in folders)
+        return [tuple("" if value == _NO_VALUE else unquote(value) for value in each) for each in values]
+
+    def append(self, rows: DataFrame, step: Step | None = None) -> str:
+        """Add rows, and return their run. A replayed step adds nothing, and gets the run that it wrote before."""
+        return self._run_of(step) or self.publish(self.write(rows), step=step)
+
+    def replace(self, rows: DataFrame, step: Step | None = None, **values: Collection) -> str:
+        """As ``append``, in place of the rows with these values of the first partition columns, or else of all."""
+        redone = list(product(*(values[column] for column in self.partition_by[: len(values)])))
+        return self._run_of(step) or self.publish(self.write(rows), redone, step)
+
+    def replace_present(self, rows: DataFrame) -> str:
+        """Replace the partitions that ``rows`` fall into and no others."""
+        draft = self.write(rows)
+        return self.publish(draft, self.partitions_of(draft))
+
+    def drop(self, **values: Collection) -> None:
+        """As ``replace``, with no rows."""
+        self.publish(draft_name(), list(product(*(values[column] for column in self.partition_by[: len(values)]))))
+
+    def write(self, rows: DataFrame) -> str:
+        """Write rows as a draft that no reader sees until it is published."""
+        draft = draft_name()
+        conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{draft}")
+        return draft
+
+    def publish(self, draft: str, redone: Sequence[Sequence] | None = None, step: Step | None = None) -> str:
+        """Make a draft the newest run, in place of what earlier runs wrote to the ``redone`` partitions."""
+        self.create()
+        if redone is not None:
+            self._root.write_new(f"{draft}/{_REDOES}", json.dumps(redone, default=str))
+        run = run_name(_label(step))
+        self._root.rename(draft, run)
+        _log.info("wrote %s/%s", self.path, run)
+        return run
 
     @cached_property
     def _root(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _written(self, write: str) -> list[str]:
-        return self._root.glob("/".join([write, *(f"{column}=*" for column in self.partition_by)]))
+    def _run_of(self, step: Step | None) -> str | None:
+        return next(self._root.glob(f"run=*{_label(step)}"), None) if step and step.may_be_replay else None
 
-    def _scan(self, folders: Sequence[str], schema: T.StructType, file_format: str = "parquet") -> DataFrame:
-        if not folders:
+    def _scan(self, newest: str | None, schema: T.StructType, file_format: str) -> DataFrame:
+        if newest is None:
             return self.spark.read.schema(schema).parquet()
-        reader = self.spark.read.schema(T.StructType([*schema, T.StructField("write", TEXT)]))
-        rows = reader.option("basePath", self.path).load([f"{self.path}/{folder}" for folder in folders], file_format)
-        # A folder name cannot tell empty text from null, and text partitions are never null.
-        text = (name for name in self.partition_by if schema[name].dataType == TEXT)
-        empty = {name: F.coalesce(name, F.lit("")).alias(name) for name in text if _choose(folders, {name: [""]})}
-        return rows.select([empty.get(name, name) for name in schema.names])
-
-    def _has_applied(self, step: Step | None) -> bool:
-        return step is not None and self._latest().steps.get(step.stream, -1) >= step.number
-
-    def _latest(self) -> _Version:
-        if self._version is None or self._root.has(_version_file(self._version.number + 1)):
-            self._version = _newest(self._root) or _Version(0, self._declared.jsonValue(), self.partition_by, [], {})
-        return self._version
-
-    def _save(self, version: _Version) -> None:
-        version = version._replace(number=version.number + 1)
-        self._root.write_new(_version_file(version.number), json.dumps(version._asdict()))
-        self._version = version
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010}.json"
-
-
-def _newest(root: Folder) -> _Version | None:
-    text = root.read_last("_versions/*.json")
-    return _Version(**json.loads(text)) if text else None
-
-
-def _partition(folder: str) -> dict[str, str]:
-    """The partition values in a folder's name; empty text stands for null."""
-    pairs = (part.split("=", 1) for part in folder.split("/")[1:])
-    return {column: "" if value == _NO_VALUE else unquote(value) for column, value in pairs}
-
-
-def _as_text(value: object) -> str:
-    return "" if value is None else str(value)
-
-
-def _choose(folders: Sequence[str], partitions: dict[str, Collection]) -> list[str]:
-    wanted = {column: set(map(_as_text, values)) for column, values in partitions.items()}
-    return [folder for folder in folders if all(_partition(folder)[name] in wanted[name] for name in wanted)]
+        paths, redone_by = [self.path], {}
+        for note in self._root.glob(f"run=*/{_REDOES}"):
+            run = note.partition("/")[0]
+            partitions = json.loads(self._root.read(note)) if run <= newest else []
+            if [] in partitions:
+                paths = [f"{self.path}/{name}" for name in takewhile(run.__le__, self._root.glob("run=*"))]
+                break
+            for partition in partitions:
+                redone_by.setdefault(len(partition), {}).setdefault(_key(partition), run)
+        reader = self.spark.read.schema(T.StructType([*schema, T.StructField("run", TEXT)]))
+        run = F.concat(F.lit("run="), "run")
+        rows = reader.option("basePath", self.path).load(paths, file_format).where(run <= newest)
+        for depth, runs in redone_by.items():
+            latest = F.from_json(F.lit(json.dumps(runs)), "map<string, string>")[self._key(depth)]
+            rows = rows.where(latest.isNull() | (run >= latest))
+        return rows
+
+    def _key(self, depth: int) -> Column:
+        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by[:depth])
+        return F.concat_ws(_SEPARATOR, *values)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        """A folder name cannot tell empty text from null, and a partition's text is never null."""
+        text = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
+        return (rows.fillna("", text) if text else rows).select(self.schema.names)
+
+
+class Snapshot(Table):
+    """A table that every run writes whole, so that its newest folder is all that any Parquet reader needs."""
+
+    def location(self) -> str:
+        """The folder that holds the table now; ``FileNotFoundError`` before its first run."""
+        run = self.newest_run()
+        if run is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return f"{self.path}/{run}"
+
+    def publish(self, draft: str, redone: Sequence[Sequence] | None = None, step: Step | None = None) -> str:
+        if redone != [()]:
+            raise ValueError(f"{self.path} can only be replaced as a whole")
+        return super().publish(draft, redone, step)
+
+
+def _key(partition: Sequence) -> str:
+    return _SEPARATOR.join("" if value is None else str(value) for value in partition)
+
+
+def _label(step: Step | None) -> str:
+    return f"_{step.stream}_{step.number}" if step else ""

@@ -27,9 +27,9 @@ STREAMS: dict[str, Callable[[Warehouse, Inbox, Policy, str | None], StreamingQue
         warehouse, inbox.redemption_feed(), every
     ),
     "report-miles": lambda warehouse, inbox, _, every: redemptions.report_miles(
-        warehouse, inbox.redemption_feed(), warehouse.members.read(), every
+        warehouse, inbox.redemption_feed(), warehouse.members.read, every
     ),
     "hold-orphans": lambda warehouse, inbox, policy, every: redemptions.hold_orphans(
-        warehouse, inbox.redemption_feed(), inbox.member_feed(FORMAL), warehouse.members.read(), policy, every
+        warehouse, inbox.redemption_feed(), inbox.member_feed(FORMAL), warehouse.members.read, policy, every
     ),
 }

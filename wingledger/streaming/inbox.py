@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from wingledger.schemas import LONG, TEXT, envelope, struct
+from wingledger.operators import envelopes
+from wingledger.schemas import TEXT, struct
 from wingledger.sources.dataset import MEMBER_FEEDS, SCHEMAS
-from wingledger.sources.files import CSV_OPTIONS, stamp_on_arrival
+from wingledger.sources.files import stamp_on_arrival
 from wingledger.sources.layouts import REGIONAL, Layout
 
+# The senders' CSV: a header, and quotes doubled inside a field. A file whose header differs from the
+# expected one fails the read rather than having its columns swapped.
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+
 
 class Inbox:
     """A folder with one subfolder per feed, named like the feed's table: ``member_feed_usa`` and so on.
@@ -26,15 +31,18 @@ class Inbox:
     def member_feed(self, layout: Layout) -> DataFrame:
         """The member records of one layout, unparsed."""
         columns = struct(**dict.fromkeys(layout.columns, TEXT))
-        return self._watch(MEMBER_FEEDS[layout], self._reader("csv").schema(columns).options(**CSV_OPTIONS))
+        return self._watch(MEMBER_FEEDS[layout], self._reader("csv").schema(columns).options(**_CSV_OPTIONS))
 
     def member_feeds(self, layouts: tuple[Layout, ...] = REGIONAL) -> dict[Layout, DataFrame]:
         """The member records of several layouts."""
         return {layout: self.member_feed(layout) for layout in layouts}
 
     def redemption_feed(self) -> DataFrame:
-        """Envelopes that are known to fit their schema. Looser ones belong in ``redemption_lines``."""
-        return self._watch("redemption_feed", self._reader("json").schema(struct(**envelope(LONG))))
+        """Envelopes. The senders' own lines are judged, so that those which are no envelope can be set aside."""
+        if not self._as_sent:
+            return self._stamped("redemption_feed")
+        lines = self._reader("text").schema(struct(json_text=TEXT)).load(f"{self.root}/redemption_feed")
+        return envelopes.judge_payloads(stamp_on_arrival(lines))
 
     def redemption_lines(self) -> DataFrame:
         """The lines of partners' files, unparsed."""
@@ -43,8 +51,10 @@ class Inbox:
     def _reader(self, file_format: str) -> DataStreamReader:
         return self.spark.readStream.format(file_format).options(**self._options)
 
+    def _stamped(self, name: str) -> DataFrame:
+        return self._reader("parquet").schema(SCHEMAS[name]).load(f"{self.root}/{name}")
+
     def _watch(self, name: str, as_sent: DataStreamReader) -> DataFrame:
-        folder, schema = f"{self.root}/{name}", SCHEMAS[name]
         if self._as_sent:
-            return stamp_on_arrival(as_sent.load(folder)).select(schema.names)
-        return self._reader("parquet").schema(schema).load(folder)
+            return stamp_on_arrival(as_sent.load(f"{self.root}/{name}")).select(SCHEMAS[name].names)
+        return self._stamped(name)

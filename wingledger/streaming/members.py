@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wingledger.functions.dates import run_time
 from wingledger.operators import dimension, metrics, staging
+from wingledger.plans import pending
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.layouts import Layout
@@ -22,28 +23,32 @@ def stage_arrivals(
     table = warehouse.staged_members
 
     def handle(staged: DataFrame, step: Step) -> None:
-        folders = table.write(staged)
-        _quarantine(warehouse, table.read_folders(folders), step)
-        table.publish(folders, step=step)
+        _quarantine(warehouse, table.read_run(table.append(staged, step)), step)
 
     return start(warehouse, "stage_arrivals", staging.stage_feeds(feeds, policy), handle, every)
 
 
 def upsert_regional_members(
-    warehouse: Warehouse, feeds: Mapping[Layout, DataFrame], policy: Policy, every: str | None = None
+    warehouse: Warehouse,
+    feeds: Mapping[Layout, DataFrame],
+    policy: Policy,
+    every: str | None = None,
+    fold_share: float = pending.FOLD_SHARE,
 ) -> StreamingQuery:
     """Keep the regional targets current, and quarantine invalid rows.
 
-    The targets themselves are the state, so nothing piles up in executors' memory. All countries are
-    published together: a member who moves is never seen in two.
+    A micro-batch writes only its own winners, which ``pending.current_members`` shows at once. The targets' files
+    are written anew once such changes amount to ``fold_share`` of them. Either way all countries change together,
+    so a member who moves is never seen in two.
     """
-    targets = warehouse.regional_members
 
     def handle(staged: DataFrame, step: Step) -> None:
         with cached(staged):
             _quarantine(warehouse, staged, step)
-            merged = dimension.merge(targets.read(), staging.valid_members(staged, policy), run_time())
-            targets.replace(staging.with_age_and_staleness(merged, policy), step)
+            winners = dimension.merge(None, staging.valid_members(staged, policy), run_time())
+            warehouse.regional_changes.append(winners, step)
+        if pending.is_due(warehouse.regional_changes, warehouse.regional_members, fold_share):
+            pending.fold_members(warehouse, policy)
 
     return start(warehouse, "upsert_regional_members", staging.stage_feeds(feeds, policy), handle, every)
 

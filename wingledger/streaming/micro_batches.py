@@ -1,6 +1,7 @@
 """What the streaming jobs share: handling each micro-batch exactly once."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -23,10 +24,11 @@ def start(
     step to the tables it adds to, which then skip it, or writes something that a replay does not change.
     The handler of an aggregation must do the second: Spark saves its state only when the rows are read.
     """
+    handled = count()
 
     def run(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Step(query_id or name, number))
+        handle(rows, Step(query_id or name, number, may_be_replay=next(handled) == 0))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

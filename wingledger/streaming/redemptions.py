@@ -1,4 +1,10 @@
-"""Streams of redemption envelopes."""
+"""Streams of redemption envelopes.
+
+A feed is typed envelopes, or judged lines of which the unusable ones are set aside. A stream that needs the
+dimension takes a function that reads it, and calls that for every micro-batch.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +14,14 @@ from wingledger.operators import envelopes, reports, staging, transactions
 from wingledger.operators.frames import total, union
 from wingledger.operators.landing import unusable, usable
 from wingledger.operators.reports import SEGMENT
+from wingledger.operators.skew import spread_join
+from wingledger.plans import pending
 from wingledger.plans.quarantine import LINES_SOURCE
-from wingledger.plans.redemption_load import FEED_SOURCE, fact_of, upsert_transactions
+from wingledger.plans.redemption_load import FEED_SOURCE, fact_of
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.layouts import FORMAL
-from wingledger.sources.scratch import cached
+from wingledger.sources.scratch import cached, materialized
 from wingledger.sources.tables import Step
 from wingledger.streaming.micro_batches import start
 
@@ -23,87 +31,125 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
 
     def handle(judged: DataFrame, step: Step) -> None:
         with cached(judged):
-            warehouse.unreadable.append(unusable(judged, LINES_SOURCE), step)
-            warehouse.redemptions.append(fact_of(usable(judged), LINES_SOURCE), step)
+            warehouse.redemptions.append(fact_of(_readable(warehouse, judged, LINES_SOURCE, step), LINES_SOURCE), step)
 
     return start(warehouse, "ingest_lines", envelopes.judge_payloads(lines), handle, every)
 
 
-def track_transactions(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each transaction's best report in the transaction table. A replayed report changes nothing."""
+def track_transactions(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None, fold_share: float = pending.FOLD_SHARE
+) -> StreamingQuery:
+    """Keep each transaction's best report. A repeated report changes nothing.
+
+    A micro-batch writes only its own reports, which ``pending.current_transactions`` shows at once. They are
+    merged into the transaction table once they amount to ``fold_share`` of it.
+    """
 
-    def handle(arrived: DataFrame, _: Step) -> None:
-        upsert_transactions(warehouse, arrived)
+    def handle(arrived: DataFrame, step: Step) -> None:
+        with cached(arrived):
+            rows = envelopes.fact_rows(_readable(warehouse, arrived, "track_transactions", step))
+            warehouse.transaction_changes.append(transactions.all_reports(rows), step)
+        if pending.is_due(warehouse.transaction_changes, warehouse.transactions, fold_share):
+            pending.fold_transactions(warehouse)
 
-    return start(warehouse, "track_transactions", transactions.all_reports(envelopes.fact_rows(feed)), handle, every)
+    return start(warehouse, "track_transactions", feed, handle, every)
 
 
-def report_miles(warehouse: Warehouse, feed: DataFrame, members: DataFrame, every: str | None = None) -> StreamingQuery:
+def report_miles(
+    warehouse: Warehouse, feed: DataFrame, read_members: Callable[[], DataFrame], every: str | None = None
+) -> StreamingQuery:
     """Keep the report of rows, distinct members and miles by country and tier up to date.
 
-    Each micro-batch is summed per member, which makes a hot member cheap, and added to the report so far.
-    A table of the members already counted keeps their number exact; it only ever gains the new ones.
+    Each micro-batch is summed per member, which makes a hot member cheap, and added to the report so far. A
+    table of the members already counted keeps their number exact. It and the dimension are first narrowed to the
+    micro-batch's members, so a small one shuffles neither.
     """
     report, counted = warehouse.miles_report, warehouse.counted_members
 
+    def add(totals: DataFrame, step: Step) -> None:
+        profiles = _among(read_members().select("member_id", *SEGMENT), totals)
+        with cached(totals.join(profiles, "member_id")) as known:
+            uncounted = known.join(_among(counted.read(), totals), "member_id", "left_anti")
+            new = counted.read_run(counted.append(uncounted.select("member_id", *SEGMENT), step))
+            gains = [known.withColumnRenamed("txns", "txn_rows"), new.withColumn("members", F.lit(1))]
+            sums = total("txn_rows"), total("members"), F.sum("total_miles")
+            report.replace(union([report.read(), *gains]).groupBy(*SEGMENT).agg(*sums).toDF(*report.schema.names), step)
+
     def handle(arrived: DataFrame, step: Step) -> None:
-        totals = reports.member_totals(arrived).join(members.select("member_id", *SEGMENT), "member_id")
-        marked = totals.join(counted.read().withColumn("counted", F.lit(True)), "member_id", "left")
-        is_new = F.isnull("counted")
-        with cached(marked):
-            gains = marked.withColumns({"txn_rows": F.col("txns"), "members": is_new.cast("long")})
-            sums = [F.sum(name).alias(name) for name in ("txn_rows", "members", "total_miles")]
-            # The members are recorded last, so that a replay still finds them new.
-            report.replace(union([report.read(), gains]).groupBy(*SEGMENT).agg(*sums), step)
-            counted.append(marked.where(is_new).select("member_id"), step)
+        rows = envelopes.fact_rows(_readable(warehouse, arrived, "report_miles", step))
+        with materialized(reports.member_totals(rows)) as totals:
+            add(totals, step)
 
-    rows = envelopes.fact_rows(feed).select("member_id", "miles_redeemed")
-    return start(warehouse, "report_miles", rows, handle, every)
+    return start(warehouse, "report_miles", feed, handle, every)
 
 
 def hold_orphans(
     warehouse: Warehouse,
     feed: DataFrame,
     member_feed: DataFrame,
-    members: DataFrame,
+    read_members: Callable[[], DataFrame],
     policy: Policy,
     every: str | None = None,
 ) -> StreamingQuery:
     """Write each transaction to the fact once its member is known, and hold it in a backlog until then.
 
-    A member is known if they are in ``members`` or have arrived on a valid row of the formal feed. The
-    backlog is a table and not join state, which would keep every transaction for ever and put all of a
-    hot member's in one task.
+    A member is known if they are in the dimension or have arrived on a valid row of the formal feed. A micro-batch
+    first records who has become known. All else follows from that record, so a replay does the same whatever has
+    happened to the dimension. No table is rewritten: the backlog only gains rows, and is probed only for members
+    who have just become known. Join state would keep every transaction for ever, and a hot member's in one task.
     """
-    arriving = fact_of(feed, FEED_SOURCE)
-    joining = staging.valid_members(staging.normalize(member_feed, FORMAL), policy).select("member_id")
-    backlog, arrived = warehouse.backlog, warehouse.arrived_members
-
-    def known_members() -> DataFrame:
-        return union([members.select("member_id"), arrived.read()])
-
-    def release(waiting: DataFrame, step: Step) -> None:
-        known = F.col("member_known")
-        with cached(transactions.with_member_known(waiting, known_members())) as judged:
-            # The backlog moves last, so that a replay finds it as it was and releases the same rows.
-            warehouse.redemptions.append(judged.where(known).drop(known), step)
-            backlog.replace(judged.where(~known).drop(known), step)
-
-    def handle(rows: DataFrame, step: Step) -> None:
-        is_member = F.isnull("txn_id")
-        with cached(rows):
-            named = rows.where(is_member).select("member_id").distinct()
-            arrived.append(named.join(known_members(), "member_id", "left_anti"), step)
-            release(union([backlog.read(), rows.where(~is_member)]), step)
-
-    return start(warehouse, "hold_orphans", union([arriving, joining]), handle, every)
+    backlog, arrived, dimension_files = warehouse.backlog, warehouse.arrived_members, None
+    joins = F.col("joins")
+
+    def newly_known(named: DataFrame) -> DataFrame:
+        nonlocal dimension_files
+        members, asked = read_members().select("member_id"), named.select("member_id")
+        if (files := sorted(members.inputFiles())) != dimension_files:
+            asked, dimension_files = asked.union(waiting_rows(warehouse).select("member_id")).distinct(), files
+        known = _among(members, asked).union(named.where(joins).select("member_id")).distinct()
+        return known.join(_among(arrived.read(), asked), "member_id", "left_anti")
+
+    def route(rows: DataFrame, named: DataFrame, step: Step) -> None:
+        newcomers = arrived.read_run(arrived.append(newly_known(named), step))
+        released = spread_join(backlog.read(), newcomers, ["member_id"], "left_semi")
+        with materialized(_among(arrived.read(), named)) as known:
+            with cached(transactions.with_member_known(rows, known)) as judged:
+                warehouse.redemptions.append(union([judged.where("member_known").drop("member_known"), released]), step)
+                backlog.append(judged.where("NOT member_known").drop("member_known"), step)
+
+    def handle(both: DataFrame, step: Step) -> None:
+        with cached(both):
+            rows = fact_of(_readable(warehouse, both.where(joins.isNull()), "hold_orphans", step), FEED_SOURCE)
+            named = both.dropna(subset="member_id").groupBy("member_id").agg(F.max(joins).alias("joins"))
+            with materialized(named) as stored:
+                route(rows, stored, step)
+
+    valid = staging.valid_members(staging.normalize(member_feed, FORMAL), policy)
+    joining = valid.select("member_id", F.lit(True).alias("joins"))
+    return start(warehouse, "hold_orphans", union([feed, joining]), handle, every)
+
+
+def waiting_rows(warehouse: Warehouse) -> DataFrame:
+    """The transactions that ``hold_orphans`` is still holding."""
+    return transactions.orphans(warehouse.backlog.read(), warehouse.arrived_members.read())
 
 
 def backlog_by_member(warehouse: Warehouse) -> DataFrame:
     """What ``hold_orphans`` is still holding for each unknown member."""
-    waiting = warehouse.backlog.read().groupBy("member_id")
-    return waiting.agg(
+    held = warehouse.backlog.read().groupBy("member_id")
+    return held.agg(
         F.count("*").alias("waiting_rows"),
         total("miles_redeemed").alias("waiting_miles"),
         F.min("feed_date").alias("first_feed_date"),
-    )
+    ).join(warehouse.arrived_members.read(), "member_id", "left_anti")
+
+
+def _readable(warehouse: Warehouse, feed: DataFrame, source: str, step: Step) -> DataFrame:
+    if "rejection_reason" not in feed.columns:
+        return feed
+    warehouse.unreadable.append(unusable(feed, source), step)
+    return usable(feed)
+
+
+def _among(table: DataFrame, members: DataFrame) -> DataFrame:
+    return table.join(members.select("member_id"), "member_id", "left_semi")
