@@ -38,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether they decode to its text. Null has no tokens."""
+    """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and whether they decode to its text. Null has none."""
     return pieces.tokenize(on_all_cores(docs), PieceModel.load(tokenizer_file(PIECE_MODEL)))
 
 
