@@ -97,7 +97,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     texts = docs.select("doc_id", "text", *_row_key())
     with scratch_tables(docs.sparkSession) as keep:
         items = benchmark.select("item_id", plain_words("text").alias("words")).distinct()
-        items = keep(items.where(F.size("words") >= overlap.min_words).withColumn("item", F.xxhash64("item_id", "words")))
+        items = items.where(F.size("words") >= overlap.min_words)
+        items = keep(items.withColumn("item", F.xxhash64("item_id", "words")))
         wanted = _seeds(items.withColumn("length", F.size("words")), ["item", "length"], overlap)
         wanted = keep(wanted.withColumnRenamed("position", "item_position"))
 
@@ -134,7 +135,8 @@ def _facing_words(texts: DataFrame) -> DataFrame:
     words, shift = F.col("words"), F.col("shift")
     first, end = F.greatest(shift, F.lit(0)), F.least(shift + F.col("length"), F.size(words))
     facing = F.slice(words, first + 1, F.greatest(end - first, F.lit(0)))
-    return hits.select(*_ROW, "doc_id", "item", first.alias("first"), (first - shift).alias("item_first"), facing.alias("words"))
+    starts = first.alias("first"), (first - shift).alias("item_first")
+    return hits.select(*_ROW, "doc_id", "item", *starts, facing.alias("words"))
 
 
 def _verified(pairs: DataFrame, overlap: Overlap) -> DataFrame:
@@ -153,6 +155,9 @@ def _verified(pairs: DataFrame, overlap: Overlap) -> DataFrame:
             (last - first + 1).alias("equal_words"),
         )
 
-    close_together = F.filter(indexes(F.size(equal) - needed + 1), lambda at: equal[at + needed - 1] - equal[at] < window)
+    def opens_window(at: Column) -> Column:
+        return equal[at + needed - 1] - equal[at] < window
+
+    close_together = F.filter(indexes(F.size(equal) - needed + 1), opens_window)
     found = with_computed(with_computed(pairs, "equal", places), "stretch", let(close_together, stretch))
     return found.select(*_ROW, "doc_id", "item_id", "stretch.*").where(F.col("start").isNotNull())

@@ -73,7 +73,7 @@ class _Element(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed. Tags need not be closed."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -135,15 +135,17 @@ class _BlockReader(HTMLParser):
 
     def _push(self, tag: str, attrs: dict[str, str], inline: bool) -> None:
         outer = self._open[-1]
-        hidden = outer.hidden or tag in _NOT_TEXT or "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style", "")))
+        invisible = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style", "")))
+        hidden = outer.hidden or tag in _NOT_TEXT or invisible
         link = outer.link or (tag == "a" and "href" in attrs)
         if inline:
-            element = _Element(tag, outer.number, outer.parent, outer.zone, outer.outer_zone, hidden, outer.heading, link)
+            element = outer._replace(tag=tag, hidden=hidden, link=link)
         else:
             self._elements += 1
             around = outer.outer_zone if outer.zone == Zone.FRAME else outer.zone
             heading = outer.heading or tag in _HEADINGS
-            element = _Element(tag, self._elements, outer.number, _zone(tag, attrs, outer), around, hidden, heading, link)
+            zone = _zone(tag, attrs, outer)
+            element = _Element(tag, self._elements, outer.number, zone, around, hidden, heading, link)
         self._open.append(element)
         self._open_tags[tag] += 1
 

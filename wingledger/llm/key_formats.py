@@ -7,7 +7,8 @@ import re
 
 # The DER tags of the fields of each private key: PKCS #1 (RSA), DSA, SEC 1 (elliptic curve), PKCS #8, and
 # encrypted PKCS #8. Brackets stand for a SEQUENCE; 02 is INTEGER, 04 OCTET STRING and 06 OBJECT IDENTIFIER.
-_KEY_OUTLINES = re.compile(r"\[(?:(?:02){9}(?:\[.*\])?|(?:02){6}|0204(?:a0|a1|a0a1)|02\[06.*\]04(?:a0)?(?:81|a1)?|\[06.+\]04)\]")
+_KEY_FIELDS = (r"(02){9}(\[.*\])?", "(02){6}", "0204(a0|a1|a0a1)", r"02\[06.*\]04(a0)?(81|a1)?", r"\[06.+\]04")
+_KEY_OUTLINES = re.compile(rf"\[({'|'.join(_KEY_FIELDS)})\]")
 _SEQUENCE = 0x30
 _MAX_DEPTH = 8
 _MIN_KEY_BYTES = 48

@@ -50,7 +50,7 @@ def scan(docs: DataFrame, templates: Sequence[Template], threshold: float = 0.8)
             yield pa.array(find_where(texts, matcher.sign, matcher.find), _FINDINGS)
 
     findings = F.col("findings")
-    by_length = F.transform(findings, lambda one: F.struct(one["start"] - one["end"], one["start"], one.alias("finding")))
+    by_length = F.transform(findings, lambda f: F.struct(f["start"] - f["end"], f["start"], f.alias("finding")))
     longest = F.array_min(by_length)["finding"]
     return docs.select("doc_id", find_licenses("text").alias("findings")).select(
         "doc_id",
@@ -88,7 +88,8 @@ class Matcher:
         if self._cues.isdisjoint(bigrams):
             return []
         spans = [match.span() for match in _WORD.finditer(text)]
-        scored = ((self.best(set(bigrams[first:end])), first, end) for first, end in set(self._passages(text, bigrams, spans)))
+        passages = set(self._passages(text, bigrams, spans))
+        scored = ((self.best(set(bigrams[first:end])), first, end) for first, end in passages)
         ranked = sorted((-best[2] * best[1], first, end, best) for best, first, end in scored if best)
         findings, taken = [], bytearray(len(bigrams))
         for _, first, end, (name, dice, _) in ranked:
@@ -100,7 +101,8 @@ class Matcher:
     def best(self, bigrams: set[tuple[str, str]]) -> tuple[str, float, int] | None:
         """The licence, Dice coefficient and shared bigrams of the nearest template, if it reaches the threshold."""
         size = len(bigrams)
-        low, high = bisect_left(self._sizes, size * self._size_ratio), bisect_right(self._sizes, size / self._size_ratio)
+        low = bisect_left(self._sizes, size * self._size_ratio)
+        high = bisect_right(self._sizes, size / self._size_ratio)
         overlaps = ((len(bigrams & template), len(template), name) for template, name in self._templates[low:high])
         scores = [(2 * shared / (size + other), shared, name) for shared, other, name in overlaps]
         dice, shared, _ = max(scores, default=(0, 0, ""))

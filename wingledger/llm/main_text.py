@@ -128,5 +128,6 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray, shares: np.nd
     weights = prior
     for _ in range(_NEWTON_STEPS):
         errors = 1 / (1 + np.exp(-features @ weights)) - labels
-        weights = weights - np.linalg.solve(curvature, features.T @ (shares * errors) + _PRIOR_STRENGTH * (weights - prior))
+        gradient = features.T @ (shares * errors) + _PRIOR_STRENGTH * (weights - prior)
+        weights = weights - np.linalg.solve(curvature, gradient)
     return weights

@@ -86,7 +86,7 @@ class Paragraphs:
 
 
 def repeated_paragraphs(docs: DataFrame, rules: Paragraphs = Paragraphs()) -> DataFrame:
-    """One row per paragraph that repeats: ``doc_id``, ``start``, ``end``, ``first_doc_id``, ``first_start``, ``removed``.
+    """Per repeating paragraph: ``doc_id``, ``start``, ``end``, ``first_doc_id``, ``first_start`` and ``removed``.
 
     Positions count words between ASCII blanks, the end excluded, and A to Z match in either case. The first of a
     cluster, by ``doc_id`` and then position, names it. Every paragraph that does not overlap that one is ``removed``.
@@ -154,7 +154,8 @@ def _paragraphs(texts: DataFrame, rules: Paragraphs, keep: Keep) -> DataFrame:
             for text in utf8(part):
                 words = word_hashes(text)
                 edges = pairwise(accumulate((len(line.split()) for line in text.split(b"\n")), initial=0))
-                lines.append(rules.sketch(words, [(start, end) for start, end in edges if end - start >= rules.min_words]))
+                long_lines = [(start, end) for start, end in edges if end - start >= rules.min_words]
+                lines.append(rules.sketch(words, long_lines))
                 found.append(anchors(words, *lengths))
             listed = pa.StructArray.from_arrays(list(np.concatenate(found, axis=1)), ANCHOR_FIELDS)
             columns = pa.array(lines, _PARAGRAPHS), as_lists(listed, [one.shape[1] for one in found])
@@ -163,7 +164,8 @@ def _paragraphs(texts: DataFrame, rules: Paragraphs, keep: Keep) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_PARAGRAPHS))
     def sketch_shared_runs(own: pa.Array, source: pa.Array) -> pa.Array:
         pairs = zip(hash_arrays(own), hash_arrays(source))
-        return pa.array([rules.sketch(one, equal_runs(one, other, rules.min_words)) for one, other in pairs], _PARAGRAPHS)
+        runs = [rules.sketch(one, equal_runs(one, other, rules.min_words)) for one, other in pairs]
+        return pa.array(runs, _PARAGRAPHS)
 
     def placed(prefix: str) -> Column:
         edges = ((F.col(f"{prefix}start") + F.col(f"run.{edge}")).alias(edge) for edge in ("start", "end"))

@@ -51,7 +51,8 @@ def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelt, ",")
 
     by_pattern = of_kind(*secret_scan.PATTERN_KINDS)
     return secret_scan.scan(_documents(spark, data_dir)).select(

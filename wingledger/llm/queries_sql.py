@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results that SQL can state. It compares all pairs and joins the lists, so it suits small tables."""
+"""DuckDB SQL for the results that SQL can state. It compares all pairs, so it suits small tables only."""
 
 from wingledger.llm.queries import BLOCKED_DOMAINS, URL_RULES
 
@@ -12,7 +12,7 @@ WITH texts AS (
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-           unnest(list_transform(range(1, len(words) - 1), lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS three
+           unnest(list_transform(range(1, len(words) - 1), lambda i: array_to_string(words[i:i + 2], ' '))) AS three
     FROM texts
 ), repeated AS (
     SELECT doc_id, unnest([place, place + 1, place + 2]) AS place

@@ -24,7 +24,7 @@ from wingledger.llm.words import or_empty
 _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 _ASCII_PRE_TOKEN = re.compile(_PRE_TOKEN.format(L="A-Za-z", N="0-9"), re.ASCII)
 _UNICODE_PRE_TOKEN = regex.compile(_PRE_TOKEN.format(L=r"\p{L}", N=r"\p{N}"))
-_BEYOND_OLD_ALPHABETS = re.compile("[^\0-ԯ]")
+_BEYOND_OLD_ALPHABETS = re.compile("[^\0-\u052f]")
 
 # Vocabularies write a visible byte as itself, and the others as the characters from U+0100 on.
 _HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
@@ -118,5 +118,5 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token[option] for token in settings["added_tokens"] for option in ("lstrip", "rstrip", "single_word"))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
     )
