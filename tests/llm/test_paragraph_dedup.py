@@ -30,7 +30,8 @@ CASES = {
     "within one text": (f"{prose(7)}\n{prose(7)}", prose(7)),
     "short phrase": (f"{PHRASE}\n{prose(8)}",) * 2,
     "very long": (f"{LONG} f {PASSAGE}", f"{LONG} f"),
-    "one word over and over": ("word " * 30_000,) * 2,
+    "one word over and over": ("word " * 30_000, " ".join(["word"] * 57)),
+    "the same again": ("g " + "word " * 500, "g"),
     **{f"odd {n}": (text, text) for n, text in enumerate(ODD_TEXTS * 2)},
 }
 UNNUMBERED = [(None, LINE), (100, LINE), (100, LINE), (101, LINE), (101, f"{LINE}\nother")]

@@ -2,12 +2,15 @@
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A filter travels to every task as part of the plan, so its size is bounded: 16 MB.
+# A filter travels to every task, so its size is bounded: 16 MB.
 MAX_BITS = 1 << 27
 
 
@@ -30,15 +33,15 @@ class BloomFilter:
         return cls(words, probes, salt)
 
     def may_contain(self, key: Column) -> Column:
-        """True for every key of the filter, and for about one in ``2 ** probes`` of the others."""
+        """True for every key of the filter, and for about one in ``2 ** probes`` of the others. Works in a lambda."""
         # One text that Spark folds into a constant array, instead of an expression per word.
         words = F.split(F.lit(",".join(map(str, self.words.tolist()))), ",").cast("array<bigint>")
+        return F.forall(F.lit(list(range(self.probes))), lambda probe: _is_set(words, self._place(key, probe)))
 
-        def is_set(probe: Column) -> Column:
-            place = self._place(key, probe)
-            return F.getbit(words[F.shiftright(place, 6).cast("int")], (place % 64).cast("int")) == 1
-
-        return F.forall(F.lit(list(range(self.probes))), is_set)
+    def row_condition(self, spark: SparkSession, key: Column) -> Column:
+        """As ``may_contain``, but only for filtering rows: it is compiled, and keeps the bits out of the plan."""
+        stored = spark.createDataFrame(pa.table({"words": pa.ListArray.from_arrays([0, len(self.words)], self.words)}))
+        return reduce(and_, (_is_set(stored.scalar(), place) for place in self._places(key)))
 
     def _places(self, key: Column) -> list[Column]:
         return [self._place(key, F.lit(probe)) for probe in range(self.probes)]
@@ -50,3 +53,7 @@ class BloomFilter:
 def bits_needed(keys: int, probes: int) -> int:
     """The size at which so many keys set half of a filter's bits."""
     return math.ceil(keys * probes / math.log(2))
+
+
+def _is_set(words: Column, place: Column) -> Column:
+    return F.getbit(words[F.shiftright(place, 6).cast("int")], (place % 64).cast("int")) == 1

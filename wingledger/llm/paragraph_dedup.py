@@ -8,7 +8,7 @@ of their shingles, and the links are joined into clusters. All of a cluster but
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -101,8 +101,9 @@ def repeated_paragraphs(docs: DataFrame, rules: Paragraphs = Paragraphs()) -> Da
         places = paragraphs.select("node", "doc_id", "start", "end")
 
         def sets_of(nodes: DataFrame) -> DataFrame:
-            cut = pasted_passages.excerpts(texts, attach(places, nodes, ["node"], "left_semi"), keep)
-            return cut.select("node", _shingle_sets(rules.shingle_words).alias("shingles"))
+            spans = attach(places, nodes, ["node"], "left_semi")
+            cut = pasted_passages.excerpts(texts, spans, keep, partial(shingle_set, width=rules.shingle_words))
+            return cut.select("node", F.col("words").alias("shingles"))
 
         links = similarity_classes(paragraphs, sets_of, Linking(rules.threshold, rules.bands, _BAND_BYTES))
         clustered = keep(places.join(links.union(links.select("root", "root").distinct()), "node"))
@@ -179,14 +180,6 @@ def _paragraphs(texts: DataFrame, rules: Paragraphs, keep: Keep) -> DataFrame:
     return read.select("doc_id", F.inline("lines")).unionByName(passages.distinct())
 
 
-def _shingle_sets(width: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def shingle_sets(words: pa.Array) -> pa.Array:
-        return hash_lists([shingle_set(one, width) for one in hash_arrays(words)])
-
-    return shingle_sets("words")
-
-
 def _cleaned(text: str | None, spans: list[dict]) -> tuple[str | None, int, int, int]:
     data = (text or "").encode()
     repeated, removed = np.zeros((2, len(data.split())), bool)

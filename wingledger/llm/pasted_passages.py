@@ -6,7 +6,7 @@ copies of a long enough passage have an anchor in common. Each occurrence of an
 the corpus, never with all the others, and the words around the two are compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from wingledger.llm.batches import hash_lists, slices, utf8
 from wingledger.llm.shingles import window_hashes, word_hashes
-from wingledger.llm.steps import Keep, attach_to_texts
+from wingledger.llm.steps import Keep, attach_to_texts, members_of
 from wingledger.operators.skew import spread_join
 
 ANCHOR_FIELDS = ("anchor", "position", "first_position")
 
 
 def anchors(words: np.ndarray, anchor_words: int, passage_words: int) -> np.ndarray:
-    """A column of ``ANCHOR_FIELDS`` per anchor of one text. One that overlaps its own last occurrence is left out."""
+    """A column of ``ANCHOR_FIELDS`` per anchor of one text.
+
+    Where a few words repeat over and over, so does one anchor. Only enough of it is kept to cover them all.
+    """
     if len(words) < passage_words:
         return np.empty((len(ANCHOR_FIELDS), 0), np.int64)
     hashes = window_hashes(words, anchor_words).view(np.int64)
@@ -34,8 +37,10 @@ def anchors(words: np.ndarray, anchor_words: int, passage_words: int) -> np.ndar
     positions = np.flatnonzero(chosen)
     positions = positions[np.argsort(hashes[positions], kind="stable")]
     keys = hashes[positions]
-    apart = np.concatenate([[True], (keys[1:] != keys[:-1]) | (positions[1:] - positions[:-1] >= anchor_words)])
-    return np.array([keys, positions, positions[np.searchsorted(keys, keys)]])[:, apart]
+    new_key = keys[1:] != keys[:-1]
+    new_cell = np.diff(positions // choices.shape[1]) != 0
+    needed = np.concatenate([[True], new_key | new_cell]) | np.concatenate([new_key, [True]])
+    return np.array([keys, positions, positions[np.searchsorted(keys, keys)]])[:, needed]
 
 
 def alignments(found: DataFrame, anchor_words: int, passage_words: int, keep: Keep) -> DataFrame:
@@ -50,7 +55,7 @@ def alignments(found: DataFrame, anchor_words: int, passage_words: int, keep: Ke
         F.count("*").alias("occurrences"),
     )
     repeated = keep(firsts.where(F.col("occurrences") > 1))
-    hits = spread_join(found.drop("first_position"), repeated, ["anchor"], counted_in="occurrences")
+    hits = members_of(found.drop("first_position"), repeated, "anchor", "occurrences")
     hits = hits.withColumn("shift", F.col("position") - F.col("source_position"))
     later = hits.where((F.col("doc_id") != F.col("source_doc_id")) | (F.col("shift") != 0))
     stretches = later.groupBy("doc_id", "source_doc_id", "shift").agg(
@@ -65,8 +70,10 @@ def with_both_excerpts(aligned: DataFrame, texts: DataFrame, keep: Keep) -> Data
     """Add ``words`` and ``source_words`` to ``alignments``. Only these excerpts are paired, never whole texts."""
     own = ["doc_id", "start", "end"]
     source = [f"source_{name}" for name in own]
-    cut = keep(excerpts(texts, aligned.select(own).union(aligned.select(source)), keep))
-    return spread_join(aligned, cut.toDF(*source, "source_words"), source).join(cut, own)
+    sides = aligned.select(*own, F.lit(False).alias("is_source")).union(aligned.select(*source, F.lit(True)))
+    cut = keep(excerpts(texts, sides, keep))
+    sources = cut.where("is_source").select(*own, "words").toDF(*source, "source_words")
+    return spread_join(aligned, sources, source).join(cut.where("NOT is_source").drop("is_source"), own)
 
 
 def equal_runs(words: np.ndarray, other: np.ndarray, min_words: int) -> list[tuple[int, int]]:
@@ -76,8 +83,13 @@ def equal_runs(words: np.ndarray, other: np.ndarray, min_words: int) -> list[tup
     return [(before + 1, after) for before, after in pairwise(differing) if after - before > min_words]
 
 
-def excerpts(texts: DataFrame, spans: DataFrame, keep: Keep) -> DataFrame:
-    """The distinct rows of ``spans`` with the hashes of the ``words`` from ``start`` to ``end`` in text ``doc_id``."""
+def excerpts(
+    texts: DataFrame, spans: DataFrame, keep: Keep, convert: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> DataFrame:
+    """The distinct rows of ``spans`` with the ``words`` from ``start`` to ``end`` in text ``doc_id``.
+
+    The words come as their hashes, or as what ``convert`` makes of those.
+    """
     details = spans.drop("doc_id")
     wanted = keep(spans.groupBy("doc_id").agg(F.collect_set(F.struct(details.columns)).alias("spans")))
 
@@ -90,8 +102,8 @@ def excerpts(texts: DataFrame, spans: DataFrame, keep: Keep) -> DataFrame:
                 row_of_span = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths().to_numpy())
                 listed = pa.RecordBatch.from_struct_array(rows["spans"].flatten())
                 edges = zip(row_of_span, listed["start"].to_pylist(), listed["end"].to_pylist())
-                listed = listed.append_column("words", hash_lists([words[row][start:end] for row, start, end in edges]))
-                yield listed.add_column(0, "doc_id", rows["doc_id"].take(row_of_span))
+                cut = hash_lists([convert(words[row][start:end]) for row, start, end in edges])
+                yield listed.append_column("words", cut).add_column(0, "doc_id", rows["doc_id"].take(row_of_span))
 
     columns = ["doc_id bigint", *(f"`{name}` {kind}" for name, kind in details.dtypes), "words array<bigint>"]
     return attach_to_texts(texts, wanted, ["doc_id"]).mapInArrow(cut_out, ", ".join(columns))

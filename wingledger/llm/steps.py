@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wingledger.llm.bloom import MAX_BITS, BloomFilter, bits_needed
 from wingledger.operators.frames import union
-from wingledger.operators.skew import fits_broadcast
+from wingledger.operators.skew import fits_broadcast, spread_join
 from wingledger.sources.scratch import materialize, materialized
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -36,18 +36,30 @@ def attach(wide: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "
     return wide.join(narrow.hint("broadcast" if fits_broadcast(narrow) else "shuffle_hash"), list(keys), how)
 
 
-def attach_to_texts(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """As ``attach``, for a stored table of ``findings`` that most texts have no row in.
+def likely_matches(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into those that may join a stored table of ``findings`` and those that cannot, with no shuffle.
 
-    If it is too large to broadcast, a Bloom filter of its keys keeps nearly all those texts out of the shuffle.
-    Only if that would be too large as well are they all shuffled.
+    A Bloom filter of the keys tells them apart. It is left out if ``findings`` can be broadcast anyway, or if it
+    would be too large itself; then all rows may join.
     """
     if fits_broadcast(findings) or (bits := bits_needed(findings.count(), _PROBES)) > MAX_BITS:
-        return attach(texts, findings, keys, how)
+        return rows, rows.limit(0)
     key = F.xxhash64(*(F.col(name).cast(findings.schema[name].dataType) for name in keys))
-    may_match = BloomFilter.build(findings.select(key.alias("key")), bits, _PROBES).may_contain(key)
-    joined = attach(texts.where(may_match), findings, keys, how)
-    return joined if how in ("inner", "left_semi") else union([joined, texts.where(~may_match)])
+    bloom = BloomFilter.build(findings.select(key.alias("key")), bits, _PROBES)
+    may_match = bloom.row_condition(rows.sparkSession, key)
+    return rows.where(may_match), rows.where(~may_match)
+
+
+def attach_to_texts(texts: DataFrame, findings: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """As ``attach``, but texts without a row in the stored table of ``findings`` are all but never shuffled."""
+    likely, others = likely_matches(texts, findings, keys)
+    joined = attach(likely, findings, keys, how)
+    return joined if how in ("inner", "left_semi") else union([joined, others])
+
+
+def members_of(rows: DataFrame, groups: DataFrame, key: str, counted_in: str) -> DataFrame:
+    """Join ``rows`` back to a stored few of the ``groups`` that they were counted in. Large groups are split."""
+    return spread_join(likely_matches(rows, groups, [key])[0], groups, [key], counted_in=counted_in)
 
 
 def merge_repeated_ids(docs: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
