@@ -5,18 +5,21 @@ Jensen-Shannon distance, which runs from 0 (equal) to 1 (disjoint). The nearest
 missing language tag costs nothing. Everything is a built-in expression, and judging needs no shuffle.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from functools import reduce
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wingledger.llm.words import BLANKS, blank_separated, indexes, let, or_empty, plain_words
+from wingledger.functions.binding import let
+from wingledger.llm.words import BLANKS, blank_separated, indexes, or_empty
 from wingledger.operators.frames import with_computed
 
-# A character belongs to the first class that it matches; a last bin takes symbols and all the rest.
+# No character is in two classes. A last bin takes symbols and all the rest.
 CHARACTER_CLASSES = {
     "blank": BLANKS,
     "small or caseless letter": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
@@ -26,13 +29,16 @@ CHARACTER_CLASSES = {
     "exclamation": "!?¡¿",
 }
 _SYMBOLS = "#*$%&|<>"
+# Spelt out, these make a class that is tested by a table look-up.
+_SMALL_LATIN = "".join(char for char in map(chr, range(256)) if char.islower())
 _WINDOW = 3
+_POSITION_BITS = 32
 _REFERENCES = "array<struct<lang: string, characters: array<double>, words: array<string>, shares: array<double>>>"
 
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's share of characters per class, and its commonest words with their ``shares`` of all words."""
+    """A language's share of characters per class, and its commonest words, as written, with their ``shares``."""
 
     lang: str
     characters: list[float]
@@ -67,8 +73,8 @@ def fit_references(
     ``min_docs`` documents and ``min_share`` of all, so at most ``1 / min_share`` references come back. Rows without
     a language or without words are ignored, and an empty table gives no reference.
     """
-    texts = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(f"[^{BLANKS}]"))
-    characters = _median_character_shares(texts, min_docs, min_share)
+    texts = docs.select("lang", "text").where(F.col("lang").isNotNull())
+    characters = _median_character_shares(texts, max(min_docs, texts.count() * min_share))
     words = defaultdict(dict)
     for row in _commonest_words(texts.where(F.col("lang").isin(*characters)), common_words) if characters else []:
         words[row.lang][row.word] = row.share
@@ -88,9 +94,8 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
     A null text is an empty one: all counts are 0, it has no distances, and it fails. Without references only
     length and repetition are judged. Texts of any length are read whole. Other columns are ignored.
     """
-    return _judged(docs.select(F.col("doc_id").alias("row"), "text"), references, limits).withColumnRenamed(
-        "row", "doc_id"
-    )
+    rows = docs.select(F.col("doc_id").alias("row"), "text")
+    return _judged(rows, references, limits).withColumnRenamed("row", "doc_id")
 
 
 def keep_good(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
@@ -108,52 +113,59 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(_sum(terms) / 2, F.lit(0.0)))
 
 
-def _median_character_shares(texts: DataFrame, min_docs: int, min_share: float) -> dict[str, list[float]]:
+def _median_character_shares(texts: DataFrame, min_docs: float) -> dict[str, list[float]]:
     text = F.col("text")
-    counted = with_computed(texts, "shares", _character_shares(text, F.regexp_count(text, F.lit(f"[{BLANKS}]"))))
+    counted = with_computed(texts.where(text.rlike(f"[^{BLANKS}]")), "shares", _shares(_characters(text)["classes"]))
     # In thousandths, an exact median needs at most 1,001 counters per language, however many rows that has.
     medians = [F.median(F.rint(F.col("shares")[index] * 1000)) for index in range(len(CHARACTER_CLASSES) + 1)]
     languages = counted.groupBy("lang").agg(F.count("*").alias("docs"), F.array(medians).alias("medians"))
-    large = languages.where(F.col("docs") >= F.greatest(F.lit(min_docs), texts.agg(F.count("*")).scalar() * min_share))
-    rows = (row for row in large.collect() if any(row.medians))
+    rows = (row for row in languages.where(F.col("docs") >= min_docs).collect() if any(row.medians))
     return {row.lang: [median / sum(row.medians) for median in row.medians] for row in rows}
 
 
-def _commonest_words(texts: DataFrame, number: int) -> list:
+def _commonest_words(texts: DataFrame, number: int) -> list[Row]:
     """Rows of ``lang``, ``word`` and ``share``. The empty word carries each language's total, and so ranks first."""
-    words = with_computed(texts, "words", plain_words("text"))
+    words = with_computed(texts, "words", blank_separated("text"))
     listed = words.select("lang", F.size("words").alias("all"), F.explode(F.array_append("words", "")).alias("word"))
-    counts = listed.groupBy("lang", "word").agg(F.sum(F.when(F.col("word") == "", F.col("all")).otherwise(1)).alias("n"))
+    weight = F.when(F.col("word") == "", F.col("all")).otherwise(1)
+    counts = listed.groupBy("lang", "word").agg(F.sum(weight).alias("n"))
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= number + 1)
     shares = top.withColumn("share", F.try_divide("n", F.first("n").over(by_count)))
     return sorted(shares.where(F.col("rank") > 1).collect(), key=lambda row: row.rank)
 
 
-def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
-    text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
+def _measured(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
+    """Add the struct ``counts``, and the ``nearest`` reference with its distances."""
+    text, words, characters = F.col("text"), F.col("words"), F.col("characters")
     rows = with_computed(rows.withColumn("text", or_empty(text)), "words", blank_separated(text))
-    rows = with_computed(rows, "windows", _sorted_windows(words))
+    rows = with_computed(with_computed(rows, "windows", _sorted_windows(words)), "characters", _characters(text))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")),
+        "word_chars": characters["all"] - characters["classes"][0],
+        "n_symbols": characters["symbols"],
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeated_words(words, F.col("windows")),
     }
-    measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-    rows = rows.select("row", "text", F.inline(F.array(measures)))
-    rows = with_computed(rows, "characters", _character_shares(text, F.length(text) - F.col("word_chars")))
-    rows = with_computed(rows, "common", _word_shares(text, {word for each in references for word in each.words}))
-    nearest = _nearest(F.col("characters"), F.col("common"), references)
-    rows = with_computed(rows, "nearest", F.when(n_words > 0, nearest))
+    histograms = F.struct(
+        _shares(characters["classes"]).alias("characters"),
+        _word_shares(words, {word for reference in references for word in reference.words}).alias("words"),
+    )
+    measures = F.struct(
+        F.struct(*(count.cast("long").alias(name) for name, count in counts.items())).alias("counts"),
+        F.when(F.size(words) > 0, let(histograms, lambda own: _nearest(own, references))).alias("nearest"),
+    )
+    return rows.select("row", characters["all"].alias("length"), F.inline(F.array(measures)))
 
+
+def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
+    n_words = F.col("counts.n_words")
     char_distance, word_distance = F.col("nearest.char_distance"), F.col("nearest.word_distance")
     short = n_words < limits.min_words
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
+    repetitive = 100 * F.col("counts.n_repeat_words") > limits.max_repeat_percent * n_words
     # A small share of characters that the reference lacks adds half of that share to the squared distance.
-    allowance = F.try_divide(F.lit(limits.stray_chars / 2), F.length(text))
+    allowance = F.try_divide(F.lit(limits.stray_chars / 2), F.col("length"))
     odd_characters = char_distance > F.sqrt(limits.max_char_distance**2 + allowance)
     odd_words = (n_words >= limits.word_distance_from_words) & (word_distance > limits.max_word_distance)
     reason = (
@@ -164,85 +176,100 @@ def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) ->
         .when((char_distance > limits.joint_distances[0]) & (word_distance > limits.joint_distances[1]), "unusual_mix")
     )
     verdict = (short | repetitive).alias("base_failed"), reason.isNull().alias("kept"), reason.alias("reason")
-    return rows.select("row", *counts, *verdict, "nearest.nearest_lang", char_distance, word_distance)
-
-
-def _position_mask(words: Column) -> Column:
-    """Enough low bits to hold any word's position."""
-    return F.pow(2, F.ceil(F.log2(F.size(words) + 1))).cast("long") - 1
+    nearest = "nearest.nearest_lang", char_distance, word_distance
+    return _measured(rows, references).select("row", "counts.*", *verdict, *nearest)
 
 
 def _sorted_windows(words: Column) -> Column:
     """A number per three-word window, its hash above its position, sorted so that equal windows are neighbours."""
 
-    def numbers(mask: Column) -> Column:
-        def number(start: Column) -> Column:
-            return F.xxhash64(*(words[start + step] for step in range(_WINDOW))).bitwiseAND(F.bitwise_not(mask)) + start
+    def numbered(hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - _WINDOW + 1, F.lit(0))
+
+        def with_word(numbers: Column, step: int) -> Column:
+            bits = _POSITION_BITS + step
+            shifted = F.slice(hashes, step + 1, count)
+            return F.zip_with(numbers, shifted, lambda number, word: number.bitwiseXOR(F.shiftleft(word, bits)))
 
-        return F.transform(indexes(F.size(words) - _WINDOW + 1), number)
+        return reduce(with_word, range(_WINDOW), indexes(count).cast("array<bigint>"))
 
-    return F.sort_array(let(_position_mask(words), numbers))
+    return F.sort_array(let(F.transform(words.cast("array<binary>"), lambda word: F.crc32(word)), numbered))
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:
     """Hashes single out the few windows that may repeat, and their words decide, so the count is exact."""
+    position = (1 << _POSITION_BITS) - 1
 
-    def suspects(mask: Column) -> Column:
-        twins = _like_a_neighbour(windows, lambda one, other: one.bitwiseOR(mask) == other.bitwiseOR(mask))
-        return F.transform(twins, lambda window: window.bitwiseAND(mask).cast("int"))
+    def spelt(number: Column) -> Column:
+        start = number.bitwiseAND(position).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, _WINDOW)).alias("words"), start.alias("start"))
 
-    def spelt(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW))).alias("words"), start.alias("at"))
-
-    ordered = F.sort_array(F.transform(let(_position_mask(words), suspects), spelt))
-    repeats = let(ordered, lambda found: _like_a_neighbour(found, lambda one, other: one["words"] == other["words"]))
-    covered = F.transform(repeats, lambda window: F.array([window["at"] + step for step in range(_WINDOW)]))
+    suspects = _alike_neighbours(windows, lambda one, other: one.bitwiseOR(position) >= other, lambda number: number)
+    starts = let(
+        F.sort_array(F.transform(suspects, spelt)),
+        lambda found: _alike_neighbours(found, lambda one, other: one["words"] == other["words"], itemgetter("start")),
+    )
+    covered = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _like_a_neighbour(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
-    return F.filter(items, lambda item, at: alike(item, F.get(items, at - 1)) | alike(item, F.get(items, at + 1)))
+def _alike_neighbours(
+    items: Column, alike: Callable[[Column, Column], Column], name: Callable[[Column], Column]
+) -> Column:
+    """The ``name`` of every item that is ``alike`` with the one before or after it, once each."""
+    following = F.slice(items, 2, F.size(items))
+    pairs = F.zip_with(items, following, lambda one, other: F.when(alike(one, other), F.array(name(one), name(other))))
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
 
 
-def _character_shares(text: Column, blanks: Column) -> Column:
-    """Classes are struck out one after another. Only a few characters outlast the first pass over the text."""
-    blank, small, *rare = CHARACTER_CLASSES.values()
+def _characters(text: Column) -> Column:
+    """A struct of the counts of ``all`` characters, of those in each of the ``classes``, and of ``symbols``.
+
+    One pass strikes out spaces and small Latin letters. The classes are searched for in the little that is left.
+    """
+
+    def counts(first: Column) -> Column:
+        def among_rest(members: str) -> Column:
+            return F.length(F.regexp_replace(first["rest"], f"[^{members}]+", ""))
 
-    def shares(rest: Column) -> Column:
-        without = (F.regexp_replace(rest, f"[{''.join(rare[: index + 1])}]+", "") for index in range(len(rare)))
-        left = F.array(F.length(text), F.length(text) - blanks, F.length(rest), *map(F.length, without), F.lit(0))
-        steps = pairwise(range(len(CHARACTER_CLASSES) + 2))
-        return let(left, lambda n: F.array([F.try_divide(n[before] - n[after], n[0]) for before, after in steps]))
+        blanks, small, *others = map(among_rest, CHARACTER_CLASSES.values())
+        struck_letters = first["all"] - first["spaces"] - F.length(first["rest"])
+        named = F.array(first["spaces"] + blanks, struck_letters + small, *others).cast("array<double>")
+        classes = let(named, lambda known: F.array_append(known, first["all"] - _sum(known)))
+        return F.struct(first["all"].alias("all"), classes.alias("classes"), among_rest(_SYMBOLS).alias("symbols"))
 
-    return let(F.regexp_replace(text, f"[{small}{blank}]+", ""), shares)
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    rest = F.regexp_replace(text, f"[ {_SMALL_LATIN}]+", "")
+    return let(F.struct(F.length(text).alias("all"), spaces.alias("spaces"), rest.alias("rest")), counts)
 
 
-def _word_shares(text: Column, vocabulary: set[str]) -> Column:
-    """A map from each word of ``vocabulary`` that the text has to its share of the text's words."""
+def _shares(counts: Column) -> Column:
+    return let(counts, lambda known: let(_sum(known), lambda whole: F.transform(known, lambda count: count / whole)))
 
-    def of_words(words: Column) -> Column:
-        common = F.sort_array(F.filter(words, lambda word: word.isin(sorted(vocabulary))))
-        return let(common, lambda ordered: F.transform_values(_run_lengths(ordered), lambda _, n: n / F.size(words)))
 
-    return let(plain_words(text), of_words)
+def _word_shares(words: Column, vocabulary: set[str]) -> Column:
+    """A map from each word of ``vocabulary`` that is among ``words`` to its share of them."""
+    common = F.sort_array(F.filter(words, lambda word: word.isin(sorted(vocabulary))))
+    return F.transform_values(let(common, _run_lengths), lambda _, count: count / F.size(words))
 
 
 def _run_lengths(ordered: Column) -> Column:
-    def entries(ends: Column) -> Column:
-        return F.transform(ends, lambda end, run: F.struct(ordered[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1))))
+    def lengths(starts: Column) -> Column:
+        ends = F.slice(F.array_append(starts, F.size(ordered)), 2, F.size(starts))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(ordered[start], end - start))
 
-    run_ends = F.filter(indexes(F.size(ordered)), lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at + 1)))
-    return F.map_from_entries(let(run_ends, entries))
+    run_starts = F.filter(indexes(F.size(ordered)), lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at - 1)))
+    return F.map_from_entries(let(run_starts, lengths))
 
 
-def _nearest(characters: Column, common: Column, references: Sequence[Reference]) -> Column:
+def _nearest(histograms: Column, references: Sequence[Reference]) -> Column:
     def with_other_words(shares: Column) -> Column:
         return let(shares, lambda known: F.concat(known, F.array(F.greatest(1 - _sum(known), F.lit(0.0)))))
 
     def compare(reference: Column) -> Column:
-        own = F.transform(reference["words"], lambda word: F.coalesce(common[word], F.lit(0.0)))
+        own = F.transform(reference["words"], lambda word: F.coalesce(histograms["words"][word], F.lit(0.0)))
         both = F.array(
-            jensen_shannon_distance(characters, reference["characters"]),
+            jensen_shannon_distance(histograms["characters"], reference["characters"]),
             jensen_shannon_distance(with_other_words(own), with_other_words(reference["shares"])),
         )
         return let(both, lambda distances: ranked(reference["lang"], distances[0], distances[1]))
@@ -251,8 +278,8 @@ def _nearest(characters: Column, common: Column, references: Sequence[Reference]
         distances = by_chars.alias("char_distance"), by_words.alias("word_distance")
         return F.struct((by_chars + by_words).alias("both"), lang.alias("nearest_lang"), *distances)
 
-    known = [F.struct([F.lit(value).alias(name) for name, value in asdict(each).items()]) for each in references]
-    return F.array_min(F.transform(F.array(known).cast(_REFERENCES), compare))
+    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
+    return F.array_min(F.transform(known, compare))
 
 
 def _sum(values: Column) -> Column:

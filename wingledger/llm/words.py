@@ -1,7 +1,6 @@
 """Column expressions that cut texts into words. A null text has none."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,8 +31,3 @@ def lower_ascii(text: Column) -> Column:
 def indexes(count: Column) -> Column:
     """The array 0, 1, ... below ``count``; empty unless it is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Named inside a lambda, it would be computed per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
