@@ -6,10 +6,11 @@ A task gathers the words of a slice of texts that it has not met yet, and splits
 
 import re
 from collections.abc import Iterator
-from itertools import chain, filterfalse, pairwise
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -17,12 +18,10 @@ from sentencepiece import SentencePieceProcessor
 from wingledger.llm.batches import as_lists, slices
 from wingledger.llm.piece_model import SPACE, PieceModel
 from wingledger.llm.viterbi import Segmenter
-from wingledger.llm.words import or_empty
 
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _REMEMBERED_CHARS = 4_000_000
-_SLICE_SIZE = 1 << 20
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:
@@ -30,17 +29,7 @@ def encode(text: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        normalize, segmenter = SentencePieceProcessor(model_proto=model.serialized).normalize, Segmenter(model)
-        known, room = {}, _REMEMBERED_CHARS
-        for texts in slices(batches, _SLICE_SIZE):
-            if room < 0:
-                known, room = {}, _REMEMBERED_CHARS
-            rows = [_WORD.findall(normalize(one)) if one else [] for one in texts.to_pylist()]
-            new = set(filterfalse(known.__contains__, chain.from_iterable(rows)))
-            known.update(segmenter.encode(new))
-            room -= sum(map(len, new))
-            packed = [b"".join(map(known.__getitem__, words)) for words in rows]
-            yield as_lists(np.frombuffer(b"".join(packed), np.int32), [len(row) // 4 for row in packed])
+        return map(_Codec(model).encode, slices(batches))
 
     # So marked, a function is not run again for each use of its result.
     return encode_pieces.asNondeterministic()(text)
@@ -52,20 +41,10 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     Control pieces give nothing, a null or foreign ID gives what the unknown piece does, and a byte that is no
     part of a UTF-8 character gives U+FFFD.
     """
-    surfaces, drops_first_space, unknown_id = model.surfaces, model.drops_first_space, model.unknown_id
 
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array(surfaces, pa.large_binary())
-        for rows in slices(batches, _SLICE_SIZE):
-            flat = rows.flatten().fill_null(unknown_id).to_numpy()
-            flat = np.where((flat >= 0) & (flat < len(table)), flat, unknown_id)
-            _, offsets, data = table.take(flat).buffers()
-            offsets, data = np.frombuffer(offsets, np.int64, len(flat) + 1), data.to_pybytes()
-            edges = offsets[np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])]
-            first_written = offsets.searchsorted(edges[:-1], side="right") - 1
-            spans = zip(pairwise(edges.tolist()), np.append(drops_first_space[flat], False)[first_written].tolist())
-            yield pa.array([_as_text(data[start + padded : end]) for (start, end), padded in spans], pa.string())
+        return map(_Codec(model).decode, slices(batches))
 
     return decode_pieces(ids)
 
@@ -78,10 +57,50 @@ def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
     one, no text or word is too long, and other columns are ignored. Of equally good splits, the one with the
     longest last piece is taken.
     """
-    encoded = docs.select("doc_id", "text", encode("text", model).alias("token_ids"))
-    round_trip = decode("token_ids", model) == or_empty("text")
-    n_tokens = F.size("token_ids").cast("long")
-    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+
+    @F.arrow_udf("token_ids array<int>, round_trip boolean")
+    def encode_and_check(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(model)
+        for texts in slices(batches):
+            ids = codec.encode(texts)
+            unchanged = pc.equal(codec.decode(ids), texts.fill_null(""))
+            yield pa.StructArray.from_arrays([ids, unchanged], ["token_ids", "round_trip"])
+
+    encoded = docs.select("doc_id", encode_and_check("text").alias("coded"))
+    n_tokens = F.size("coded.token_ids").cast("long")
+    return encoded.select("doc_id", "coded.token_ids", n_tokens.alias("n_tokens"), "coded.round_trip")
+
+
+class _Codec:
+    """Encodes and decodes Arrow arrays. It remembers the pieces of the words that it has met, up to a bound."""
+
+    def __init__(self, model: PieceModel):
+        self._model, self._segmenter = model, Segmenter(model)
+        self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
+        self._surfaces = pa.array(model.surfaces, pa.large_binary())
+        self._known: dict[str, bytes] = {}
+        self._room = _REMEMBERED_CHARS
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._room < 0:
+            self._known, self._room = {}, _REMEMBERED_CHARS
+        rows = [_WORD.findall(self._normalize(text)) if text else [] for text in texts.to_pylist()]
+        new = set(filterfalse(self._known.__contains__, chain.from_iterable(rows)))
+        self._known.update(self._segmenter.encode(new))
+        self._room -= sum(map(len, new))
+        packed = [b"".join(map(self._known.__getitem__, words)) for words in rows]
+        return as_lists(np.frombuffer(b"".join(packed), np.int32), [len(row) // 4 for row in packed])
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        ids = rows.flatten().fill_null(self._model.unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unknown_id)
+        _, offsets, data = self._surfaces.take(ids).buffers()
+        offsets, data = np.frombuffer(offsets, np.int64, len(ids) + 1), data.to_pybytes()
+        edges = offsets[np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])]
+        first_written = offsets.searchsorted(edges[:-1], side="right") - 1
+        padded = np.append(self._model.drops_first_space[ids], False)[first_written]
+        spans = zip((edges[:-1] + padded).tolist(), edges[1:].tolist())
+        return pa.array([_as_text(data[start:end]) for start, end in spans], pa.string())
 
 
 def _as_text(data: bytes) -> str:

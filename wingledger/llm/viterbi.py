@@ -20,7 +20,8 @@ from wingledger.llm.piece_model import HASH_BASE, PieceModel
 
 _CELLS_AT_ONCE = 1 << 17
 _EXACT_LENGTHS = 16
-_PREFIX_BITS = 20
+_PREFIX_BITS = 18
+_REMEMBERED_PAIRS = 1_048_573
 
 
 class Segmenter:
@@ -30,8 +31,11 @@ class Segmenter:
         self._model = model
         self._longest = int(model.lengths.max())
         self._shifts = np.array([pow(HASH_BASE, n, 2**64) for n in range(self._longest + 1)], np.uint64)[model.lengths]
-        self._key_prefixes = np.zeros(1 << _PREFIX_BITS, bool)
-        self._key_prefixes[model.keys >> np.uint64(64 - _PREFIX_BITS)] = True
+        # A last key above all others lets every search end on a key.
+        self._keys, self._ids = np.append(model.keys, np.uint64(2**64 - 1)), np.append(model.ids, np.int32(-1))
+        prefixes = np.arange(1 << _PREFIX_BITS, dtype=np.uint64) << np.uint64(64 - _PREFIX_BITS)
+        self._first_key = self._keys.searchsorted(prefixes).astype(np.int32)
+        self._verdicts = np.full(_REMEMBERED_PAIRS, -1)
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its piece IDs, packed as 32-bit numbers. Long words are padded to a few common lengths."""
@@ -68,7 +72,7 @@ class Segmenter:
             pieces[pieces[:, -1] < 0, -1] = model.unknown_id
             allowed = pieces >= 0
             if model.merges:
-                allowed[allowed] = self._stay_apart(last_piece[:, end - reach : end][allowed], pieces[allowed])
+                allowed[allowed] = self._may_follow(last_piece[:, end - reach : end][allowed], pieces[allowed])
             totals = np.where(allowed, best[:, end - reach : end] + model.scores[pieces], -np.inf)
             choice = totals.argmax(axis=1)
             best[:, end], last_piece[:, end] = totals[rows, choice], pieces[rows, choice]
@@ -84,13 +88,20 @@ class Segmenter:
         return on_path
 
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
-        """The piece with each hash, or -1. A table of the keys' first bits spares most misses the binary search."""
-        model, pieces = self._model, np.full(hashes.shape, -1, np.int32)
-        likely = self._key_prefixes[(hashes >> np.uint64(64 - _PREFIX_BITS)).view(np.int64)]
-        wanted = hashes[likely]
-        places = np.minimum(model.keys.searchsorted(wanted), len(model.keys) - 1)
-        pieces[likely] = np.where(model.keys[places] == wanted, model.ids[places], -1)
-        return pieces
+        """The piece with each hash, or -1. Its first bits lead straight to its place; few need the binary search."""
+        places = self._first_key[(hashes >> np.uint64(64 - _PREFIX_BITS)).view(np.int64)]
+        further = self._keys[places] < hashes
+        places[further] = self._keys.searchsorted(hashes[further])
+        return np.where(self._keys[places] == hashes, self._ids[places], -1)
+
+    def _may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """``_stay_apart``, by way of a table of fixed size that holds recent pairs with their verdict as last bit."""
+        pairs = before.astype(np.int64) * len(self._shifts) + after
+        slots = pairs % _REMEMBERED_PAIRS
+        entries = self._verdicts[slots]
+        if len(new := np.flatnonzero(entries >> 1 != pairs)):
+            entries[new] = self._verdicts[slots[new]] = pairs[new] << 1 | self._stay_apart(before[new], after[new])
+        return entries & 1 == 1
 
     def _stay_apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether BPE leaves each two pieces as they are.
