@@ -20,6 +20,7 @@ from tests.llm.texts import (
 from tests.rows import bag, by_key, frame
 from wingledger.llm import near_duplicates, setsketch
 from wingledger.llm.linking import Linking, least_connected, similarity_classes
+from wingledger.llm.queries import NEAR_COPIES
 from wingledger.llm.shingles import bands_needed, permutations
 
 MULTIPLIERS = permutations(180)
@@ -78,7 +79,7 @@ def test_components_equal_all_pairs_with_a_hot_group_a_chain_a_tie_and_odd_texts
     links = [(a, b) for a, b in sized if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     copies = [(doc_id, first[text]) for doc_id, text in enumerate(texts) if sets[first[text]]]
     roots = least_reachable(range(len(texts)), links + copies)
-    found = near_duplicates.components(with_clashing_columns(documents(spark, texts)))
+    found = near_duplicates.components(with_clashing_columns(documents(spark, texts)), NEAR_COPIES)
     expected = {doc_id: (len(sets[first[texts[doc_id]]]), root, root == doc_id) for doc_id, root in roots.items()}
     assert by_key(found, "doc_id", "n_shingles", "component_id", "kept") == expected
 

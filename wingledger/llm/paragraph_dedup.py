@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wingledger.llm import pasted_passages
-from wingledger.llm.batches import as_lists, hash_arrays, hash_lists, slices, utf8
+from wingledger.llm.batches import as_lists, hash_arrays, slices, utf8
 from wingledger.llm.linking import Linking, similarity_classes
 from wingledger.llm.pasted_passages import ANCHOR_FIELDS, anchors, equal_runs
 from wingledger.llm.shingles import (

@@ -22,6 +22,7 @@ from wingledger.llm.piece_model import PieceModel
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
+NEAR_COPIES = near_duplicates.Similarity(threshold=0.85)
 
 # The crawl's policy: rules as verdict, host and path, and the spam sites that are blocked where no rule fits.
 URL_RULES = (
@@ -73,7 +74,7 @@ def token_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one to keep."""
-    return near_duplicates.components(_documents(spark, data_dir))
+    return near_duplicates.components(_documents(spark, data_dir), NEAR_COPIES)
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
