@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wingledger.llm.steps import Keep, attach, scratch_tables
+from wingledger.llm.steps import Keep, attach, members_of, scratch_tables
 from wingledger.operators.components import component_roots
 from wingledger.operators.frames import union, where_computed
 from wingledger.operators.skew import spread_join
@@ -27,7 +27,7 @@ from wingledger.operators.skew import spread_join
 Screen = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float], np.ndarray]
 
 # A member of a tile weighs its shingles plus this much for the comparisons that it takes part in.
-_MEMBER_LOAD = 2_000
+_MEMBER_LOAD = 4_000
 _PAIRS_AT_ONCE = 16_384
 _SHINGLES_AT_ONCE = 4_096
 _LINKS_PER_TASK = 1_000_000
@@ -57,21 +57,22 @@ class Linking:
 def similarity_classes(sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame], linking: Linking) -> DataFrame:
     """``(node, root)`` for each node that links lead to a lesser one; ``root`` is the least of them.
 
-    ``sketches`` is a stored table of ``node``, ``digest`` and ``signature`` of non-empty sets, with their ``size``
-    if there is a screen. ``sets_of`` takes a table of ``node`` and returns it with ``shingles``, and with
-    ``signature`` if there is a screen. So only the sets of candidates are ever stored or shuffled.
+    ``sketches`` is a stored table of ``node``, ``digest`` and ``signature`` of non-empty sets. ``sets_of`` takes a
+    table of ``node`` and returns it with ``shingles``, and with ``signature`` if there is a screen. So only the sets
+    of candidates are ever stored or shuffled.
     """
     with scratch_tables(sketches.sparkSession) as keep:
-        copies = keep(_copies(sketches, keep))
-        distinct = attach(sketches, copies.select("node", "digest"), ["node", "digest"], "left_anti")
-        members = keep(_bucket_members(distinct, linking, keep))
-        spokes = keep(members.select("node", F.col("hub").alias("root")).distinct())
-        if linking.screen:
-            spokes = keep(_screened(spokes, distinct, linking))
+        equal = sketches.groupBy("digest", "signature").agg(F.min("node").alias("root"), F.count("*").alias("copies"))
+        distinct = keep(equal)
+        repeated = keep(distinct.where(F.col("copies") > 1).drop("signature"))
+        copies = members_of(sketches.select("node", "digest"), repeated, "digest", "copies")
+
+        members = keep(_bucket_members(distinct.withColumnRenamed("root", "node"), linking, keep))
+        candidates = keep(members.select(F.explode(F.array("node", "hub")).alias("node")).distinct())
+        sets = keep(sets_of(candidates).withColumn("size", F.size("shingles").cast("long")))
+        spokes = members.select("node", F.col("hub").alias("root")).distinct()
+        classes = _components(_verified(keep(_screened(spokes, sets, linking)), sets, linking), keep)
         others = members.where(F.col("members") > 2).select("bucket", "node")
-        candidates = spokes.select(F.explode(F.array("node", "root")).alias("node")).union(others.select("node"))
-        sets = keep(sets_of(keep(candidates.distinct())).withColumn("size", F.size("shingles").cast("long")))
-        classes = _components(_verified(spokes, sets, linking), keep)
         further = _compare_in_tiles(others, classes, sets, linking, keep)
         return _components(union([copies.select("node", "root"), classes, further]), keep)
 
@@ -101,13 +102,6 @@ def _components(links: DataFrame, keep: Keep) -> DataFrame:
     return component_roots(shares.mapInArrow(contract, _LINKS), "node", "root")
 
 
-def _copies(sketches: DataFrame, keep: Keep) -> DataFrame:
-    groups = sketches.groupBy("digest").agg(F.min("node").alias("root"), F.count("*").alias("copies"))
-    repeated = keep(groups.where(F.col("copies") > 1))
-    copies = spread_join(sketches.select("node", "digest"), repeated, ["digest"], counted_in="copies")
-    return copies.where(F.col("node") != F.col("root")).drop("copies")
-
-
 def _bucket_members(sketches: DataFrame, linking: Linking, keep: Keep) -> DataFrame:
     """``bucket``, ``node``, ``hub`` and the number of ``members``, for all members but the hubs themselves."""
     width = linking.band_bytes
@@ -117,8 +111,9 @@ def _bucket_members(sketches: DataFrame, linking: Linking, keep: Keep) -> DataFr
         F.min("node").alias("hub"), F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
     # Near copies meet in many bands. One bucket is enough for each roster of members.
-    shared = buckets.where(F.col("members") > 1).groupBy("hub", "members", "roster").agg(F.min("bucket").alias("bucket"))
-    members = spread_join(entries, keep(shared.drop("roster")), ["bucket"], counted_in="members")
+    rosters = buckets.where(F.col("members") > 1).groupBy("hub", "members", "roster")
+    shared = rosters.agg(F.min("bucket").alias("bucket"))
+    members = members_of(entries, keep(shared.drop("roster")), "bucket", "members")
     return members.where(F.col("node") != F.col("hub"))
 
 
@@ -128,14 +123,19 @@ def _at_both_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFram
     return spread_join(pairs, roots, ["root"]).join(nodes.select("node", *columns), "node")
 
 
-def _screened(pairs: DataFrame, sketches: DataFrame, linking: Linking) -> DataFrame:
+def _screened(pairs: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
+    """The pairs that neither their sizes nor the screen rule out. Neither test moves a set."""
+
     @F.arrow_udf("boolean")
     def plausible(one: pa.Array, other: pa.Array, one_size: pa.Array, other_size: pa.Array) -> pa.Array:
         sizes = one_size.to_numpy(), other_size.to_numpy()
         return pa.array(linking.screen(_matrix(one), _matrix(other), *sizes, linking.threshold))
 
-    pairs = _at_both_ends(pairs, sketches, "signature", "size")
-    return pairs.where(plausible("signature", "root_signature", "size", "root_size")).select("node", "root")
+    pairs = _at_both_ends(pairs, sets, "size", *(["signature"] if linking.screen else []))
+    pairs = pairs.where(linking.reached(F.least("size", "root_size"), F.col("size") + F.col("root_size")))
+    if linking.screen:
+        pairs = where_computed(pairs, plausible("signature", "root_signature", "size", "root_size"))
+    return pairs.select("node", "root")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
@@ -144,10 +144,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
     return where_computed(_at_both_ends(pairs, sets, "shingles", "size"), similar)
 
 
-def _compare_in_tiles(members: DataFrame, classes: DataFrame, sets: DataFrame, linking: Linking, keep: Keep) -> DataFrame:
+def _compare_in_tiles(
+    members: DataFrame, classes: DataFrame, sets: DataFrame, linking: Linking, keep: Keep
+) -> DataFrame:
     """Links between the classes that meet in a bucket. Its heaviest class is never compared with itself."""
     nodes = attach(sets.select("node", "size"), classes, ["node"], "left")
-    nodes = nodes.select("node", F.coalesce("root", "node").alias("label"), (F.col("size") + _MEMBER_LOAD).alias("load"))
+    load = F.col("size") + _MEMBER_LOAD
+    nodes = nodes.select("node", F.coalesce("root", "node").alias("label"), load.alias("load"))
     members = keep(members.join(nodes, "node"))
 
     loads = members.groupBy("bucket", "label").agg(F.sum("load").alias("load"), F.count("*").alias("members"))

@@ -16,7 +16,7 @@ from wingledger.llm import setsketch
 from wingledger.llm.batches import hash_lists, slices, utf8
 from wingledger.llm.linking import Linking, similarity_classes
 from wingledger.llm.shingles import bands_needed, digest, permutations, shingle_set, word_hashes
-from wingledger.llm.steps import attach, merge_repeated_ids, scratch_tables
+from wingledger.llm.steps import attach, attach_to_texts, merge_repeated_ids, scratch_tables
 from wingledger.sources.scratch import materialize
 
 
@@ -52,14 +52,15 @@ def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = attach(_once_each(texts), nodes.toDF("doc_id"), ["doc_id"], "left_semi")
+        once_each = merge_repeated_ids(texts, lambda repeated: repeated.distinct())
+        wanted = attach_to_texts(once_each, nodes.toDF("doc_id"), ["doc_id"], "left_semi")
         sketched = wanted.select(F.col("doc_id").alias("node"), _sketch(similarity, with_set=True).alias("sketch"))
         return sketched.select("node", "sketch.signature", "sketch.shingles").where(F.size("shingles") > 0)
 
     with scratch_tables(docs.sparkSession) as keep:
         sketched = texts.select("doc_id", _sketch(similarity, with_set=False).alias("sketch"))
         sketches = keep(sketched.select("doc_id", "sketch.size", "sketch.digest", "sketch.signature"))
-        linkable = _once_each(sketches).where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+        linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         roots = similarity_classes(linkable.withColumnRenamed("doc_id", "node"), sets_of, similarity.linking())
         sizes = materialize(sketches.select("doc_id", F.col("size").alias("n_shingles")))
     return attach(sizes, roots.toDF("doc_id", "root"), ["doc_id"], "left").select(
@@ -72,11 +73,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     dropped = materialize(components(docs, similarity).where(~F.col("kept")).select("doc_id"))
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     rows = merge_repeated_ids(rows, lambda repeated: repeated.dropDuplicates(["doc_id", "text"]))
-    return attach(rows.drop("text"), dropped, ["doc_id"], "left_anti").select("row.*")
-
-
-def _once_each(rows: DataFrame) -> DataFrame:
-    return merge_repeated_ids(rows, lambda repeated: repeated.distinct())
+    return attach_to_texts(rows.drop("text"), dropped, ["doc_id"], "left_anti").select("row.*")
 
 
 def _sketch(similarity: Similarity, with_set: bool) -> Column:
