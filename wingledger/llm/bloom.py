@@ -5,54 +5,57 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A filter travels to every task, so its size is bounded: 16 MB.
+from wingledger.sources.scratch import materialize
+
+# A filter is put together in one task and travels to every other, so its size is bounded: 16 MB.
 MAX_BITS = 1 << 27
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A key sets ``probes`` bits of ``words``. Filters of different ``salt`` err on different keys."""
+    """A key sets ``probes`` of the ``bits``, which are ``stored`` as one array of 64-bit words.
+
+    Filters of different ``salt`` err on different keys.
+    """
 
-    words: np.ndarray
+    stored: DataFrame
+    bits: int
     probes: int
-    salt: int = 0
+    salt: int
 
     @classmethod
     def build(cls, keys: DataFrame, bits: int, probes: int, salt: int = 0) -> "BloomFilter":
-        """The filter of the column ``key``. Tasks set the bits, and only the finished words are collected."""
-        words = np.zeros(max(1, math.ceil(bits / 64)), np.int64)
-        set_bits = keys.select(F.explode(F.array(cls(words, probes, salt)._places(F.col("key")))).alias("bit"))
-        mask = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))"))
-        filled = set_bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(mask.alias("mask")).toArrow()
-        words[filled["word"].to_numpy()] = filled["mask"].to_numpy()
-        return cls(words, probes, salt)
+        """The filter of the column ``key``, with as many ``bits`` as ``bits_needed`` gives."""
+        places = F.array([_place(F.col("key"), F.lit(probe), bits, salt) for probe in range(probes)])
+        ones = keys.select(F.explode(places).alias("bit")).selectExpr("bit div 64", "shiftleft(1L, int(bit % 64))")
+        zeros = keys.sparkSession.range(bits // 64).selectExpr("id", "0L AS word")
+        words = zeros.union(ones).groupBy("id").agg(F.bit_or("word").alias("word"))
+        in_order = F.sort_array(F.collect_list(F.struct("id", "word")))["word"]
+        return cls(materialize(words.agg(in_order.alias("words"))), bits, probes, salt)
 
     def may_contain(self, key: Column) -> Column:
-        """True for every key of the filter, and for about one in ``2 ** probes`` of the others. Works in a lambda."""
-        # One text that Spark folds into a constant array, instead of an expression per word.
-        words = F.split(F.lit(",".join(map(str, self.words.tolist()))), ",").cast("array<bigint>")
-        return F.forall(F.lit(list(range(self.probes))), lambda probe: _is_set(words, self._place(key, probe)))
+        """True for every key of the filter, and for about one in ``2 ** probes`` of the others."""
+        places = (_place(key, F.lit(probe), self.bits, self.salt) for probe in range(self.probes))
+        return reduce(and_, (_is_set(self.stored.scalar(), place) for place in places))
 
-    def row_condition(self, spark: SparkSession, key: Column) -> Column:
-        """As ``may_contain``, but only for filtering rows: it is compiled, and keeps the bits out of the plan."""
-        stored = spark.createDataFrame(pa.table({"words": pa.ListArray.from_arrays([0, len(self.words)], self.words)}))
-        return reduce(and_, (_is_set(stored.scalar(), place) for place in self._places(key)))
+    def may_contain_inline(self, key: Column) -> Column:
+        """As ``may_contain``, with the bits as a constant of the plan, since a lambda may not hold a subquery."""
+        # One text that Spark folds into an array, instead of an expression per word.
+        text = self.stored.select(F.to_json("words")).first()[0]
+        words, probes = F.from_json(F.lit(text), "array<bigint>"), F.lit(list(range(self.probes)))
+        return F.forall(probes, lambda probe: _is_set(words, _place(key, probe, self.bits, self.salt)))
 
-    def _places(self, key: Column) -> list[Column]:
-        return [self._place(key, F.lit(probe)) for probe in range(self.probes)]
 
-    def _place(self, key: Column, probe: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(self.salt), probe, key), F.lit(64 * len(self.words)))
+def bits_needed(keys: int, probes: int) -> int:
+    """The size, in whole words, at which so many keys set half of a filter's bits."""
+    return 64 * max(1, math.ceil(keys * probes / math.log(2) / 64))
 
 
-def bits_needed(keys: int, probes: int) -> int:
-    """The size at which so many keys set half of a filter's bits."""
-    return math.ceil(keys * probes / math.log(2))
+def _place(key: Column, probe: Column, bits: int, salt: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(salt), probe, key), F.lit(bits))
 
 
 def _is_set(words: Column, place: Column) -> Column:

@@ -37,7 +37,7 @@ class Cascade:
             while count := held.count():
                 probes = _LATER_PROBES if levels else max(1, math.ceil(math.log2(1 + others.count() / count)))
                 bits = bits_needed(count, probes)
-                if bits + sum(64 * len(level.words) for level in levels) > max_bits:
+                if bits + sum(level.bits for level in levels) > max_bits:
                     raise ValueError(f"the cascade needs more than max_bits={max_bits}")
                 levels.append(BloomFilter.build(held, bits, probes, salt=len(levels)))
                 held, others = keep(others.where(levels[-1].may_contain(F.col("key")))), held
@@ -47,5 +47,5 @@ class Cascade:
         """Whether ``key`` is listed; false for null. No join is involved."""
         verdict = F.when(key.isNull(), False)
         for depth, level in enumerate(self.levels):
-            verdict = verdict.when(~level.may_contain(key), depth % 2 == 1)
+            verdict = verdict.when(~level.may_contain_inline(key), depth % 2 == 1)
         return verdict.otherwise(len(self.levels) % 2 == 1)
