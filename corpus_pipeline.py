@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
 corpus folder. All but the last return the columns that they were given, extra ones of any name included. Every
 stage reads texts whole, and gives no rows for no rows.
+
+Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents. What a stage keeps is written as Parquet and read by the next."""
     steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
     return run_stages(read_table(spark, sf_dir, "documents"), steps)
+
+
+def main() -> None:
+    """Write the training tokens of a corpus folder to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
