@@ -297,8 +297,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL over the warehouse's tables and country views."""
-    Warehouse(spark, args.warehouse).create_views()
+    """Run Spark SQL over the warehouse's tables, with their pending changes, and its country views."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.create_views()
+    pending.current_members(warehouse).createOrReplaceTempView("regional_members")
+    pending.current_transactions(warehouse).createOrReplaceTempView("transactions")
     _deliver(spark.sql(args.statement), args.output)
 
 

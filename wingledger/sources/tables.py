@@ -95,7 +95,8 @@ class Table:
         """The rows as they are now, or those with the given values, as in ``read(batch_id=["20220802"])``."""
         request, last = (self.newest_run(), self.schema), self._last_read
         if last is None or last[0] != request:
-            last = self._last_read = request, self._declared(self._scan(request[0], self.schema, "parquet"))
+            scan = self._scan(request[0], self.schema, "parquet")
+            last = self._last_read = request, self._select(scan, self.schema.names)
         rows = last[1]
         for column, wanted in values.items():
             rows = rows.where(F.col(column).isin(*wanted))
@@ -103,12 +104,13 @@ class Table:
 
     def read_run(self, run: str) -> DataFrame:
         """The rows that one run wrote, published or not."""
-        return self._declared(self.spark.read.schema(self.schema).parquet(f"{self.path}/{run}"))
+        return self._select(self.spark.read.schema(self.schema).parquet(f"{self.path}/{run}"), self.schema.names)
 
     def files(self) -> DataFrame:
-        """One row per current data file: its partition, ``path`` and ``length`` in bytes. No file is opened."""
+        """One row per current data file: its partition, ``path`` and ``length`` in bytes, from the listing."""
         schema = T.StructType([*_BINARY_FILE, *(self.schema[name] for name in self.partition_by)])
-        return self._scan(self.newest_run(), schema, "binaryFile").select(*self.partition_by, "path", "length")
+        listed = self._scan(None if self.read().isEmpty() else self.newest_run(), schema, "binaryFile")
+        return self._select(listed, [*self.partition_by, "path", "length"])
 
     def is_in(self, partitions: Iterable[Sequence]) -> Column:
         """Whether a row lies in one of these partitions, each given by all its values."""
@@ -185,10 +187,10 @@ class Table:
         values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by[:depth])
         return F.concat_ws(_SEPARATOR, *values)
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
+    def _select(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """A folder name cannot tell empty text from null, and a partition's text is never null."""
         text = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
-        return (rows.fillna("", text) if text else rows).select(self.schema.names)
+        return (rows.fillna("", text) if text else rows).select(*columns)
 
 
 class Snapshot(Table):
