@@ -1,7 +1,7 @@
 """Working through Arrow batches in slices of bounded size, and moving ragged arrays in and out of them."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +10,17 @@ import pyarrow.compute as pc
 _SLICE_SIZE = 2 << 20
 
 
-def slices(batches: Iterable[pa.Array], size: int = _SLICE_SIZE) -> Iterator[pa.Array]:
-    """Cut batches of texts or lists into slices of about ``size`` bytes or elements. No row is ever cut."""
+def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Cut batches of texts or lists into slices of about two million bytes or elements. No row is ever cut."""
     for batch in batches:
         lengths = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
-        slice_of_row = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64) // size
-        for start, end in pairwise([*np.flatnonzero(np.diff(slice_of_row, prepend=-1)), len(batch)]):
-            yield batch[start:end]
+        yield from (batch[rows] for rows in portions(lengths.fill_null(0).to_numpy()))
+
+
+def portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive ranges of rows, whose ``sizes`` each add up to about that of a slice."""
+    portion_of_row = np.cumsum(sizes, dtype=np.int64) // _SLICE_SIZE
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(portion_of_row, prepend=-1)), len(sizes)]))
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

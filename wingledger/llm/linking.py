@@ -91,15 +91,15 @@ def least_connected(one: np.ndarray, other: np.ndarray) -> pa.Table:
 
 
 def _components(links: DataFrame, keep: Keep) -> DataFrame:
-    """Each task first contracts a bounded share of the links, which leaves few passes for the whole graph."""
+    """Each task first settles a bounded share of the links, which leaves few passes for the whole graph."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := list(batches):
             yield from least_connected(*(end.to_numpy() for end in pa.Table.from_batches(share).columns)).to_batches()
 
     links = keep(links.select("node", "root").distinct())
     shares = links.repartition(max(1, math.ceil(links.count() / _LINKS_PER_TASK)))
-    return component_roots(shares.mapInArrow(contract, _LINKS), "node", "root")
+    return component_roots(shares.mapInArrow(shorten, _LINKS), "node", "root")
 
 
 def _bucket_members(sketches: DataFrame, linking: Linking, keep: Keep) -> DataFrame:

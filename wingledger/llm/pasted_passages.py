@@ -7,6 +7,7 @@ the corpus, never with all the others, and the words around the two are compared
 """
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wingledger.llm.batches import hash_lists, slices, utf8
+from wingledger.llm.batches import hash_lists, portions, utf8
 from wingledger.llm.shingles import window_hashes, word_hashes
 from wingledger.llm.steps import Keep, attach_to_texts, members_of
 from wingledger.operators.skew import spread_join
@@ -84,7 +85,7 @@ def equal_runs(words: np.ndarray, other: np.ndarray, min_words: int) -> list[tup
 
 
 def excerpts(
-    texts: DataFrame, spans: DataFrame, keep: Keep, convert: Callable[[np.ndarray], np.ndarray] = np.asarray
+    texts: DataFrame, spans: DataFrame, keep: Keep, convert: Callable[[np.ndarray], np.ndarray] = np.copy
 ) -> DataFrame:
     """The distinct rows of ``spans`` with the ``words`` from ``start`` to ``end`` in text ``doc_id``.
 
@@ -95,15 +96,24 @@ def excerpts(
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for part in slices([batch["text"]]):
-                rows, done = batch[done : done + len(part)], done + len(part)
-                words = [word_hashes(text) for text in utf8(part)]
-                row_of_span = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths().to_numpy())
-                listed = pa.RecordBatch.from_struct_array(rows["spans"].flatten())
-                edges = zip(row_of_span, listed["start"].to_pylist(), listed["end"].to_pylist())
-                cut = hash_lists([convert(words[row][start:end]) for row, start, end in edges])
-                yield listed.append_column("words", cut).add_column(0, "doc_id", rows["doc_id"].take(row_of_span))
+            yield from _cut_spans(batch, convert)
 
     columns = ["doc_id bigint", *(f"`{name}` {kind}" for name, kind in details.dtypes), "words array<bigint>"]
     return attach_to_texts(texts, wanted, ["doc_id"]).mapInArrow(cut_out, ", ".join(columns))
+
+
+def _cut_spans(batch: pa.RecordBatch, convert: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The excerpts of a much copied text can be many times its size, so they leave in portions."""
+
+    @lru_cache(maxsize=1)
+    def words_of(row: int) -> np.ndarray:
+        return word_hashes(utf8(batch["text"][row : row + 1])[0])
+
+    row_of_span = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().to_numpy())
+    spans = pa.RecordBatch.from_struct_array(batch["spans"].flatten())
+    spans = spans.add_column(0, "doc_id", batch["doc_id"].take(row_of_span))
+    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+    for part in portions(8 * (ends - starts)):
+        places = zip(row_of_span[part].tolist(), starts[part], ends[part])
+        cut = [convert(words_of(row)[start:end]) for row, start, end in places]
+        yield spans[part].append_column("words", hash_lists(cut))
