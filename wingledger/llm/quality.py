@@ -59,7 +59,7 @@ class Limits:
     max_repeat_percent: int = 50
     max_char_distance: float = 0.2
     stray_chars: int = 60
-    max_word_distance: float = 0.36
+    max_word_distance: float = 0.3
     word_distance_from_words: int = 200
     joint_distances: tuple[float, float] = (0.16, 0.32)
 
