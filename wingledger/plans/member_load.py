@@ -135,8 +135,8 @@ def merge_run(
     stored, in_run = warehouse.members.read(), F.col("batch_id").isin(*batches)
     reloaded = stored.where(in_run).select("member_id")
     if not reloaded.isEmpty():
-        older = warehouse.central_history().where(~in_run)
-        staged = union([staged, spread_join(older, materialize(reloaded), ["member_id"], "left_semi")])
+        history = spread_join(warehouse.central_history(), materialize(reloaded), ["member_id"], "left_semi")
+        staged = union([staged, history])
     unfounded = F.col("batch_id").isNull() | in_run
     warehouse.store_members(dimension.merge(stored, staging.valid_members(staged, policy), run_time(run_ts), unfounded))
 

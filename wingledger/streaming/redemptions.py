@@ -101,16 +101,18 @@ def hold_orphans(
     backlog, arrived, dimension_files = warehouse.backlog, warehouse.arrived_members, None
     joins = F.col("joins")
 
-    def newly_known(named: DataFrame) -> DataFrame:
+    def newly_known(named: DataFrame, step: Step) -> DataFrame:
         nonlocal dimension_files
         members, asked = read_members().select("member_id"), named.select("member_id")
         if (files := sorted(members.inputFiles())) != dimension_files:
-            asked, dimension_files = asked.union(waiting_rows(warehouse).select("member_id")).distinct(), files
+            asked = asked.union(waiting_rows(warehouse).select("member_id")).distinct()
+            # A replay keeps its earlier record, so the micro-batch after it must look again.
+            dimension_files = None if step.may_be_replay else files
         known = _among(members, asked).union(named.where(joins).select("member_id")).distinct()
         return known.join(_among(arrived.read(), asked), "member_id", "left_anti")
 
     def route(rows: DataFrame, named: DataFrame, step: Step) -> None:
-        newcomers = arrived.read_run(arrived.append(newly_known(named), step))
+        newcomers = arrived.read_run(arrived.append(newly_known(named, step), step))
         released = spread_join(backlog.read(), newcomers, ["member_id"], "left_semi")
         with materialized(_among(arrived.read(), named)) as known:
             with cached(transactions.with_member_known(rows, known)) as judged:
