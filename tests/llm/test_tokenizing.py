@@ -2,6 +2,7 @@
 
 import json
 import random
+import string
 import struct
 from pathlib import Path
 
@@ -75,6 +76,16 @@ def test_pieces_equal_the_librarys_and_decode_to_the_text(spark, model, library,
     assert by_key(encoded, "doc_id", "token_ids", "n_tokens", "round_trip") == dict(enumerate(expected))
 
 
+def test_long_words_are_searched_in_short_parts_and_keep_their_pieces(model, library):
+    generator, segmenter = random.Random(3), Segmenter(model)
+    stems = [library.id_to_piece(piece).lstrip("▁") for piece in range(259, library.get_piece_size())]
+    for alphabet in (stems, string.ascii_letters + string.digits, "山田明日本語の文章、。🛫"):
+        text = "".join(generator.choices(alphabet, k=100_000))
+        assert max(map(len, segmenter._parts(text))) < 500
+        ((_, ids),) = segmenter.encode([library.normalize(text)])
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(text)
+
+
 def test_any_ids_decode_as_in_the_library(spark, model, library):
     generator = random.Random(1)
     choices = [*range(3), *range(3, 259, 5), 3 + 0xC3, 3 + 0xA9, 259, 28705, *range(261, 32_000, 700)]
@@ -100,6 +111,7 @@ def test_a_unigram_model_gets_its_best_scoring_split(tmp_path):
     (tmp_path / "tiny.model").write_bytes(piece("<unk>", 0, 2) + b"".join(scored))
     library = SentencePieceProcessor(model_file=str(tmp_path / "tiny.model"))
     words = {"".join(generator.choices("aaabbbccc?", k=generator.randint(1, 40))) for _ in range(500)}
+    words |= {"".join(generator.choices("aabbcc???", k=300)) for _ in range(50)}
     found = Segmenter(PieceModel.load(str(tmp_path / "tiny.model"))).encode(f"▁{word}" for word in words)
     expected = {f"▁{word}": library.encode(word) for word in words}
     assert {word: np.frombuffer(ids, np.int32).tolist() for word, ids in found} == expected

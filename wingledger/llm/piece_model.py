@@ -3,6 +3,7 @@
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,11 +33,16 @@ class Merges:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """``keys`` are the sorted hashes of the pieces and ``ids`` theirs. The other arrays are indexed by ID."""
+    """``keys`` are the sorted hashes of the pieces and ``ids`` theirs.
+
+    ``bigrams`` are the sorted hashes of all two characters that are neighbours in a piece. The other arrays are
+    indexed by ID.
+    """
 
     serialized: bytes
     keys: np.ndarray
     ids: np.ndarray
+    bigrams: np.ndarray
     hashes: np.ndarray
     lengths: np.ndarray
     scores: np.ndarray
@@ -67,12 +73,14 @@ class PieceModel:
 
         hashes = np.array([_hash(text) for text in texts], np.uint64)
         ids = normal[np.argsort(hashes[normal])]
+        bigrams = {one + other for piece in normal.tolist() for one, other in pairwise(texts[piece])}
         scores[types == _UNKNOWN] = scores[normal].min() - _UNKNOWN_PENALTY
         pads = bool(normalizer.get(_ADD_DUMMY_PREFIX, 1) or normalizer.get(_REMOVE_EXTRA_SPACES, 1))
         return cls(
             serialized=serialized,
             keys=hashes[ids],
             ids=ids.astype(np.int32),
+            bigrams=np.array(sorted(map(_hash, bigrams)), np.uint64),
             hashes=hashes,
             lengths=np.where(types == _NORMAL, [len(text) for text in texts], 1),
             scores=scores,

@@ -2,7 +2,8 @@
 
 Words of one length are the rows of a matrix and advance a character at a time. The hashes of the substrings that
 end there are probed in the model's sorted keys, a maximum over each row picks the last piece of the best split so
-far, and that piece is the backpointer.
+far, and that piece is the backpointer. A long word, such as a page in a script without spaces, would advance alone.
+So it is first cut wherever no piece could span, which changes no split, and its parts advance together.
 
 A unigram model's best split has the highest sum of scores. A BPE model's scores are only an order of merging, and
 their sum would pick other pieces than the model was made for. But a split is the BPE encoding exactly if every two
@@ -12,7 +13,7 @@ So for BPE the other transitions are barred, and the same search gives the model
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 
@@ -20,6 +21,8 @@ from wingledger.llm.piece_model import HASH_BASE, PieceModel
 
 _CELLS_AT_ONCE = 1 << 17
 _EXACT_LENGTHS = 16
+_LONG_WORD = 64
+_PART_CHARS = 8
 _PREFIX_BITS = 18
 _REMEMBERED_PAIRS = 1_048_573
 
@@ -35,10 +38,31 @@ class Segmenter:
         self._keys, self._ids = np.append(model.keys, np.uint64(2**64 - 1)), np.append(model.ids, np.int32(-1))
         prefixes = np.arange(1 << _PREFIX_BITS, dtype=np.uint64) << np.uint64(64 - _PREFIX_BITS)
         self._first_key = self._keys.searchsorted(prefixes).astype(np.int32)
+        self._bigrams = np.append(model.bigrams, np.uint64(2**64 - 1))
         self._verdicts = np.full(_REMEMBERED_PAIRS, -1)
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its piece IDs, packed as 32-bit numbers. Long words are padded to a few common lengths."""
+        """Each word with its piece IDs, packed as 32-bit numbers."""
+        words = list(words)
+        yield from self._encode_by_length(word for word in words if len(word) <= _LONG_WORD)
+        cut = {word: self._parts(word) for word in words if len(word) > _LONG_WORD}
+        packed = dict(self._encode_by_length(set(chain.from_iterable(cut.values()))))
+        yield from ((word, b"".join(map(packed.__getitem__, parts))) for word, parts in cut.items())
+
+    def _parts(self, word: str) -> list[str]:
+        """Cut between characters that are neighbours in no piece, but not into a run that is one unknown piece."""
+        chars = np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+        alone = chars * np.uint64(HASH_BASE)
+        bigrams = (alone[:-1] + chars[1:]) * np.uint64(HASH_BASE)
+        apart = self._bigrams[self._bigrams.searchsorted(bigrams)] != bigrams
+        if not len(self._model.byte_ids):
+            apart &= self._probe(alone[1:]) >= 0
+        cuts = np.flatnonzero(apart) + 1
+        spaced = cuts[np.diff(cuts // _PART_CHARS, prepend=0) > 0]
+        return [word[start:end] for start, end in pairwise([0, *spaced.tolist(), len(word)])]
+
+    def _encode_by_length(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """The longer words are padded to a few common lengths."""
         by_width = defaultdict(list)
         for word in words:
             by_width[len(word) if len(word) <= _EXACT_LENGTHS else 1 << (len(word) - 1).bit_length()].append(word)
