@@ -18,7 +18,7 @@ from tests.llm.texts import (
     words,
 )
 from tests.rows import bag, by_key, frame
-from wingledger.llm import near_duplicates, setsketch
+from wingledger.llm import linking, near_duplicates, setsketch
 from wingledger.llm.linking import Linking, least_connected, similarity_classes
 from wingledger.llm.queries import NEAR_COPIES
 from wingledger.llm.shingles import bands_needed, permutations
@@ -84,19 +84,38 @@ def test_components_equal_all_pairs_with_a_hot_group_a_chain_a_tie_and_odd_texts
     assert by_key(found, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
-def test_a_bucket_cut_into_many_tiles_loses_no_link(spark):
-    generator = random.Random(1)
-    sets = [set(generator.sample(range(14), generator.randint(4, 9))) for _ in range(120)]
+def assert_one_bucket_equals_all_pairs(spark, sets: list[set]) -> None:
     rows = [(node, str(sorted(one)).encode(), b"same", sorted(one)) for node, one in enumerate(sets)]
     table = frame(spark, "node long, digest binary, signature binary, shingles array<long>", rows)
-    linking = replace(Linking(0.7, bands=1, band_bytes=4), block_load=20_000)
-    found = similarity_classes(table, lambda nodes: table.join(nodes, "node").select("node", "shingles"), linking)
+    tiled = replace(Linking(0.7, bands=1, band_bytes=4), block_load=20_000)
+    found = similarity_classes(table, lambda nodes: table.join(nodes, "node").select("node", "shingles"), tiled)
     pairs = combinations(enumerate(sets), 2)
     links = [(a, b) for (a, one), (b, other) in pairs if 10 * len(one & other) >= 7 * len(one | other)]
-    roots = least_reachable(range(120), links)
+    roots = least_reachable(range(len(sets)), links)
     assert by_key(found, "node", "root") == {node: root for node, root in roots.items() if node != root}
 
 
+def test_a_bucket_cut_into_many_tiles_loses_no_link(spark):
+    generator = random.Random(1)
+    sets = [set(generator.sample(range(14), generator.randint(4, 9))) for _ in range(120)]
+    assert_one_bucket_equals_all_pairs(spark, sets)
+
+
+@pytest.mark.parametrize("least_own", [16, 15, 4], ids=["none alike", "a tie", "alike through one"])
+def test_sets_made_from_one_template_are_settled_without_tiles(spark, no_broadcast, monkeypatch, least_own):
+    compare, tiled = linking._compare_in_tiles, []
+
+    def counting(members, buckets, *rest):
+        tiled.append(buckets.count())
+        return compare(members, buckets, *rest)
+
+    monkeypatch.setattr(linking, "_compare_in_tiles", counting)
+    own = [40, *(16 + n % 20 for n in range(200)), least_own, least_own]
+    sets = [{*range(70), *range(100 * n, 100 * n + count)} for n, count in enumerate(own, 1)]
+    assert_one_bucket_equals_all_pairs(spark, sets)
+    assert tiled == [0]
+
+
 def test_the_filter_keeps_one_row_of_each_group_and_rows_without_an_id_or_words(spark):
     rows = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(1)), (3, prose(2)), (3, prose(3)), (4, prose(3))]
     ids, texts = zip(*rows, (5, None), (6, None))

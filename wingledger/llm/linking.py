@@ -3,7 +3,9 @@
 1. Equal sets are linked by their digest, and one of them stands for all.
 2. Signatures are cut into bands. Sets that agree on a band share a bucket, whose least member is its hub.
 3. Every member is verified against its hub. That is linear, and settles a group of near copies of any size.
-4. A bucket whose members are still in several classes is cut into tiles of bounded size. A task compares the
+4. A crowded bucket, such as pages made from one template, is thinned out in linear time. Members with too much
+   of their own to match any other leave it, and the rest are verified against the one with the least of its own.
+5. A bucket whose members are still in several classes is cut into tiles of bounded size. A task compares the
    members of different classes in its tile, and returns only enough links to connect those that match.
 
 So whatever shares a bucket and reaches the threshold ends in one class, and every link is confirmed on full sets.
@@ -28,6 +30,8 @@ Screen = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float], np.nd
 
 # A member of a tile weighs its shingles plus this much for the comparisons that it takes part in.
 _MEMBER_LOAD = 4_000
+# With more blocks than this outside its heaviest class, a bucket is cheaper to thin out than to tile as it is.
+_CROWDED_BLOCKS = 4
 _PAIRS_AT_ONCE = 16_384
 _SHINGLES_AT_ONCE = 4_096
 _LINKS_PER_TASK = 1_000_000
@@ -70,10 +74,23 @@ def similarity_classes(sketches: DataFrame, sets_of: Callable[[DataFrame], DataF
         members = keep(_bucket_members(distinct.withColumnRenamed("root", "node"), linking, keep))
         candidates = keep(members.select(F.explode(F.array("node", "hub")).alias("node")).distinct())
         sets = keep(sets_of(candidates).withColumn("size", F.size("shingles").cast("long")))
-        spokes = members.select("node", F.col("hub").alias("root")).distinct()
-        classes = _components(_verified(keep(_screened(spokes, sets, linking)), sets, linking), keep)
+
+        def confirmed(spokes: DataFrame) -> DataFrame:
+            return _verified(keep(_screened(spokes.distinct(), sets, linking)), sets, linking)
+
+        classes = _components(confirmed(members.select("node", F.col("hub").alias("root"))), keep)
         others = members.where(F.col("members") > 2).select("bucket", "node")
-        further = _compare_in_tiles(others, classes, sets, linking, keep)
+        labelled, buckets = _unsettled(others, classes, sets, linking, keep)
+        crowded = buckets.where(F.col("rest_blocks") > _CROWDED_BLOCKS).select("bucket", "members")
+        if not crowded.isEmpty():
+            crowds = spread_join(labelled, crowded, ["bucket"], "left_semi", counted_in="members")
+            thinned = keep(_thinned(keep(crowds), sets, linking, keep))
+            spokes = thinned.where(F.col("label") != F.col("centre.label")).selectExpr("node", "centre.node AS root")
+            classes = _components(classes.unionByName(confirmed(spokes)), keep)
+            roomy = spread_join(others, crowded, ["bucket"], "left_anti", counted_in="members")
+            others = roomy.unionByName(thinned.select("bucket", "node").distinct())
+            labelled, buckets = _unsettled(others, classes, sets, linking, keep)
+        further = _compare_in_tiles(labelled, buckets, sets, linking, keep)
         return _components(union([copies.select("node", "root"), classes, further]), keep)
 
 
@@ -141,13 +158,16 @@ def _screened(pairs: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
     shared = F.size(F.array_intersect("shingles", "root_shingles")).cast("long")
     similar = linking.reached(shared, F.col("size") + F.col("root_size"))
-    return where_computed(_at_both_ends(pairs, sets, "shingles", "size"), similar)
+    return where_computed(_at_both_ends(pairs, sets, "shingles", "size"), similar).select("node", "root")
 
 
-def _compare_in_tiles(
+def _unsettled(
     members: DataFrame, classes: DataFrame, sets: DataFrame, linking: Linking, keep: Keep
-) -> DataFrame:
-    """Links between the classes that meet in a bucket. Its heaviest class is never compared with itself."""
+) -> tuple[DataFrame, DataFrame]:
+    """The members with the ``label`` of their class, and the buckets in which several classes meet.
+
+    A bucket's heaviest class, ``main``, fills ``main_blocks``, and all the others together fill ``rest_blocks``.
+    """
     nodes = attach(sets.select("node", "size"), classes, ["node"], "left")
     load = F.col("size") + _MEMBER_LOAD
     nodes = nodes.select("node", F.coalesce("root", "node").alias("label"), load.alias("load"))
@@ -161,8 +181,38 @@ def _compare_in_tiles(
         F.ceil((whole - heaviest) / linking.block_load).alias("rest_blocks"),
         F.when(whole > linking.block_load, F.ceil(heaviest / linking.block_load)).otherwise(0).alias("main_blocks"),
     )
+    return members, keep(buckets.where(F.col("rest_blocks") > 0))
+
+
+def _thinned(crowds: DataFrame, sets: DataFrame, linking: Linking, keep: Keep) -> DataFrame:
+    """The members that could still match one of another class, each with its bucket's ``centre``.
+
+    An element is a set's own if no other class has it. It adds to the union with any set of another class and never
+    to their overlap. The centre has the fewest of them, so no partner in the bucket can add less than it does.
+    """
+    labelled = attach(sets, keep(crowds.select("node", "label").distinct()), ["node"])
+    # A node that stands for several texts has several sets.
+    named = labelled.withColumn("set", F.xxhash64("shingles"))
+    elements = named.select("node", "label", "size", "set", F.explode("shingles").alias("element"))
+    in_several = F.min("label") != F.max("label")
+    holders = elements.groupBy("element").agg(F.count("*").alias("holders"), in_several.alias("in_several"))
+    common = members_of(elements, keep(holders.where("in_several")), "element", "holders")
+    own = common.groupBy("node", "size", "set").agg(F.greatest(F.col("size") - F.count("*"), F.lit(0)).alias("own"))
+
+    measured = keep(crowds.join(own, "node"))
+    centre = F.min(F.struct("own", "node", "label"))
+    centres = keep(measured.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("members")))
+    most_shared = F.col("size") - F.col("own")
+    possible = linking.reached(most_shared, F.col("size") + most_shared + F.col("centre.own"))
+    return spread_join(measured, centres, ["bucket"], counted_in="members").where(possible)
+
+
+def _compare_in_tiles(
+    members: DataFrame, buckets: DataFrame, sets: DataFrame, linking: Linking, keep: Keep
+) -> DataFrame:
+    """Links between the classes that meet in a bucket. Its heaviest class is never compared with itself."""
     rest, main = F.col("rest_blocks"), F.col("main_blocks")
-    unsettled = spread_join(members, keep(buckets.where(rest > 0)), ["bucket"], counted_in="members")
+    unsettled = spread_join(members, buckets, ["bucket"], counted_in="members")
 
     apart, lot = (F.col("label") == F.col("main")) & (main > 0), F.xxhash64("node")
     block = F.when(apart, rest + F.pmod(lot, main)).otherwise(F.pmod(lot, rest))
