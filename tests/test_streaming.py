@@ -76,6 +76,32 @@ def test_a_member_moves_with_their_latest_record_and_not_with_a_late_old_one(war
     assert bag(warehouse.member_rejects.read(), "rejection_reason") == {"name_missing": 1}
 
 
+def test_broken_member_lines_are_set_aside_once_and_reach_no_target(warehouse, inbox, run, failing):
+    broken = {
+        "2,Bo Lind,GLD,,2022-01-01": "wrong_field_count",
+        "3,Cy Marsh,GLD,,2022-01-01,,extra": "wrong_field_count",
+        '4,"Di Noor,GLD,,2022-01-01,': "broken_quotes",
+    }
+    send_members(inbox, USA, *broken, '1,"Voss, Ila",GLD,,2022-01-01,')
+    with failing(warehouse.regional_changes):
+        run("upsert-members")
+    run("upsert-members")
+    assert by_key(warehouse.regional_members.read(), "member_id", "member_name") == {"1": "Voss, Ila"}
+    assert bag(warehouse.unreadable.read(), "raw_text", "rejection_reason") == dict.fromkeys(broken.items(), 1)
+    assert warehouse.member_rejects.read().isEmpty()
+
+
+def test_a_line_with_a_field_too_many_is_not_staged_or_counted_and_makes_nobody_known(warehouse, inbox, run):
+    whole, long = (",".join(formal(member_id).get(name, "") for name in FORMAL.columns) for member_id in "12")
+    send_members(inbox, FORMAL, whole, f"{long},extra")
+    for name in ("stage-members", "monitor-quality", "hold-orphans"):
+        run(name)
+    assert bag(warehouse.unreadable.read(), "raw_text") == {f"{long},extra": 1}
+    assert bag(warehouse.staged_members.read(), "member_id") == {"1": 1}
+    assert bag(warehouse.arrived_members.read(), "member_id") == {"1": 1}
+    assert set(bag(warehouse.rule_failures.read(), "input_rows")) == {1}
+
+
 def test_one_arriving_member_does_not_rewrite_large_targets(spark, warehouse, inbox, run):
     targets = warehouse.regional_members
     stored = member_dim(spark, *(member(str(n), member_name=uuid4().hex) for n in range(9_000)))

@@ -1,8 +1,10 @@
 """The folder into which the feeds' files arrive, read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wingledger.functions import csv_text
 from wingledger.operators import envelopes
 from wingledger.schemas import TEXT, struct
 from wingledger.sources.dataset import MEMBER_FEEDS, SCHEMAS
@@ -10,8 +12,23 @@ from wingledger.sources.files import stamp_on_arrival
 from wingledger.sources.layouts import REGIONAL, Layout
 
 # The senders' CSV: a header, and quotes doubled inside a field. A file whose header differs from the
-# expected one fails the read rather than having its columns swapped.
-_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+# expected one fails the read rather than having its columns swapped. Spark counts a line's fields only
+# if it parses them all.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "enforceSchema": False,
+    "columnNameOfCorruptRecord": "raw_text",
+    "columnPruning": False,
+}
+
+# What a member feed says of a line that is no record: why, and its text. Both are null for a record.
+LINE_FAULT = ("refusal", "raw_text")
+
+
+def whole_records(members: DataFrame) -> DataFrame:
+    """A member feed, or its staged rows, without the lines that are no record."""
+    return members.where(F.isnull("refusal")).drop(*LINE_FAULT) if "refusal" in members.columns else members
 
 
 class Inbox:
@@ -29,9 +46,15 @@ class Inbox:
         self._options = {"maxFileAge": "36500d", **options}
 
     def member_feed(self, layout: Layout) -> DataFrame:
-        """The member records of one layout, unparsed."""
-        columns = struct(**dict.fromkeys(layout.columns, TEXT))
-        return self._watch(MEMBER_FEEDS[layout], self._reader("csv").schema(columns).options(**_CSV_OPTIONS))
+        """The member records of one layout, unparsed. The senders' own lines also have the columns ``LINE_FAULT``."""
+        name = MEMBER_FEEDS[layout]
+        if not self._as_sent:
+            return self._stamped(name)
+        reader = self._reader("csv").schema(struct(**dict.fromkeys(layout.columns, TEXT), raw_text=TEXT))
+        lines = stamp_on_arrival(reader.options(**_CSV_OPTIONS).load(f"{self.root}/{name}"))
+        fault = csv_text.line_refusal(csv_text.fields(F.col("raw_text")), F.lit(len(layout.columns)))
+        refusal = F.when(F.isnotnull("raw_text"), F.coalesce(fault, F.lit("broken_quotes")))
+        return lines.withColumn("refusal", refusal).select(*SCHEMAS[name].names, *LINE_FAULT)
 
     def member_feeds(self, layouts: tuple[Layout, ...] = REGIONAL) -> dict[Layout, DataFrame]:
         """The member records of several layouts."""
@@ -39,14 +62,13 @@ class Inbox:
 
     def redemption_feed(self) -> DataFrame:
         """Envelopes. The senders' own lines are judged, so that those which are no envelope can be set aside."""
-        if not self._as_sent:
-            return self._stamped("redemption_feed")
-        lines = self._reader("text").schema(struct(json_text=TEXT)).load(f"{self.root}/redemption_feed")
-        return envelopes.judge_payloads(stamp_on_arrival(lines))
+        name = "redemption_feed"
+        return envelopes.judge_payloads(self._json_lines(name)) if self._as_sent else self._stamped(name)
 
     def redemption_lines(self) -> DataFrame:
         """The lines of partners' files, unparsed."""
-        return self._watch("redemption_json_lines", self._reader("text").schema(struct(json_text=TEXT)))
+        name = "redemption_json_lines"
+        return self._json_lines(name).select(SCHEMAS[name].names) if self._as_sent else self._stamped(name)
 
     def _reader(self, file_format: str) -> DataStreamReader:
         return self.spark.readStream.format(file_format).options(**self._options)
@@ -54,7 +76,5 @@ class Inbox:
     def _stamped(self, name: str) -> DataFrame:
         return self._reader("parquet").schema(SCHEMAS[name]).load(f"{self.root}/{name}")
 
-    def _watch(self, name: str, as_sent: DataStreamReader) -> DataFrame:
-        if self._as_sent:
-            return stamp_on_arrival(as_sent.load(f"{self.root}/{name}")).select(SCHEMAS[name].names)
-        return self._stamped(name)
+    def _json_lines(self, name: str) -> DataFrame:
+        return stamp_on_arrival(self._reader("text").schema(struct(json_text=TEXT)).load(f"{self.root}/{name}"))

@@ -1,18 +1,25 @@
-"""Streams of member records."""
+"""Streams of member records.
+
+A line of a sender's CSV file with too few or too many fields is no record. The streams that load records set it aside.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wingledger.functions.dates import run_time
 from wingledger.operators import dimension, metrics, staging
+from wingledger.operators.frames import union
+from wingledger.operators.landing import unusable
 from wingledger.plans import pending
 from wingledger.plans.warehouse import Warehouse
 from wingledger.policy import Policy
 from wingledger.sources.layouts import Layout
 from wingledger.sources.scratch import cached
 from wingledger.sources.tables import Step
+from wingledger.streaming.inbox import LINE_FAULT, whole_records
 from wingledger.streaming.micro_batches import start
 
 
@@ -22,10 +29,11 @@ def stage_arrivals(
     """Add every arriving row to the staging table once, and the invalid ones to the quarantine."""
     table = warehouse.staged_members
 
-    def handle(staged: DataFrame, step: Step) -> None:
+    def handle(arrived: DataFrame, step: Step) -> None:
+        staged = _readable(warehouse, arrived, "stage_arrivals", step)
         _quarantine(warehouse, table.read_run(table.append(staged, step)), step)
 
-    return start(warehouse, "stage_arrivals", staging.stage_feeds(feeds, policy), handle, every)
+    return start(warehouse, "stage_arrivals", _staged(feeds, policy), handle, every)
 
 
 def upsert_regional_members(
@@ -42,24 +50,39 @@ def upsert_regional_members(
     so a member who moves is never seen in two.
     """
 
-    def handle(staged: DataFrame, step: Step) -> None:
-        with cached(staged):
+    def handle(arrived: DataFrame, step: Step) -> None:
+        with cached(arrived):
+            staged = _readable(warehouse, arrived, "upsert_regional_members", step)
             _quarantine(warehouse, staged, step)
             winners = dimension.merge(None, staging.valid_members(staged, policy), run_time())
             warehouse.regional_changes.append(winners, step)
         if pending.is_due(warehouse.regional_changes, warehouse.regional_members, fold_share):
             pending.fold_members(warehouse, policy)
 
-    return start(warehouse, "upsert_regional_members", staging.stage_feeds(feeds, policy), handle, every)
+    return start(warehouse, "upsert_regional_members", _staged(feeds, policy), handle, every)
 
 
 def monitor_quality(
     warehouse: Warehouse, feed: DataFrame, layout: Layout, policy: Policy, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of how many rows of each batch break each rule. A late file counts in its own batch."""
-    table, failures = warehouse.rule_failures, metrics.rule_failures(staging.normalize(feed, layout), policy)
+    table = warehouse.rule_failures
+    failures = metrics.rule_failures(staging.normalize(whole_records(feed), layout), policy)
     return start(warehouse, "monitor_quality", failures, lambda so_far, _: table.replace(so_far), every, "complete")
 
 
+def _staged(feeds: Mapping[Layout, DataFrame], policy: Policy) -> DataFrame:
+    return union(
+        staging.stage(raw, layout, policy, keep=[name for name in LINE_FAULT if name in raw.columns])
+        for layout, raw in feeds.items()
+    )
+
+
+def _readable(warehouse: Warehouse, arrived: DataFrame, source: str, step: Step) -> DataFrame:
+    if "refusal" in arrived.columns:
+        warehouse.unreadable.append(unusable(arrived.withColumn("rejection_reason", F.col("refusal")), source), step)
+    return whole_records(arrived)
+
+
 def _quarantine(warehouse: Warehouse, staged: DataFrame, step: Step) -> None:
     warehouse.member_rejects.append(staging.rejected_members(staged, run_time()), step)

@@ -23,6 +23,7 @@ from wingledger.policy import Policy
 from wingledger.sources.layouts import FORMAL
 from wingledger.sources.scratch import cached, materialized
 from wingledger.sources.tables import Step
+from wingledger.streaming.inbox import whole_records
 from wingledger.streaming.micro_batches import start
 
 
@@ -126,7 +127,7 @@ def hold_orphans(
             with materialized(named) as stored:
                 route(rows, stored, step)
 
-    valid = staging.valid_members(staging.normalize(member_feed, FORMAL), policy)
+    valid = staging.valid_members(staging.normalize(whole_records(member_feed), FORMAL), policy)
     joining = valid.select("member_id", F.lit(True).alias("joins"))
     return start(warehouse, "hold_orphans", union([feed, joining]), handle, every)
 
