@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from itertools import combinations
+from operator import eq
 
 import numpy as np
 import pytest
@@ -84,13 +85,13 @@ def test_components_equal_all_pairs_with_a_hot_group_a_chain_a_tie_and_odd_texts
     assert by_key(found, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
-def assert_one_bucket_equals_all_pairs(spark, sets: list[set]) -> None:
-    rows = [(node, str(sorted(one)).encode(), b"same", sorted(one)) for node, one in enumerate(sets)]
+def assert_no_link_in_a_bucket_is_lost(spark, sets: list[set], buckets_of=lambda node: [0]) -> None:
+    rows = [(node, str(sorted(one)).encode(), bytes(buckets_of(node)), sorted(one)) for node, one in enumerate(sets)]
     table = frame(spark, "node long, digest binary, signature binary, shingles array<long>", rows)
-    tiled = replace(Linking(0.7, bands=1, band_bytes=4), block_load=20_000)
+    tiled = replace(Linking(0.7, bands=len(buckets_of(0)), band_bytes=1), block_load=20_000)
     found = similarity_classes(table, lambda nodes: table.join(nodes, "node").select("node", "shingles"), tiled)
-    pairs = combinations(enumerate(sets), 2)
-    links = [(a, b) for (a, one), (b, other) in pairs if 10 * len(one & other) >= 7 * len(one | other)]
+    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if any(map(eq, buckets_of(a), buckets_of(b))))
+    links = [(a, b) for a, b in pairs if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])]
     roots = least_reachable(range(len(sets)), links)
     assert by_key(found, "node", "root") == {node: root for node, root in roots.items() if node != root}
 
@@ -98,7 +99,7 @@ def assert_one_bucket_equals_all_pairs(spark, sets: list[set]) -> None:
 def test_a_bucket_cut_into_many_tiles_loses_no_link(spark):
     generator = random.Random(1)
     sets = [set(generator.sample(range(14), generator.randint(4, 9))) for _ in range(120)]
-    assert_one_bucket_equals_all_pairs(spark, sets)
+    assert_no_link_in_a_bucket_is_lost(spark, sets)
 
 
 @pytest.mark.parametrize("least_own", [16, 15, 4], ids=["none alike", "a tie", "alike through one"])
@@ -112,8 +113,10 @@ def test_sets_made_from_one_template_are_settled_without_tiles(spark, no_broadca
     monkeypatch.setattr(linking, "_compare_in_tiles", counting)
     own = [40, *(16 + n % 20 for n in range(200)), least_own, least_own]
     sets = [{*range(70), *range(100 * n, 100 * n + count)} for n, count in enumerate(own, 1)]
-    assert_one_bucket_equals_all_pairs(spark, sets)
-    assert tiled == [0]
+    # These three have a bucket to themselves, and only a tile can link the last two.
+    sets += [{-1}, set(range(-20, -10)), set(range(-21, -10))]
+    assert_no_link_in_a_bucket_is_lost(spark, sets, lambda node: [0, node % 40] if node < len(own) else [1, 40])
+    assert tiled == [1]
 
 
 def test_the_filter_keeps_one_row_of_each_group_and_rows_without_an_id_or_words(spark):

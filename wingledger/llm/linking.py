@@ -81,8 +81,7 @@ def similarity_classes(sketches: DataFrame, sets_of: Callable[[DataFrame], DataF
         classes = _components(confirmed(members.select("node", F.col("hub").alias("root"))), keep)
         others = members.where(F.col("members") > 2).select("bucket", "node")
         labelled, buckets = _unsettled(others, classes, sets, linking, keep)
-        crowded = buckets.where(F.col("rest_blocks") > _CROWDED_BLOCKS).select("bucket", "members")
-        if not crowded.isEmpty():
+        if (crowded := _crowded(labelled, buckets, keep)) is not None:
             crowds = spread_join(labelled, crowded, ["bucket"], "left_semi", counted_in="members")
             thinned = keep(_thinned(keep(crowds), sets, linking, keep))
             spokes = thinned.where(F.col("label") != F.col("centre.label")).selectExpr("node", "centre.node AS root")
@@ -184,6 +183,16 @@ def _unsettled(
     return members, keep(buckets.where(F.col("rest_blocks") > 0))
 
 
+def _crowded(members: DataFrame, buckets: DataFrame, keep: Keep) -> DataFrame | None:
+    """The crowded buckets, and the many small ones in which their members meet as well. None if there is no crowd."""
+    large = buckets.where(F.col("rest_blocks") > _CROWDED_BLOCKS)
+    if large.isEmpty():
+        return None
+    crowd = keep(spread_join(members, large, ["bucket"], "left_semi", counted_in="members").select("node").distinct())
+    touched = attach(members, crowd, ["node"], "left_semi").select("bucket").distinct()
+    return keep(buckets.join(touched, "bucket", "left_semi").select("bucket", "members"))
+
+
 def _thinned(crowds: DataFrame, sets: DataFrame, linking: Linking, keep: Keep) -> DataFrame:
     """The members that could still match one of another class, each with its bucket's ``centre``.
 
