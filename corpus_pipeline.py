@@ -20,7 +20,10 @@ from wingledger.llm.steps import run_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those unlike every language of ``docs``. Other nulls do not matter."""
+    """Drop null, short and repetitive texts, and those unlike every language of ``docs``. Other nulls do not matter.
+
+    A language with too few documents for a reference is judged by length and repetition only.
+    """
     docs = on_all_cores(docs)
     return quality.keep_good(docs, quality.fit_references(docs))
 

@@ -52,6 +52,25 @@ def test_only_languages_with_enough_documents_get_a_reference_and_junk_does_not_
     assert references[1].characters[2:] == [0] * 5
 
 
+def test_a_language_with_under_a_thousandth_of_the_rows_has_its_own_reference(spark):
+    english = documents(spark, (prose(seed, 60) for seed in range(30))).crossJoin(spark.range(500)).drop("id")
+    german = documents(spark, [*(prose(seed, 300, "de") for seed in range(10)), JUNK["unusual_words"]], lang="de")
+    fitted = quality.fit_references(english.union(german), common_words=10)
+    assert [reference.lang for reference in fitted] == ["de", "en"]
+    assert bag(quality.judge(german, fitted), "reason") == {None: 10, "unusual_words": 1}
+    assert bag(quality.keep_good(german, fitted), "doc_id") == dict.fromkeys(range(10), 1)
+
+
+def test_a_language_without_a_reference_is_judged_by_length_and_repetition_only(spark, references):
+    english = [reference for reference in references if reference.lang == "en"]
+    texts = [prose(101, 400, "de"), JUNK["too_short"], JUNK["repetitive"]]
+    german = documents(spark, texts, lang="de")
+    assert by_key(quality.judge(german, english), "doc_id", "reason") == {0: None, 1: "too_short", 2: "repetitive"}
+    assert bag(quality.keep_good(german, english), "doc_id") == {0: 1}
+    for untagged in (documents(spark, texts, lang=None), german.drop("lang")):
+        assert by_key(quality.judge(untagged, english), "doc_id", "reason")[0] == "unusual_words"
+
+
 def test_each_kind_of_junk_has_its_reason_and_clean_text_stays_whatever_its_tag(spark, references):
     clean = [prose(100, 50), prose(101, 400, "de"), f"{prose(102, 150)} {prose(103, 150, 'de')}"]
     clean.append(f"{prose(104, 55)} +1 (555) 010-0199 4111111111111111")

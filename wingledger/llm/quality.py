@@ -2,7 +2,8 @@
 
 A text's histograms of character classes and of common words are compared with each language's reference by
 Jensen-Shannon distance, which runs from 0 (equal) to 1 (disjoint). The nearest language counts, so a wrong or
-missing language tag costs nothing. Everything is a built-in expression, and judging needs no shuffle.
+missing language tag costs nothing, and a text tagged with a language that has no reference is not held to those of
+others. Everything is a built-in expression, and judging needs no shuffle.
 """
 
 import json
@@ -64,17 +65,15 @@ class Limits:
     joint_distances: tuple[float, float] = (0.16, 0.32)
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 20, min_docs: int = 10, min_share: float = 0.001
-) -> list[Reference]:
+def fit_references(docs: DataFrame, common_words: int = 20, min_docs: int = 10) -> list[Reference]:
     """One reference per value of ``lang``, from all texts with words.
 
     Character shares are medians over documents, so junk in a minority does not move them. A language needs
-    ``min_docs`` documents and ``min_share`` of all, so at most ``1 / min_share`` references come back. Rows without
-    a language or without words are ignored, and an empty table gives no reference.
+    ``min_docs`` documents, however large the rest of the corpus is. Rows without a language or without words are
+    ignored, and an empty table gives no reference.
     """
     texts = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    characters = _median_character_shares(texts, max(min_docs, texts.count() * min_share))
+    characters = _median_character_shares(texts, min_docs)
     words = defaultdict(dict)
     for row in _commonest_words(texts.where(F.col("lang").isin(*characters)), common_words) if characters else []:
         words[row.lang][row.word] = row.share
@@ -91,16 +90,18 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
     - ``kept``, and otherwise the first ``reason``
     - ``nearest_lang`` with its ``char_distance`` and ``word_distance``; of equally near ones, the first by name
 
-    A null text is an empty one: all counts are 0, it has no distances, and it fails. Without references only
-    length and repetition are judged. Texts of any length are read whole. Other columns are ignored.
+    A null text is an empty one: all counts are 0, it has no distances, and it fails. Only length and repetition are
+    judged if there are no references, or if the optional column ``lang`` names a language that has none. Texts of
+    any length are read whole. Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").alias("row"), "text")
+    rows = docs.select(F.col("doc_id").alias("row"), "text", _comparable(docs, references))
     return _judged(rows, references, limits).withColumnRenamed("row", "doc_id")
 
 
 def keep_good(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
     """The rows that ``judge`` keeps, with all their columns, whatever those are called."""
-    return _judged(docs.select(F.struct("*").alias("row"), "text"), references, limits).where("kept").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "text", _comparable(docs, references))
+    return _judged(rows, references, limits).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
@@ -113,7 +114,7 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(_sum(terms) / 2, F.lit(0.0)))
 
 
-def _median_character_shares(texts: DataFrame, min_docs: float) -> dict[str, list[float]]:
+def _median_character_shares(texts: DataFrame, min_docs: int) -> dict[str, list[float]]:
     text = F.col("text")
     counted = with_computed(texts.where(text.rlike(f"[^{BLANKS}]")), "shares", _shares(_characters(text)["classes"]))
     # In thousandths, an exact median needs at most 1,001 counters per language, however many rows that has.
@@ -135,6 +136,12 @@ def _commonest_words(texts: DataFrame, number: int) -> list[Row]:
     return sorted(shares.where(F.col("rank") > 1).collect(), key=lambda row: row.rank)
 
 
+def _comparable(docs: DataFrame, references: Sequence[Reference]) -> Column:
+    """Whether a row's distances say anything about it: its language has a reference, or it names no language."""
+    lang = F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)
+    return (lang.isNull() | lang.isin([reference.lang for reference in references])).alias("comparable")
+
+
 def _measured(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
     """Add the struct ``counts``, and the ``nearest`` reference with its distances."""
     text, words, characters = F.col("text"), F.col("words"), F.col("characters")
@@ -156,7 +163,7 @@ def _measured(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
         F.struct(*(count.cast("long").alias(name) for name, count in counts.items())).alias("counts"),
         F.when(F.size(words) > 0, let(histograms, lambda own: _nearest(own, references))).alias("nearest"),
     )
-    return rows.select("row", characters["all"].alias("length"), F.inline(F.array(measures)))
+    return rows.select("row", "comparable", characters["all"].alias("length"), F.inline(F.array(measures)))
 
 
 def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
@@ -171,6 +178,7 @@ def _judged(rows: DataFrame, references: Sequence[Reference], limits: Limits) ->
     reason = (
         F.when(short, "too_short")
         .when(repetitive, "repetitive")
+        .when(~F.col("comparable"), None)
         .when(odd_characters, "unusual_characters")
         .when(odd_words, "unusual_words")
         .when((char_distance > limits.joint_distances[0]) & (word_distance > limits.joint_distances[1]), "unusual_mix")
