@@ -73,6 +73,22 @@ def test_clusters_equal_all_pairs_and_a_hot_passage_stays_once(spark, no_broadca
     assert {row.end - row.start for row in found} == {49, 50}
 
 
+def test_whole_copies_lose_their_edges_too_when_the_first_text_holds_only_a_part(spark):
+    texts = []
+    for n in range(80):
+        refrain = [f"la{n}x{place % (1 + n % 3)}" for place in range(40)]
+        passage = prose(200 + n, 50).split() if n < 40 else [*words(n, 5), *refrain, *words(n + 40, 5)]
+        part = passage[n % 13 :][:38]
+        for copy, held in enumerate([part, passage, passage]):
+            margin = 20 + 7 * copy if copy or n % 2 else 0
+            before, after = ([f"{side}{n}x{copy}x{place}" for place in range(margin)] for side in "ab")
+            texts.append(" ".join([*before, *held, *after]))
+    rows = sorted(paragraph_dedup.remove_repeats(documents(spark, texts)).collect())
+    assert {row.n_repeated_words for row in rows[1::3] + rows[2::3]} == {50}
+    assert {row.n_removed_words for row in rows[2::3]} == {50}
+    assert [row.text.split() for row in rows[2::3]] == [text.split()[:34] + text.split()[84:] for text in texts[2::3]]
+
+
 def test_an_empty_table_gives_no_rows_and_impossible_lengths_are_refused(spark):
     assert paragraph_dedup.remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):

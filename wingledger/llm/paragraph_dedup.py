@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from wingledger.llm import pasted_passages
 from wingledger.llm.batches import as_lists, hash_arrays, slices, utf8
 from wingledger.llm.linking import Linking, similarity_classes
-from wingledger.llm.pasted_passages import ANCHOR_FIELDS, anchors, equal_runs
+from wingledger.llm.pasted_passages import ANCHOR_FIELDS, anchors, equal_runs, overhangs
 from wingledger.llm.shingles import (
     bands_needed,
     digest,
@@ -39,6 +39,7 @@ _PARAGRAPHS = pa.list_(
     pa.struct([("start", pa.int64()), ("end", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
 )
 _ANCHORS = pa.list_(pa.struct([(name, pa.int64()) for name in ANCHOR_FIELDS]))
+_OVERHANGS = pa.list_(pa.struct([("edge", pa.int64()), ("position", pa.int64()), ("windows", pa.list_(pa.int64()))]))
 _CLEANED = pa.struct(
     [("text", pa.string()), *((name, pa.int64()) for name in ("n_words", "n_repeated_words", "n_removed_words"))]
 )
@@ -162,20 +163,33 @@ def _paragraphs(texts: DataFrame, rules: Paragraphs, keep: Keep) -> DataFrame:
             columns = pa.array(lines, _PARAGRAPHS), as_lists(listed, [one.shape[1] for one in found])
             yield pa.StructArray.from_arrays(columns, ["lines", "anchors"])
 
-    @F.arrow_udf(from_arrow_type(_PARAGRAPHS))
-    def sketch_shared_runs(own: pa.Array, source: pa.Array) -> pa.Array:
-        pairs = zip(hash_arrays(own), hash_arrays(source))
-        runs = [rules.sketch(one, equal_runs(one, other, rules.min_words)) for one, other in pairs]
-        return pa.array(runs, _PARAGRAPHS)
+    @F.arrow_udf(from_arrow_type(pa.struct([("runs", _PARAGRAPHS), ("overhangs", _OVERHANGS)])))
+    def sketch_shared_runs(own: pa.Array, source: pa.Array, leads: pa.Array) -> pa.Array:
+        sketches, found = [], []
+        for one, other, lead in zip(hash_arrays(own), hash_arrays(source), leads.to_pylist()):
+            runs = [(lead + start, lead + end) for start, end in equal_runs(one[lead:], other, rules.min_words)]
+            sketches.append(rules.sketch(one, runs))
+            found.append(overhangs(one, runs, *lengths))
+        columns = pa.array(sketches, _PARAGRAPHS), pa.array(found, _OVERHANGS)
+        return pa.StructArray.from_arrays(columns, ["runs", "overhangs"])
+
+    def compared(aligned: DataFrame) -> DataFrame:
+        paired = pasted_passages.with_both_excerpts(keep(aligned), texts, keep)
+        lead = F.col("end") - F.col("start") - (F.col("source_end") - F.col("source_start"))
+        shared = paired.withColumn("shared", sketch_shared_runs("words", "source_words", lead))
+        source_start = (F.col("source_start") - lead).alias("source_start")
+        return shared.select("doc_id", "start", "source_doc_id", source_start, "shared.*")
 
     def placed(prefix: str) -> Column:
         edges = ((F.col(f"{prefix}start") + F.col(f"run.{edge}")).alias(edge) for edge in ("start", "end"))
         return F.struct(F.col(f"{prefix}doc_id").alias("doc_id"), *edges)
 
     read = keep(texts.select("doc_id", sketch_lines("text").alias("read")).select("doc_id", "read.*"))
-    aligned = keep(pasted_passages.alignments(read.select("doc_id", F.inline("anchors")), *lengths, keep))
-    paired = pasted_passages.with_both_excerpts(aligned, texts, keep)
-    runs = paired.withColumn("run", F.explode(sketch_shared_runs("words", "source_words")))
+    by_anchors = keep(compared(pasted_passages.alignments(read.select("doc_id", F.inline("anchors")), *lengths, keep)))
+    edges = by_anchors.select("doc_id", "start", F.inline("overhangs"))
+    edges = edges.withColumn("position", F.col("start") + F.col("position")).drop("start")
+    by_windows = keep(compared(pasted_passages.realignments(edges, rules.passage_words, keep)))
+    runs = by_anchors.union(by_windows).withColumn("run", F.explode("runs"))
     passages = runs.select(F.inline(F.array(placed(""), placed("source_"))), "run.digest", "run.signature")
     return read.select("doc_id", F.inline("lines")).unionByName(passages.distinct())
 

@@ -4,6 +4,9 @@ No line break sets such a passage off, so it must be delimited before it can be
 few consecutive word windows, the one with the least hash is an anchor (Schleimer et al., "Winnowing", 2003), so all
 copies of a long enough passage have an anchor in common. Each occurrence of an anchor is lined up with the first in
 the corpus, never with all the others, and the words around the two are compared.
+
+That first occurrence may hold only a part of a passage. So the windows of a passage's length that overhang the equal
+words are lined up once more, each with the first of its own copies. They match whole, which leaves nothing over.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,11 +16,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wingledger.llm.batches import hash_lists, portions, utf8
-from wingledger.llm.shingles import window_hashes, word_hashes
+from wingledger.llm.shingles import digest, window_hashes, word_hashes
 from wingledger.llm.steps import Keep, attach_to_texts, members_of
 from wingledger.operators.skew import spread_join
 
@@ -27,7 +30,8 @@ ANCHOR_FIELDS = ("anchor", "position", "first_position")
 def anchors(words: np.ndarray, anchor_words: int, passage_words: int) -> np.ndarray:
     """A column of ``ANCHOR_FIELDS`` per anchor of one text.
 
-    Where a few words repeat over and over, so does one anchor. Only enough of it is kept to cover them all.
+    Where a few words repeat over and over, so does one anchor. Only enough of it is kept to cover them all, and to
+    have it with each of its different surroundings.
     """
     if len(words) < passage_words:
         return np.empty((len(ANCHOR_FIELDS), 0), np.int64)
@@ -41,6 +45,10 @@ def anchors(words: np.ndarray, anchor_words: int, passage_words: int) -> np.ndar
     new_key = keys[1:] != keys[:-1]
     new_cell = np.diff(positions // choices.shape[1]) != 0
     needed = np.concatenate([[True], new_key | new_cell]) | np.concatenate([new_key, [True]])
+    if not needed.all():
+        reach = passage_words - anchor_words
+        surroundings = window_hashes(np.pad(words, reach), passage_words + reach)[positions]
+        needed[1:] |= surroundings[1:] != surroundings[:-1]
     return np.array([keys, positions, positions[np.searchsorted(keys, keys)]])[:, needed]
 
 
@@ -48,7 +56,8 @@ def alignments(found: DataFrame, anchor_words: int, passage_words: int, keep: Ke
     """From ``doc_id`` and ``ANCHOR_FIELDS`` to stretches of words that face an earlier stretch with the same anchors.
 
     The columns are ``doc_id``, ``start`` and ``end``, and the same with the prefix ``source_``. A stretch reaches as
-    far beyond its anchors as equal words could without giving another anchor.
+    far beyond its anchors as equal words could without giving another anchor. Where the source's text begins later
+    than that, its stretch is shorter at the front.
     """
     firsts = found.groupBy("anchor").agg(
         F.min("doc_id").alias("source_doc_id"),
@@ -60,13 +69,26 @@ def alignments(found: DataFrame, anchor_words: int, passage_words: int, keep: Ke
     hits = hits.withColumn("shift", F.col("position") - F.col("source_position"))
     later = hits.where((F.col("doc_id") != F.col("source_doc_id")) | (F.col("shift") != 0))
     stretches = later.groupBy("doc_id", "source_doc_id", "shift").agg(
-        F.greatest(F.min("position") - (passage_words - anchor_words), "shift", F.lit(0)).alias("start"),
+        F.greatest(F.min("position") - (passage_words - anchor_words), F.lit(0)).alias("start"),
         (F.max("position") + passage_words).alias("end"),
     )
-    shifted = {f"source_{edge}": F.col(edge) - F.col("shift") for edge in ("start", "end")}
+    shifted = {f"source_{edge}": F.greatest(F.col(edge) - F.col("shift"), F.lit(0)) for edge in ("start", "end")}
     return stretches.withColumns(shifted).drop("shift")
 
 
+def realignments(edges: DataFrame, passage_words: int, keep: Keep) -> DataFrame:
+    """From ``doc_id`` and the ``edge``, ``position`` and ``windows`` of ``overhangs`` to the windows' ``alignments``.
+
+    Equal windows overhang at equal edges, so those of an edge that occurs once need not be shuffled.
+    """
+    repeated = keep(edges.groupBy("edge").count().where(F.col("count") > 1))
+    shared = members_of(edges, repeated, "edge", "count").select("doc_id", "position", F.posexplode("windows"))
+    position = (F.col("position") + F.col("pos")).alias("position")
+    windows = keep(shared.select("doc_id", F.col("col").alias("anchor"), position))
+    first = F.min("position").over(Window.partitionBy("doc_id", "anchor"))
+    return alignments(windows.withColumn("first_position", first), passage_words, passage_words, keep)
+
+
 def with_both_excerpts(aligned: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
     """Add ``words`` and ``source_words`` to ``alignments``. Only these excerpts are paired, never whole texts."""
     own = ["doc_id", "start", "end"]
@@ -84,6 +106,23 @@ def equal_runs(words: np.ndarray, other: np.ndarray, min_words: int) -> list[tup
     return [(before + 1, after) for before, after in pairwise(differing) if after - before > min_words]
 
 
+def overhangs(
+    words: np.ndarray, runs: list[tuple[int, int]], anchor_words: int, passage_words: int
+) -> list[tuple[int, int, np.ndarray]]:
+    """The windows of ``passage_words`` that have ``anchor_words`` in a run and reach beyond it, per edge of the run.
+
+    Each entry has a hash of the words that all its windows hold, the first one's position, and the hash of each.
+    """
+    found = []
+    hashes = window_hashes(words, passage_words).view(np.int64)
+    for edge in (edge for start, end in runs for edge in (start - 1, end - anchor_words)):
+        first = max(edge + anchor_words + 1 - passage_words, 0)
+        if len(windows := hashes[first : edge + 1]):
+            key = digest(words[edge : edge + anchor_words + 1])[:8]
+            found.append((int.from_bytes(key, signed=True), first, windows))
+    return found
+
+
 def excerpts(
     texts: DataFrame, spans: DataFrame, keep: Keep, convert: Callable[[np.ndarray], np.ndarray] = np.copy
 ) -> DataFrame:
