@@ -82,6 +82,25 @@ def test_smoothness_keeps_a_short_line_that_the_classifier_alone_drops():
     assert page_text(html, BlockModel(neighbours=0, siblings=0)) == f"{ONE}\n\n{TWO}"
 
 
+def test_shape_overrules_markup_for_an_unnamed_link_list_in_the_article():
+    links = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in words(0, 4))
+    html = f'<article><p>{ONE}</p><p><a href="/">Source</a></p><p>{TWO}</p><ul>{links}</ul><p>{OTHER}</p></article>'
+    assert page_text(html) == f"{ONE}\n\nSource\n\n{TWO}\n\n{OTHER}"
+
+
+def test_smoothness_overrules_markup_for_long_prose_amid_the_article():
+    long = f"{prose(3, 150)}."
+    html = f'<article><p>{ONE}</p><p class="side-effects">{long}</p><p>{TWO}</p></article><footer>{long}</footer>'
+    assert page_text(html) == f"{ONE}\n\n{long}\n\n{TWO}"
+    assert page_text(html, BlockModel(neighbours=0, siblings=0)) == f"{ONE}\n\n{TWO}"
+
+
+def test_an_article_overrules_a_wrapper_of_mixed_name_unless_the_page_has_another():
+    article = f"<article><header><h1>Head</h1></header><p>{ONE}</p></article>"
+    assert page_text(f'<div class="content-sidebar-wrap">{article}{FURNITURE["sidebar"]}</div>') == f"Head\n\n{ONE}"
+    assert page_text(f'{article}<div class="sidebar-content"><article>{OTHER}</article></div>') == f"Head\n\n{ONE}"
+
+
 def test_a_classifier_fitted_from_nothing_on_marked_pages_extracts_held_out_unmarked_ones(spark):
     blank = replace(BlockModel(), weights=(0.0,) * 5)
     model = main_text.fit_block_model(pages(spark, ((n, page(n, True)[0]) for n in range(90))), 60, blank)

@@ -71,8 +71,19 @@ class _Element(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed. Tags need not be closed."""
-    reader = _BlockReader()
+    """The visible blocks in page order, with references decoded and white space collapsed. Tags need not be closed.
+
+    An element named as both content and furniture, such as ``content-sidebar-wrap``, is furniture if the page marks
+    its content elsewhere. If not, it is a frame that may hold the article.
+    """
+    blocks = _read_blocks(html, Zone.FURNITURE)
+    if all(block.zone <= Zone.UNMARKED for block in blocks) and "article" in html.lower():
+        return _read_blocks(html, Zone.FRAME)
+    return blocks
+
+
+def _read_blocks(html: str, mixed_zone: Zone) -> list[Block]:
+    reader = _BlockReader(mixed_zone)
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_block()
@@ -80,9 +91,10 @@ def page_blocks(html: str) -> list[Block]:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, mixed_zone: Zone):
         super().__init__()
         self.blocks: list[Block] = []
+        self._mixed_zone = mixed_zone
         self._open = [_Element("", 0, 0, Zone.UNMARKED, Zone.UNMARKED)]
         self._open_tags = Counter()
         self._elements = 0
@@ -144,7 +156,7 @@ class _BlockReader(HTMLParser):
             self._elements += 1
             around = outer.outer_zone if outer.zone == Zone.FRAME else outer.zone
             heading = outer.heading or tag in _HEADINGS
-            zone = _zone(tag, attrs, outer)
+            zone = _zone(tag, attrs, outer, self._mixed_zone)
             element = _Element(tag, self._elements, outer.number, zone, around, hidden, heading, link)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -157,7 +169,7 @@ class _BlockReader(HTMLParser):
                 return
 
 
-def _zone(tag: str, attrs: dict[str, str], outer: _Element) -> Zone:
+def _zone(tag: str, attrs: dict[str, str], outer: _Element, mixed_zone: Zone) -> Zone:
     role = attrs.get("role", "").lower()
     if "main" in (tag, role):
         return max(Zone.MAIN, outer.zone)
@@ -165,7 +177,7 @@ def _zone(tag: str, attrs: dict[str, str], outer: _Element) -> Zone:
         return Zone.FURNITURE
     words = _name_words(attrs) if attrs and tag not in ("html", "body") else frozenset()
     if words & _FURNITURE_WORDS:
-        return Zone.FURNITURE
+        return mixed_zone if words & _MAIN_WORDS else Zone.FURNITURE
     if tag in ("header", "form") or "header" in words:
         return Zone.FRAME
     is_headline = tag == "h1" and outer.zone == Zone.FRAME and outer.outer_zone == Zone.ARTICLE

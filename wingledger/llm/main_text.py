@@ -33,13 +33,15 @@ class BlockModel:
     ``inside`` to the blocks in the page's most specific content zone, ``outside`` to its other blocks, and
     ``furniture`` to those in menus, adverts, comments and the like. Parting two consecutive blocks costs
     ``neighbours``, and parting two consecutive children of one element costs ``siblings``.
+
+    Markup can be overruled: shape alone outweighs ``inside``, and with both neighbours it outweighs ``furniture``.
     """
 
     weights: tuple[float, ...] = (-1.0, 1.0, -4.0, 1.0, 1.5)
     shape_limit: float = 4.0
-    inside: float = 5.0
+    inside: float = 3.0
     outside: float = -3.5
-    furniture: float = -10.0
+    furniture: float = -4.5
     neighbours: float = 0.4
     siblings: float = 2.0
 
