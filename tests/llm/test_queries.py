@@ -76,6 +76,16 @@ def test_the_digest_of_secrets_is_that_of_their_spans(results):
     assert all(row["n_hex"] == row["spans"].count("hex:") for row in rows) and any(row["n_assign"] for row in rows)
 
 
+def test_an_assignment_is_listed_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'🛫 Api_Key": "{"0f" * 8}"', f"token=AKIA{'X' * 14} secret=short", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 0, 1, "assign:2:29,hex:13:29"), (1, 1, 0, "assign:0:24,access:6:24"), (0, 0, 0, "")]
+    scanned = queries.secret_scans(spark, str(tmp_path))
+    found = by_key(scanned, "doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256")
+    assert found == {doc_id: (*row, sha256(row[-1].encode()).hexdigest()) for doc_id, row in enumerate(expected)}
+
+
 def test_every_document_that_contains_a_benchmark_item_is_contaminated(results, sql):
     sql.register("scanned", results["benchmark_decontamination"].result())
     quoting = "documents JOIN benchmark ON contains(documents.text, benchmark.text) JOIN scanned USING (doc_id)"

@@ -82,7 +82,7 @@ def by_pattern(text: str) -> set[tuple[str, int, int]]:
     assign = r"""(?ai:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = ("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
     matches = ((kind, match, group, least) for kind, regex, group, least in rules for match in re.finditer(regex, text))
-    return {(kind, *match.span(group)) for kind, match, group, least in matches if len(match[group]) >= least}
+    return {(kind, *match.span()) for kind, match, group, least in matches if len(match[group]) >= least}
 
 
 @pytest.mark.parametrize(("kind", "secret"), CONFIRMED, ids=range(len(CONFIRMED)))

@@ -2,7 +2,7 @@
 
 Three kinds are known by their pattern alone:
 
-- ``assign``: a value of 12 or more characters that is assigned to a password, secret, token or API key
+- ``assign``: a password, secret, token or API key, from its name to the end of a value of 12 or more characters
 - ``access``: an access key ID of 18 or more characters
 - ``hex``: 16 or more lower-case hex digits
 
@@ -18,6 +18,7 @@ So certificates, public keys, images and random identifiers are not reported as
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -71,21 +72,27 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redacted(text: Column | str, marker: str = "[REDACTED]") -> Column:
-    """The text with one ``marker`` in place of each secret, or of secrets that overlap. Null stays null."""
+    """The text with one ``marker`` in place of each secret, or of secrets that overlap. Null stays null.
+
+    An assignment loses its value and keeps its name.
+    """
 
     @F.arrow_udf("string")
     def redact_secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches):
-            found = zip(texts.to_pylist(), find_where(texts, _SIGN, find_secrets))
+            found = zip(texts.to_pylist(), find_where(texts, _SIGN, partial(find_secrets, values_only=True)))
             yield pa.array([_redact(one, spans, marker) if spans else one for one, spans in found], pa.string())
 
     return redact_secrets(text)
 
 
-def find_secrets(text: str, encodings: int = _MAX_ENCODINGS) -> list[Span]:
-    """The secrets of one text, looking through up to ``encodings`` layers of base64 or hex."""
+def find_secrets(text: str, encodings: int = _MAX_ENCODINGS, values_only: bool = False) -> list[Span]:
+    """The secrets of one text, looking through up to ``encodings`` layers of base64 or hex.
+
+    An assignment's span begins at its name, or with ``values_only`` at its value.
+    """
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(1 if values_only else 0))
         for kind, (pattern, least) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
