@@ -32,6 +32,7 @@ def plan_of(spark, datasets, capsys, no_broadcast):
         ("pending_redemption_aging", 1),
         ("member_history", 2),
         ("redemptions_enriched", 2),
+        ("publish_country_redemptions", 0),
     ],
 )
 def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_they_must(plan_of, name, shuffles):

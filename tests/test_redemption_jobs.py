@@ -175,6 +175,20 @@ def test_a_publication_is_plain_parquet_in_which_history_moves_with_its_member(s
         assert bag(publication.orphans(), "txn_id") == {"T2": 1}
 
 
+def test_notes_join_the_latest_reports_in_place_and_are_published_with_them(spark, warehouse, no_broadcast, capsys):
+    reports = fact(spark, report("T1", "2", day=1), report("T1", "1", day=2), report("T2", "1"), report("T3", "2"))
+    notes = spark.createDataFrame([("T1", "AUS"), ("T9", "USA")], "txn_id string, earlier string")
+    noted = transactions.latest_reports_with(reports, notes)
+    noted.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+    warehouse.adopt_members(member_dim(spark, member("1", country="IND")))
+    publication = publish_countries(warehouse, noted, drawn_from=reports, notes=["earlier"])
+    written = by_key(publication.transactions(), "txn_id", "target_code", "earlier")
+    assert written == {"T1": ("IND", "AUS"), "T2": ("IND", None)}
+    assert bag(publication.orphans(), "txn_id") == {"T3": 1}
+
+
 def test_a_settlement_leaves_its_old_date_and_a_failed_merge_changes_nothing(spark, warehouse, failing):
     table = warehouse.transactions
     stored = fact(spark, report("settled", status="PENDING"), report("newer", day=5), report("idle", day=6))

@@ -12,18 +12,25 @@ def rank_struct(order: Sequence[Column | str]) -> Column:
 
 
 def best_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    lead: Column | None = None,
+    /,
+    **aggregates: Column,
 ) -> DataFrame:
     """Keep each key's greatest row, and add ``aggregates`` over all the key's rows.
 
     Rows compare by ``order`` and then by their remaining columns, so the winner does not depend on
     partitioning or arrival. This is an aggregation, not a window: each task sends on one row per key,
     however many a hot key has.
+
+    The work is partitioned and sorted by ``lead``, a function of the keys that is by default their hash, and the keys.
     """
     carried = [name for name in rows.columns if name not in keys and name not in aggregates]
     ranked = {item for item in order if isinstance(item, str)}
     best = F.max(rank_struct([*order, *(name for name in carried if name not in ranked)]))
     # Spark sorts for this aggregation on the first bytes of the first key, which serial IDs all share.
-    grouped = rows.groupBy(F.xxhash64(*keys), *keys)
+    grouped = rows.groupBy(F.xxhash64(*keys) if lead is None else lead, *keys)
     winners = grouped.agg(best.alias("_best"), *(value.alias(name) for name, value in aggregates.items()))
     return winners.select(*keys, *(f"_best.{name}" for name in carried), *aggregates)

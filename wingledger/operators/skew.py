@@ -47,6 +47,8 @@ def spread_join(
     how: str = "inner",
     costly: bool = False,
     counted_in: str | None = None,
+    drawn_from: DataFrame | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where keys may be hot, to a ``lookup`` with few rows per key.
 
@@ -57,12 +59,18 @@ def spread_join(
 
     Finding the hot keys reads the key columns once more, so ``costly`` rows are first materialized.
     A lookup that knows how many rows each key has saves that pass: ``counted_in`` names its column.
+    Rows that were ``drawn_from`` a table that is cheap to read need no copy, as the keys are counted there.
+
+    A ``gathered`` join sorts even if the lookup is small, so each task returns a key's rows together.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if gathered:
+        lookup = lookup.hint("merge")
+    elif fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    rows = materialize(rows) if costly else rows
-    pieces = pieces_per_key(lookup, keys, counted_in) if counted_in else pieces_per_key(rows, keys)
+    if drawn_from is None:
+        rows = drawn_from = materialize(rows) if costly else rows
+    pieces = pieces_per_key(lookup, keys, counted_in) if counted_in else pieces_per_key(drawn_from, keys)
     if pieces is None:
         return rows.join(lookup, keys, how)
     return _deal(rows, pieces, "_piece").join(_copy(lookup, pieces, "_piece"), [*keys, "_piece"], how).drop("_piece")

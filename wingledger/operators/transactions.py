@@ -18,12 +18,30 @@ from wingledger.schemas import REPORT, TRANSACTIONS
 REPORT_ORDER = ("feed_date", "ingestion_ts", "member_id", "txn_date", "partner", "miles_redeemed", "status")
 
 
-def latest_reports(reports: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per ``txn_id``: its best report, and ``aggregates`` over all its reports."""
-    latest = best_per_key(reports.select(*REPORT), ["txn_id"], REPORT_ORDER, **aggregates)
+def latest_reports(reports: DataFrame, lead: Column | None = None, /, **aggregates: Column) -> DataFrame:
+    """One row per ``txn_id``: its best report, and ``aggregates`` over all its reports.
+
+    ``lead`` orders the work, as in ``best_per_key``.
+    """
+    latest = best_per_key(reports.select(*REPORT), ["txn_id"], REPORT_ORDER, lead, **aggregates)
     return latest.select(*REPORT, *aggregates)
 
 
+def id_ending(column: str = "txn_id") -> Column:
+    """A ``lead`` that keeps serial IDs in order, in which shuffles and files compress better."""
+    return F.substring(column, -8, 8)
+
+
+def latest_reports_with(reports: DataFrame, notes: DataFrame) -> DataFrame:
+    """``latest_reports``, left-joined to ``notes`` on ``txn_id``.
+
+    The join names both keys of the ranking, so the notes come to the reports, which are not shuffled again.
+    """
+    latest = latest_reports(reports, id_ending(), _ending=id_ending())
+    same_id = (F.col("_ending") == id_ending("_noted")) & (F.col("txn_id") == F.col("_noted"))
+    return latest.join(notes.withColumnRenamed("txn_id", "_noted"), same_id, "left").drop("_ending", "_noted")
+
+
 def merge_reports(stored: DataFrame, reports: DataFrame, run_ts: Column, traced: bool = False) -> DataFrame:
     """Fold reports into rows of the transaction table, in one shuffle. The stored row wins a full tie.
 
@@ -55,10 +73,17 @@ def completed(transactions: DataFrame, min_miles: int = 0) -> DataFrame:
 
 
 def with_member(
-    reports: DataFrame, members: DataFrame, *attributes: str, how: str = "inner", costly: bool = False
+    reports: DataFrame,
+    members: DataFrame,
+    *attributes: str,
+    how: str = "inner",
+    costly: bool = False,
+    drawn_from: DataFrame | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Add attributes of each row's member as they are now, by a ``spread_join``. An inner one drops orphans."""
-    return spread_join(reports, members.select("member_id", *attributes), ["member_id"], how, costly)
+    profiles = members.select("member_id", *attributes)
+    return spread_join(reports, profiles, ["member_id"], how, costly, drawn_from=drawn_from, gathered=gathered)
 
 
 def enriched(fact: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing each country's members and transactions as plain files, for teams that do not use this library."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ class Publication(NamedTuple):
 
     spark: SparkSession
     location: str
+    transaction_schema: T.StructType = COUNTRY_TRANSACTIONS
 
     def members(self) -> DataFrame:
         """Every member, in the target of their country."""
@@ -27,7 +29,7 @@ class Publication(NamedTuple):
 
     def transactions(self) -> DataFrame:
         """Every transaction of a known member, in that member's target."""
-        return self._read("transactions", COUNTRY_TRANSACTIONS)
+        return self._read("transactions", self.transaction_schema)
 
     def orphans(self) -> DataFrame:
         """The other transactions."""
@@ -37,11 +39,17 @@ class Publication(NamedTuple):
         return self.spark.read.schema(schema).parquet(f"{self.location}/{name}").select(schema.names)
 
 
-def publish_countries(warehouse: Warehouse, transactions: DataFrame) -> Publication:
+def publish_countries(
+    warehouse: Warehouse, transactions: DataFrame, drawn_from: DataFrame | None = None, notes: Sequence[str] = ()
+) -> Publication:
     """Publish the dimension as it is now, and ``transactions`` beside their members.
 
     Each publication is a new, complete folder that appears in one move. So it holds no row that was replaced, and
-    a member who has moved is found only in the new country, with all their history.
+    a member who has moved is found only in the new country, with all their history. Transactions are gathered by
+    member, so that each member's ID and name compress well.
+
+    ``transactions`` are copied to scratch first, unless ``drawn_from`` gives stored rows on which the busiest members
+    can be counted instead. ``notes`` names further columns of theirs to write to the targets.
     """
     spark, members, draft = warehouse.spark, warehouse.members.read(), draft_name()
     path, code = f"{warehouse.root}/publications", F.col("target_code")
@@ -50,14 +58,18 @@ def publish_countries(warehouse: Warehouse, transactions: DataFrame) -> Publicat
         conform(rows.select(schema.names), schema).write.partitionBy("target_code").parquet(f"{path}/{draft}/{name}")
 
     profile = ("target_code", "member_name", "tier_code")
-    routed = redemptions.with_member(transactions.select(*TRANSACTION), members, *profile, how="left", costly=True)
+    rows = transactions.select(*TRANSACTION, *notes)
+    noted = T.StructType([*COUNTRY_TRANSACTIONS, *(rows.schema[name] for name in notes)])
+    routed = redemptions.with_member(
+        rows, members, *profile, how="left", costly=True, drawn_from=drawn_from, gathered=True
+    )
     with cached(routed):
         together(
             spark,
             lambda: write("members", members, COUNTRY_TARGETS),
-            lambda: write("transactions", routed.where(code.isNotNull()), COUNTRY_TRANSACTIONS),
+            lambda: write("transactions", routed.where(code.isNotNull()), noted),
             lambda: routed.where(code.isNull()).select(*TRANSACTION).write.parquet(f"{path}/{draft}/orphans"),
         )
     run = run_name()
     Folder(spark, path).rename(draft, run)
-    return Publication(spark, f"{path}/{run}")
+    return Publication(spark, f"{path}/{run}", noted)

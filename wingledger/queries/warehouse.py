@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wingledger.operators.transactions import all_reports, latest_reports
+from wingledger.operators.transactions import all_reports, id_ending, latest_reports, latest_reports_with
 from wingledger.plans import member_load
 from wingledger.plans.daily_load import run_daily_load
 from wingledger.plans.parallel import together
@@ -39,13 +39,15 @@ def publish_country_redemptions(spark: SparkSession, data_dir: str, policy: Poli
     """The transactions as published by country after the feeds are loaded, each with its target before that."""
     data, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     warehouse.adopt_members(data.members())
-    stored = materialize(data.transactions())
+    stored = materialize(latest_reports(data.fact(), id_ending()))
     warehouse.create_country_views()
-    before = publish_countries(warehouse, stored).transactions()
+    before = publish_countries(warehouse, stored, drawn_from=stored).transactions()
 
     member_load.merge_batches(warehouse, data.staged_formal(policy), policy, RUN_TS)
-    after = publish_countries(warehouse, latest_reports(all_reports(stored, data.feed_reports()))).transactions()
+    reports = all_reports(stored, data.feed_reports())
     previous = before.select("txn_id", F.col("target_code").alias("previous_target_code"))
+    current = latest_reports_with(reports, previous)
+    after = publish_countries(warehouse, current, drawn_from=reports, notes=["previous_target_code"]).transactions()
     profile = ("target_code", "previous_target_code", "member_id", "member_name", "tier_code")
     details = (name for name in TRANSACTION if name not in profile)
-    return after.join(previous, "txn_id", "left").select(*profile, *details)
+    return after.select(*profile, *details)
