@@ -1,8 +1,9 @@
 """Substring deduplication on planted repeats and against brute force. The texts are made up."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from tests.llm.texts import (
@@ -15,7 +16,7 @@ from tests.llm.texts import (
     with_clashing_columns,
     words,
 )
-from wingledger.llm import paragraph_dedup
+from wingledger.llm import paragraph_dedup, pasted_passages, shingles
 
 LINE, PASSAGE, PHRASE, LONG = prose(1, 100), prose(2, 50), prose(3, 31), prose(4, 120_000)
 WRAPPED = PASSAGE.replace(" ", "\n", 9)
@@ -89,6 +90,28 @@ def test_whole_copies_lose_their_edges_too_when_the_first_text_holds_only_a_part
     assert [row.text.split() for row in rows[2::3]] == [text.split()[:34] + text.split()[84:] for text in texts[2::3]]
 
 
+def test_a_refrain_is_covered_by_few_paragraphs_and_cut_where_its_first_ends(spark):
+    found = paragraph_dedup.repeated_paragraphs(documents(spark, ["start\n" + "la\n" * 3_000 + "end"])).collect()
+    assert len(found) < 600
+    assert {place for row in found for place in range(row.start, row.end)} == set(range(1, 3_001))
+    assert {place for row in found if row.removed for place in range(row.start, row.end)} == set(range(51, 3_001))
+
+
+def test_texts_sketched_together_get_the_lines_and_anchors_that_each_has_alone():
+    rules = paragraph_dedup.Paragraphs()
+    after_empty = [text for n in range(200) for text in ("", prose(n, 49 + n % 3))]
+    texts = [(text or "").encode() for text in (*(text for text, _ in CASES.values()), *after_empty, "")]
+    hashes, line_edges, text_edges = shingles.word_hashes_by_line(texts)
+    lines = rules.sketch_lines(hashes, line_edges, text_edges).to_pylist()
+    anchors = pasted_passages.anchors_of_texts(hashes, text_edges, 32, 50)
+    for text, its_lines, its_anchors in zip(texts, lines, anchors, strict=True):
+        alone, edges = shingles.word_hashes(text), np.cumsum([0, *(len(line.split()) for line in text.split(b"\n"))])
+        sketches = rules.sketch(alone, [(start, end) for start, end in pairwise(edges) if end - start >= 32])
+        expected = [(start, end, signature) for start, end, _, signature in sketches]
+        assert [(line["start"], line["end"], line["signature"]) for line in its_lines] == expected
+        assert sorted(its_anchors.T.tolist()) == sorted(pasted_passages.anchors(alone, 32, 50).T.tolist())
+
+
 def test_an_empty_table_gives_no_rows_and_impossible_lengths_are_refused(spark):
     assert paragraph_dedup.remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):

@@ -1,7 +1,7 @@
 """Working through Arrow batches in slices of bounded size, and moving ragged arrays in and out of them."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise, starmap
+from itertools import islice, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,12 @@ def as_lists(values: pa.Array | np.ndarray, lengths: Sequence[int]) -> pa.ListAr
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def tuple_lists(lists: pa.ListArray) -> Iterator[list[tuple]]:
+    """Each list of structs of numbers as a list of tuples; an empty one for null. Far faster than ``to_pylist``."""
+    structs = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten()))
+    return (list(islice(structs, length)) for length in lists.value_lengths().fill_null(0).to_numpy().tolist())
+
+
 def hash_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
     """Arrays of 64-bit hashes as a column of ``array<bigint>``."""
     values = np.concatenate([np.empty(0, np.uint64), *rows])

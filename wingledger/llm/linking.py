@@ -25,6 +25,7 @@ from wingledger.llm.steps import Keep, attach, members_of, scratch_tables
 from wingledger.operators.components import component_roots
 from wingledger.operators.frames import union, where_computed
 from wingledger.operators.skew import spread_join
+from wingledger.sources.scratch import materialize
 
 Screen = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float], np.ndarray]
 
@@ -44,6 +45,7 @@ class Linking:
 
     ``screen`` takes two matrices of signatures, the sizes of their sets and the threshold, and tells which pairs
     are worth verifying. A tile holds two blocks of about ``block_load`` shingles, which never changes a result.
+    ``unique_nodes`` promises one sketch per node, so that no copy can connect two classes.
     """
 
     threshold: float
@@ -51,6 +53,7 @@ class Linking:
     band_bytes: int
     screen: Screen | None = None
     block_load: int = 1_000_000
+    unique_nodes: bool = False
 
     def reached(self, shared: Column | np.ndarray, both_sizes: Column | np.ndarray) -> Column | np.ndarray:
         """Whether so many shared elements reach the threshold. Whole numbers, so a tie with it is a link."""
@@ -69,7 +72,6 @@ def similarity_classes(sketches: DataFrame, sets_of: Callable[[DataFrame], DataF
         equal = sketches.groupBy("digest", "signature").agg(F.min("node").alias("root"), F.count("*").alias("copies"))
         distinct = keep(equal)
         repeated = keep(distinct.where(F.col("copies") > 1).drop("signature"))
-        copies = members_of(sketches.select("node", "digest"), repeated, "digest", "copies")
 
         members = keep(_bucket_members(distinct.withColumnRenamed("root", "node"), linking, keep))
         candidates = keep(members.select(F.explode(F.array("node", "hub")).alias("node")).distinct())
@@ -90,6 +92,10 @@ def similarity_classes(sketches: DataFrame, sets_of: Callable[[DataFrame], DataF
             others = roomy.unionByName(thinned.select("bucket", "node").distinct())
             labelled, buckets = _unsettled(others, classes, sets, linking, keep)
         further = _compare_in_tiles(labelled, buckets, sets, linking, keep)
+        if linking.unique_nodes:
+            classes = _components(union([classes, further]), keep)
+            return materialize(union([classes, _copies(sketches, repeated, classes, keep)]))
+        copies = members_of(sketches.select("node", "digest"), repeated, "digest", "copies")
         return _components(union([copies.select("node", "root"), classes, further]), keep)
 
 
@@ -106,6 +112,14 @@ def least_connected(one: np.ndarray, other: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": nodes[root][linked]})
 
 
+def _copies(sketches: DataFrame, repeated: DataFrame, classes: DataFrame, keep: Keep) -> DataFrame:
+    """Each copy joins the class of the set that stood for it, so copies take no part in the passes over the graph."""
+    standing = repeated.withColumnRenamed("root", "node").join(classes, "node", "left")
+    rooted = standing.select("digest", "copies", F.col("node").alias("first"), F.coalesce("root", "node").alias("root"))
+    copies = members_of(sketches.select("node", "digest"), keep(rooted), "digest", "copies")
+    return copies.where(F.col("node") != F.col("first")).select("node", "root")
+
+
 def _components(links: DataFrame, keep: Keep) -> DataFrame:
     """Each task first settles a bounded share of the links, which leaves few passes for the whole graph."""
 

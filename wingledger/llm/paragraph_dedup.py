@@ -5,11 +5,9 @@ Every paragraph gets a MinHash signature. Those that collide in a band are verif
 of their shingles, and the links are joined into clusters. All of a cluster but its first paragraph is removed.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wingledger.llm import pasted_passages
-from wingledger.llm.batches import as_lists, hash_arrays, slices, utf8
+from wingledger.llm.batches import as_lists, hash_arrays, slices, tuple_lists, utf8
 from wingledger.llm.linking import Linking, similarity_classes
-from wingledger.llm.pasted_passages import ANCHOR_FIELDS, anchors, equal_runs, overhangs
+from wingledger.llm.pasted_passages import ANCHOR_FIELDS, anchors_of_texts, compare
 from wingledger.llm.shingles import (
     bands_needed,
     digest,
+    distinct,
     minimum_hashes,
+    minimum_hashes_of_spans,
     permutations,
     shingle_set,
     window_hashes,
-    word_hashes,
+    word_hashes_by_line,
 )
 from wingledger.llm.steps import Keep, attach, attach_to_texts, merge_repeated_ids, scratch_tables
 from wingledger.operators.skew import spread_join
@@ -38,12 +38,13 @@ _BAND_BYTES = 8
 _PARAGRAPHS = pa.list_(
     pa.struct([("start", pa.int64()), ("end", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
 )
+_RUNS = pa.list_(pa.struct([*_PARAGRAPHS.value_type, ("shift", pa.int64())]))
 _ANCHORS = pa.list_(pa.struct([(name, pa.int64()) for name in ANCHOR_FIELDS]))
 _OVERHANGS = pa.list_(pa.struct([("edge", pa.int64()), ("position", pa.int64()), ("windows", pa.list_(pa.int64()))]))
 _CLEANED = pa.struct(
     [("text", pa.string()), *((name, pa.int64()) for name in ("n_words", "n_repeated_words", "n_removed_words"))]
 )
-_BLANKS = re.compile(rb"(\s+)")
+_IS_BLANK = bytes(bytes([byte]).isspace() for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -72,14 +73,37 @@ class Paragraphs:
         return bands_needed(self.threshold, self.band_rows, self.miss_rate)
 
     def sketch(self, words: np.ndarray, spans: list[tuple[int, int]]) -> list[tuple[int, int, bytes, bytes]]:
-        """Each span of ``words`` with its digest and its signature, which is one hash per band of minimum hashes."""
+        """Each span of ``words`` with its digest and its signature, which is one hash per band of minimum hashes.
+
+        Where shingles repeat, the digest is of their set, so the spans of one refrain are copies at any length.
+        """
         if not spans:
             return []
         shingles, overhang = window_hashes(words, self.shingle_words), self.shingle_words - 1
-        least = [minimum_hashes(shingles[start : end - overhang], self._multipliers) for start, end in spans]
-        keys = window_hashes(np.concatenate(least).astype(np.uint64), self.band_rows)[:: self.band_rows]
-        signed = zip(spans, keys.reshape(len(spans), -1))
-        return [(start, end, digest(words[start:end]), bands.tobytes()) for (start, end), bands in signed]
+        named, least = [], {}
+        for start, end in spans:
+            held = distinct(shingles[start : end - overhang])
+            name = digest(held if len(held) < end - overhang - start else words[start:end])
+            named.append((start, end, name))
+            if name not in least:
+                least[name] = minimum_hashes(held, self._multipliers)
+        signatures = dict(zip(least, self._signatures(np.array(list(least.values())))))
+        return [(start, end, name, signatures[name]) for start, end, name in named]
+
+    def sketch_lines(self, words: np.ndarray, line_edges: np.ndarray, text_edges: np.ndarray) -> pa.ListArray:
+        """Per text, its long lines with their digests and signatures. The ``words`` of all texts are hashed at once."""
+        lines = np.column_stack([line_edges[:-1], line_edges[1:]])[np.diff(line_edges) >= self.min_words]
+        shingles, spans = window_hashes(words, self.shingle_words), lines - [0, self.shingle_words - 1]
+        signatures = self._signatures(minimum_hashes_of_spans(shingles, spans, self._multipliers))
+        digests = [digest(words[start:end]) for start, end in lines.tolist()]
+        counts = np.diff(np.searchsorted(lines[:, 0], text_edges))
+        starts, ends = lines.T - np.repeat(text_edges[:-1], counts)
+        columns = starts, ends, pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())
+        return as_lists(pa.StructArray.from_arrays(columns, fields=list(_PARAGRAPHS.value_type)), counts)
+
+    def _signatures(self, least: np.ndarray) -> list[bytes]:
+        keys = window_hashes(least.ravel().astype(np.uint64), self.band_rows)[:: self.band_rows]
+        return [bands.tobytes() for bands in keys.reshape(-1, self.bands)]
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
@@ -106,7 +130,8 @@ def repeated_paragraphs(docs: DataFrame, rules: Paragraphs = Paragraphs()) -> Da
             cut = pasted_passages.excerpts(texts, spans, keep, partial(shingle_set, width=rules.shingle_words))
             return cut.select("node", F.col("words").alias("shingles"))
 
-        links = similarity_classes(paragraphs, sets_of, Linking(rules.threshold, rules.bands, _BAND_BYTES))
+        linking = Linking(rules.threshold, rules.bands, _BAND_BYTES, unique_nodes=True)
+        links = similarity_classes(paragraphs, sets_of, linking)
         clustered = keep(places.join(links.union(links.select("root", "root").distinct()), "node"))
         earliest = F.min(F.struct("doc_id", "start", (-F.col("end")).alias("minus_end")))
         firsts = keep(clustered.groupBy("root").agg(earliest.alias("first"), F.count("*").alias("copies")))
@@ -130,9 +155,9 @@ def remove_repeats(docs: DataFrame, rules: Paragraphs = Paragraphs()) -> DataFra
     @F.arrow_udf(from_arrow_type(_CLEANED))
     def cut_paragraphs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
-            spans = iter(spans.to_pylist())
+            spans = tuple_lists(spans)
             for part in slices([texts]):
-                yield pa.array([_cleaned(text, next(spans) or []) for text in part.to_pylist()], _CLEANED)
+                yield pa.array([_cleaned(text, next(spans)) for text in part.to_pylist()], _CLEANED)
 
     found = F.collect_list(F.struct("start", "end", "removed")).alias("spans")
     spans = materialize(repeated_paragraphs(docs, rules).groupBy("doc_id").agg(found))
@@ -152,64 +177,69 @@ def _paragraphs(texts: DataFrame, rules: Paragraphs, keep: Keep) -> DataFrame:
     @F.arrow_udf(from_arrow_type(pa.struct([("lines", _PARAGRAPHS), ("anchors", _ANCHORS)])))
     def sketch_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(batches):
-            lines, found = [], []
-            for text in utf8(part):
-                words = word_hashes(text)
-                edges = pairwise(accumulate((len(line.split()) for line in text.split(b"\n")), initial=0))
-                long_lines = [(start, end) for start, end in edges if end - start >= rules.min_words]
-                lines.append(rules.sketch(words, long_lines))
-                found.append(anchors(words, *lengths))
+            words, line_edges, text_edges = word_hashes_by_line(utf8(part))
+            found = list(anchors_of_texts(words, text_edges, *lengths))
             listed = pa.StructArray.from_arrays(list(np.concatenate(found, axis=1)), ANCHOR_FIELDS)
-            columns = pa.array(lines, _PARAGRAPHS), as_lists(listed, [one.shape[1] for one in found])
+            lines = rules.sketch_lines(words, line_edges, text_edges)
+            columns = lines, as_lists(listed, [one.shape[1] for one in found])
             yield pa.StructArray.from_arrays(columns, ["lines", "anchors"])
 
-    @F.arrow_udf(from_arrow_type(pa.struct([("runs", _PARAGRAPHS), ("overhangs", _OVERHANGS)])))
-    def sketch_shared_runs(own: pa.Array, source: pa.Array, leads: pa.Array) -> pa.Array:
+    @F.arrow_udf(from_arrow_type(pa.struct([("runs", _RUNS), ("overhangs", _OVERHANGS)])))
+    def sketch_shared_runs(own: pa.Array, source: pa.Array, stretches: pa.Array) -> pa.Array:
         sketches, found = [], []
-        for one, other, lead in zip(hash_arrays(own), hash_arrays(source), leads.to_pylist()):
-            runs = [(lead + start, lead + end) for start, end in equal_runs(one[lead:], other, rules.min_words)]
-            sketches.append(rules.sketch(one, runs))
-            found.append(overhangs(one, runs, *lengths))
-        columns = pa.array(sketches, _PARAGRAPHS), pa.array(found, _OVERHANGS)
+        for one, other, listed in zip(hash_arrays(own), hash_arrays(source), tuple_lists(stretches)):
+            runs, overhangs = compare(one, other, listed, *lengths)
+            signed = rules.sketch(one, [(start, end) for start, end, _ in runs])
+            sketches.append([(*sketch, shift) for sketch, (_, _, shift) in zip(signed, runs)])
+            found.append(overhangs)
+        columns = pa.array(sketches, _RUNS), pa.array(found, _OVERHANGS)
         return pa.StructArray.from_arrays(columns, ["runs", "overhangs"])
 
     def compared(aligned: DataFrame) -> DataFrame:
-        paired = pasted_passages.with_both_excerpts(keep(aligned), texts, keep)
-        lead = F.col("end") - F.col("start") - (F.col("source_end") - F.col("source_start"))
-        shared = paired.withColumn("shared", sketch_shared_runs("words", "source_words", lead))
-        source_start = (F.col("source_start") - lead).alias("source_start")
-        return shared.select("doc_id", "start", "source_doc_id", source_start, "shared.*")
-
-    def placed(prefix: str) -> Column:
-        edges = ((F.col(f"{prefix}start") + F.col(f"run.{edge}")).alias(edge) for edge in ("start", "end"))
+        with scratch_tables(texts.sparkSession) as keep_briefly:
+            paired = pasted_passages.with_both_excerpts(keep_briefly(aligned), texts, keep_briefly)
+            shared = paired.withColumn("shared", sketch_shared_runs("words", "source_words", "stretches"))
+            return keep(shared.select("doc_id", "start", "source_doc_id", "source_start", "shared.*"))
+
+    def placed(prefix: str, shift: Column | int) -> Column:
+        edges = ((F.col(f"{prefix}start") + F.col(f"run.{edge}") - shift).alias(edge) for edge in ("start", "end"))
         return F.struct(F.col(f"{prefix}doc_id").alias("doc_id"), *edges)
 
     read = keep(texts.select("doc_id", sketch_lines("text").alias("read")).select("doc_id", "read.*"))
-    by_anchors = keep(compared(pasted_passages.alignments(read.select("doc_id", F.inline("anchors")), *lengths, keep)))
+    by_anchors = compared(pasted_passages.alignments(read.select("doc_id", F.inline("anchors")), *lengths, keep))
     edges = by_anchors.select("doc_id", "start", F.inline("overhangs"))
     edges = edges.withColumn("position", F.col("start") + F.col("position")).drop("start")
-    by_windows = keep(compared(pasted_passages.realignments(edges, rules.passage_words, keep)))
+    by_windows = compared(pasted_passages.realignments(edges, rules.passage_words, keep))
     runs = by_anchors.union(by_windows).withColumn("run", F.explode("runs"))
-    passages = runs.select(F.inline(F.array(placed(""), placed("source_"))), "run.digest", "run.signature")
+    both_places = F.array(placed("", 0), placed("source_", F.col("run.shift")))
+    passages = runs.select(F.inline(both_places), "run.digest", "run.signature")
     return read.select("doc_id", F.inline("lines")).unionByName(passages.distinct())
 
 
-def _cleaned(text: str | None, spans: list[dict]) -> tuple[str | None, int, int, int]:
+def _cleaned(text: str | None, spans: list[tuple[int, int, bool]]) -> tuple[str | None, int, int, int]:
     data = (text or "").encode()
-    repeated, removed = np.zeros((2, len(data.split())), bool)
-    for span in spans:
-        repeated[span["start"] : span["end"]] = True
-        removed[span["start"] : span["end"]] |= span["removed"]
-    n_repeated, n_removed = np.count_nonzero(repeated), np.count_nonzero(removed)
-    return _without_words(data, removed).decode() if n_removed else text, len(removed), n_repeated, n_removed
-
-
-def _without_words(text: bytes, removed: np.ndarray) -> bytes:
+    blank = np.frombuffer((b" " + data + b" ").translate(_IS_BLANK), bool)
+    is_word_edge = blank[1:] != blank[:-1]
+    n_words = np.count_nonzero(is_word_edge) // 2
+    if not spans:
+        return text, n_words, 0, 0
+    repeated, removed = np.zeros((2, n_words), bool)
+    for start, end, is_removed in spans:
+        (removed if is_removed else repeated)[start:end] = True
+    n_repeated, n_removed = np.count_nonzero(repeated | removed), np.count_nonzero(removed)
+    if n_removed:
+        text = _without_words(data, np.flatnonzero(is_word_edge), removed).decode()
+    return text, n_words, n_repeated, n_removed
+
+
+def _without_words(text: bytes, word_edges: np.ndarray, removed: np.ndarray) -> bytes:
     """Of the blanks on the two sides of a cut, those with more line breaks stay, so that no lines are joined."""
-    parts = _BLANKS.split(text.strip())
-    parts = [text[: len(text) - len(text.lstrip())], *parts, text[len(text.rstrip()) :]]
-    for start, end in np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)[::-1]:
-        inside = start > 0 and end < len(removed)
-        blanks = max(parts[2 * start], parts[2 * end], key=lambda blank: blank.count(b"\n"))
-        parts[2 * start : 2 * end + 1] = [blanks if inside else b""]
-    return b"".join(parts)
+    edges, parts, reached = np.concatenate([[0], word_edges, [len(text)]]), [], 0
+    padded = np.concatenate([[False], removed, [False]])
+    for start, end in np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist():
+        parts.append(text[reached : edges[2 * start]])
+        if start > 0 and end < len(removed):
+            sides = (text[edges[2 * word] : edges[2 * word + 1]] for word in (start, end))
+            parts.append(max(sides, key=lambda blank: blank.count(b"\n")))
+        reached = edges[2 * end + 1]
+    return b"".join([*parts, text[reached:]])

@@ -7,6 +7,9 @@ the corpus, never with all the others, and the words around the two are compared
 
 That first occurrence may hold only a part of a passage. So the windows of a passage's length that overhang the equal
 words are lined up once more, each with the first of its own copies. They match whole, which leaves nothing over.
+
+Where a few words repeat over and over, every position holds a copy of one window. Only enough of those to cover the
+same words are lined up, and stretches that lie together are compared on one pair of excerpts.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,16 +19,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wingledger.llm.batches import hash_lists, portions, utf8
+from wingledger.llm.batches import hash_lists, portions
 from wingledger.llm.shingles import digest, window_hashes, word_hashes
 from wingledger.llm.steps import Keep, attach_to_texts, members_of
 from wingledger.operators.skew import spread_join
 
 ANCHOR_FIELDS = ("anchor", "position", "first_position")
 
+# Stretches share their excerpts if they begin and end in the same blocks of so many words.
+_BLOCK_WORDS = 256
+
 
 def anchors(words: np.ndarray, anchor_words: int, passage_words: int) -> np.ndarray:
     """A column of ``ANCHOR_FIELDS`` per anchor of one text.
@@ -52,12 +58,43 @@ def anchors(words: np.ndarray, anchor_words: int, passage_words: int) -> np.ndar
     return np.array([keys, positions, positions[np.searchsorted(keys, keys)]])[:, needed]
 
 
+def anchors_of_texts(
+    words: np.ndarray, edges: np.ndarray, anchor_words: int, passage_words: int
+) -> Iterator[np.ndarray]:
+    """The ``anchors`` of each text that lies between two consecutive ``edges`` in ``words``.
+
+    The least hashes of all texts are found at once. Only a text in which one of them repeats has ties to break and
+    anchors to thin out, and is worked through on its own.
+    """
+    reach, never = passage_words - anchor_words, np.iinfo(np.int64).min
+    hashes = window_hashes(np.pad(words, (0, passage_words)), anchor_words).view(np.int64)
+    least = _sliding(np.minimum, hashes, reach + 1)
+    too_late = edges[1:, None] - np.arange(1, passage_words)
+    least[too_late[too_late >= edges[:-1, None]]] = never
+    chosen = _sliding(np.maximum, np.pad(least, (reach, 0), constant_values=never), reach + 1) == hashes[: len(least)]
+    places = np.flatnonzero(chosen[:-1])
+    bounds = np.searchsorted(places, edges)
+    positions = places - np.repeat(edges[:-1], np.diff(bounds))
+    found, keys = np.array([hashes[places], positions, positions]), hashes[places].tolist()
+    for (start, end), (first, last) in zip(pairwise(edges.tolist()), pairwise(bounds.tolist())):
+        repeats = len(set(keys[first:last])) < last - first
+        yield anchors(words[start:end], anchor_words, passage_words) if repeats else found[:, first:last]
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
 def alignments(found: DataFrame, anchor_words: int, passage_words: int, keep: Keep) -> DataFrame:
     """From ``doc_id`` and ``ANCHOR_FIELDS`` to stretches of words that face an earlier stretch with the same anchors.
 
-    The columns are ``doc_id``, ``start`` and ``end``, and the same with the prefix ``source_``. A stretch reaches as
-    far beyond its anchors as equal words could without giving another anchor. Where the source's text begins later
-    than that, its stretch is shorter at the front.
+    A row names two excerpts, by ``doc_id``, ``start`` and ``end`` and the same with the prefix ``source_``, and lists
+    their ``stretches`` as ``compare`` takes them. A stretch reaches as far beyond its anchors as equal words could
+    without giving another anchor.
     """
     firsts = found.groupBy("anchor").agg(
         F.min("doc_id").alias("source_doc_id"),
@@ -73,20 +110,43 @@ def alignments(found: DataFrame, anchor_words: int, passage_words: int, keep: Ke
         (F.max("position") + passage_words).alias("end"),
     )
     shifted = {f"source_{edge}": F.greatest(F.col(edge) - F.col("shift"), F.lit(0)) for edge in ("start", "end")}
-    return stretches.withColumns(shifted).drop("shift")
+    return _bundled(stretches.withColumns(shifted))
+
+
+def _bundled(stretches: DataFrame) -> DataFrame:
+    blocks = (F.floor(F.col(edge) / _BLOCK_WORDS) for edge in ("start", "end", "source_start"))
+    extents = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
+    bundles = stretches.groupBy("doc_id", "source_doc_id", *blocks).agg(
+        *(extreme(edge).alias(edge) for edge, extreme in extents.items()),
+        F.collect_list(F.struct("start", "end", "shift")).alias("stretches"),
+    )
+
+    def within_excerpts(stretch: Column) -> Column:
+        places = {"start": stretch["start"], "end": stretch["end"], "shift": stretch["shift"] + F.col("source_start")}
+        return F.struct([(place - F.col("start")).alias(name) for name, place in places.items()])
+
+    listed = F.transform("stretches", within_excerpts).alias("stretches")
+    return bundles.select("doc_id", "source_doc_id", *extents, listed)
 
 
 def realignments(edges: DataFrame, passage_words: int, keep: Keep) -> DataFrame:
-    """From ``doc_id`` and the ``edge``, ``position`` and ``windows`` of ``overhangs`` to the windows' ``alignments``.
+    """From ``doc_id`` and the ``edge``, ``position`` and ``windows`` of overhangs to the windows' ``alignments``.
 
     Equal windows overhang at equal edges, so those of an edge that occurs once need not be shuffled.
+
+    From a window's first copy on, a text is divided into cells of that window's length. The first and the last copy
+    that begin in a cell cover all the words of those between them, which therefore need no alignment.
     """
     repeated = keep(edges.groupBy("edge").count().where(F.col("count") > 1))
     shared = members_of(edges, repeated, "edge", "count").select("doc_id", "position", F.posexplode("windows"))
     position = (F.col("position") + F.col("pos")).alias("position")
-    windows = keep(shared.select("doc_id", F.col("col").alias("anchor"), position))
+    windows = shared.select("doc_id", F.col("col").alias("anchor"), position).distinct()
     first = F.min("position").over(Window.partitionBy("doc_id", "anchor"))
-    return alignments(windows.withColumn("first_position", first), passage_words, passage_words, keep)
+    cell = F.floor((F.col("position") - F.col("first_position")) / passage_words)
+    cells = windows.withColumn("first_position", first).groupBy("doc_id", "anchor", "first_position", cell)
+    outermost = cells.agg(F.array_distinct(F.array(F.min("position"), F.max("position"))).alias("positions"))
+    covering = outermost.select("doc_id", "anchor", F.explode("positions").alias("position"), "first_position")
+    return alignments(keep(covering), passage_words, passage_words, keep)
 
 
 def with_both_excerpts(aligned: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
@@ -102,25 +162,37 @@ def with_both_excerpts(aligned: DataFrame, texts: DataFrame, keep: Keep) -> Data
 def equal_runs(words: np.ndarray, other: np.ndarray, min_words: int) -> list[tuple[int, int]]:
     """Start and end of each run of at least ``min_words`` places at which two excerpts agree."""
     length = min(len(words), len(other))
-    differing = [-1, *np.flatnonzero(words[:length] != other[:length]).tolist(), length]
+    differing = [-1, *(words[:length] != other[:length]).nonzero()[0].tolist(), length]
     return [(before + 1, after) for before, after in pairwise(differing) if after - before > min_words]
 
 
-def overhangs(
-    words: np.ndarray, runs: list[tuple[int, int]], anchor_words: int, passage_words: int
-) -> list[tuple[int, int, np.ndarray]]:
-    """The windows of ``passage_words`` that have ``anchor_words`` in a run and reach beyond it, per edge of the run.
+def compare(
+    words: np.ndarray, source: np.ndarray, stretches: list[tuple[int, int, int]], anchor_words: int, passage_words: int
+) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, np.ndarray]]]:
+    """The equal runs in the ``stretches`` of two excerpts, and the windows that overhang them.
+
+    Stretches and runs are a start, an end and a shift, at which ``words[place]`` faces ``source[place - shift]``.
 
-    Each entry has a hash of the words that all its windows hold, the first one's position, and the hash of each.
+    A window of ``passage_words`` overhangs if it has ``anchor_words`` in a run and reaches beyond it. There is an
+    entry per edge: a hash of the words that all its windows hold, the first one's position, and the hash of each.
     """
-    found = []
-    hashes = window_hashes(words, passage_words).view(np.int64)
-    for edge in (edge for start, end in runs for edge in (start - 1, end - anchor_words)):
-        first = max(edge + anchor_words + 1 - passage_words, 0)
-        if len(windows := hashes[first : edge + 1]):
-            key = digest(words[edge : edge + anchor_words + 1])[:8]
-            found.append((int.from_bytes(key, signed=True), first, windows))
-    return found
+    runs, edges = [], set()
+    for start, end, shift in stretches:
+        facing, end = max(start, shift), min(end, len(words))
+        for run in equal_runs(words[facing:end], source[facing - shift :], anchor_words):
+            run_start, run_end = facing + run[0], facing + run[1]
+            runs.append((run_start, run_end, shift))
+            for edge in (run_start - 1, run_end - anchor_words):
+                first, last = max(edge + anchor_words + 1 - passage_words, start), min(edge, end - passage_words)
+                if first <= last:
+                    edges.add((edge, first, last))
+    if not edges:
+        return runs, []
+    hashes, overhangs = window_hashes(words, passage_words).view(np.int64), []
+    for edge, first, last in sorted(edges):
+        key = digest(words[edge : edge + anchor_words + 1])[:8]
+        overhangs.append((int.from_bytes(key, signed=True), first, hashes[first : last + 1]))
+    return runs, overhangs
 
 
 def excerpts(
@@ -146,7 +218,7 @@ def _cut_spans(batch: pa.RecordBatch, convert: Callable[[np.ndarray], np.ndarray
 
     @lru_cache(maxsize=1)
     def words_of(row: int) -> np.ndarray:
-        return word_hashes(utf8(batch["text"][row : row + 1])[0])
+        return word_hashes((batch["text"][row].as_py() or "").encode())
 
     row_of_span = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().to_numpy())
     spans = pa.RecordBatch.from_struct_array(batch["spans"].flatten())

@@ -1,6 +1,7 @@
 """Words, shingles and their minimum hashes, as arrays of 64-bit numbers inside a task."""
 
 import math
+from array import array
 
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -15,6 +16,17 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def word_hashes_by_line(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``word_hashes`` of all the texts in a row, and the edges of their lines and of the texts among those."""
+    hashes, line_edges, text_edges = [], [0], [0]
+    for text in texts:
+        for line in text.lower().split(b"\n"):
+            hashes += map(xxh3_64_intdigest, line.split())
+            line_edges.append(len(hashes))
+        text_edges.append(len(hashes))
+    return np.frombuffer(array("Q", hashes), np.uint64), np.array(line_edges), np.array(text_edges)
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive words, in order. Two shorter windows make one up to twice as long."""
     if len(words) < width:
@@ -30,7 +42,12 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     """The distinct shingles, sorted. Fewer words than ``width`` are one shingle, and no words are none."""
-    ordered = np.sort(window_hashes(words, min(width, len(words))))
+    return distinct(window_hashes(words, min(width, len(words))))
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """Each of the hashes once, sorted."""
+    ordered = np.sort(hashes)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
@@ -46,13 +63,23 @@ def permutations(number: int) -> np.ndarray:
 
 def minimum_hashes(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """The least value that any of the shingles has under each permutation; the greatest number if there are none."""
-    keys = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    keys = _permutable(shingles)
     least = np.full(len(multipliers), 0xFFFFFFFF, np.uint32)
     for start in range(0, len(keys), _SHINGLES_AT_ONCE):
         np.minimum(least, (multipliers * keys[start : start + _SHINGLES_AT_ONCE]).min(axis=1), out=least)
     return least
 
 
+def minimum_hashes_of_spans(shingles: np.ndarray, spans: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """A row of ``minimum_hashes`` per start and end in ``spans``, none of them empty, in one pass per permutation."""
+    keys, edges = np.append(_permutable(shingles), np.uint32(0)), spans.ravel()
+    return np.column_stack([np.minimum.reduceat(keys * multiplier, edges)[::2] for multiplier in multipliers])
+
+
+def _permutable(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
 def bands_needed(similarity: float, band_rows: int, miss_rate: float) -> int:
     """How many bands it takes for two sets of this similarity to share none with at most ``miss_rate``."""
     if not (0 < similarity <= 1 and 0 < miss_rate < 1):
